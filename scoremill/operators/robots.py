@@ -62,7 +62,7 @@ def multi_team_users(events: DataFrame) -> DataFrame:
 
 
 def high_rate_users(events: DataFrame, min_events: int = 10, factor: float = 2) -> DataFrame:
-    """Users with at least ``min_events`` in an hour, and over ``factor`` times their teammates' mean."""
+    """Users with ``min_events`` or more in an hour, and over ``factor`` times teammates' mean."""
     team_hour = ["team", "window_start"]
     users = (
         where_known(events, "user", "team", "event_time")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
 from scoremill.functions.time import DAY, EARLIEST_MS, LATEST_MS, MINUTE, floor_div, millis
-from scoremill.operators.skew import join_group_summary
 from scoremill.schemas import where_known
+from scoremill.storage.scratch import materialize
 
 _MINUTE_MS = millis(MINUTE)
 _GREATEST_BIGINT = 2**63 - 1
@@ -118,6 +118,8 @@ def alive_spans(rosters: DataFrame) -> DataFrame:
     instant = F.when(F.col("lifetime_minutes") == 0, start)
     merged = (
         _lives(rosters)
+        .withColumn("start_ms", F.greatest(start, F.lit(EARLIEST_MS - _MINUTE_MS)))
+        .withColumn("end_ms", F.least(end, F.lit(LATEST_MS)))
         .where((start <= LATEST_MS) & (end >= EARLIEST_MS))
         .groupBy("team", floor_div(start, _MINUTE_MS).alias("minute"), instant.alias("instant"))
         .agg(*bounds)
@@ -133,39 +135,41 @@ def alive_spans(rosters: DataFrame) -> DataFrame:
     )
 
 
-def team_grids(rosters: DataFrame, spans: DataFrame) -> DataFrame:
-    """``team, cell_ms`` for every known name: the mean length of its spans.
+class RosterIndex:
+    """When each team name is alive, laid out on shared storage for lookups by equality join.
 
-    On such a grid a team's spans touch at most three cells each on average, however long they are.
+    Each name gets a grid whose cells are as long as its mean span. Its spans then touch at most
+    three cells each on average, however long they are, and an event looks in a single cell.
     """
-    lengths = spans.select("team", (F.col("end_ms") - F.col("start_ms") + 1).alias("length"))
-    names = rosters.select("team").unionByName(lengths, allowMissingColumns=True)
-    cell_ms = F.coalesce(F.ceil(F.avg("length")), F.lit(1))
-    return names.groupBy("team").agg(cell_ms.alias("cell_ms"))
 
-
-def span_cells(spans: DataFrame, grids: DataFrame) -> DataFrame:
-    """``team, cell, start_ms, end_ms``: each span, once for every cell that it touches."""
-    cells = F.sequence(_cell_of(F.col("start_ms")), _cell_of(F.col("end_ms")))
-    return spans.join(grids, "team").select(
-        "team", F.explode(cells).alias("cell"), "start_ms", "end_ms"
-    )
-
-
-def outside_rosters(events: DataFrame, grids: DataFrame, cells: DataFrame) -> DataFrame:
-    """The events that no roster covers, with the ``reason``. Works on streams, without state."""
-    event_ms = F.unix_millis("event_time")
-    covering = [
-        F.col("team") == F.col("alive_team"),
-        _cell_of(event_ms) == F.col("cell"),
-        event_ms.between(F.col("start_ms"), F.col("end_ms")),
-    ]
-    reason = F.when(F.col("cell_ms").isNull(), "unknown_team").otherwise("outside_life")
-    return (
-        events.join(grids, "team", "left")
-        .join(cells.withColumnRenamed("team", "alive_team"), covering, "left_anti")
-        .select(*events.columns, reason.alias("reason"))
-    )
+    def __init__(self, rosters: DataFrame):
+        spans = materialize(alive_spans(rosters))
+        lengths = spans.select("team", (F.col("end_ms") - F.col("start_ms") + 1).alias("length"))
+        names = rosters.select("team").unionByName(lengths, allowMissingColumns=True)
+        cell_ms = F.coalesce(F.ceil(F.avg("length")), F.lit(1)).alias("cell_ms")
+        self._grids = materialize(names.groupBy("team").agg(cell_ms))
+
+        cells = F.explode(F.sequence(_cell_of(F.col("start_ms")), _cell_of(F.col("end_ms"))))
+        self._cells = materialize(
+            spans.join(self._grids, "team").select(
+                F.col("team").alias("alive_team"), cells.alias("cell"), "start_ms", "end_ms"
+            )
+        )
+
+    def uncovered(self, events: DataFrame) -> DataFrame:
+        """The events that no roster covers, with the ``reason``. A stream needs no state for it."""
+        event_ms = F.unix_millis("event_time")
+        covering = [
+            F.col("team") == F.col("alive_team"),
+            _cell_of(event_ms) == F.col("cell"),
+            event_ms.between(F.col("start_ms"), F.col("end_ms")),
+        ]
+        reason = F.when(F.col("cell_ms").isNull(), "unknown_team").otherwise("outside_life")
+        return (
+            events.join(self._grids, "team", "left")
+            .join(self._cells, covering, "left_anti")
+            .select(*events.columns, reason.alias("reason"))
+        )
 
 
 def _cell_of(epoch_ms: Column) -> Column:

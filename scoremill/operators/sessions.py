@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
-from scoremill.functions.time import NO_TIME, millis, window_number
+from scoremill.functions.time import MILLISECOND, NO_TIME, millis, window_number
 from scoremill.operators.clock import interval, with_clock
 from scoremill.schemas import require_columns, where_known
 
@@ -19,10 +19,11 @@ def sessions(
     """``key, session_start, last_event, events, total_score`` for every session.
 
     A pause of exactly ``gap`` does not end a session. On a stream, a session closes once an event
-    ``gap + lateness`` after its last one has been seen.
+    more than ``gap + lateness`` after its last one has been seen.
     """
     require_columns(events, key, "score", "event_time")
-    millis(gap)
+    if gap <= NO_TIME:
+        raise ValueError(f"the gap between sessions must be positive, not {gap}")
     if events.isStreaming:
         found = _live_sessions(events, key, gap, lateness)
     else:
@@ -64,7 +65,8 @@ def _live_sessions(events: DataFrame, key: str, gap: timedelta, lateness: timede
     """Rows without key or score only move the clock: they form sessions that count no event."""
     keyed = events.withColumn(key, F.when(F.col("score").isNotNull(), F.col(key)))
     return (
-        with_clock(keyed, "event_time", lateness)
+        # Spark closes a session at its very end, where one more event could still join it.
+        with_clock(keyed, "event_time", lateness + MILLISECOND)
         .groupBy(key, F.session_window("clock", interval(gap)))
         .agg(
             F.min("event_time").alias("session_start"),

@@ -46,7 +46,8 @@ def with_rows_before(
     the blocks' subtotals, so no task sees all values of a group.
     """
     sums = {"group_rows": F.col("rows"), **(group_sums or {})}
-    blocked = histogram.withColumn("block", F.shiftright(value, block_bits))
+    # A nullable block would earn one side of the join a filter, and the input a second scan.
+    blocked = histogram.withColumn("block", F.shiftright(F.coalesce(value, F.lit(0)), block_bits))
 
     def sum_of_earlier(counts: str, partition: Sequence[str], order: Column) -> Column:
         window = Window.partitionBy(*partition).orderBy(order.desc() if descending else order)

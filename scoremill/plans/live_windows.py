@@ -58,20 +58,32 @@ def live_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained_team_scores(spark, Capture(spark, data_dir).topic("score_messages"))
 
 
+ELAPSED_WINDOW_SCORES_SQL = f"""
+WITH {MESSAGES},
+elapsed AS (
+    SELECT * FROM good_messages
+    QUALIFY {floored("ms", 30_000)} + 30000 <= greatest(epoch_ms(now()), max(ms) OVER ())
+)
+{team_totals("elapsed", SHORT_WINDOW_START)}"""
+
+
 def broker_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoreboard job as on a broker: continuously, with silence closing the last windows.
 
     The capture stands in for the broker's topic, which in production is a ``kafka://`` address. The
-    job is cancelled at its second idle spell, when it has acted on the first.
+    job is cancelled once it has noticed the silence after the last message and acted on it.
     """
     topic = Capture(spark, data_dir).topic("score_messages")
+    dataset, job = new_folder(spark, "dataset"), job_for(spark, topic.path)
 
-    def run(job: LiveJob) -> None:
-        job.run_until_cancelled(
-            _REPLAY_TRIGGER, 3 * _REPLAY_TRIGGER, lambda: job.counters["idle_spells"] > 1
-        )
+    def cancelled() -> bool:
+        if job.counters["idle_spells"]:
+            job.catch_up()
+        return job.counters["idle_spells"] > 0
+
+    def run(live: LiveJob) -> None:
+        live.run_until_cancelled(_REPLAY_TRIGGER, _REPLAY_TRIGGER, cancelled)
 
-    dataset, job = new_folder(spark, "dataset"), job_for(spark, topic.path)
     return scoring.score_teams(spark, dataset, topic=topic, live=job, run=run).table.read()
 
 

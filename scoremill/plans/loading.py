@@ -140,8 +140,8 @@ FROM fit_events"""
 
 def publish_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table to a new topic, and return what the topic holds."""
-    topic = FolderTopic(new_folder(spark, "topic"))
-    publishing.publish_events(Capture(spark, data_dir).events(), topic, new_folder(spark, "dataset"))
+    events, topic = Capture(spark, data_dir).events(), FolderTopic(new_folder(spark, "topic"))
+    publishing.publish_events(events, topic, new_folder(spark, "dataset"))
     return topic.read(spark).select(
         "payload",
         attribute(TIME_ATTRIBUTE).alias("timestamp_attribute"),

@@ -13,7 +13,7 @@ def _stripped(text: str) -> str:
 
 def _number(text: str, pattern: str = "[+-]?[0-9]+") -> str:
     digits = _stripped(text)
-    return f"CASE WHEN regexp_full_match({digits}, '{pattern}') THEN try_cast({digits} AS BIGINT) END"
+    return f"if(regexp_full_match({digits}, '{pattern}'), try_cast({digits} AS BIGINT), NULL)"
 
 
 def floored(epoch_ms: str, length_ms: int) -> str:

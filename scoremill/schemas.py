@@ -7,8 +7,6 @@ from pyspark.sql import types as T
 STRING = T.StringType()
 BIGINT = T.LongType()
 INT = T.IntegerType()
-DOUBLE = T.DoubleType()
-BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()

@@ -1,5 +1,6 @@
 """Creating a Spark session, and changing its settings for a moment."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,12 +13,19 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Noting the Python line behind every column costs several calls into the JVM for each.
+_START_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Without it, two threads could each restore the other's temporary value.
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(
     app_name: str = "scoremill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults, wherever neither caller nor cluster set a value."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    at_start = _START_DEFAULTS | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=at_start).getOrCreate()
     for key, value in unset_among(spark, SQL_DEFAULTS).items():
         spark.conf.set(key, value)
     return spark
@@ -31,14 +39,18 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier ones afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+    with _CHANGING_SETTINGS:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""Replaying a capture: its rows go back, unchanged, into the log files and topics that jobs read."""
+"""Replaying a capture: its rows go back, unchanged, into log files and topics."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

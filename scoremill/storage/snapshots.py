@@ -12,18 +12,16 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremill.schemas import conform
 from scoremill.storage import files
-from scoremill.storage.tables import TableInUseError, no_rows, table_folder
+from scoremill.storage.tables import SNAPSHOT_LOG, TableInUseError, no_rows, table_folder
 
 # How many commits back a slow reader may be before its files are cleared away.
 RETAINED_COMMITS = 20
 
 _ATTACHMENTS = "_attachments"
-_COMMITS = "_commits"
 _PART = "part"
 _WHOLE_TABLE = "all"
 
@@ -39,7 +37,7 @@ class Commit:
 
 def is_snapshot_table(spark: SparkSession, dataset: str, name: str) -> bool:
     """Whether the named table exists as a snapshot table."""
-    return "/" in dataset and files.exists(spark, f"{table_folder(dataset, name)}/{_COMMITS}")
+    return "/" in dataset and files.exists(spark, f"{table_folder(dataset, name)}/{SNAPSHOT_LOG}")
 
 
 class SnapshotTable:
@@ -140,7 +138,7 @@ class SnapshotTable:
         return [name.removeprefix(f"{_PART}=") for name in files.children(self.spark, folder)]
 
     def _claim_folder(self) -> None:
-        commits = f"{self.path}/{_COMMITS}"
+        commits = f"{self.path}/{SNAPSHOT_LOG}"
         if not files.exists(self.spark, commits) and files.children(self.spark, self.path):
             raise TableInUseError(f"{self.path} holds a plain table; choose a new table name")
         files.make_folder(self.spark, commits)
@@ -155,8 +153,8 @@ class SnapshotTable:
         self._written = [folder for folder in self._written if folder.name in in_use]
 
     def _listed_version(self) -> int:
-        names = files.children(self.spark, f"{self.path}/{_COMMITS}")
+        names = files.children(self.spark, f"{self.path}/{SNAPSHOT_LOG}")
         return int(names[-1].removesuffix(".json")) if names else 0
 
     def _commit_file(self, version: int) -> str:
-        return f"{self.path}/{_COMMITS}/{version:012d}.json"
+        return f"{self.path}/{SNAPSHOT_LOG}/{version:012d}.json"

@@ -14,6 +14,7 @@ from scoremill.schemas import SchemaError, conform
 from scoremill.session import session_settings
 from scoremill.storage import files
 
+SNAPSHOT_LOG = "_commits"
 _STREAM_LOG = "_spark_metadata"
 _COMPLETE = "_COMPLETE"
 
@@ -44,7 +45,7 @@ def _checked_name(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table(ABC):
     """A table that is created on first use and takes only rows that fit its schema."""
 
@@ -54,6 +55,9 @@ class Table(ABC):
     schema: StructType
     partition_by: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        self._columns_checked = False
+
     @abstractmethod
     def location(self) -> str | None:
         """The folder that holds the table, or None while the table does not exist."""
@@ -77,8 +81,9 @@ class Table(ABC):
         writer = self._writer(rows).partitionBy(*self.partition_by)
         if replace:
             self._save(writer.mode("overwrite").option("partitionOverwriteMode", "static"))
+        elif self._has_streamed_batches():
+            raise TableInUseError(f"table {self.name} belongs to a stream; choose a new table")
         else:
-            self._check_appendable()
             self._save(writer.mode("append"))
 
     @abstractmethod
@@ -109,6 +114,7 @@ class Table(ABC):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.conformed(rows)
+        self._check_stored_columns()
         if self.partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -124,15 +130,17 @@ class Table(ABC):
             return False
         return bool(files.children(self.spark, f"{location}/{_STREAM_LOG}"))
 
-    def _check_appendable(self) -> None:
-        if self._has_streamed_batches():
-            raise TableInUseError(f"table {self.name} belongs to a stream; choose a new table")
-        if self._has_data():
-            found = self._load(None).schema.simpleString()
-            if found != self.schema.simpleString():
-                raise SchemaError(
-                    f"table {self.name} holds {found}, not {self.schema.simpleString()}"
-                )
+    def _check_stored_columns(self) -> None:
+        """Never add to, or replace, something that is not this table. Checked once."""
+        if not self._columns_checked and self._has_data():
+            if files.exists(self.spark, f"{self.location()}/{SNAPSHOT_LOG}"):
+                raise TableInUseError(f"{self.name} is a snapshot table; choose a new table")
+            stored = self._load(None).drop(*self.partition_by).schema.simpleString()
+            fields = [field for field in self.schema if field.name not in self.partition_by]
+            declared = StructType(fields).simpleString()
+            if stored != declared:
+                raise SchemaError(f"table {self.name} holds {stored}, not {declared}")
+        self._columns_checked = True
 
 
 class FolderTable(Table):

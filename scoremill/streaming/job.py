@@ -34,6 +34,10 @@ _DEFAULT_SETTINGS = {
     # State lives on disk instead of the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Each task merges its own sessions before the shuffle, which shrinks a busy key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -218,6 +222,6 @@ class LiveJob:
                 for observed in progress.observedMetrics.values():
                     self.counters.update(observed.asDict())
                 late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if late:
+                if late and self._outputs[name].mode == "append":
                     self.counters["late_rows_dropped"] += late
                     logger.warning("%s dropped at least %d events as too late", name, late)

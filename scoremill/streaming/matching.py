@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import MINUTE, floor_div, millis
@@ -18,6 +18,8 @@ MATCHES = schema_of(
     score_message_id=BIGINT, play_message_id=BIGINT, user=STRING, score=BIGINT, play_ms=BIGINT
 )
 
+_REACHES_PER_SLOT = 8
+
 
 def add_play_matching(
     job: LiveJob,
@@ -33,6 +35,7 @@ def add_play_matching(
 
     A score without such a play gets one row with null play columns, once both topics have moved on
     so far that none can come. ``lateness`` is how far a topic may deliver out of publish order.
+    The slower topic sets the pace, and after a restart each must deliver again before it moves.
     """
     scores = parse_scores(job.subscribe(score_topic), "payload")
     plays = parse_plays(job.subscribe(play_topic))
@@ -53,7 +56,7 @@ def match_plays(
     """Left join of parsed scores to parsed plays; each message counts once.
 
     The join key includes a time slot, so an id that a broken client sends all day is spread over
-    the state partitions. Slots are twice the reach long, so a play can reach into exactly two.
+    the state partitions. A play near the edge of its slot is offered in the neighbouring one too.
     """
     # No event id holds a comma, so these stand-ins match nothing and form no hot key.
     stand_in = F.concat(F.lit(","), F.coalesce(F.col("message_id").cast("string"), F.lit("")))
@@ -71,14 +74,14 @@ def match_plays(
         "publish_time",
         "play_ms",
     )
-    slot_ms = 2 * millis(reach)
-    first_slot = floor_div(F.unix_millis("play_clock") - millis(reach), slot_ms)
-    scores = _once_each(scores, "score", lateness).withColumn(
-        "score_slot", floor_div(F.unix_millis("score_clock"), slot_ms)
-    )
-    plays = _once_each(plays, "play", lateness).withColumn(
-        "play_slot", F.explode(F.array(first_slot, first_slot + 1))
-    )
+
+    def slot(clock: str, reaches: int) -> Column:
+        moment = F.unix_millis(clock) + reaches * millis(reach)
+        return floor_div(moment, _REACHES_PER_SLOT * millis(reach))
+
+    play_slots = F.explode(F.sequence(slot("play_clock", -1), slot("play_clock", 1)))
+    scores = _once_each(scores, "score", lateness).withColumn("score_slot", slot("score_clock", 0))
+    plays = _once_each(plays, "play", lateness).withColumn("play_slot", play_slots)
 
     span = F.expr(f"INTERVAL {interval(reach)}")
     belong_together = [

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from scoremill.functions.time import MINUTE, window_start
 from scoremill.operators.audits import publish_delay_ms
 from scoremill.operators.parsing import is_accepted, parse_score_messages
-from scoremill.operators.rosters import alive_spans, outside_rosters, span_cells, team_grids
+from scoremill.operators.rosters import RosterIndex
 from scoremill.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from scoremill.sources.topics import Topic
-from scoremill.storage.scratch import cached, materialize
+from scoremill.storage.scratch import cached
 from scoremill.storage.tables import FolderTable, Table, open_table
 from scoremill.streaming.intake import publish_hour, publish_hours_of, score_events
 from scoremill.streaming.job import LiveJob
@@ -83,9 +83,6 @@ def add_roster_check(
 
     The rosters are indexed once, when the job is set up, instead of again in every batch.
     """
-    spans = materialize(alive_spans(rosters))
-    grids = materialize(team_grids(rosters, spans))
-    cells = materialize(span_cells(spans, grids))
     events = score_events(job, topic, dataset, table_name)
     table = open_table(job.spark, dataset, table_name, ROSTER_FLAGS)
-    return job.append(outside_rosters(events, grids, cells), table)
+    return job.append(RosterIndex(rosters).uncovered(events), table)

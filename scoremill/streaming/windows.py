@@ -44,7 +44,7 @@ def add_team_scores(
     lateness: timedelta = NO_TIME,
 ) -> Table:
     """Total each team's score per fixed window, waiting ``lateness`` for delayed messages."""
-    events = _clocked_events(job, topic, dataset, table_name)
+    events = _clocked_events(job, topic, dataset, table_name, window)
     table = open_table(job.spark, dataset, table_name, TEAM_SCORES)
     return job.append(windowed_totals(events, "team", window, lateness), table)
 
@@ -60,7 +60,7 @@ def add_sliding_team_scores(
     lateness: timedelta = NO_TIME,
 ) -> Table:
     """Total each team's score over the last ``window``, anew at every ``slide``."""
-    events = _clocked_events(job, topic, dataset, table_name)
+    events = _clocked_events(job, topic, dataset, table_name, window, slide)
     table = open_table(job.spark, dataset, table_name, SLIDING_SCORES)
     return job.append(sliding_totals(events, "team", window, slide, lateness), table)
 
@@ -75,7 +75,7 @@ def add_team_sessions(
     lateness: timedelta = NO_TIME,
 ) -> Table:
     """Detect each team's bursts of play; a burst ends after more than ``gap`` of silence."""
-    events = _clocked_events(job, topic, dataset, table_name)
+    events = _clocked_events(job, topic, dataset, table_name, gap)
     table = open_table(job.spark, dataset, table_name, TEAM_SESSIONS)
     return job.append(sessions(events, "team", gap, lateness), table)
 
@@ -99,7 +99,7 @@ def add_team_scores_after_logs(
     """
     if epoch_millis(cutover) % millis(window):
         raise ValueError(f"the cutover {cutover} does not lie on a window boundary")
-    job.pin("cutover", f"{epoch_millis(cutover)} ms, windows of {millis(window)} ms")
+    job.pin(f"{table_name}_cutover", f"{epoch_millis(cutover)} and windows of {millis(window)} ms")
 
     history = FolderTable(job.spark, job.checkpoint, f"{table_name}_from_logs", TEAM_SCORES)
     if not history.is_complete():
@@ -153,7 +153,7 @@ def add_early_team_scores(
     lateness: timedelta = NO_TIME,
 ) -> EarlyScores:
     """Write a provisional total whenever a trigger changes an open window, then the final one."""
-    events = _clocked_events(job, topic, dataset, table_name)
+    events = _clocked_events(job, topic, dataset, table_name, window)
     totals = windowed_totals(events, "team", window, lateness)
     provisional = open_table(
         job.spark, dataset, f"{table_name}_provisional", PROVISIONAL_SCORES, ("batch",)
@@ -167,5 +167,9 @@ def add_early_team_scores(
     return EarlyScores(provisional, final)
 
 
-def _clocked_events(job: LiveJob, topic: str | Topic, dataset: str, table_name: str) -> DataFrame:
+def _clocked_events(
+    job: LiveJob, topic: str | Topic, dataset: str, table_name: str, *shape: timedelta
+) -> DataFrame:
+    """Good events and progress marks, for windows whose shape may not change at a restart."""
+    job.pin(f"{table_name}_windows", " by ".join(f"{millis(length)} ms" for length in shape))
     return job.with_progress(score_events(job, topic, dataset, table_name), "event_time")

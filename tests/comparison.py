@@ -20,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of ``run_sql`` as tuples."""
+    return list(zip(*[column.to_pylist() for column in run_sql(sql, data_dir).columns]))
+
+
 def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
