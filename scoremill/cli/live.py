@@ -18,6 +18,7 @@ from scoremill.cli.options import (
     print_counters,
 )
 from scoremill.jobs import scoring
+from scoremill.jobs.cutover import add_team_scores_after_logs
 from scoremill.sources.logs import read_lines
 from scoremill.streaming import deduplication, imports, matching, monitoring, upserts, windows
 from scoremill.streaming.job import LiveJob
@@ -105,7 +106,7 @@ def team_scores(spark, args):
 def team_scores_cutover(spark, args):
     """Fill a team score table from log files up to a time, and continue it from the topic."""
     with _job(spark, args) as job:
-        windows.add_team_scores_after_logs(
+        add_team_scores_after_logs(
             job,
             read_lines(spark, args.input),
             args.topic,

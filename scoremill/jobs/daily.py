@@ -1,12 +1,10 @@
 """One restartable run from a delivery of log files to all result tables, with control totals."""
 
 import hashlib
-from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scoremill.functions.sums import total
 from scoremill.functions.time import HOUR, SHORT_WINDOW, to_event_time
@@ -28,6 +26,15 @@ from scoremill.storage.tables import FolderTable, TableInUseError
 
 CONTROL_TOTALS = schema_of(table_name=STRING, row_count=BIGINT, score_sum=BIGINT)
 
+# In the order in which they are written.
+_TABLES = {
+    "events": EVENTS,
+    "rejected_lines": REJECTED_LINES,
+    "user_scores": USER_SCORES,
+    "hourly_team_scores": TEAM_SCORES,
+    "streaming_team_scores": TEAM_SCORES,
+}
+
 # Tables that hold the same scores, added up in different ways.
 _MUST_AGREE = [("events", "user_scores"), ("hourly_team_scores", "streaming_team_scores")]
 
@@ -45,35 +52,36 @@ def run_daily_scoring(spark: SparkSession, input_path: Paths, dataset: str) -> D
     lines = read_placed_lines(spark, input_path)
     controls = FolderTable(spark, dataset, "control_totals", CONTROL_TOTALS)
     _claim_dataset(spark, dataset, lines.inputFiles())
-    summaries = []
-
-    def build(name: str, schema: StructType, score: Column, rows: Callable[[], DataFrame]):
-        table = FolderTable(spark, dataset, name, schema)
+    tables = {name: FolderTable(spark, dataset, name, schema) for name, schema in _TABLES.items()}
+    for name, table in tables.items():
         if not table.is_complete():
-            table.write_complete(rows())
-        written = table.read()
-        summary = written.agg(F.count("*").alias("row_count"), total(score).alias("score_sum"))
-        summaries.append(summary.withColumn("table_name", F.lit(name)))
-        return written
-
-    events = build("events", EVENTS, F.col("score"), lambda: accepted(parse_scores(lines)))
-    build("rejected_lines", REJECTED_LINES, F.lit(0), lambda: malformed_lines_in(lines))
-    timed = events.withColumn("event_time", to_event_time(F.col("timestamp")))
-    totals = F.col("total_score")
-    build("user_scores", USER_SCORES, totals, lambda: totals_by(events, "user"))
-    build("hourly_team_scores", TEAM_SCORES, totals, lambda: windowed_totals(timed, "team", HOUR))
-    build(
-        "streaming_team_scores",
-        TEAM_SCORES,
-        totals,
-        lambda: windowed_totals(timed, "team", SHORT_WINDOW),
-    )
+            table.write_complete(_content(name, lines, events=tables["events"]))
 
-    controls.write(reduce(DataFrame.unionByName, summaries), replace=True)
+    controls.write(reduce(DataFrame.union, map(_control_total, tables.values())), replace=True)
     check_control_totals(controls.read().collect())
     return controls.read()
 
 
+def _content(name: str, lines: DataFrame, events: FolderTable) -> DataFrame:
+    if name == "events":
+        return accepted(parse_scores(lines))
+    if name == "rejected_lines":
+        return malformed_lines_in(lines)
+    if name == "user_scores":
+        return totals_by(events.read(), "user")
+    timed = events.read().withColumn("event_time", to_event_time(F.col("timestamp")))
+    return windowed_totals(timed, "team", HOUR if name == "hourly_team_scores" else SHORT_WINDOW)
+
+
+def _control_total(table: FolderTable) -> DataFrame:
+    scores = [F.col(name) for name in ("score", "total_score") if name in table.schema.names]
+    return table.read().select(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        total(F.coalesce(*scores, F.lit(0))).alias("score_sum"),
+    )
+
+
 def check_control_totals(controls: list[Row]) -> None:
     """Fail unless the tables that hold the same scores have the same sum."""
     sums = {row["table_name"]: row["score_sum"] for row in controls}

@@ -17,7 +17,7 @@ from scoremill.operators.totals import tally_lines, team_window_keys
 from scoremill.schemas import BIGINT, EVENTS, STRING, TEAM_SCORES, schema_of, where_known
 from scoremill.storage.running_totals import RunningTotals
 from scoremill.storage.scratch import cached, materialize
-from scoremill.storage.snapshots import SnapshotTable
+from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import Table
 
 MERGED_USER_SCORES = schema_of(user=STRING, total_score=BIGINT, change=STRING)
@@ -45,10 +45,10 @@ def adopt_team_scores(appended: DataFrame, table: RunningTotals) -> None:
 def merge_user_scores(lines: DataFrame, table: SnapshotTable) -> JobResult:
     """Add the scores of new log files to each user's stored total."""
 
-    def commit(totals: DataFrame, **commit_options) -> None:
+    def commit(totals: DataFrame, after: Commit) -> None:
         stored = table.read().select("user", "total_score", F.lit(False).alias("is_new"))
         delivered = totals.select("user", "total_score", F.lit(True).alias("is_new"))
-        table.commit(_one_row_per_user(stored.union(delivered)), **commit_options)
+        table.commit(_one_row_per_user(stored.union(delivered)), after)
 
     return _merge_new_files(lines, parse_scores, {"user": F.col("user")}, table, commit)
 
@@ -82,7 +82,7 @@ def _merge_new_files(
     parse: Callable[[DataFrame], DataFrame],
     keys: Mapping[str, Column],
     table: SnapshotTable,
-    commit: Callable[..., None],
+    commit: Callable[[DataFrame, Commit], None],
 ) -> JobResult:
     """Total the files that the table has not seen, and commit them together with their names."""
     current = table.current()
@@ -92,8 +92,8 @@ def _merge_new_files(
         counters = set_aside(tally, table.dataset, table.name)
         if any(counters.values()):
             new_files = tally.select(F.coalesce("source", "file_name")).distinct()
-            notes = {"applied_files": table.attach(applied.union(new_files))}
-            commit(accepted(tally), notes=notes, after=current)
+            all_files = table.attach(applied.union(new_files))
+            commit(accepted(tally), current.noting(applied_files=all_files))
     return JobResult(table, counters)
 
 

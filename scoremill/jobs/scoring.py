@@ -50,8 +50,7 @@ def score_users(
 ) -> JobResult:
     """Total each user's score in log files, across all teams and times."""
     table = open_table(spark, dataset, table_name, USER_SCORES)
-    parsed = parse_scores(read_lines(spark, input_path))
-    return _write_totals(parsed, {"user": F.col("user")}, table, replace)
+    return write_user_totals(read_lines(spark, input_path), table, replace=replace)
 
 
 def score_team_hours(
@@ -89,8 +88,7 @@ def score_teams(
     require_one_source(input_path, topic)
     if input_path:
         table = open_table(spark, dataset, table_name, TEAM_SCORES)
-        parsed = parse_timed_lines(read_lines(spark, input_path))
-        return _write_totals(parsed, team_window_keys(window), table, replace)
+        return write_team_totals(read_lines(spark, input_path), table, window, replace=replace)
 
     if live is None:
         raise ValueError("reading a topic needs a live job with a checkpoint folder")
@@ -101,6 +99,18 @@ def score_teams(
     return JobResult(table, live.counters)
 
 
+def write_user_totals(lines: DataFrame, table: Table, *, replace: bool = False) -> JobResult:
+    """``score_users`` for lines that are already a DataFrame of ``file_name, raw_line``."""
+    return _write_totals(parse_scores(lines), {"user": F.col("user")}, table, replace)
+
+
+def write_team_totals(
+    lines: DataFrame, table: Table, window: timedelta, *, replace: bool = False
+) -> JobResult:
+    """``score_teams`` for lines that are already a DataFrame of ``file_name, raw_line``."""
+    return _write_totals(parse_timed_lines(lines), team_window_keys(window), table, replace)
+
+
 def _write_totals(
     parsed: DataFrame, keys: Mapping[str, Column], table: Table, replace: bool
 ) -> JobResult:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.functions.time import MILLISECOND, MINUTE
+from scoremill.functions.time import HOUR, MILLISECOND, MINUTE
 from scoremill.jobs import daily, scoring
 from scoremill.operators import totals
 from scoremill.plans.sql_terms import (
@@ -41,8 +41,7 @@ def user_scores_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     target = open_table(spark, new_folder(spark, "dataset"), "user_scores", USER_SCORES)
     target.write(capture.user_scores())
-    with restored_logs(capture.table("score_lines")) as logs:
-        scoring.score_users(spark, logs, target.dataset, target.name, replace=True)
+    scoring.write_user_totals(capture.table("score_lines"), target, replace=True)
     return target.read()
 
 
@@ -66,8 +65,7 @@ def hourly_team_scores_append(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     target = open_table(spark, new_folder(spark, "dataset"), "hourly_team_scores", TEAM_SCORES)
     target.write(capture.table("stored_team_scores"))
-    with restored_logs(capture.table("score_lines")) as logs:
-        scoring.score_team_hours(spark, logs, target.dataset, target.name)
+    scoring.write_team_totals(capture.table("score_lines"), target, HOUR)
     return target.read()
 
 

@@ -14,17 +14,20 @@ from scoremill.streaming.job import LiveJob
 
 DELIVERIES = 3
 
-# Bytes of input for one state partition: enough to be worth a core, and the most to hold.
-_SMALLEST_PARTITION = 1024**2
-_LARGEST_PARTITION = 256 * 1024**2
+# Bytes of input that are worth a state partition while cores are free, and once all are busy.
+_WORTH_A_CORE = 1024**2
+_WORTH_A_TASK = 256 * 1024**2
 
 
-def job_for(spark: SparkSession, *input_paths: str, checkpoint: str | None = None) -> LiveJob:
-    """A job whose state is divided to suit its input. Spark cannot adapt that while it runs."""
+def job_for(spark: SparkSession, *input_paths: str) -> LiveJob:
+    """A job with no more state partitions than its input can fill; Spark never merges them."""
     size = sum(files.size_in_bytes(spark, path) for path in input_paths)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _SMALLEST_PARTITION))
-    partitions = max(1, busy_cores, math.ceil(size / _LARGEST_PARTITION))
-    return LiveJob(spark, checkpoint or new_folder(spark, "checkpoint"), partitions)
+    partitions = max(
+        1,
+        min(math.ceil(size / _WORTH_A_CORE), spark.sparkContext.defaultParallelism),
+        min(math.ceil(size / _WORTH_A_TASK), int(spark.conf.get("spark.sql.shuffle.partitions"))),
+    )
+    return LiveJob(spark, new_folder(spark, "checkpoint"), partitions)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.time import HOUR, MILLISECOND, MINUTE, Moment, instant, window_number
 from scoremill.jobs import publishing, scoring
+from scoremill.jobs.cutover import add_team_scores_after_logs
 from scoremill.plans.live_runs import job_for, run_each_delivery, score_topic_in_deliveries
 from scoremill.plans.sql_terms import (
     FIT_EVENTS,
@@ -211,7 +212,7 @@ def team_scores_cutover(
     capture = Capture(spark, data_dir)
     lines, topic = capture.table("score_lines"), capture.topic("score_messages")
     dataset, job = new_folder(spark, "dataset"), job_for(spark, topic.path)
-    table = windows.add_team_scores_after_logs(job, lines, topic, dataset, cutover=cutover)
+    table = add_team_scores_after_logs(job, lines, topic, dataset, cutover=cutover)
     job.drain()
     return table.read()
 

@@ -49,9 +49,8 @@ def number_lines(placed: DataFrame, wanted: Column) -> DataFrame:
             F.when(wanted, F.col("raw_line")).alias("raw_line"),
         ).agg(F.count("*").alias("lines"), F.min("place.row").alias("first_row"))
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col(
-        "lines"
-    )
+    in_file_order = Window.partitionBy("file_name").orderBy("split")
+    lines_before = F.sum("lines").over(in_file_order) - F.col("lines")
     splits = (
         gathered.groupBy("file_name", "split")
         .agg(F.sum("lines").alias("lines"), F.min("first_row").alias("first_row"))

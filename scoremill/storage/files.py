@@ -22,10 +22,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def scheme(spark: SparkSession, path: str) -> str:
-    """The kind of file system that holds the path, such as ``hdfs`` or ``file``."""
-    system, _ = _locate(spark, path)
-    return system.getUri().getScheme()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, beginning with its file system, such as ``hdfs://`` or ``file:``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from scoremill.functions.sums import total
 from scoremill.functions.time import day_label
-from scoremill.schemas import TEAM_SCORES
+from scoremill.schemas import TEAM_SCORES, conform
 from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import Commit, SnapshotTable
 
@@ -42,26 +42,30 @@ class RunningTotals(SnapshotTable):
         measures = [combine(name).alias(name) for name, combine in self._combine.items()]
         return rows.groupBy(*self.keys).agg(*measures)
 
-    def add(
-        self,
-        rows: DataFrame,
-        *,
-        notes: Mapping[str, str | int] | None = None,
-        after: Commit | None = None,
-    ) -> None:
+    def add(self, rows: DataFrame, after: Commit | None = None) -> None:
         """Fold rows into the table. Only the partitions that they touch are read and rewritten."""
         base = after or self.current()
+        if self.partition is None:
+            self.commit(self.combined(self.read().unionByName(conform(rows, self.schema))), base)
+            return
         with cached(self.combined(rows)) as change:
             touched = self.partitions_of(change)
             stored = base.folders.keys() & set(touched)
             merged = self.combined(self.read(stored).unionByName(change)) if stored else change
-            self.commit(merged, replacing=touched, notes=notes, after=base)
+            self.commit(merged, base, replacing=touched)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the partitions that the rows belong to."""
+        return [label for (label,) in rows.select(self.partition).distinct().collect()]
 
 
 def team_window_totals(
-    spark: SparkSession, dataset: str, name: str, schema: StructType = TEAM_SCORES
+    spark: SparkSession,
+    dataset: str,
+    name: str,
+    schema: StructType = TEAM_SCORES,
+    period: Callable[[str], Column] = day_label,
 ) -> RunningTotals:
-    """Totals by ``team`` and ``window_start``, partitioned by day."""
+    """Totals by ``team`` and ``window_start``, partitioned by the ``period`` of the start."""
     keys = ["team", "window_start"]
-    by_day = day_label("window_start")
-    return RunningTotals(spark, dataset, name, schema, keys=keys, partition=by_day)
+    return RunningTotals(spark, dataset, name, schema, keys=keys, partition=period("window_start"))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoremill.session import session_settings
 from scoremill.storage.files import OwnFolder
 
 
@@ -51,7 +52,10 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a ``with`` block. Lost parts are recomputed from lineage."""
-    rows.persist()
+    # Left alone, a cached result keeps every shuffle partition, and is written as that many files.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, may_coalesce):
+        rows.persist()
     try:
         yield rows
     finally:

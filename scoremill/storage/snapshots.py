@@ -8,8 +8,9 @@ what has been applied. Readers follow the newest commit. A table has one writer
 
 import json
 from collections import deque
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,10 @@ class Commit:
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str | int] = field(default_factory=dict)
 
+    def noting(self, **notes: str | int) -> Self:
+        """This state with further notes, which the commit made after it will record."""
+        return replace(self, notes=self.notes | notes)
+
 
 def is_snapshot_table(spark: SparkSession, dataset: str, name: str) -> bool:
     """Whether the named table exists as a snapshot table."""
@@ -59,7 +64,7 @@ class SnapshotTable:
         self.name = name
         self.path = table_folder(dataset, name)
         self.schema = schema
-        self._partition = None if partition is None else partition.cast("string")
+        self.partition = None if partition is None else partition.cast("string")
         self._known_version = self._listed_version()
         self._written: list[files.OwnFolder] = []
         self._recent: deque[Commit] = deque(maxlen=RETAINED_COMMITS)
@@ -83,19 +88,8 @@ class SnapshotTable:
         paths = [f"{self.path}/{folders[label]}/{_PART}={label}" for label in sorted(labels)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that the rows belong to."""
-        if self._partition is None:
-            return [_WHOLE_TABLE]
-        return [label for (label,) in rows.select(self._partition).distinct().collect()]
-
     def commit(
-        self,
-        rows: DataFrame,
-        *,
-        replacing: Iterable[str] | None = None,
-        notes: Mapping[str, str | int] | None = None,
-        after: Commit | None = None,
+        self, rows: DataFrame, after: Commit | None = None, replacing: Iterable[str] | None = None
     ) -> None:
         """Make ``rows`` the content of the partitions in ``replacing``, or of the whole table.
 
@@ -113,7 +107,7 @@ class SnapshotTable:
         if not written.keys() <= replaced:
             raise ValueError(f"rows lie outside the replaced partitions {sorted(replaced)}")
         kept = {label: name for label, name in base.folders.items() if label not in replaced}
-        commit = Commit(base.version + 1, kept | written, base.notes | dict(notes or {}))
+        commit = Commit(base.version + 1, kept | written, base.notes)
         files.create_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
         self._clear_superseded(commit)
 
@@ -130,10 +124,10 @@ class SnapshotTable:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{_ATTACHMENTS}/{name}")
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        if self._partition is None:
+        if self.partition is None:
             rows.write.parquet(f"{folder}/{_PART}={_WHOLE_TABLE}")
         else:
-            labelled = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            labelled = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
             labelled.write.mode("append").partitionBy(_PART).parquet(folder)
         return [name.removeprefix(f"{_PART}=") for name in files.children(self.spark, folder)]
 

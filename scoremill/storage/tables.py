@@ -154,6 +154,10 @@ class FolderTable(Table):
     def location(self) -> str | None:
         return self.path if files.exists(self.spark, self.path) else None
 
+    def partition_values(self) -> list[str]:
+        """The values of the first partition column, from the folder names alone."""
+        return [name.partition("=")[2] for name in files.children(self.spark, self.path)]
+
     def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
         """Like the general method, but without listing the files of other partitions."""
         wanted = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)

@@ -5,21 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.functions.sums import total_if
 from scoremill.functions.text import attribute, non_empty
 from scoremill.functions.time import SHORT_WINDOW, hour_label, millis, window_start
-from scoremill.schemas import BIGINT, ID_ATTRIBUTE, STRING, schema_of
+from scoremill.schemas import BIGINT, ID_ATTRIBUTE, STRING, TEAM_SCORES, extended
 from scoremill.sources.topics import Topic
 from scoremill.storage.running_totals import team_window_totals
-from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import FolderTable
 from scoremill.streaming.intake import publish_hour, score_events
 from scoremill.streaming.job import LiveJob
 from scoremill.streaming.upserts import once_per_batch
 
-COUNTED_IDS = schema_of(unique_id=STRING, publish_hour=STRING, batch=BIGINT)
-
-_SCORED = ["team", "window_start", "total_score"]
+COUNTED_EVENTS = extended(TEAM_SCORES, unique_id=STRING, publish_hour=STRING, batch=BIGINT)
 
 
 def add_deduplicated_team_scores(
@@ -36,27 +34,30 @@ def add_deduplicated_team_scores(
     First means earliest published, then smallest message id; ``dropDuplicates`` would keep an
     arbitrary one of a batch. Messages without a unique id all count, and none is too late.
 
-    Counted ids are kept in a table beside the checkpoint, and each batch is checked against all of
-    them. Where publishers are known to give up after some time, pass it as ``retry_horizon``: a
-    batch then reads only the ids of the hours within reach.
+    Counted events are kept in a ledger beside the checkpoint, and each batch is checked against
+    all its ids. Where publishers are known to give up after some time, pass it as
+    ``retry_horizon``: a batch then reads only the hours of the ledger that are within reach.
     """
-    table = team_window_totals(job.spark, dataset, table_name)
-    counted_ids = FolderTable(
-        job.spark, job.checkpoint, f"{table_name}_ids", COUNTED_IDS, ("publish_hour", "batch")
+    job.pin(f"{table_name}_windows", f"{millis(window)} ms")
+    table = team_window_totals(job.spark, dataset, table_name, period=hour_label)
+    ledger = FolderTable(
+        job.spark, job.checkpoint, f"{table_name}_ledger", COUNTED_EVENTS, ("publish_hour", "batch")
     )
 
-    def count_new(batch: DataFrame, notes: dict[str, str | int], after: Commit) -> None:
-        with cached(batch):
-            # Ids that a failed attempt at this same batch left behind have not been counted.
-            earlier = counted_ids.read().where(F.col("batch") < notes["batch"])
-            if retry_horizon is not None:
-                earlier = _within_reach(earlier, batch, retry_horizon)
-            with cached(first_copies(batch).join(earlier, "unique_id", "left_anti")) as new:
-                labels = {"publish_hour": publish_hour(), "batch": F.lit(notes["batch"])}
-                counted_ids.replace_partitions(new.withColumns(labels))
-                anonymous = batch.where(F.col("unique_id").isNull())
-                counted = new.select(*_SCORED).union(anonymous.select(*_SCORED))
-                table.add(counted, notes=notes, after=after)
+    def count_new(batch: DataFrame, after: Commit) -> None:
+        batch_id = after.notes["batch"]
+        first_hour = _first_hour_in_reach(batch, retry_horizon)
+
+        def in_reach() -> DataFrame:
+            hours = ledger.partition_values()
+            return ledger.read_partitions(hour for hour in hours if hour >= first_hour)
+
+        # What a failed attempt at this same batch left in the ledger has not been counted.
+        earlier = in_reach().where(F.col("batch") < batch_id)
+        new = first_copies(batch).join(earlier, "unique_id", "left_anti")
+        labels = {"publish_hour": publish_hour(), "batch": F.lit(batch_id)}
+        ledger.replace_partitions(new.withColumns(labels))
+        table.add(in_reach().where(F.col("batch") == batch_id), after)
 
     messages = score_events(job, topic, dataset, table_name).select(
         non_empty(attribute(ID_ATTRIBUTE)).alias("unique_id"),
@@ -64,20 +65,27 @@ def add_deduplicated_team_scores(
         "message_id",
         "team",
         window_start("event_time", window).alias("window_start"),
-        F.col("score").alias("total_score"),
+        "score",
     )
     job.for_each_batch(table_name, messages, once_per_batch(table, count_new))
     return table
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """For each unique id, the message that was published first."""
-    first = F.min(F.struct("publish_time", "message_id", *_SCORED))
-    identified = messages.where(F.col("unique_id").isNotNull())
-    return identified.groupBy("unique_id").agg(first.alias("first")).select("unique_id", "first.*")
+    """The first message of each unique id, and the sum per team and window of those without one."""
+    anonymous = F.col("unique_id").isNull()
+    in_order = F.struct("publish_time", "message_id", "team", "window_start", "score")
+    copies = messages.groupBy("unique_id", F.when(anonymous, F.struct("team", "window_start"))).agg(
+        F.min(in_order).alias("first"),
+        total_if(anonymous, "score").alias("anonymous_score"),
+    )
+    score = F.when(anonymous, F.col("anonymous_score")).otherwise(F.col("first.score"))
+    return copies.select("unique_id", "first.*", score.alias("total_score"))
 
 
-def _within_reach(ids: DataFrame, batch: DataFrame, horizon: timedelta) -> DataFrame:
+def _first_hour_in_reach(batch: DataFrame, horizon: timedelta | None) -> str:
+    """The earliest publish hour that can hold an original of the batch; empty for any hour."""
+    if horizon is None:
+        return ""
     reach = F.timestamp_millis(F.unix_millis(F.min("publish_time")) - millis(horizon))
-    (first_hour,) = batch.agg(hour_label(reach)).first()
-    return ids.where(F.col("publish_hour") >= first_hour)
+    return batch.agg(hour_label(reach)).first()[0]

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from scoremill.functions.time import LATEST_MS, MINUTE
 from scoremill.operators.clock import interval
@@ -36,8 +37,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join keeps one state store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Each task merges its own sessions before the shuffle, which shrinks a busy key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -69,11 +68,15 @@ class LiveJob:
 
     ``state_partitions`` divides the job's state. It cannot change after the first run, and it
     defaults to the session's shuffle partitions.
+
+    ``counters`` adds up what this object has run: ``parsed_records``, ``parse_errors``,
+    ``idle_spells`` and ``late_rows_dropped``. The last is a lower bound on the events lost, because
+    late events of one team and window are summed before they are dropped.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str, state_partitions: int | None = None):
         self.spark = spark
-        self.checkpoint = checkpoint.rstrip("/")
+        self.checkpoint = files.qualified(spark, checkpoint)
         self.state_partitions = state_partitions
         self.counters: Counter[str] = Counter()
         self._marks = f"{self.checkpoint}/progress"
@@ -187,7 +190,7 @@ class LiveJob:
             self._queries = {}
 
     def _settings(self) -> dict[str, str]:
-        on_local_disk = files.scheme(self.spark, self.checkpoint) == "file"
+        on_local_disk = self.checkpoint.startswith("file:")
         defaults = _DEFAULT_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})
         settings = unset_among(self.spark, defaults)
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "true"
@@ -205,23 +208,35 @@ class LiveJob:
         return writer.foreachBatch(output.sink).start()
 
     def _is_idle(self) -> bool:
-        statuses = [query.status for query in self._queries.values()]
-        started = all(query.lastProgress for query in self._queries.values())
-        return started and not any(status["isDataAvailable"] for status in statuses)
+        queries = self._queries.values()
+        return all(not query.status["isDataAvailable"] and query.lastProgress for query in queries)
 
     def _check_and_count(self) -> None:
         """Raise the error of any failed query, and add new batches to the counters."""
         for name, query in self._queries.items():
             if (error := query.exception()) is not None:
                 raise error
-            for progress in query.recentProgress:
-                executed = "addBatch" in progress.durationMs
-                if not executed or progress.batchId <= self._counted_batch.get(name, -1):
-                    continue
+            for progress in _batches_since(query, self._counted_batch.get(name, -1)):
                 self._counted_batch[name] = progress.batchId
-                for observed in progress.observedMetrics.values():
-                    self.counters.update(observed.asDict())
-                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if late and self._outputs[name].mode == "append":
-                    self.counters["late_rows_dropped"] += late
-                    logger.warning("%s dropped at least %d events as too late", name, late)
+                self._count(name, progress)
+
+    def _count(self, name: str, progress: StreamingQueryProgress) -> None:
+        for observed in progress.observedMetrics.values():
+            self.counters.update(observed.asDict())
+        late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if late and self._outputs[name].mode == "append":
+            self.counters["late_rows_dropped"] += late
+            logger.warning("%s dropped at least %d events as too late", name, late)
+
+
+def _batches_since(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The reports of the batches after the given one. Reports of idle triggers are left out."""
+
+    def ran(report: StreamingQueryProgress) -> bool:
+        return report.batchId > batch_id and "addBatch" in report.durationMs
+
+    last = query.lastProgress
+    if last is None:
+        return []
+    # Fetching the whole history is slow, so it is done only when a batch was missed.
+    return list(filter(ran, query.recentProgress if last.batchId > batch_id + 1 else [last]))

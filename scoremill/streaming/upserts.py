@@ -17,7 +17,7 @@ from scoremill.schemas import BIGINT, INT, STRING, TEAM_SCORES, TIMESTAMP, exten
 from scoremill.sources.logs import watch_lines
 from scoremill.sources.topics import Topic
 from scoremill.storage.running_totals import RunningTotals, hash_bucket, team_window_totals
-from scoremill.storage.snapshots import SnapshotTable
+from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import TableInUseError, open_table
 from scoremill.streaming.intake import score_events
 from scoremill.streaming.job import BatchAction, LiveJob
@@ -38,8 +38,10 @@ FAULTY_LINES = schema_of(file_name=STRING, raw_line=STRING, reason=STRING)
 KEY_BUCKETS = 8
 
 
-def once_per_batch(table: SnapshotTable, commit: Callable[..., None]) -> BatchAction:
-    """Wrap ``commit(batch, notes=, after=)`` so that a batch that comes again is skipped."""
+def once_per_batch(
+    table: SnapshotTable, commit: Callable[[DataFrame, Commit], None]
+) -> BatchAction:
+    """Wrap ``commit(batch, after)`` so that a batch that comes again is skipped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stream = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -47,7 +49,7 @@ def once_per_batch(table: SnapshotTable, commit: Callable[..., None]) -> BatchAc
         if current.notes.get("stream", stream) != stream:
             raise TableInUseError(f"table {table.name} is kept by a stream with another checkpoint")
         if batch_id > current.notes.get("batch", -1):
-            commit(batch, notes={"stream": stream, "batch": batch_id}, after=current)
+            commit(batch, current.noting(stream=stream, batch=batch_id))
 
     return apply
 
@@ -155,8 +157,8 @@ def add_frequent_users(
     """Keep a summary of at most ``capacity`` users from which the busiest can be read."""
     table = SnapshotTable(job.spark, dataset, table_name, FREQUENT_ITEMS)
 
-    def update(batch: DataFrame, **commit_options) -> None:
-        table.commit(add_to_frequent_items(table.read(), batch, "user", capacity), **commit_options)
+    def update(batch: DataFrame, after: Commit) -> None:
+        table.commit(add_to_frequent_items(table.read(), batch, "user", capacity), after)
 
     users = score_events(job, topic, dataset, table_name).select("user")
     job.for_each_batch(table_name, users, once_per_batch(table, update))

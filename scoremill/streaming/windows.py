@@ -6,22 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremill.functions.time import (
-    MINUTE,
-    NO_TIME,
-    SHORT_WINDOW,
-    Moment,
-    epoch_millis,
-    instant,
-    millis,
-)
-from scoremill.jobs.intake import tallied
-from scoremill.operators.parsing import is_accepted, parse_timed_lines
+from scoremill.functions.time import MINUTE, NO_TIME, SHORT_WINDOW, millis
 from scoremill.operators.sessions import SESSION_GAP, sessions
-from scoremill.operators.totals import sliding_totals, team_window_keys, windowed_totals
+from scoremill.operators.totals import sliding_totals, windowed_totals
 from scoremill.schemas import BIGINT, STRING, TEAM_SCORES, TIMESTAMP, extended, schema_of
 from scoremill.sources.topics import Topic
-from scoremill.storage.tables import FolderTable, Table, open_table
+from scoremill.storage.tables import Table, open_table
 from scoremill.streaming.intake import score_events
 from scoremill.streaming.job import LiveJob
 
@@ -80,44 +70,6 @@ def add_team_sessions(
     return job.append(sessions(events, "team", gap, lateness), table)
 
 
-def add_team_scores_after_logs(
-    job: LiveJob,
-    lines: DataFrame,
-    topic: str | Topic,
-    dataset: str,
-    table_name: str = "streaming_team_scores",
-    *,
-    cutover: Moment,
-    window: timedelta = SHORT_WINDOW,
-    lateness: timedelta = NO_TIME,
-) -> Table:
-    """Fill one table from log lines before the cutover, and from the topic from then on.
-
-    The logs are totalled here and now, as a batch, into the checkpoint folder; a restart finds
-    them done. Their windows then enter the table through the stream, in its first batch, because a
-    streamed table shows only what its stream wrote.
-    """
-    if epoch_millis(cutover) % millis(window):
-        raise ValueError(f"the cutover {cutover} does not lie on a window boundary")
-    job.pin(f"{table_name}_cutover", f"{epoch_millis(cutover)} and windows of {millis(window)} ms")
-
-    history = FolderTable(job.spark, job.checkpoint, f"{table_name}_from_logs", TEAM_SCORES)
-    if not history.is_complete():
-        parsed = parse_timed_lines(lines)
-        earlier = parsed.where(~is_accepted() | (F.col("event_time") < instant(cutover)))
-        keys = team_window_keys(window)
-        with tallied(earlier, keys, dataset, history.name, replace=True) as (totals, counters):
-            history.write_complete(totals)
-        job.counters.update(counters)
-
-    events = score_events(job, topic, dataset, table_name)
-    later = job.with_progress(events.where(F.col("event_time") >= instant(cutover)), "event_time")
-    from_logs = job.spark.readStream.schema(TEAM_SCORES).parquet(history.path)
-    from_topic = windowed_totals(later, "team", window, lateness)
-    table = open_table(job.spark, dataset, table_name, TEAM_SCORES)
-    return job.append(from_logs.unionByName(from_topic), table)
-
-
 @dataclass(frozen=True)
 class EarlyScores:
     """The provisional and the final totals of the same windows."""

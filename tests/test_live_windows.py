@@ -8,6 +8,7 @@ import pytest
 
 from scoremill.functions.time import MILLISECOND, MINUTE
 from scoremill.jobs import scoring
+from scoremill.jobs.cutover import add_team_scores_after_logs
 from scoremill.schemas import TEAM_SCORES
 from scoremill.sources.topics import FolderTopic
 from scoremill.storage.tables import TableInUseError, open_table
@@ -110,7 +111,7 @@ def test_a_cutover_shows_the_logs_first_and_survives_a_restart(spark, feed, data
     lines = lines_frame(spark, a=[f"a,red,1,{at(59.999)},x", f"a,red,100,{at(60)},x"])
 
     def cut_over(job, moment="2024-01-01 00:01:00"):
-        return windows.add_team_scores_after_logs(job, lines, feed.topic, dataset, cutover=moment)
+        return add_team_scores_after_logs(job, lines, feed.topic, dataset, cutover=moment)
 
     with pytest.raises(ValueError, match="boundary"):
         cut_over(feed.job(), "2024-01-01 00:01:10")

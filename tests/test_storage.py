@@ -86,9 +86,9 @@ def test_a_table_name_cannot_point_elsewhere(spark, dataset, name):
 
 def test_a_failed_commit_leaves_the_old_snapshot(spark, dataset):
     table = SnapshotTable(spark, dataset, "scores", USER_SCORES)
-    table.commit(frame(spark, [(1, "ann")], USER_SCORES), notes={"batch": 1})
+    table.commit(frame(spark, [(1, "ann")], USER_SCORES), table.current().noting(batch=1))
     with pytest.raises(PySparkException, match="disk full"):
-        table.commit(failing_rows(spark), notes={"batch": 2})
+        table.commit(failing_rows(spark), table.current().noting(batch=2))
     reopened = SnapshotTable(spark, dataset, "scores", USER_SCORES)
     assert_rows(reopened.read(), [(1, "ann")])
     assert reopened.current().notes == {"batch": 1}
