@@ -5,7 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from scoremill.cli import batch, live, reports
+from scoremill.cli import batch, estimates, live, reports
 from scoremill.session import build_session
 from scoremill.storage.tables import TableInUseError
 
@@ -14,7 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="scoremill", description="Analytics for game scores.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (batch, live, reports):
+    for module in (batch, live, reports, estimates):
         module.commands.add_to(subcommands)
     return parser
 

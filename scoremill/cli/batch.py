@@ -2,8 +2,11 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from scoremill.cli.options import (
     DATASET,
+    EVENTS_TABLE,
     INPUT,
     OUTPUT_DATASET,
     REPLACE,
@@ -22,7 +25,6 @@ from scoremill.storage.tables import open_table
 
 commands = Commands()
 
-EVENTS_TABLE = option("--events-table", default="events", help="default: %(default)s")
 START_FROM = option("--start-from", metavar="TABLE", help="appended table to begin a new one with")
 
 
@@ -109,7 +111,8 @@ def archive_events(spark, args):
     """Rewrite the event table with one partition per day."""
     if args.table == args.events_table:
         raise ValueError("the archive cannot replace the table that it is made from")
-    maintenance.archive_by_day(_stored_events(spark, args), args.dataset, args.table)
+    events = read_stored(spark, args.dataset, args.events_table, EVENTS)
+    maintenance.archive_by_day(events, args.dataset, args.table)
 
 
 @commands.add(DATASET, EVENTS_TABLE, option("--folder", required=True, help="where the files go"))
@@ -125,4 +128,8 @@ def publish_events(spark, args):
 
 
 def _stored_events(spark, args):
-    return read_stored(spark, args.dataset, args.events_table, IDENTIFIED_EVENTS)
+    """The event table, with null ids if it keeps none."""
+    events = read_stored(spark, args.dataset, args.events_table, EVENTS)
+    if "event_id" in events.columns:
+        return events
+    return events.withColumn("event_id", F.lit(None).cast("string"))

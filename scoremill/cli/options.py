@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scoremill.schemas import require_columns
 from scoremill.storage.snapshots import SnapshotTable, is_snapshot_table
 from scoremill.storage.tables import open_table
 
@@ -53,6 +54,11 @@ OUTPUT_DATASET = option(
 )
 DATASET = option("--dataset", required=True, help="the folder or database that holds the tables")
 REPLACE = option("--replace", action="store_true", help="replace the table instead of appending")
+EVENTS_TABLE = option("--events-table", default="events", help="default: %(default)s")
+DELIVERY = (
+    option("--rows", type=int, default=50, help="how many rows to print; default: %(default)s"),
+    option("--save", metavar="FOLDER", help="write all rows to a new Parquet folder instead"),
+)
 
 
 class Commands:
@@ -83,16 +89,24 @@ class Commands:
             parser.set_defaults(action=action)
 
 
-def read_stored(spark: SparkSession, dataset: str, name: str, schema: StructType) -> DataFrame:
-    """The rows of an existing table, whether it is a plain or a snapshot table."""
+def read_stored(spark: SparkSession, dataset: str, name: str, needed: StructType) -> DataFrame:
+    """All columns of an existing plain or snapshot table, which must include the needed ones."""
     if is_snapshot_table(spark, dataset, name):
-        return SnapshotTable(spark, dataset, name, schema).read()
-    table = open_table(spark, dataset, name, schema)
-    if table.location() is None:
-        raise FileNotFoundError(f"there is no table {name} in {dataset}")
-    return table.read()
+        rows = SnapshotTable.for_reading(spark, dataset, name).read()
+    else:
+        rows = open_table(spark, dataset, name, needed).read_as_stored()
+    require_columns(rows, *needed.names)
+    return rows
+
+
+def deliver(answer: DataFrame, args: argparse.Namespace) -> None:
+    """Print or save an answer, as the ``DELIVERY`` options ask."""
+    if args.save:
+        answer.write.parquet(args.save)
+    else:
+        answer.show(args.rows, truncate=False)
 
 
-def print_counters(counters: Mapping[str, int]) -> None:
-    """Print a job's counters as one line of JSON."""
+def print_counters(counters: Mapping[str, float | None]) -> None:
+    """Print a job's figures as one line of JSON."""
     print(json.dumps(dict(counters), sort_keys=True))

@@ -1,45 +1,31 @@
 """Subcommands that answer questions: reports on stored tables, and the ready-made queries."""
 
-import argparse
-
-from pyspark.sql import DataFrame
-
-from scoremill.cli.options import DATASET, Commands, option, read_stored
+from scoremill.cli.options import DATASET, DELIVERY, Commands, deliver, option, read_stored
 from scoremill.operators import reports
 from scoremill.plans.catalog import ready_made_queries
-from scoremill.schemas import EVENTS, TEAM_SCORES, USER_SCORES
+from scoremill.schemas import EVENTS, TEAM_SCORES, USER_SCORES, schema_of
+from scoremill.storage.snapshots import SnapshotTable
 
 commands = Commands()
 
 TEAM = option("--team", required=True)
-DELIVERY = (
-    option("--rows", type=int, default=50, help="how many rows to print; default: %(default)s"),
-    option("--save", metavar="FOLDER", help="write all rows to a new Parquet folder instead"),
-)
 
 
 def _table(default: str):
     return option("--table", default=default, help="default: %(default)s")
 
 
-def _deliver(answer: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        answer.write.parquet(args.save)
-    else:
-        answer.show(args.rows, truncate=False)
-
-
 @commands.add(DATASET, _table("events"), *DELIVERY)
 def distinct_teams(spark, args):
     """Count the different teams in the event table."""
-    _deliver(reports.distinct_teams(read_stored(spark, args.dataset, args.table, EVENTS)), args)
+    deliver(reports.distinct_teams(read_stored(spark, args.dataset, args.table, EVENTS)), args)
 
 
 @commands.add(DATASET, _table("user_scores"), option("--user", required=True), *DELIVERY)
 def user_score(spark, args):
     """Look up one user's total."""
     stored = read_stored(spark, args.dataset, args.table, USER_SCORES)
-    _deliver(reports.user_score(stored, args.user), args)
+    deliver(reports.user_score(stored, args.user), args)
 
 
 @commands.add(
@@ -52,20 +38,33 @@ def user_score(spark, args):
 def team_score(spark, args):
     """Look up one team's total in one window."""
     stored = read_stored(spark, args.dataset, args.table, TEAM_SCORES)
-    _deliver(reports.team_score_at(stored, args.team, args.window_start), args)
+    deliver(reports.team_score_at(stored, args.team, args.window_start), args)
 
 
 @commands.add(DATASET, _table("streaming_team_scores"), TEAM, *DELIVERY)
 def team_history(spark, args):
     """List every stored window of one team."""
     stored = read_stored(spark, args.dataset, args.table, TEAM_SCORES)
-    _deliver(reports.team_history(stored, args.team), args)
+    deliver(reports.team_history(stored, args.team), args)
 
 
 @commands.add(DATASET, _table("streaming_team_scores"), *DELIVERY)
 def score_history(spark, args):
     """List the stored team totals, newest window first."""
-    _deliver(reports.score_history(read_stored(spark, args.dataset, args.table, TEAM_SCORES)), args)
+    deliver(reports.score_history(read_stored(spark, args.dataset, args.table, TEAM_SCORES)), args)
+
+
+@commands.add(DATASET, option("--table", required=True), *DELIVERY)
+def show_table(spark, args):
+    """Show any table that a job wrote, or save a snapshot table as plain Parquet."""
+    deliver(read_stored(spark, args.dataset, args.table, schema_of()), args)
+
+
+@commands.add(DATASET, option("--table", required=True))
+def superseded_folders(spark, args):
+    """List the folders that a snapshot table no longer uses. Nothing is removed."""
+    for folder in SnapshotTable.for_reading(spark, args.dataset, args.table).superseded():
+        print(folder)
 
 
 @commands.add(
@@ -75,4 +74,4 @@ def score_history(spark, args):
 )
 def query(spark, args):
     """Run a ready-made query over a folder of captured tables."""
-    _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
+    deliver(ready_made_queries()[args.name](spark, args.data_dir), args)

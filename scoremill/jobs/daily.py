@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
-from scoremill.functions.time import HOUR, SHORT_WINDOW, to_event_time
+from scoremill.functions.time import HOUR, SHORT_WINDOW
 from scoremill.jobs.maintenance import malformed_lines_in
-from scoremill.operators.parsing import accepted, parse_scores
+from scoremill.operators.parsing import accepted, parse_scores, with_event_time
 from scoremill.operators.totals import totals_by, windowed_totals
 from scoremill.schemas import (
     BIGINT,
@@ -69,7 +69,7 @@ def _content(name: str, lines: DataFrame, events: FolderTable) -> DataFrame:
         return malformed_lines_in(lines)
     if name == "user_scores":
         return totals_by(events.read(), "user")
-    timed = events.read().withColumn("event_time", to_event_time(F.col("timestamp")))
+    timed = with_event_time(events.read())
     return windowed_totals(timed, "team", HOUR if name == "hourly_team_scores" else SHORT_WINDOW)
 
 

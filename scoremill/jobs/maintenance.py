@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
 from scoremill.functions.time import DAY, HOUR, day_label, epoch_millis, millis, to_event_time
-from scoremill.operators.parsing import is_accepted, malformed_lines, parse_scores
+from scoremill.operators.parsing import is_accepted, malformed_lines, parse_scores, with_event_time
 from scoremill.operators.sketches import DAILY_SKETCHES, daily_sketches
 from scoremill.operators.totals import windowed_totals
 from scoremill.schemas import REJECTED_LINES, STRING, extended
@@ -38,8 +38,8 @@ def backfill_day(events: DataFrame, hourly_scores: SnapshotTable, day: date) ->
     """
     start = epoch_millis(day)
     of_that_day = events.where(F.col("timestamp").between(start, start + millis(DAY) - 1))
-    timed = of_that_day.withColumn("event_time", F.timestamp_millis("timestamp"))
-    hourly_scores.commit(windowed_totals(timed, "team", HOUR), replacing=[day.isoformat()])
+    totals = windowed_totals(with_event_time(of_that_day), "team", HOUR)
+    hourly_scores.commit(totals, replacing=[day.isoformat()])
 
 
 def archive_by_day(

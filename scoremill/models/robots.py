@@ -1,10 +1,10 @@
 """Recognising robots by how they play, to find the scripts that hide behind human names."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import MINUTE, Moment, instant, millis
-from scoremill.models.common import LogisticModel, ModelRun, ranking_quality
+from scoremill.models.common import LogisticModel, ModelRun, latest_run, ranking_quality
 from scoremill.operators.robots import ROBOT_REACTION_MS, is_named_robot
 from scoremill.storage.scratch import materialize
 
@@ -41,3 +41,8 @@ def train_robot_classifier(reactions: DataFrame, cutoff: Moment) -> ModelRun:
     model = LogisticModel.fit(examples, FEATURES, "named_robot")
     scored = score_profiles(profiles.where("later"), model)
     return ModelRun(model, scored, ranking_quality(scored, "robot_probability", "named_robot"))
+
+
+def load_model(spark: SparkSession, folder: str) -> LogisticModel:
+    """The classifier that was last saved in a folder."""
+    return LogisticModel(**latest_run(spark, folder)["model"])

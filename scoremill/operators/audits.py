@@ -79,18 +79,14 @@ def reconcile_hours(
     Both sides go through one aggregation, which takes the place of two and a full outer join.
     """
 
-    def tagged(events: DataFrame, in_log: bool) -> DataFrame:
-        return events.select("team", "score", "event_time", F.lit(in_log).alias("in_log"))
-
     def side_total(on_side: Column) -> Column:
         return F.when(F.bool_or(on_side), total_if(on_side, "score"))
 
     log_total, topic_total = F.col("log_total"), F.col("topic_total")
     status = F.when(topic_total.isNull(), "log_only").when(log_total.isNull(), "topic_only")
     return (
-        tagged(logged, True)
-        .union(tagged(published, False))
-        .where((F.col("event_time") >= instant(start)) & (F.col("event_time") < instant(end)))
+        _both_sides(logged, published)
+        .where(_in_period(start, end))
         .groupBy("team", window_start("event_time", HOUR).alias("window_start"))
         .agg(
             side_total(F.col("in_log")).alias("log_total"),
@@ -101,6 +97,37 @@ def reconcile_hours(
     )
 
 
+def lost_events(logged: DataFrame, published: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    """The events from ``start`` to before ``end`` whose id only one of logs and topic has.
+
+    The period is applied after ids are matched, so a copy with a damaged time still counts as seen.
+    Copies are reported once, with their earliest time and highest score.
+    """
+    in_log = F.col("in_log")
+    side = F.when(F.bool_and(in_log), "topic").when(~F.bool_or(in_log), "logs")
+    return (
+        where_known(_both_sides(logged, published), "event_id")
+        .groupBy("team", "event_id")
+        .agg(
+            F.min("event_time").alias("event_time"),
+            F.max("score").alias("score"),
+            side.alias("missing_from"),
+        )
+        .where(F.col("missing_from").isNotNull() & _in_period(start, end))
+    )
+
+
+def _both_sides(logged: DataFrame, published: DataFrame) -> DataFrame:
+    columns = ["team", "event_id", "score", "event_time"]
+    return logged.select(*columns, F.lit(True).alias("in_log")).union(
+        published.select(*columns, F.lit(False))
+    )
+
+
+def _in_period(start: Moment, end: Moment) -> Column:
+    return (F.col("event_time") >= instant(start)) & (F.col("event_time") < instant(end))
+
+
 def repeated_windows(team_scores: DataFrame) -> DataFrame:
     """The team windows that are stored more than once, and whether their totals conflict."""
     rows, totals = F.count("*"), F.count("total_score")

@@ -56,9 +56,14 @@ def parse_plays(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(columns).drop("fields")
 
 
+def with_event_time(events: DataFrame, field: str = "timestamp") -> DataFrame:
+    """Add ``event_time`` from a column of epoch milliseconds; null outside the years 1 to 9999."""
+    return events.withColumn("event_time", to_event_time(F.col(field)))
+
+
 def time_from_field(parsed: DataFrame, field: str = "timestamp") -> DataFrame:
     """Take ``event_time`` from a column of epoch milliseconds; reject impossible times."""
-    timed = parsed.withColumn("event_time", to_event_time(F.col(field)))
+    timed = with_event_time(parsed, field)
     return reject_where(timed, F.col("event_time").isNull(), "time_out_of_range")
 
 

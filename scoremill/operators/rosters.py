@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
+from scoremill.functions.text import non_empty
 from scoremill.functions.time import DAY, EARLIEST_MS, LATEST_MS, MINUTE, floor_div, millis
 from scoremill.schemas import where_known
 from scoremill.storage.scratch import materialize
@@ -25,21 +26,45 @@ def life_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
 
     An event belongs to the covering roster with the latest start, then the greatest id.
     """
-    scored = where_known(events, "team", "score", "timestamp")
-    by_user = (
-        where_known(_assign_to_lives(scored, rosters), "roster_id")
-        .groupBy("roster_id", "user")
-        .agg(F.sum("rows").alias("rows"), total("score").alias("score"))
-    )
-    by_roster = by_user.groupBy("roster_id").agg(
-        F.sum("rows").alias("events"),
-        total("score").alias("total_score"),
+    players = _player_scores(events, rosters)
+    by_roster = players.groupBy("roster_id").agg(
+        F.sum("events").alias("events"),
+        total("total_score").alias("total_score"),
         F.count("user").alias("users"),
     )
     measures = [F.coalesce(name, F.lit(0)).alias(name) for name in by_roster.columns[1:]]
     return rosters.join(by_roster, "roster_id", "left").select("roster_id", "team", *measures)
 
 
+def unlisted_players(events: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The users who scored in a life without being on its roster, with their events and points.
+
+    A roster lists its robot, if any, and ``num_members`` people named ``user0_<team>`` and up.
+    """
+    number = F.regexp_extract("user", r"\Auser([0-9]{1,9})_", 1)
+    seat = non_empty(number).cast("int")
+    is_member = (seat < F.col("num_members")) & (
+        F.col("user") == F.concat(F.lit("user"), seat.cast("string"), F.lit("_"), "team")
+    )
+    listed = F.coalesce(is_member, F.lit(False)) | F.col("user").eqNullSafe(F.col("robot"))
+    return (
+        where_known(_player_scores(events, rosters), "user")
+        .join(rosters, "roster_id")
+        .where(~listed)
+        .select("roster_id", "team", "user", "events", "total_score")
+    )
+
+
+def _player_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
+    """``roster_id, user, events, total_score`` for everyone who scored in a life."""
+    scored = where_known(events, "team", "score", "timestamp")
+    return (
+        where_known(_assign_to_lives(scored, rosters), "roster_id")
+        .groupBy("roster_id", "user")
+        .agg(F.sum("rows").alias("events"), total("score").alias("total_score"))
+    )
+
+
 def _assign_to_lives(events: DataFrame, rosters: DataFrame) -> DataFrame:
     """``roster_id, user, rows, score`` for the events of each team, time and user.
 

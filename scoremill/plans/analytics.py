@@ -5,7 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.operators import activity, rosters, sessions, standings
-from scoremill.plans.sql_terms import EVENT_DAY, HOUR_START, TIMED_EVENTS, sessions_of, team_totals
+from scoremill.plans.sql_terms import (
+    ASSIGNED_EVENTS,
+    EVENT_DAY,
+    HOUR_START,
+    TIMED_EVENTS,
+    sessions_of,
+    team_totals,
+)
 from scoremill.sources.capture import Capture
 
 _TEAM_HOURS = f"""{TIMED_EVENTS},
@@ -96,16 +103,8 @@ def team_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.score_statistics(Capture(spark, data_dir).events())
 
 
-LIFE_SCORES_SQL = """
-WITH numbered AS (
-    SELECT row_number() OVER () AS n, * FROM game_events WHERE score IS NOT NULL
-),
-assigned AS (
-    SELECT roster_id, username, score
-    FROM numbered JOIN team_rosters USING (team)
-    WHERE timestamp_ms BETWEEN start_ms AND start_ms + lifetime_minutes::HUGEINT * 60000
-    QUALIFY row_number() OVER (PARTITION BY n ORDER BY start_ms DESC, roster_id DESC) = 1
-)
+LIFE_SCORES_SQL = f"""
+WITH {ASSIGNED_EVENTS}
 SELECT roster_id, team, count(score) AS events, coalesce(sum(score), 0)::BIGINT AS total_score,
        count(DISTINCT username) AS users
 FROM team_rosters LEFT JOIN assigned USING (roster_id) GROUP BY roster_id, team"""

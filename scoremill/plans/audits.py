@@ -12,6 +12,7 @@ from scoremill.plans.sql_terms import (
     at,
     floored,
     team_totals,
+    timestamp,
 )
 from scoremill.sources.capture import Capture
 
@@ -42,7 +43,11 @@ def event_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.time_disagreements(Capture(spark, data_dir).published_events())
 
 
-_RETAINED = f"WHERE ms >= {at('2025-03-17 18:00:00')} AND ms < {at('2025-03-18')}"
+# The period of event time, in UTC, that the captured topic retains.
+RETAINED_FROM = "2025-03-17 18:00:00"
+RETAINED_UNTIL = "2025-03-18 00:00:00"
+
+_RETAINED = f"WHERE ms >= {at(RETAINED_FROM)} AND ms < {at(RETAINED_UNTIL)}"
 
 DISAGREEING_HOURS_SQL = f"""
 WITH {LINES}, {MESSAGES},
@@ -56,16 +61,35 @@ WHERE log_total IS DISTINCT FROM topic_total"""
 
 
 def log_topic_reconciliation(
-    spark: SparkSession,
-    data_dir: str,
-    start: Moment = "2025-03-17 18:00:00 UTC",
-    end: Moment = "2025-03-18 00:00:00 UTC",
+    spark: SparkSession, data_dir: str, start: Moment = RETAINED_FROM, end: Moment = RETAINED_UNTIL
 ) -> DataFrame:
     """List the team hours, in the period that the topic retains, where logs and topic disagree."""
     capture = Capture(spark, data_dir)
     return audits.reconcile_hours(capture.logged_events(), capture.published_events(), start, end)
 
 
+LOST_EVENTS_SQL = f"""
+WITH {LINES}, {MESSAGES},
+one_sided AS (
+    SELECT team, event_id, ms, score, 'topic' AS missing_from
+    FROM timed_lines ANTI JOIN good_messages USING (team, event_id)
+    UNION ALL SELECT team, event_id, ms, score, 'logs'
+    FROM good_messages ANTI JOIN timed_lines USING (team, event_id)
+)
+SELECT team, event_id, {timestamp("ms")} AS event_time, score, missing_from
+FROM (SELECT team, event_id, missing_from, min(ms) AS ms, max(score) AS score
+      FROM one_sided WHERE event_id IS NOT NULL GROUP BY ALL)
+{_RETAINED}"""
+
+
+def lost_events(
+    spark: SparkSession, data_dir: str, start: Moment = RETAINED_FROM, end: Moment = RETAINED_UNTIL
+) -> DataFrame:
+    """Name the events that the logs or the topic lost, so that they can be sent again."""
+    capture = Capture(spark, data_dir)
+    return audits.lost_events(capture.logged_events(), capture.published_events(), start, end)
+
+
 REPEATED_WINDOWS_SQL = f"""
 WITH {STORED_WINDOWS}
 SELECT team, window_start, count(*) AS row_count,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.operators import robots, team_links
-from scoremill.plans.sql_terms import HOUR_START, LINES, PLAYS, TIMED_EVENTS
+from scoremill.operators import robots, rosters, team_links
+from scoremill.plans.sql_terms import ASSIGNED_EVENTS, HOUR_START, LINES, PLAYS, TIMED_EVENTS
 from scoremill.sources.capture import Capture
 
 HUMAN_AND_ROBOT_SCORES_SQL = f"""
@@ -110,3 +110,21 @@ FROM peaks JOIN cuts ON peak >= cut GROUP BY ALL"""
 def outlier_users_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find abnormally busy users pass by pass, so that the most extreme do not hide the rest."""
     return robots.trimmed_outliers(Capture(spark, data_dir).timed_events())
+
+
+UNLISTED_PLAYERS_SQL = f"""
+WITH {ASSIGNED_EVENTS},
+listed AS (
+    SELECT roster_id, 'user' || unnest(range(num_members)) || '_' || team AS username
+    FROM team_rosters
+    UNION ALL SELECT roster_id, robot FROM team_rosters
+)
+SELECT roster_id, team, username AS "user", count(*) AS events, sum(score)::BIGINT AS total_score
+FROM assigned JOIN team_rosters USING (roster_id) ANTI JOIN listed USING (roster_id, username)
+WHERE username IS NOT NULL GROUP BY ALL"""
+
+
+def unlisted_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ringers: users who scored for a team while its roster did not list them."""
+    capture = Capture(spark, data_dir)
+    return rosters.unlisted_players(capture.events(), capture.table("team_rosters"))

@@ -29,7 +29,8 @@ FROM good_messages GROUP BY ALL"""
 def live_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's running total current, delivery by delivery."""
     with score_topic_in_periods(spark, data_dir) as (job, replay):
-        table = upserts.add_user_totals(job, replay.topic, new_folder(spark, "dataset"))
+        dataset = new_folder(spark, "dataset")
+        table = upserts.add_user_totals(job, replay.topic, dataset, buckets=job.state_partitions)
         run_each_delivery(job, replay)
     return table.read()
 
@@ -143,12 +144,12 @@ def live_roster_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATCHED_PLAYS_SQL = f"""
 WITH {MESSAGES}, {PLAYS}
-SELECT DISTINCT s.message_id AS score_message_id, p.message_id AS play_message_id,
+SELECT s.message_id AS score_message_id, p.message_id AS play_message_id,
        s."user", s.score, p.play_ms
-FROM all_messages AS s LEFT JOIN good_plays AS p
+FROM (SELECT DISTINCT ON (message_id) * FROM all_messages WHERE fault IS NULL) AS s
+LEFT JOIN (SELECT DISTINCT ON (message_id) * FROM good_plays) AS p
   ON p.event_id = s.event_id
- AND abs(epoch_us(p.publish_time) - epoch_us(s.publish_time)) <= 60000000
-WHERE s.fault IS NULL"""
+ AND abs(epoch_us(p.publish_time) - epoch_us(s.publish_time)) <= 60000000"""
 
 
 def live_play_score_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,16 @@ fit_events AS (
       AND NOT regexp_matches(username || e.team || coalesce(event_id, ''), '[,\\r\\n]')
 )"""
 
+# Each event with the team life that it belongs to.
+ASSIGNED_EVENTS = """
+assigned AS (
+    SELECT roster_id, username, score
+    FROM (SELECT row_number() OVER () AS n, * FROM game_events WHERE score IS NOT NULL)
+    JOIN team_rosters USING (team)
+    WHERE timestamp_ms BETWEEN start_ms AND start_ms + lifetime_minutes::HUGEINT * 60000
+    QUALIFY row_number() OVER (PARTITION BY n ORDER BY start_ms DESC, roster_id DESC) = 1
+)"""
+
 STORED_WINDOWS = """
 stored_windows AS (
     SELECT team, total_score, make_timestamp(epoch_us(window_start)) AS window_start

@@ -12,6 +12,8 @@ from scoremill.sources.topics import FolderTopic
 from scoremill.storage import files
 from scoremill.storage.scratch import temporary_folder
 
+_LINES_PER_PART = 100_000
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -84,6 +86,7 @@ def _new_replay(spark: SparkSession) -> Iterator[Replay]:
 
 
 def _write_log_files(lines: DataFrame, folder: str, *levels: str) -> None:
-    """One text file per file name. A file too large for one task is written in several parts."""
-    in_order = lines.hint("rebalance", *levels).sortWithinPartitions(*levels, "line_no")
+    """One text file per file name. A very long file is written in parts, by several tasks."""
+    parts = lines.withColumn("part", floor_div(F.col("line_no"), _LINES_PER_PART))
+    in_order = parts.hint("rebalance", *levels, "part").sortWithinPartitions(*levels, "line_no")
     in_order.select(*levels, "raw_line").write.mode("append").partitionBy(*levels).text(folder)

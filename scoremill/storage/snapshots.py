@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoremill.schemas import conform
+from scoremill.schemas import SchemaError, conform
 from scoremill.storage import files
 from scoremill.storage.tables import SNAPSHOT_LOG, TableInUseError, no_rows, table_folder
 
@@ -42,7 +42,11 @@ class Commit:
 
 def is_snapshot_table(spark: SparkSession, dataset: str, name: str) -> bool:
     """Whether the named table exists as a snapshot table."""
-    return "/" in dataset and files.exists(spark, f"{table_folder(dataset, name)}/{SNAPSHOT_LOG}")
+    return "/" in dataset and files.exists(spark, _schema_file(table_folder(dataset, name)))
+
+
+def _schema_file(table_path: str) -> str:
+    return f"{table_path}/{SNAPSHOT_LOG}/_schema.json"
 
 
 class SnapshotTable:
@@ -69,6 +73,14 @@ class SnapshotTable:
         self._written: list[files.OwnFolder] = []
         self._recent: deque[Commit] = deque(maxlen=RETAINED_COMMITS)
 
+    @classmethod
+    def for_reading(cls, spark: SparkSession, dataset: str, name: str) -> Self:
+        """An existing table, with the schema that its writer recorded."""
+        if not is_snapshot_table(spark, dataset, name):
+            raise FileNotFoundError(f"there is no snapshot table {name} in {dataset}")
+        recorded = files.read_text(spark, _schema_file(table_folder(dataset, name)))
+        return cls(spark, dataset, name, StructType.fromJson(json.loads(recorded)))
+
     def current(self) -> Commit:
         """The newest commit; version 0 for a table that does not exist yet."""
         version = self._known_version
@@ -97,7 +109,7 @@ class SnapshotTable:
         since, this raises ``FileExistsError`` and the table stays as that writer left it.
         """
         base = after or self.current()
-        if base.version == 0:
+        if not self._recent:
             self._claim_folder()
         folder = files.OwnFolder(self.spark, self.path, f"v{base.version + 1}")
         self._written.append(folder)
@@ -111,6 +123,16 @@ class SnapshotTable:
         files.create_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
         self._clear_superseded(commit)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier commits that the table no longer uses. They may be expired."""
+        current = self.current()
+        return [
+            f"{self.path}/{name}"
+            for name in files.children(self.spark, self.path)
+            if int(name.removeprefix("v").partition("-")[0]) < current.version
+            and name not in current.folders.values()
+        ]
+
     def attach(self, rows: DataFrame) -> str:
         """Store rows too many for a note, and return a name that a commit's notes can carry."""
         folder = files.OwnFolder(self.spark, f"{self.path}/{_ATTACHMENTS}", "rows")
@@ -132,10 +154,13 @@ class SnapshotTable:
         return [name.removeprefix(f"{_PART}=") for name in files.children(self.spark, folder)]
 
     def _claim_folder(self) -> None:
-        commits = f"{self.path}/{SNAPSHOT_LOG}"
-        if not files.exists(self.spark, commits) and files.children(self.spark, self.path):
+        """Record the schema in a new table, and refuse a folder that holds any other table."""
+        is_snapshot = is_snapshot_table(self.spark, self.dataset, self.name)
+        if not is_snapshot and files.children(self.spark, self.path):
             raise TableInUseError(f"{self.path} holds a plain table; choose a new table name")
-        files.make_folder(self.spark, commits)
+        declared = self.schema.json()
+        if files.record_once(self.spark, _schema_file(self.path), declared) != declared:
+            raise SchemaError(f"table {self.name} does not hold {self.schema.simpleString()}")
 
     def _clear_superseded(self, commit: Commit) -> None:
         """Remove the folders that this writer made and that no recent commit names."""

@@ -68,6 +68,12 @@ class Table(ABC):
             return no_rows(self.spark, self.schema)
         return self._load(self.schema).select(*self.schema.names)
 
+    def read_as_stored(self) -> DataFrame:
+        """The rows of an existing table, with whatever columns it has."""
+        if self.location() is None:
+            raise FileNotFoundError(f"there is no table {self.name} in {self.dataset}")
+        return self._load(None) if self._has_data() else self.read()
+
     def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
         """The rows whose first partition column has one of the values."""
         return self.read().where(F.col(self.partition_by[0]).isin(list(values)))

@@ -35,7 +35,7 @@ CORRECTED_HOURS = schema_of(
 COUNTED_HOURS = extended(TEAM_SCORES, events=BIGINT)
 FAULTY_LINES = schema_of(file_name=STRING, raw_line=STRING, reason=STRING)
 
-KEY_BUCKETS = 8
+KEY_BUCKETS = 64
 
 
 def once_per_batch(
@@ -62,7 +62,10 @@ def add_user_totals(
     *,
     buckets: int = KEY_BUCKETS,
 ) -> SnapshotTable:
-    """Keep every user's total, message count and latest event time current."""
+    """Keep every user's total, message count and latest event time current.
+
+    Users are spread over ``buckets`` partitions, and a batch rewrites those in which one changed.
+    """
     job.pin(f"{table_name}_buckets", str(buckets))
     table = RunningTotals(
         job.spark,

@@ -139,7 +139,9 @@ def _events(dice: random.Random) -> list[tuple]:
         for side in (0, 1)
     ]
     cancelling = [("plus", "Zero", 5, 0, None, None), ("minus", "Zero", -5, 0, None, None)]
-    return rows + chain + cancelling + [(None,) * 6]
+    seats = ["user4_CobaltHeron", "user5_CobaltHeron", "user04_CobaltHeron", "user4_Other"]
+    seated = [(user, "CobaltHeron", 1, BACKFILLED_DAY, None, None) for user in seats]
+    return rows + chain + cancelling + seated + [(None,) * 6]
 
 
 def _rosters(dice: random.Random) -> list[tuple]:
@@ -160,7 +162,8 @@ def _rosters(dice: random.Random) -> list[tuple]:
         (TEAMS[6], EVENING, -1),
     ]
     ids = dice.sample(range(1000), len(lives))
-    return [(roster_id, *life, 5, None) for roster_id, life in zip(ids, lives)]
+    robots = [None, "Robot-1"]
+    return [(number, *life, 5, dice.choice(robots)) for number, life in zip(ids, lives)]
 
 
 def _stored_user_scores(dice: random.Random) -> list[tuple]:

@@ -1,6 +1,7 @@
 """The command line, from log files to reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -68,7 +69,12 @@ def test_merges_and_maintenance(spark, run, log, dataset, tmp_path):
     run("backfill-day", *unique_events, "--day", "2024-01-01")
     assert cells(run(*merged_hour, *first_hour)) == [["12"]]
 
+    stale = run("superseded-folders", "--dataset", dataset, "--table", "current_hourly_scores")
+    assert [Path(folder).name.partition("-")[0] for folder in stale.split()] == ["v1", "v2"]
+
     run("merge-user-scores", *into)
+    merged = run("show-table", "--dataset", dataset, "--table", "current_user_scores")
+    assert ["ann", "17", "inserted"] in cells(merged)
     run("quarantine", *into)
     run("archive-events", *unique_events)
     run("export-lines", *unique_events, "--folder", str(tmp_path / "out"))
@@ -112,6 +118,22 @@ def test_each_live_command_writes_its_table(spark, run, feed, tmp_path, command)
     assert list((tmp_path / "result").rglob("*.parquet"))
 
 
+def test_stored_summaries_answer_a_range_of_days(run, log, dataset):
+    run("import-events", "--input", log, "--output-dataset", dataset)
+    run("summarise-days", "--dataset", dataset)
+    days = ("--first-day", "2023-12-01", "--last-day", "2024-01-01")
+    assert cells(run("active-users", "--dataset", dataset, *days)) == [["4", "2"]]
+
+
+def test_a_saved_robot_model_rates_other_plays(run, sample_capture, odd_capture, tmp_path):
+    model = ("--model-folder", str(tmp_path))
+    plays = f"{sample_capture}/play_messages.parquet"
+    training = ("--plays", plays, "--cutoff", "2025-03-17 21:00")
+    assert json.loads(run("train-robot-model", *training, *model))["area_under_roc"] > 0.9
+    rated = cells(run("rate-players", "--plays", f"{odd_capture}/play_messages.parquet", *model))
+    assert rated and all(0 <= float(row[-1]) <= 1 for row in rated)
+
+
 def test_a_ready_made_query_runs_by_name(run, odd_capture):
     assert len(cells(run("query", "lateness_profile", "--data-dir", odd_capture))) == 6
 

@@ -49,6 +49,7 @@ QUERIES_WITH_SQL = [
     (audits.lateness_profile, audits.LATENESS_PROFILE_SQL),
     (audits.event_time_audit, audits.TIME_DISAGREEMENTS_SQL),
     (audits.log_topic_reconciliation, audits.DISAGREEING_HOURS_SQL),
+    (audits.lost_events, audits.LOST_EVENTS_SQL),
     (audits.rerun_duplicates_audit, audits.REPEATED_WINDOWS_SQL),
     (audits.duplicate_score_inflation, audits.SCORE_INFLATION_SQL),
     (analytics.user_leaderboard, analytics.USER_LEADERBOARD_SQL),
@@ -67,6 +68,7 @@ QUERIES_WITH_SQL = [
     (fair_play.user_reaction_times, fair_play.REACTION_TIMES_SQL),
     (fair_play.linked_team_groups, fair_play.LINKED_TEAMS_SQL),
     (fair_play.outlier_users_trimmed, fair_play.TRIMMED_OUTLIERS_SQL),
+    (fair_play.unlisted_players, fair_play.UNLISTED_PLAYERS_SQL),
     (live_windows.live_team_scores, live_windows.TOPIC_TEAM_SCORES_SQL),
     (live_windows.live_team_scores_restart, live_windows.RESTARTED_TEAM_SCORES_SQL),
     (live_windows.broker_team_scores, live_windows.ELAPSED_WINDOW_SCORES_SQL),

@@ -133,6 +133,8 @@ def test_plain_and_snapshot_tables_do_not_mix(spark, dataset):
         SnapshotTable(spark, dataset, "plain", USER_SCORES).commit(rows)
     with pytest.raises(TableInUseError):
         open_table(spark, dataset, "merged", USER_SCORES).write(rows, replace=True)
+    with pytest.raises(SchemaError):
+        SnapshotTable(spark, dataset, "merged", TEAM_SCORES).commit(frame(spark, [], TEAM_SCORES))
 
 
 def test_working_folders_lie_in_the_shared_folder(spark):
