@@ -5,6 +5,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from scoremill.cli import batch, estimates, live, reports
 from scoremill.session import build_session
 from scoremill.storage.tables import TableInUseError
@@ -26,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("scoremill").setLevel(logging.INFO)
     try:
         args.action(build_session(f"scoremill {args.command}", dict(args.conf)), args)
-    except (ValueError, FileNotFoundError, TableInUseError) as refusal:
+    except (ValueError, FileNotFoundError, TableInUseError, AnalysisException) as refusal:
         print(f"scoremill {args.command}: {refusal}", file=sys.stderr)
         return 2
     return 0

@@ -50,12 +50,12 @@ def merge_user_scores(lines: DataFrame, table: SnapshotTable) -> JobResult:
         delivered = totals.select("user", "total_score", F.lit(True).alias("is_new"))
         table.commit(_one_row_per_user(stored.union(delivered)), after)
 
-    return _merge_new_files(lines, parse_scores, {"user": F.col("user")}, table, commit)
+    return _merge_new_files(parse_scores(lines), {"user": F.col("user")}, table, commit)
 
 
 def merge_team_hours(lines: DataFrame, table: RunningTotals) -> JobResult:
     """Add new log files to the stored hourly totals. Days without new lines keep their files."""
-    return _merge_new_files(lines, parse_timed_lines, team_window_keys(HOUR), table, table.add)
+    return _merge_new_files(parse_timed_lines(lines), team_window_keys(HOUR), table, table.add)
 
 
 def insert_new_events(lines: DataFrame, table: Table, *, order: str = "line_no") -> DataFrame:
@@ -78,20 +78,24 @@ def insert_new_events(lines: DataFrame, table: Table, *, order: str = "line_no")
 
 
 def _merge_new_files(
-    lines: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
+    parsed: DataFrame,
     keys: Mapping[str, Column],
     table: SnapshotTable,
     commit: Callable[[DataFrame, Commit], None],
 ) -> JobResult:
-    """Total the files that the table has not seen, and commit them together with their names."""
+    """Total the files that the table has not seen, and commit them together with their names.
+
+    Known files are dropped from the tally instead of from the lines, so no line is ever shuffled.
+    """
     current = table.current()
     applied = table.read_attachment(current.notes.get("applied_files"), APPLIED_FILES)
-    parsed = parse(lines.join(applied, "file_name", "left_anti"))
-    with cached(tally_lines(parsed, **keys, source=F.col("file_name"))) as tally:
+    by_file = tally_lines(parsed, **keys, source=F.col("file_name")).withColumn(
+        "file_name", F.coalesce("source", "file_name")
+    )
+    with cached(by_file.join(applied, "file_name", "left_anti")) as tally:
         counters = set_aside(tally, table.dataset, table.name)
         if any(counters.values()):
-            new_files = tally.select(F.coalesce("source", "file_name")).distinct()
+            new_files = tally.select("file_name").distinct()
             all_files = table.attach(applied.union(new_files))
             commit(accepted(tally), current.noting(applied_files=all_files))
     return JobResult(table, counters)

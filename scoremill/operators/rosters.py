@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
 from scoremill.functions.text import non_empty
-from scoremill.functions.time import DAY, EARLIEST_MS, LATEST_MS, MINUTE, floor_div, millis
+from scoremill.functions.time import EARLIEST_MS, LATEST_MS, MINUTE, floor_div, millis
 from scoremill.schemas import where_known
 from scoremill.storage.scratch import materialize
 
@@ -20,6 +20,9 @@ _GREATEST_BIGINT = 2**63 - 1
 # One task sorts one team's events of at most this many minutes.
 _MAX_CELL_MINUTES = 5
 
+# Into how many pieces a life is cut at a time.
+_FAN_OUT = 100
+
 
 def life_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
     """``roster_id, team, events, total_score, users`` for every roster.
@@ -74,13 +77,23 @@ def _assign_to_lives(events: DataFrame, rosters: DataFrame) -> DataFrame:
     maxima over each cell's sorted events and markers therefore find the winning life. A life of
     zero minutes covers only its own millisecond.
     """
-    (shortest,) = rosters.where("lifetime_minutes > 0").agg(F.min("lifetime_minutes")).first()
+    lasting = rosters.where(F.col("lifetime_minutes") > 0)
+    shortest, longest = lasting.agg(F.min("lifetime_minutes"), F.max("lifetime_minutes")).first()
     cell_ms = min(shortest or _MAX_CELL_MINUTES, _MAX_CELL_MINUTES) * _MINUTE_MS
-
+    pieces = _life_pieces(rosters, events, cell_ms, (longest or 0) * _MINUTE_MS)
+
+    first, last, life = F.col("first"), F.col("last"), F.col("life")
+    from_cell_start = F.pmod(first, F.lit(cell_ms)) == 0
+    markers = pieces.select(
+        "team",
+        F.when(from_cell_start, last).otherwise(first).alias("timestamp"),
+        F.when(from_cell_start, life).alias("lasts_to"),
+        F.when(~from_cell_start & (first < last), life).alias("begins"),
+        F.when(~from_cell_start & (first == last), life).alias("instant"),
+    )
     moments = events.groupBy("team", "timestamp", "user").agg(
         F.count("*").alias("rows"), total("score").alias("score")
     )
-    markers = _life_markers(_lives(rosters), events, cell_ms)
     timeline = moments.unionByName(markers, allowMissingColumns=True).withColumn(
         "cell", floor_div(F.col("timestamp"), cell_ms)
     )
@@ -96,32 +109,40 @@ def _assign_to_lives(events: DataFrame, rosters: DataFrame) -> DataFrame:
     return where_known(assigned, "rows")
 
 
-def _life_markers(lives: DataFrame, events: DataFrame, cell_ms: int) -> DataFrame:
-    """The best life that ``begins``, ``lasts_to`` or is an ``instant`` at each team and time.
+def _life_pieces(rosters: DataFrame, events: DataFrame, cell_ms: int, longest_ms: int) -> DataFrame:
+    """``team, first, last, life``: the lives cut at every cell boundary, the best for each piece.
 
-    Markers are made only where the team has events that day, so an endless life costs no more than
-    one that spans the data.
+    Long lives are cut coarsely first, and those that share a whole coarse cell merge before it is
+    cut further. If lives last for months, coarse cells without events are dropped as well, so that
+    an endless life costs no more than one that spans the data.
     """
-    event_cell = floor_div(F.col("timestamp"), cell_ms)
-    active = events.groupBy("team", floor_div(F.col("timestamp"), millis(DAY)).alias("day")).agg(
-        F.min(event_cell).alias("first_cell"), F.max(event_cell).alias("last_cell")
+    sizes = [cell_ms]
+    while longest_ms > sizes[0] * _FAN_OUT:
+        sizes.insert(0, sizes[0] * _FAN_OUT)
+
+    pieces = _lives(rosters).select(
+        "team",
+        F.col("start_ms").alias("first"),
+        F.col("end_ms").alias("last"),
+        F.struct("start_ms", "roster_id").alias("life"),
     )
-    start_cell, end_cell = (floor_div(F.col(name), cell_ms) for name in ("start_ms", "end_ms"))
-    first, last = F.greatest(start_cell, "first_cell"), F.least(end_cell, "last_cell")
-    touched = lives.join(active, "team").where(first <= last)
-    touched = touched.withColumn("cell", F.explode(F.sequence(first, last)))
-
-    begins_here = F.col("cell") == start_cell
-    marker_time = (
-        F.when(begins_here, F.col("start_ms"))
-        .when(F.col("cell") == end_cell, F.col("end_ms"))
-        .otherwise((F.col("cell") + 1) * cell_ms - 1)
-    )
-    life, is_instant = F.struct("start_ms", "roster_id"), F.col("lifetime_minutes") == 0
-    return touched.groupBy("team", marker_time.alias("timestamp")).agg(
-        F.max(F.when(begins_here & ~is_instant, life)).alias("begins"),
-        F.max(F.when(~begins_here, life)).alias("lasts_to"),
-        F.max(F.when(is_instant, life)).alias("instant"),
+    for size in sizes[:-1]:
+        pieces = _cut(pieces, size)
+        if len(sizes) > 2:
+            with_events = events.select("team", floor_div(F.col("timestamp"), size).alias("cell"))
+            pieces = pieces.join(with_events.distinct(), ["team", "cell"], "left_semi")
+    return _cut(pieces, cell_ms)
+
+
+def _cut(pieces: DataFrame, cell_ms: int) -> DataFrame:
+    first_cell, last_cell = (floor_div(F.col(end), cell_ms) for end in ("first", "last"))
+    cell = F.col("cell")
+    first = F.when(cell == first_cell, F.col("first")).otherwise(cell * cell_ms)
+    last = F.when(cell == last_cell, F.col("last")).otherwise((cell + 1) * cell_ms - 1)
+    return (
+        pieces.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+        .groupBy("team", "cell", first.alias("first"), last.alias("last"))
+        .agg(F.max("life").alias("life"))
     )
 
 

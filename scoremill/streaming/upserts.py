@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.time import HOUR, window_start
+from scoremill.functions.time import HOUR, hour_label, window_start
 from scoremill.operators.parsing import accepted, outcome_counts, parse_timed_lines, rejected
 from scoremill.operators.sketches import FREQUENT_ITEMS, add_to_frequent_items
 from scoremill.operators.standings import top_by_score
@@ -93,7 +93,7 @@ def add_hourly_corrections(
 
     A message is late if it was published after the end of the hour in which it was scored.
     """
-    table = team_window_totals(job.spark, dataset, table_name, CORRECTED_HOURS)
+    table = team_window_totals(job.spark, dataset, table_name, CORRECTED_HOURS, period=hour_label)
     hour = window_start("event_time", HOUR)
     late = window_start("publish_time", HOUR) > hour
     changes = score_events(job, topic, dataset, table_name).select(

@@ -144,6 +144,7 @@ def test_a_ready_made_query_runs_by_name(run, odd_capture):
         ("team-scores --output-dataset ./d", "exactly one"),
         ("team-scores --output-dataset ./d --input a --topic b", "exactly one"),
         ("team-scores --output-dataset ./d --topic b", "checkpoint"),
+        ("user-scores --output-dataset ./d --input nowhere", "does not exist"),
         ("distinct-teams --dataset ./nowhere", "no table"),
     ],
 )
