@@ -1,28 +1,15 @@
-"""Relating events to the lives of teams.
-
-A roster covers its team name from ``start_ms`` to ``lifetime_minutes`` later, both ends included.
-A popular name has many lives, which may overlap, and many events, so nothing here pairs a team's
-events with its lives.
-"""
+"""Scores seen against team rosters: totals per life, unlisted players, teams not alive."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
 from scoremill.functions.text import non_empty
-from scoremill.functions.time import EARLIEST_MS, LATEST_MS, MINUTE, floor_div, millis
+from scoremill.functions.time import EARLIEST_MS, LATEST_MS, floor_div
+from scoremill.operators.lives import MINUTE_MS, assign_to_lives, with_end
 from scoremill.schemas import where_known
 from scoremill.storage.scratch import materialize
 
-_MINUTE_MS = millis(MINUTE)
-_GREATEST_BIGINT = 2**63 - 1
-
-# One task sorts one team's events of at most this many minutes.
-_MAX_CELL_MINUTES = 5
-
-# Into how many pieces a life is cut at a time.
-_FAN_OUT = 100
-
 
 def life_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
     """``roster_id, team, events, total_score, users`` for every roster.
@@ -62,95 +49,10 @@ def _player_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
     """``roster_id, user, events, total_score`` for everyone who scored in a life."""
     scored = where_known(events, "team", "score", "timestamp")
     return (
-        where_known(_assign_to_lives(scored, rosters), "roster_id")
+        assign_to_lives(scored, rosters)
         .groupBy("roster_id", "user")
-        .agg(F.sum("rows").alias("events"), total("score").alias("total_score"))
-    )
-
-
-def _assign_to_lives(events: DataFrame, rosters: DataFrame) -> DataFrame:
-    """``roster_id, user, rows, score`` for the events of each team, time and user.
-
-    Time is cut into cells no longer than the shortest life, and a life leaves one marker in each
-    cell that it touches. A life that begins in a cell lasts to the cell's end, so it covers the
-    events after its marker. One that began earlier covers the events up to its marker. Two running
-    maxima over each cell's sorted events and markers therefore find the winning life. A life of
-    zero minutes covers only its own millisecond.
-    """
-    lasting = rosters.where(F.col("lifetime_minutes") > 0)
-    shortest, longest = lasting.agg(F.min("lifetime_minutes"), F.max("lifetime_minutes")).first()
-    cell_ms = min(shortest or _MAX_CELL_MINUTES, _MAX_CELL_MINUTES) * _MINUTE_MS
-    pieces = _life_pieces(rosters, events, cell_ms, (longest or 0) * _MINUTE_MS)
-
-    first, last, life = F.col("first"), F.col("last"), F.col("life")
-    from_cell_start = F.pmod(first, F.lit(cell_ms)) == 0
-    markers = pieces.select(
-        "team",
-        F.when(from_cell_start, last).otherwise(first).alias("timestamp"),
-        F.when(from_cell_start, life).alias("lasts_to"),
-        F.when(~from_cell_start & (first < last), life).alias("begins"),
-        F.when(~from_cell_start & (first == last), life).alias("instant"),
-    )
-    moments = events.groupBy("team", "timestamp", "user").agg(
-        F.count("*").alias("rows"), total("score").alias("score")
-    )
-    timeline = moments.unionByName(markers, allowMissingColumns=True).withColumn(
-        "cell", floor_div(F.col("timestamp"), cell_ms)
+        .agg(F.count("*").alias("events"), total("score").alias("total_score"))
     )
-    cell = Window.partitionBy("team", "cell")
-    forward, backward = cell.orderBy("timestamp"), cell.orderBy(F.desc("timestamp"))
-    last_instant = F.max("instant").over(forward)
-    winner = F.greatest(
-        F.max("begins").over(forward),
-        F.max("lasts_to").over(backward),
-        F.when(last_instant["start_ms"] == F.col("timestamp"), last_instant),
-    )
-    assigned = timeline.select(winner["roster_id"].alias("roster_id"), "user", "rows", "score")
-    return where_known(assigned, "rows")
-
-
-def _life_pieces(rosters: DataFrame, events: DataFrame, cell_ms: int, longest_ms: int) -> DataFrame:
-    """``team, first, last, life``: the lives cut at every cell boundary, the best for each piece.
-
-    Long lives are cut coarsely first, and those that share a whole coarse cell merge before it is
-    cut further. If lives last for months, coarse cells without events are dropped as well, so that
-    an endless life costs no more than one that spans the data.
-    """
-    sizes = [cell_ms]
-    while longest_ms > sizes[0] * _FAN_OUT:
-        sizes.insert(0, sizes[0] * _FAN_OUT)
-
-    pieces = _lives(rosters).select(
-        "team",
-        F.col("start_ms").alias("first"),
-        F.col("end_ms").alias("last"),
-        F.struct("start_ms", "roster_id").alias("life"),
-    )
-    for size in sizes[:-1]:
-        pieces = _cut(pieces, size)
-        if len(sizes) > 2:
-            with_events = events.select("team", floor_div(F.col("timestamp"), size).alias("cell"))
-            pieces = pieces.join(with_events.distinct(), ["team", "cell"], "left_semi")
-    return _cut(pieces, cell_ms)
-
-
-def _cut(pieces: DataFrame, cell_ms: int) -> DataFrame:
-    first_cell, last_cell = (floor_div(F.col(end), cell_ms) for end in ("first", "last"))
-    cell = F.col("cell")
-    first = F.when(cell == first_cell, F.col("first")).otherwise(cell * cell_ms)
-    last = F.when(cell == last_cell, F.col("last")).otherwise((cell + 1) * cell_ms - 1)
-    return (
-        pieces.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
-        .groupBy("team", "cell", first.alias("first"), last.alias("last"))
-        .agg(F.max("life").alias("life"))
-    )
-
-
-def _lives(rosters: DataFrame) -> DataFrame:
-    """The rosters that cover any time, with the last millisecond of each as ``end_ms``."""
-    end = F.try_add("start_ms", F.col("lifetime_minutes").cast("long") * _MINUTE_MS)
-    lives = rosters.where(F.col("lifetime_minutes") >= 0)
-    return lives.withColumn("end_ms", F.coalesce(end, F.lit(_GREATEST_BIGINT)))
 
 
 def alive_spans(rosters: DataFrame) -> DataFrame:
@@ -163,11 +65,11 @@ def alive_spans(rosters: DataFrame) -> DataFrame:
     start, end = F.col("start_ms"), F.col("end_ms")
     instant = F.when(F.col("lifetime_minutes") == 0, start)
     merged = (
-        _lives(rosters)
-        .withColumn("start_ms", F.greatest(start, F.lit(EARLIEST_MS - _MINUTE_MS)))
+        with_end(rosters)
+        .withColumn("start_ms", F.greatest(start, F.lit(EARLIEST_MS - MINUTE_MS)))
         .withColumn("end_ms", F.least(end, F.lit(LATEST_MS)))
         .where((start <= LATEST_MS) & (end >= EARLIEST_MS))
-        .groupBy("team", floor_div(start, _MINUTE_MS).alias("minute"), instant.alias("instant"))
+        .groupBy("team", floor_div(start, MINUTE_MS).alias("minute"), instant.alias("instant"))
         .agg(*bounds)
     )
     by_start = Window.partitionBy("team").orderBy("start_ms", "end_ms")
