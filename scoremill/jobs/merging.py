@@ -94,7 +94,7 @@ def _merge_new_files(
     )
     with cached(by_file.join(applied, "file_name", "left_anti")) as tally:
         counters = set_aside(tally, table.dataset, table.name)
-        if any(counters.values()):
+        if not tally.isEmpty():
             new_files = tally.select("file_name").distinct()
             all_files = table.attach(applied.union(new_files))
             commit(accepted(tally), current.noting(applied_files=all_files))

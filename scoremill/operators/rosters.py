@@ -90,19 +90,18 @@ class RosterIndex:
     three cells each on average, however long they are, and an event looks in a single cell.
     """
 
-    def __init__(self, rosters: DataFrame):
-        spans = materialize(alive_spans(rosters))
+    def __init__(self, rosters: DataFrame, folder: str | None = None):
+        spans = materialize(alive_spans(rosters), folder)
         lengths = spans.select("team", (F.col("end_ms") - F.col("start_ms") + 1).alias("length"))
         names = rosters.select("team").unionByName(lengths, allowMissingColumns=True)
         cell_ms = F.coalesce(F.ceil(F.avg("length")), F.lit(1)).alias("cell_ms")
-        self._grids = materialize(names.groupBy("team").agg(cell_ms))
+        self._grids = materialize(names.groupBy("team").agg(cell_ms), folder)
 
-        cells = F.explode(F.sequence(_cell_of(F.col("start_ms")), _cell_of(F.col("end_ms"))))
-        self._cells = materialize(
-            spans.join(self._grids, "team").select(
-                F.col("team").alias("alive_team"), cells.alias("cell"), "start_ms", "end_ms"
-            )
+        touched = F.explode(F.sequence(_cell_of(F.col("start_ms")), _cell_of(F.col("end_ms"))))
+        cells = spans.join(self._grids, "team").select(
+            F.col("team").alias("alive_team"), touched.alias("cell"), "start_ms", "end_ms"
         )
+        self._cells = materialize(cells, folder)
 
     def uncovered(self, events: DataFrame) -> DataFrame:
         """The events that no roster covers, with the ``reason``. A stream needs no state for it."""

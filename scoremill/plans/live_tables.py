@@ -15,7 +15,6 @@ from scoremill.plans.sql_terms import (
 )
 from scoremill.sources.capture import Capture
 from scoremill.sources.replay import publish_periods, replayed_logs, replayed_topic
-from scoremill.storage.running_totals import hash_bucket
 from scoremill.storage.scratch import new_folder
 from scoremill.streaming import deduplication, matching, monitoring, upserts
 
@@ -97,7 +96,7 @@ def watch_log_folder(spark: SparkSession, data_dir: str, waves: int = 2) -> Data
     """Keep hourly totals current while log files land in waves, with a stop after each wave."""
     capture = Capture(spark, data_dir)
     job = job_for(spark, capture.path("score_lines"))
-    with replayed_logs(capture.table("score_lines"), hash_bucket("file_name", waves)) as replay:
+    with replayed_logs(capture.table("score_lines"), waves) as replay:
         table = upserts.add_log_folder_totals(job, replay.folder, new_folder(spark, "dataset"))
         run_each_delivery(job, replay)
     return table.read()

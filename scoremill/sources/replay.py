@@ -49,10 +49,10 @@ def restored_logs(lines: DataFrame) -> Iterator[str]:
 
 
 @contextmanager
-def replayed_logs(lines: DataFrame, delivery: Column) -> Iterator[Replay]:
-    """Captured log files in deliveries. ``delivery`` gives each file an integer."""
+def replayed_logs(lines: DataFrame, waves: int) -> Iterator[Replay]:
+    """All captured log files, dealt into deliveries without regard to their time."""
     with _new_replay(lines.sparkSession) as replay:
-        numbered = lines.withColumn("delivery", delivery)
+        numbered = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(waves)))
         _write_log_files(numbered, replay.waiting, "delivery", "file_name")
         yield replay
 

@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremill.functions.sums import total
-from scoremill.functions.time import day_label
+from scoremill.functions.time import day_label, hour_label
 from scoremill.schemas import TEAM_SCORES, conform
 from scoremill.storage.scratch import cached
-from scoremill.storage.snapshots import Commit, SnapshotTable
+from scoremill.storage.snapshots import Commit, Partitioning, SnapshotTable
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition label that spreads keys evenly, for tables that have no natural partitions."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+def by_day(time: str) -> Partitioning:
+    """A partition for each UTC day."""
+    return Partitioning("day", day_label(time))
+
+
+def by_hour(time: str) -> Partitioning:
+    """A partition for each UTC hour, for tables that a stream updates all day."""
+    return Partitioning("hour", hour_label(time))
+
+
+def by_hash(key: str, buckets: int) -> Partitioning:
+    """Evenly filled buckets, for tables that have no natural partitions."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    return Partitioning(f"bucket_of_{buckets}", bucket.cast("string"))
 
 
 class RunningTotals(SnapshotTable):
@@ -29,10 +40,10 @@ class RunningTotals(SnapshotTable):
         schema: StructType,
         *,
         keys: Sequence[str],
-        partition: Column | None = None,
+        partitioning: Partitioning | None = None,
         combine: Mapping[str, Callable[[str], Column]] | None = None,
     ):
-        super().__init__(spark, dataset, name, schema, partition)
+        super().__init__(spark, dataset, name, schema, partitioning)
         self.keys = list(keys)
         measures = [column for column in schema.names if column not in keys]
         self._combine = dict.fromkeys(measures, total) | dict(combine or {})
@@ -45,27 +56,24 @@ class RunningTotals(SnapshotTable):
     def add(self, rows: DataFrame, after: Commit | None = None) -> None:
         """Fold rows into the table. Only the partitions that they touch are read and rewritten."""
         base = after or self.current()
-        if self.partition is None:
+        if self.partitioning is None:
             self.commit(self.combined(self.read().unionByName(conform(rows, self.schema))), base)
             return
         with cached(self.combined(rows)) as change:
-            touched = self.partitions_of(change)
-            stored = base.folders.keys() & set(touched)
+            labels = change.select(self.partitioning.label).distinct()
+            touched = {label for (label,) in labels.collect()}
+            stored = base.folders.keys() & touched
             merged = self.combined(self.read(stored).unionByName(change)) if stored else change
             self.commit(merged, base, replacing=touched)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that the rows belong to."""
-        return [label for (label,) in rows.select(self.partition).distinct().collect()]
-
 
 def team_window_totals(
     spark: SparkSession,
     dataset: str,
     name: str,
     schema: StructType = TEAM_SCORES,
-    period: Callable[[str], Column] = day_label,
+    period: Callable[[str], Partitioning] = by_day,
 ) -> RunningTotals:
     """Totals by ``team`` and ``window_start``, partitioned by the ``period`` of the start."""
-    keys = ["team", "window_start"]
-    return RunningTotals(spark, dataset, name, schema, keys=keys, partition=period("window_start"))
+    keys, partitioning = ["team", "window_start"], period("window_start")
+    return RunningTotals(spark, dataset, name, schema, keys=keys, partitioning=partitioning)

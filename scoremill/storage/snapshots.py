@@ -23,10 +23,17 @@ from scoremill.storage.tables import SNAPSHOT_LOG, TableInUseError, no_rows, tab
 RETAINED_COMMITS = 20
 
 _ATTACHMENTS = "_attachments"
-_PART = "part"
 _WHOLE_TABLE = "all"
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is divided: a name for the scheme, and each row's short label under it."""
+
+    name: str
+    label: Column
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table: the folder that holds each partition, and the writer's notes."""
@@ -39,21 +46,22 @@ class Commit:
         """This state with further notes, which the commit made after it will record."""
         return replace(self, notes=self.notes | notes)
 
+    def top_folders(self) -> set[str]:
+        """The folders, one for each update, in which this state's partitions lie."""
+        return {folder.partition("/")[0] for folder in self.folders.values()}
+
 
 def is_snapshot_table(spark: SparkSession, dataset: str, name: str) -> bool:
     """Whether the named table exists as a snapshot table."""
-    return "/" in dataset and files.exists(spark, _schema_file(table_folder(dataset, name)))
+    return "/" in dataset and files.exists(spark, _layout_file(table_folder(dataset, name)))
 
 
-def _schema_file(table_path: str) -> str:
-    return f"{table_path}/{SNAPSHOT_LOG}/_schema.json"
+def _layout_file(table_path: str) -> str:
+    return f"{table_path}/{SNAPSHOT_LOG}/_layout.json"
 
 
 class SnapshotTable:
-    """A table that readers see either before or after an update, never in between.
-
-    ``partition`` computes a short label for a row, such as its day or a hash bucket.
-    """
+    """A table that readers see either before or after an update, never in between."""
 
     def __init__(
         self,
@@ -61,14 +69,14 @@ class SnapshotTable:
         dataset: str,
         name: str,
         schema: StructType,
-        partition: Column | None = None,
+        partitioning: Partitioning | None = None,
     ):
         self.spark = spark
         self.dataset = dataset
         self.name = name
         self.path = table_folder(dataset, name)
         self.schema = schema
-        self.partition = None if partition is None else partition.cast("string")
+        self.partitioning = partitioning
         self._known_version = self._listed_version()
         self._written: list[files.OwnFolder] = []
         self._recent: deque[Commit] = deque(maxlen=RETAINED_COMMITS)
@@ -78,8 +86,8 @@ class SnapshotTable:
         """An existing table, with the schema that its writer recorded."""
         if not is_snapshot_table(spark, dataset, name):
             raise FileNotFoundError(f"there is no snapshot table {name} in {dataset}")
-        recorded = files.read_text(spark, _schema_file(table_folder(dataset, name)))
-        return cls(spark, dataset, name, StructType.fromJson(json.loads(recorded)))
+        layout = json.loads(files.read_text(spark, _layout_file(table_folder(dataset, name))))
+        return cls(spark, dataset, name, StructType.fromJson(layout["schema"]))
 
     def current(self) -> Commit:
         """The newest commit; version 0 for a table that does not exist yet."""
@@ -97,7 +105,7 @@ class SnapshotTable:
         labels = folders.keys() if partitions is None else folders.keys() & set(partitions)
         if not labels:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{folders[label]}/{_PART}={label}" for label in sorted(labels)]
+        paths = [f"{self.path}/{folders[label]}" for label in sorted(labels)]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def commit(
@@ -113,7 +121,7 @@ class SnapshotTable:
             self._claim_folder()
         folder = files.OwnFolder(self.spark, self.path, f"v{base.version + 1}")
         self._written.append(folder)
-        written = dict.fromkeys(self._write(conform(rows, self.schema), folder.path), folder.name)
+        written = self._write(conform(rows, self.schema), folder)
 
         replaced = set(base.folders | written if replacing is None else replacing)
         if not written.keys() <= replaced:
@@ -130,7 +138,7 @@ class SnapshotTable:
             f"{self.path}/{name}"
             for name in files.children(self.spark, self.path)
             if int(name.removeprefix("v").partition("-")[0]) < current.version
-            and name not in current.folders.values()
+            and name not in current.top_folders()
         ]
 
     def attach(self, rows: DataFrame) -> str:
@@ -145,27 +153,31 @@ class SnapshotTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{self.path}/{_ATTACHMENTS}/{name}")
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        if self.partition is None:
-            rows.write.parquet(f"{folder}/{_PART}={_WHOLE_TABLE}")
-        else:
-            labelled = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
-            labelled.write.mode("append").partitionBy(_PART).parquet(folder)
-        return [name.removeprefix(f"{_PART}=") for name in files.children(self.spark, folder)]
+    def _write(self, rows: DataFrame, folder: files.OwnFolder) -> dict[str, str]:
+        """Write the rows, and return where each partition lies within the table."""
+        if self.partitioning is None:
+            rows.write.mode("append").parquet(folder.path)
+            return {_WHOLE_TABLE: folder.name}
+        column = self.partitioning.name
+        labelled = rows.withColumn(column, self.partitioning.label).hint("rebalance", column)
+        labelled.write.mode("append").partitionBy(column).parquet(folder.path)
+        parts = files.children(self.spark, folder.path)
+        return {part.removeprefix(f"{column}="): f"{folder.name}/{part}" for part in parts}
 
     def _claim_folder(self) -> None:
-        """Record the schema in a new table, and refuse a folder that holds any other table."""
+        """Record the layout of a new table, and refuse a folder that holds any other table."""
         is_snapshot = is_snapshot_table(self.spark, self.dataset, self.name)
         if not is_snapshot and files.children(self.spark, self.path):
             raise TableInUseError(f"{self.path} holds a plain table; choose a new table name")
-        declared = self.schema.json()
-        if files.record_once(self.spark, _schema_file(self.path), declared) != declared:
-            raise SchemaError(f"table {self.name} does not hold {self.schema.simpleString()}")
+        scheme = self.partitioning.name if self.partitioning else None
+        layout = json.dumps({"schema": self.schema.jsonValue(), "partitioning": scheme})
+        if files.record_once(self.spark, _layout_file(self.path), layout) != layout:
+            raise SchemaError(f"table {self.name} has other columns or partitions than this job's")
 
     def _clear_superseded(self, commit: Commit) -> None:
         """Remove the folders that this writer made and that no recent commit names."""
         self._recent.append(commit)
-        in_use = {name for recent in self._recent for name in recent.folders.values()}
+        in_use = {name for recent in self._recent for name in recent.top_folders()}
         for folder in self._written:
             if folder.name not in in_use:
                 folder.remove()

@@ -10,7 +10,7 @@ from scoremill.functions.text import attribute, non_empty
 from scoremill.functions.time import SHORT_WINDOW, hour_label, millis, window_start
 from scoremill.schemas import BIGINT, ID_ATTRIBUTE, STRING, TEAM_SCORES, extended
 from scoremill.sources.topics import Topic
-from scoremill.storage.running_totals import team_window_totals
+from scoremill.storage.running_totals import by_hour, team_window_totals
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import FolderTable
 from scoremill.streaming.intake import publish_hour, score_events
@@ -39,7 +39,7 @@ def add_deduplicated_team_scores(
     ``retry_horizon``: a batch then reads only the hours of the ledger that are within reach.
     """
     job.pin(f"{table_name}_windows", f"{millis(window)} ms")
-    table = team_window_totals(job.spark, dataset, table_name, period=hour_label)
+    table = team_window_totals(job.spark, dataset, table_name, period=by_hour)
     ledger = FolderTable(
         job.spark, job.checkpoint, f"{table_name}_ledger", COUNTED_EVENTS, ("publish_hour", "batch")
     )

@@ -85,4 +85,5 @@ def add_roster_check(
     """
     events = score_events(job, topic, dataset, table_name)
     table = open_table(job.spark, dataset, table_name, ROSTER_FLAGS)
-    return job.append(RosterIndex(rosters).uncovered(events), table)
+    index = RosterIndex(rosters, f"{job.checkpoint}/{table_name}_rosters")
+    return job.append(index.uncovered(events), table)

@@ -9,14 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.time import HOUR, hour_label, window_start
+from scoremill.functions.time import HOUR, window_start
 from scoremill.operators.parsing import accepted, outcome_counts, parse_timed_lines, rejected
 from scoremill.operators.sketches import FREQUENT_ITEMS, add_to_frequent_items
 from scoremill.operators.standings import top_by_score
 from scoremill.schemas import BIGINT, INT, STRING, TEAM_SCORES, TIMESTAMP, extended, schema_of
 from scoremill.sources.logs import watch_lines
 from scoremill.sources.topics import Topic
-from scoremill.storage.running_totals import RunningTotals, hash_bucket, team_window_totals
+from scoremill.storage.running_totals import RunningTotals, by_hash, by_hour, team_window_totals
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import TableInUseError, open_table
 from scoremill.streaming.intake import score_events
@@ -66,14 +66,13 @@ def add_user_totals(
 
     Users are spread over ``buckets`` partitions, and a batch rewrites those in which one changed.
     """
-    job.pin(f"{table_name}_buckets", str(buckets))
     table = RunningTotals(
         job.spark,
         dataset,
         table_name,
         USER_TOTALS,
         keys=["user"],
-        partition=hash_bucket("user", buckets),
+        partitioning=by_hash("user", buckets),
         combine={"last_event": F.max},
     )
     changes = score_events(job, topic, dataset, table_name).select(
@@ -93,7 +92,7 @@ def add_hourly_corrections(
 
     A message is late if it was published after the end of the hour in which it was scored.
     """
-    table = team_window_totals(job.spark, dataset, table_name, CORRECTED_HOURS, period=hour_label)
+    table = team_window_totals(job.spark, dataset, table_name, CORRECTED_HOURS, period=by_hour)
     hour = window_start("event_time", HOUR)
     late = window_start("publish_time", HOUR) > hour
     changes = score_events(job, topic, dataset, table_name).select(

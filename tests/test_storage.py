@@ -95,7 +95,8 @@ def test_a_failed_commit_leaves_the_old_snapshot(spark, dataset):
 
 
 def test_a_reader_keeps_its_snapshot_during_an_update(spark, dataset):
-    table = SnapshotTable(spark, dataset, "scores", USER_SCORES, F.col("user"))
+    by_name = snapshots.Partitioning("name", F.col("user"))
+    table = SnapshotTable(spark, dataset, "scores", USER_SCORES, by_name)
     table.commit(frame(spark, [(1, "ann"), (2, "bob"), (3, "cy")], USER_SCORES))
     before = table.read()
     table.commit(frame(spark, [(9, "ann")], USER_SCORES), replacing=["ann", "bob"])
