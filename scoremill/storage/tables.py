@@ -17,6 +17,7 @@ from scoremill.storage import files
 SNAPSHOT_LOG = "_commits"
 _STREAM_LOG = "_spark_metadata"
 _COMPLETE = "_COMPLETE"
+_REPLACED = "_replaced"
 
 # Version 1 shows no file before the whole job has succeeded, so a failed run adds no rows.
 _COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
@@ -86,7 +87,7 @@ class Table(ABC):
         """Append rows, creating the table if it is missing. With ``replace``, keep no old row."""
         writer = self._writer(rows).partitionBy(*self.partition_by)
         if replace:
-            self._save(writer.mode("overwrite").option("partitionOverwriteMode", "static"))
+            self._replace(writer)
         elif self._has_streamed_batches():
             raise TableInUseError(f"table {self.name} belongs to a stream; choose a new table")
         else:
@@ -115,6 +116,9 @@ class Table(ABC):
     @abstractmethod
     def _save(self, writer: DataFrameWriter) -> None: ...
 
+    @abstractmethod
+    def _replace(self, writer: DataFrameWriter) -> None: ...
+
     @abstractmethod
     def _start(self, writer: DataStreamWriter) -> StreamingQuery: ...
 
@@ -191,6 +195,17 @@ class FolderTable(Table):
     def _save(self, writer: DataFrameWriter) -> None:
         writer.parquet(self.path)
 
+    def _replace(self, writer: DataFrameWriter) -> None:
+        """Swap in a finished table. The old one outlasts a failed run, and is kept afterwards."""
+        if self.location() is None:
+            self._save(writer)
+            return
+        swap = files.OwnFolder(self.spark, f"{self.dataset}/{_REPLACED}", self.name).path
+        writer.parquet(f"{swap}/new")
+        files.rename(self.spark, self.path, f"{swap}/old")
+        files.rename(self.spark, f"{swap}/new", self.path)
+        self.spark.catalog.refreshByPath(self.path)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start(self.path)
 
@@ -224,6 +239,9 @@ class CatalogTable(Table):
     def _save(self, writer: DataFrameWriter) -> None:
         writer.saveAsTable(self.identifier, format="parquet")
 
+    def _replace(self, writer: DataFrameWriter) -> None:
+        self._save(writer.mode("overwrite"))
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.toTable(self.identifier)
 

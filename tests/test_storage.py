@@ -70,14 +70,23 @@ def test_a_table_of_another_kind_is_left_alone(spark, any_dataset, replace):
     assert_rows(users.read(), [(1, "ann")])
 
 
-def test_a_failed_append_adds_no_rows(spark, dataset):
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, dataset, replace):
     table = open_table(spark, dataset, "scores", USER_SCORES)
     table.write(frame(spark, [(1, "ann")], USER_SCORES))
     with pytest.raises(PySparkException, match="disk full"):
-        table.write(failing_rows(spark))
+        table.write(failing_rows(spark), replace=replace)
     assert_rows(table.read(), [(1, "ann")])
 
 
+def test_a_replaced_table_can_be_recovered(spark, dataset):
+    table = open_table(spark, dataset, "scores", USER_SCORES)
+    for row in [(1, "ann"), (2, "bob")]:
+        table.write(frame(spark, [row], USER_SCORES), replace=True)
+    (kept,) = Path(dataset).glob("_replaced/scores-*/old")
+    assert_rows(spark.read.parquet(str(kept)), [(1, "ann")])
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden"])
 def test_a_table_name_cannot_point_elsewhere(spark, dataset, name):
     with pytest.raises(ValueError, match="table name"):
