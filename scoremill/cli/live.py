@@ -40,6 +40,7 @@ RUN_OPTIONS = (
     ),
     _duration_option("--trigger", "10 seconds", "time between batches"),
     _duration_option("--idle-after", "1 minute", "silence that closes windows; 0 seconds: never"),
+    _duration_option("--max-ahead", None, "reject scores dated this far after their publication"),
     option("--state-partitions", type=int, help="default: the session's shuffle partitions"),
 )
 LIVE = (OUTPUT_DATASET, CHECKPOINT, *RUN_OPTIONS)
@@ -47,6 +48,10 @@ WINDOW = _duration_option("--window", "30 seconds", "length of a window")
 LATENESS = _duration_option("--lateness", "0 seconds", "how long windows wait for late messages")
 
 
+def _new_job(spark: SparkSession, args: argparse.Namespace) -> LiveJob:
+    return LiveJob(spark, args.checkpoint, args.state_partitions, args.max_ahead)
+
+
 def _run(job: LiveJob, args: argparse.Namespace) -> None:
     if args.until == "drained":
         job.drain()
@@ -60,7 +65,7 @@ def _run(job: LiveJob, args: argparse.Namespace) -> None:
 @contextmanager
 def _job(spark: SparkSession, args: argparse.Namespace) -> Iterator[LiveJob]:
     """A job to add outputs to. It runs when the ``with`` block ends."""
-    job = LiveJob(spark, args.checkpoint, args.state_partitions)
+    job = _new_job(spark, args)
     yield job
     _run(job, args)
     print_counters(job.counters)
@@ -88,7 +93,7 @@ def team_scores(spark, args):
         window=args.window,
         replace=args.replace,
         lateness=args.lateness,
-        live=LiveJob(spark, args.checkpoint, args.state_partitions) if args.checkpoint else None,
+        live=_new_job(spark, args) if args.checkpoint else None,
         run=partial(_run, args=args),
     )
     print_counters(result.counters)

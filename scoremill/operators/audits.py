@@ -24,11 +24,6 @@ from scoremill.schemas import where_known
 ALLOWANCE_SECONDS = (0, 30, 60, 300, 600, 3600)
 
 
-def publish_delay_ms() -> Column:
-    """How long after its event time a message was published; negative if a clock is off."""
-    return F.unix_millis("publish_time") - F.unix_millis("event_time")
-
-
 def lateness_profile(
     messages: DataFrame,
     allowance_seconds: Sequence[int] = ALLOWANCE_SECONDS,

@@ -87,6 +87,11 @@ def parse_score_messages(messages: DataFrame) -> DataFrame:
     return time_from_attribute(parse_scores(messages, "payload"))
 
 
+def publish_delay_ms() -> Column:
+    """How long after its event time a parsed message was published; negative if a clock is off."""
+    return F.unix_millis("publish_time") - F.unix_millis("event_time")
+
+
 def reject_where(parsed: DataFrame, fault: Column, reason: str) -> DataFrame:
     """Reject further records. Those already rejected keep their earlier reason."""
     return parsed.withColumn("reason", F.coalesce("reason", F.when(fault, reason)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import HOUR, utc_date, window_start
-from scoremill.operators.audits import publish_delay_ms
+from scoremill.operators.parsing import publish_delay_ms
 from scoremill.operators.totals import totals_by
 from scoremill.schemas import BIGINT, BINARY, DATE, STRING, require_columns, schema_of, where_known
 

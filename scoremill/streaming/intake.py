@@ -2,8 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 
-from scoremill.functions.time import hour_label
-from scoremill.operators.parsing import accepted, outcome_counts, parse_score_messages, rejected
+from scoremill.functions.time import hour_label, millis
+from scoremill.operators.parsing import (
+    accepted,
+    outcome_counts,
+    parse_score_messages,
+    publish_delay_ms,
+    reject_where,
+    rejected,
+)
 from scoremill.schemas import REJECTED_MESSAGES
 from scoremill.sources.topics import Topic
 from scoremill.storage.tables import Table, open_table
@@ -25,7 +32,11 @@ def take_in(job: LiveJob, parsed: DataFrame, dataset: str, table_name: str) -> D
 
 def score_events(job: LiveJob, topic: str | Topic, dataset: str, table_name: str) -> DataFrame:
     """The good events of a score topic, placed in time by their attribute."""
-    return take_in(job, parse_score_messages(job.subscribe(topic)), dataset, table_name)
+    parsed = parse_score_messages(job.subscribe(topic))
+    if job.max_ahead is not None:
+        too_early = -publish_delay_ms() > millis(job.max_ahead, allow_zero=True)
+        parsed = reject_where(parsed, too_early, "from_the_future")
+    return take_in(job, parsed, dataset, table_name)
 
 
 def publish_hour() -> Column:

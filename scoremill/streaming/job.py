@@ -69,15 +69,25 @@ class LiveJob:
     ``state_partitions`` divides the job's state. It cannot change after the first run, and it
     defaults to the session's shuffle partitions.
 
+    One score dated far in the future would close every window before it. With ``max_ahead``, scores
+    dated more than that after their publication become dead letters instead.
+
     ``counters`` adds up what this object has run: ``parsed_records``, ``parse_errors``,
     ``idle_spells`` and ``late_rows_dropped``. The last is a lower bound on the events lost, because
     late events of one team and window are summed before they are dropped.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, state_partitions: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        state_partitions: int | None = None,
+        max_ahead: timedelta | None = None,
+    ):
         self.spark = spark
         self.checkpoint = files.qualified(spark, checkpoint)
         self.state_partitions = state_partitions
+        self.max_ahead = max_ahead
         self.counters: Counter[str] = Counter()
         self._marks = f"{self.checkpoint}/progress"
         self._outputs: dict[str, _Output] = {}

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import MINUTE, window_start
-from scoremill.operators.audits import publish_delay_ms
-from scoremill.operators.parsing import is_accepted, parse_score_messages
+from scoremill.operators.parsing import is_accepted, parse_score_messages, publish_delay_ms
 from scoremill.operators.rosters import RosterIndex
 from scoremill.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from scoremill.sources.topics import Topic

@@ -27,7 +27,11 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
+    try:
+        assert_same_tables(result.toArrow(), run_sql(sql, data_dir))
+    except AssertionError as difference:
+        difference.add_note(f"in the capture {data_dir}")
+        raise
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:

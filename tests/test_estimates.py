@@ -42,6 +42,17 @@ def test_active_users_are_within_five_percent(spark, capture):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
+def test_sketches_keep_their_bounds_when_they_can_no_longer_be_exact(spark):
+    users = 400_000
+    events = spark.range(users, numPartitions=16).selectExpr(
+        "concat('u', id) AS user", "'red' AS team", "id AS score", "timestamp(0) AS event_time"
+    )
+    (day,) = sketches.active_users(sketches.daily_sketches(events)).collect()
+    assert day.day_users == pytest.approx(users, rel=0.02)
+    for tier in sketches.user_total_quantiles(events).collect():
+        assert tier.total_score == pytest.approx(users * tier.percentile / 100, abs=users * 0.001)
+
+
 def test_a_new_day_is_added_to_the_sketches_without_the_old_events(spark, dataset):
     monday = events_frame(spark, [("ann", "red", 1, at(0)), ("", "red", 1, at(0))])
     tuesday = events_frame(spark, [("ann", "", 1, at(86_400)), ("bob", None, 1, at(86_400))])

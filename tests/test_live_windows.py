@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from scoremill.functions.time import MILLISECOND, MINUTE
+from scoremill.functions.time import MILLISECOND, MINUTE, SHORT_WINDOW
 from scoremill.jobs import scoring
 from scoremill.jobs.cutover import add_team_scores_after_logs
+from scoremill.operators.parsing import accepted, parse_score_messages
+from scoremill.operators.totals import windowed_totals
 from scoremill.schemas import TEAM_SCORES
 from scoremill.sources.topics import FolderTopic
 from scoremill.storage.tables import TableInUseError, open_table
 from scoremill.streaming import matching, windows
 from scoremill.streaming.job import LiveJob
-from tests.builders import Feed, assert_rows, at, frame, lines_frame
+from tests.builders import Feed, assert_rows, at, frame, in_order, lines_frame
 
 QUICK = 50 * MILLISECOND
 
@@ -59,6 +61,27 @@ def test_an_allowance_keeps_windows_open_in_a_catalog_table(feed, database):
     assert_rows(table.read(), [("red", 3, at(0))])
 
 
+def test_with_enough_allowance_any_order_gives_the_batch_result(spark, feed, dataset):
+    job = feed.job()
+    table = windows.add_team_scores(job, feed.topic, dataset, lateness=10 * MINUTE)
+    for seconds in ([590, 200], [0, 599], [201, 30]):
+        feed.deliver(*[feed.score("red", second, second) for second in seconds])
+        job.run_available()
+    job.drain()
+    everything = accepted(parse_score_messages(feed.topic.read(spark)))
+    assert_rows(table.read(), in_order(windowed_totals(everything, "team", SHORT_WINDOW)))
+
+
+def test_a_score_from_the_future_can_be_kept_from_closing_windows(spark, feed, tmp_path, dataset):
+    job = LiveJob(spark, str(tmp_path / "state"), state_partitions=1, max_ahead=MINUTE)
+    table = windows.add_team_scores(job, feed.topic, dataset)
+    feed.deliver(feed.score("red", 1, 60, published=0), feed.score("red", 2, 10**6, published=0))
+    job.run_available()
+    assert_rows(table.read(), [])
+    dead_letters = spark.read.parquet(f"{table.location()}_rejected").drop("payload")
+    assert_rows(dead_letters, [(2, "from_the_future")])
+
+
 def test_silence_closes_the_last_window(feed, dataset):
     job = feed.job()
     table = windows.add_team_scores(job, feed.topic, dataset)

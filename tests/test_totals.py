@@ -24,6 +24,14 @@ def test_totals_by_user_and_by_team(parsed):
     assert_rows(totals.totals_by(accepted(parsed), "team"), [("red", 25), ("blue", -2)])
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_every_grouping_has_the_same_grand_total(parsed, partitions):
+    events = accepted(parsed).repartition(partitions)
+    groupings = [totals.totals_by(events, key) for key in ("user", "team")]
+    groupings += [totals.windowed_totals(events, "user", size) for size in (MILLISECOND, HOUR)]
+    assert {sum(row.total_score for row in grouping.collect()) for grouping in groupings} == {23}
+
+
 def test_windows_include_their_start_and_exclude_their_end(parsed):
     assert_rows(
         totals.windowed_totals(accepted(parsed), "team", SHORT_WINDOW),
