@@ -3,9 +3,11 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import Column, SparkSession
 
+from scoremill.functions.time import NO_TIME
 from scoremill.sources.capture import Capture
 from scoremill.sources.replay import Replay, publish_periods, replayed_topic
 from scoremill.storage import files
@@ -58,3 +60,11 @@ def run_each_delivery(job: LiveJob, *replays: Replay, drain: bool = False) -> No
             job.drain()
         else:
             job.run_available()
+
+
+def run_through_deliveries(
+    job: LiveJob, *replays: Replay, drain: bool = False, trigger: timedelta = NO_TIME
+) -> None:
+    """Like ``run_each_delivery``, but the job keeps running, and so keeps its state loaded."""
+    with job.running(trigger):
+        run_each_delivery(job, *replays, drain=drain)

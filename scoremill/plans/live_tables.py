@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoremill.plans.live_runs import DELIVERIES, job_for, run_each_delivery, score_topic_in_periods
+from scoremill.plans.live_runs import (
+    DELIVERIES,
+    job_for,
+    run_each_delivery,
+    run_through_deliveries,
+    score_topic_in_periods,
+)
 from scoremill.plans.sql_terms import (
     HOUR_START,
     LINES,
@@ -160,5 +166,5 @@ def live_play_score_match(spark: SparkSession, data_dir: str) -> DataFrame:
     with replayed_topic(scores, periods) as scored, replayed_topic(plays, periods) as played:
         dataset = new_folder(spark, "dataset")
         table = matching.add_play_matching(job, scored.topic, played.topic, dataset)
-        run_each_delivery(job, scored, played, drain=True)
+        run_through_deliveries(job, scored, played, drain=True)
     return table.read()

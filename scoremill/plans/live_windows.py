@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoremill.functions.time import HOUR, MILLISECOND, MINUTE, Moment, instant, window_number
 from scoremill.jobs import publishing, scoring
 from scoremill.jobs.cutover import add_team_scores_after_logs
-from scoremill.plans.live_runs import job_for, run_each_delivery, score_topic_in_deliveries
+from scoremill.plans.live_runs import job_for, run_through_deliveries, score_topic_in_deliveries
 from scoremill.plans.sql_terms import (
     FIT_EVENTS,
     LINES,
@@ -79,7 +79,7 @@ def broker_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cancelled() -> bool:
         if job.counters["idle_spells"]:
-            job.catch_up()
+            job.run_available()
         return job.counters["idle_spells"] > 0
 
     def run(live: LiveJob) -> None:
@@ -140,7 +140,7 @@ def live_late_data_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = window_number("publish_time", HOUR)
     with score_topic_in_deliveries(spark, data_dir, hourly) as (job, replay):
         table = windows.add_team_scores(job, replay.topic, new_folder(spark, "dataset"))
-        run_each_delivery(job, replay, drain=True)
+        run_through_deliveries(job, replay, drain=True)
     return table.read()
 
 
@@ -158,7 +158,7 @@ def live_allowed_lateness(
     with score_topic_in_deliveries(spark, data_dir, hourly) as (job, replay):
         dataset = new_folder(spark, "dataset")
         table = windows.add_team_scores(job, replay.topic, dataset, lateness=lateness)
-        run_each_delivery(job, replay)
+        run_through_deliveries(job, replay)
     return table.read()
 
 
@@ -188,11 +188,7 @@ def live_early_team_scores(
     with score_topic_in_deliveries(spark, data_dir, two_hours) as (job, replay):
         dataset = new_folder(spark, "dataset")
         scores = windows.add_early_team_scores(job, replay.topic, dataset, lateness=lateness)
-        with job.running(_REPLAY_TRIGGER):
-            for delivery in replay.pending():
-                replay.deliver(delivery)
-                job.catch_up()
-        job.drain()
+        run_through_deliveries(job, replay, drain=True, trigger=_REPLAY_TRIGGER)
     return scores.revisions()
 
 

@@ -130,7 +130,15 @@ class LiveJob:
         files.record_once(self.spark, f"{self._marks}/{epoch_ms}", str(epoch_ms))
 
     def run_available(self) -> None:
-        """Process what is waiting, write the windows that this closes, and stop."""
+        """Process what is waiting and write the windows that this closes.
+
+        A job that is ``running`` goes on afterwards. Any other is started for this and stopped.
+        """
+        if self._queries:
+            for query in self._queries.values():
+                query.processAllAvailable()
+            self._check_and_count()
+            return
         with self._started(availableNow=True):
             for query in self._queries.values():
                 while not query.awaitTermination(1):
@@ -138,7 +146,8 @@ class LiveJob:
 
     def drain(self) -> None:
         """Process what is waiting and close every window, for good: later events would be late."""
-        if self._paced:
+        # Only a job that is about to start, with no rate limit, reads messages and mark together.
+        if self._paced or self._queries:
             self.run_available()
         self.mark_progress(END_OF_TIME_MS)
         self.run_available()
@@ -149,12 +158,6 @@ class LiveJob:
         with self._started(processingTime=interval(trigger)):
             yield
 
-    def catch_up(self) -> None:
-        """While ``running``, wait until nothing is left to process."""
-        for query in self._queries.values():
-            query.processAllAvailable()
-        self._check_and_count()
-
     def run_until_cancelled(
         self,
         trigger: timedelta = TRIGGER_INTERVAL,

@@ -178,10 +178,10 @@ def test_a_scoreboard_sees_provisional_totals_before_the_final_one(feed, dataset
     scores = windows.add_early_team_scores(job, feed.topic, dataset)
     with job.running(QUICK):
         feed.deliver(feed.score("red", 1, 0))
-        job.catch_up()
+        job.run_available()
         assert_rows(scores.read(), [("red", at(0), 1, False)])
         feed.deliver(feed.score("red", 2, 5), feed.score("red", 9, 30))
-        job.catch_up()
+        job.run_available()
     assert_rows(scores.read(), [("red", at(0), 3, True), ("red", at(30), 9, False)])
 
 
@@ -196,12 +196,12 @@ def test_a_score_is_unmatched_only_once_no_play_can_come(spark, feed, tmp_path,
     )
     plays.deliver(plays.message("bob,1,0,other", published=10))
     with job.running(QUICK):
-        job.catch_up()
+        job.run_available()
         assert_rows(table.read(), [])
         plays.deliver(
             plays.message("ann,2,0,played", published=60),
             plays.message("ann,3,0,forged", published=60.001),
             plays.message("bob,4,0,other", published=1000),
         )
-        job.catch_up()
+        job.run_available()
     assert_rows(table.read(), [(1, 2, "ann", 5, 2), (2, None, "ann", 6, None)])
