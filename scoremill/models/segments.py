@@ -1,7 +1,7 @@
 """Grouping players by how much, how often and how well they play."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import utc_date
@@ -11,6 +11,10 @@ from scoremill.storage.scratch import materialize
 
 HIGH_SCORE = 10
 
+# The share of variance that segments may leave unexplained, and how often to try for it.
+ACCEPTABLE_UNEXPLAINED = 0.42
+MAX_ATTEMPTS = 4
+
 
 def player_profiles(events: DataFrame) -> DataFrame:
     """Each user's events, active days and share of high scores."""
@@ -26,7 +30,7 @@ def player_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def segment_players(events: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
+def segment_players(events: DataFrame, segments: int = 4) -> DataFrame:
     """The player profiles with a ``segment``, from k-means on the standardised measures.
 
     Many users share a profile, so the iterations run over the different profiles, each weighted by
@@ -34,22 +38,24 @@ def segment_players(events: DataFrame, segments: int = 4, seed: int = 7) -> Data
     """
     profiles = materialize(player_profiles(events))
     measures = [F.log("events"), F.col("active_days"), F.col("high_share")]
-    scaled = _standardised(profiles, measures)
+    summaries = [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]
+    users, *moments = profiles.agg(F.count("*"), *summaries).first()
+    scaled = [(m - mean) / spread for m, (mean, spread, varies) in zip(measures, moments) if varies]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
 
     point = feature_vector(scaled)
     points = profiles.groupBy("events", "active_days", "high_share").count().select(point, "count")
-    k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed)
-    model = k_means.setPredictionCol("segment").fit(points)
+    model = _fit(points, segments, total_squares=users * len(scaled))
     return model.transform(profiles.select("*", point)).drop("features")
 
 
-def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:
-    """The measures scaled to mean 0 and variance 1. Constant ones tell nothing and are left out."""
-    summaries = [F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures]
-    return [
-        (measure - mean) / spread
-        for measure, (mean, spread, varies) in zip(measures, rows.agg(*summaries).first())
-        if varies
-    ]
+def _fit(points: DataFrame, segments: int, total_squares: float) -> KMeansModel:
+    """K-means can settle in a poor optimum, so it starts afresh while much stays unexplained."""
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3)
+    attempts = []
+    for seed in range(MAX_ATTEMPTS):
+        attempts.append(k_means.setSeed(seed).fit(points))
+        if attempts[-1].summary.trainingCost <= ACCEPTABLE_UNEXPLAINED * total_squares:
+            break
+    return min(attempts, key=lambda model: model.summary.trainingCost)

@@ -122,7 +122,7 @@ def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     with score_topic_in_periods(spark, data_dir) as (job, replay):
         table = monitoring.add_feed_health(job, replay.topic, new_folder(spark, "dataset"))
         run_each_delivery(job, replay)
-    return table.read().drop("publish_hour")
+    return table.read()
 
 
 SCORES_OUTSIDE_ROSTERS_SQL = f"""

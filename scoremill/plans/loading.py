@@ -104,7 +104,7 @@ def live_import_events(spark: SparkSession, data_dir: str) -> DataFrame:
     with score_topic_in_periods(spark, data_dir) as (job, replay):
         table = imports.add_event_import(job, replay.topic, new_folder(spark, "dataset"))
         run_each_delivery(job, replay)
-    return table.read().drop("publish_hour")
+    return table.read().drop("publish_minute", "publish_hour")
 
 
 IMPORTED_PLAYS_SQL = f"""

@@ -13,8 +13,9 @@ from scoremill.sources.topics import Topic
 from scoremill.storage.running_totals import by_hour, team_window_totals
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import FolderTable
-from scoremill.streaming.intake import publish_hour, score_events
+from scoremill.streaming.intake import score_events
 from scoremill.streaming.job import LiveJob
+from scoremill.streaming.redelivery import with_publish_period
 from scoremill.streaming.upserts import once_per_batch
 
 COUNTED_EVENTS = extended(TEAM_SCORES, unique_id=STRING, publish_hour=STRING, batch=BIGINT)
@@ -55,8 +56,7 @@ def add_deduplicated_team_scores(
         # What a failed attempt at this same batch left in the ledger has not been counted.
         earlier = in_reach().where(F.col("batch") < batch_id)
         new = first_copies(batch).join(earlier, "unique_id", "left_anti")
-        labels = {"publish_hour": publish_hour(), "batch": F.lit(batch_id)}
-        ledger.replace_partitions(new.withColumns(labels))
+        ledger.replace_partitions(with_publish_period(new).withColumn("batch", F.lit(batch_id)))
         table.add(in_reach().where(F.col("batch") == batch_id), after)
 
     messages = score_events(job, topic, dataset, table_name).select(

@@ -8,8 +8,9 @@ from scoremill.schemas import BIGINT, ID_ATTRIBUTE, STRING, TIMESTAMP, schema_of
 from scoremill.sources.topics import Topic
 from scoremill.storage.scratch import cached
 from scoremill.storage.tables import Table, open_table
-from scoremill.streaming.intake import publish_hour, publish_hours_of, score_events, take_in
+from scoremill.streaming.intake import score_events, take_in
 from scoremill.streaming.job import LiveJob
+from scoremill.streaming.redelivery import PublishSpan, with_publish_period
 
 MESSAGE_EVENTS = schema_of(
     message_id=BIGINT,
@@ -19,6 +20,7 @@ MESSAGE_EVENTS = schema_of(
     timestamp=BIGINT,
     timestamp_string=STRING,
     event_time=TIMESTAMP,
+    publish_minute=BIGINT,
     publish_hour=STRING,
 )
 PLAY_EVENTS = schema_of(
@@ -36,20 +38,18 @@ def add_event_import(
 ) -> Table:
     """Store each good score message once, however often and however late it is redelivered.
 
-    A redelivery has the publish time of its original. The table is partitioned by publish hour, so
-    a batch looks up its ids in its own few hours, and the job needs no state and no time limit.
-    The same lookup makes a batch harmless when it comes again after a crash.
+    Each batch looks up its ids among the stored messages of its own publish minutes, so the job
+    needs no state and no time limit. That also makes a batch harmless when it comes again.
     """
     table = open_table(job.spark, dataset, table_name, MESSAGE_EVENTS, ("publish_hour",))
 
     def store_new(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as messages:
-            stored = table.read_partitions(publish_hours_of(messages)).select("message_id")
+            stored = PublishSpan.of(messages).rows_in(table).select("message_id")
             table.write(messages.join(stored, "message_id", "left_anti"))
 
     events = score_events(job, topic, dataset, table_name)
-    rows = table.conformed(events.withColumn("publish_hour", publish_hour()))
-    job.for_each_batch(table_name, rows, store_new)
+    job.for_each_batch(table_name, table.conformed(with_publish_period(events)), store_new)
     return table
 
 

@@ -1,8 +1,8 @@
 """The first step of every live job: parse, count, and keep faulty messages as dead letters."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from scoremill.functions.time import hour_label, millis
+from scoremill.functions.time import millis
 from scoremill.operators.parsing import (
     accepted,
     outcome_counts,
@@ -37,13 +37,3 @@ def score_events(job: LiveJob, topic: str | Topic, dataset: str, table_name: str
         too_early = -publish_delay_ms() > millis(job.max_ahead, allow_zero=True)
         parsed = reject_where(parsed, too_early, "from_the_future")
     return take_in(job, parsed, dataset, table_name)
-
-
-def publish_hour() -> Column:
-    """The partition of a message. All its redeliveries fall in the same one."""
-    return hour_label("publish_time")
-
-
-def publish_hours_of(batch: DataFrame) -> list[str]:
-    """The values of ``publish_hour`` in a batch: one or two, or a backlog's length in hours."""
-    return [hour for (hour,) in batch.select("publish_hour").distinct().collect()]

@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Idle reports are how a job learns that its topic is silent.
+    "spark.sql.streaming.noDataProgressEventInterval": "500ms",
     # Each task merges its own sessions before the shuffle, which shrinks a busy key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -166,19 +168,19 @@ class LiveJob:
     ) -> None:
         """Run until ``cancelled`` says so, a query fails or the process is interrupted.
 
-        When the topic has had nothing to deliver for ``idle_after``, it is taken to be complete up
-        to the start of that silence, so windows close on an idle feed too. Pass None for a feed
-        whose event times lag behind the wall clock, such as a replay.
+        When the topic has answered for ``idle_after`` that it has nothing to deliver, it is taken
+        to be complete up to the start of that silence, so windows close on an idle feed too. A
+        topic that does not answer closes nothing. Pass None for a feed whose event times lag behind
+        the wall clock, such as a replay.
         """
         with self.running(trigger):
-            quiet_since, messages_seen = time.time(), 0
+            quiet_since, batches_seen = time.time(), {}
             while not cancelled():
                 time.sleep(min(trigger.total_seconds(), 1.0))
                 self._check_and_count()
-                messages = self.counters["parsed_records"] + self.counters["parse_errors"]
-                if messages != messages_seen or not self._is_idle():
-                    quiet_since, messages_seen = time.time(), messages
-                elif idle_after and time.time() - quiet_since >= idle_after.total_seconds():
+                if batches_seen != self._counted_batch:
+                    quiet_since, batches_seen = time.time(), dict(self._counted_batch)
+                elif idle_after and self._still_silent_at(quiet_since + idle_after.total_seconds()):
                     self.mark_progress(int(quiet_since * 1000))
                     self.counters["idle_spells"] += 1
                     quiet_since = time.time()
@@ -220,18 +222,29 @@ class LiveJob:
             return output.sink.start_stream(writer, resuming=resuming)
         return writer.foreachBatch(output.sink).start()
 
-    def _is_idle(self) -> bool:
-        queries = self._queries.values()
-        return all(not query.status["isDataAvailable"] and query.lastProgress for query in queries)
+    def _still_silent_at(self, epoch_seconds: float) -> bool:
+        """Whether every query has asked for new input at or after that time, and got none."""
+        return all(
+            report is not None
+            and not _ran_a_batch(report)
+            and datetime.fromisoformat(report.timestamp).timestamp() >= epoch_seconds
+            for report in (query.lastProgress for query in self._queries.values())
+        )
 
     def _check_and_count(self) -> None:
         """Raise the error of any failed query, and add new batches to the counters."""
         for name, query in self._queries.items():
             if (error := query.exception()) is not None:
                 raise error
-            for progress in _batches_since(query, self._counted_batch.get(name, -1)):
-                self._counted_batch[name] = progress.batchId
-                self._count(name, progress)
+            if (last := query.lastProgress) is None:
+                continue
+            counted = self._counted_batch.get(name, -1)
+            # Fetching the whole history is slow, so it is done only when a batch was missed.
+            reports = query.recentProgress if last.batchId > counted + 1 else [last]
+            for report in reports:
+                if report.batchId > counted and _ran_a_batch(report):
+                    self._count(name, report)
+            self._counted_batch[name] = _last_finished_batch(reports[-1])
 
     def _count(self, name: str, progress: StreamingQueryProgress) -> None:
         for observed in progress.observedMetrics.values():
@@ -242,14 +255,10 @@ class LiveJob:
             logger.warning("%s dropped at least %d events as too late", name, late)
 
 
-def _batches_since(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
-    """The reports of the batches after the given one. Reports of idle triggers are left out."""
+def _ran_a_batch(report: StreamingQueryProgress) -> bool:
+    return "addBatch" in report.durationMs
 
-    def ran(report: StreamingQueryProgress) -> bool:
-        return report.batchId > batch_id and "addBatch" in report.durationMs
 
-    last = query.lastProgress
-    if last is None:
-        return []
-    # Fetching the whole history is slow, so it is done only when a batch was missed.
-    return list(filter(ran, query.recentProgress if last.batchId > batch_id + 1 else [last]))
+def _last_finished_batch(report: StreamingQueryProgress) -> int:
+    """An idle report bears the number of the batch that is yet to come."""
+    return report.batchId if _ran_a_batch(report) else report.batchId - 1

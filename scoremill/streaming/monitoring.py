@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.functions.time import MINUTE, window_start
+from scoremill.functions.sums import total_if
+from scoremill.functions.time import MINUTE, millis, window_number
 from scoremill.operators.parsing import is_accepted, parse_score_messages, publish_delay_ms
 from scoremill.operators.rosters import RosterIndex
 from scoremill.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from scoremill.sources.topics import Topic
+from scoremill.storage.running_totals import by_hour
 from scoremill.storage.scratch import cached
+from scoremill.storage.snapshots import SnapshotTable
 from scoremill.storage.tables import FolderTable, Table, open_table
-from scoremill.streaming.intake import publish_hour, publish_hours_of, score_events
+from scoremill.streaming.intake import score_events
 from scoremill.streaming.job import LiveJob
+from scoremill.streaming.redelivery import PublishSpan, with_publish_period
 
 RECEIPTS = schema_of(
-    minute_start=TIMESTAMP, message_id=BIGINT, delay_ms=BIGINT, publish_hour=STRING, batch=BIGINT
+    message_id=BIGINT,
+    copies=BIGINT,
+    delay_ms=BIGINT,
+    publish_minute=BIGINT,
+    publish_hour=STRING,
+    batch=BIGINT,
 )
 FEED_HEALTH = schema_of(
     minute_start=TIMESTAMP,
@@ -23,7 +32,6 @@ FEED_HEALTH = schema_of(
     rejected=BIGINT,
     redelivered=BIGINT,
     max_delay_ms=BIGINT,
-    publish_hour=STRING,
 )
 ROSTER_FLAGS = schema_of(
     message_id=BIGINT, team=STRING, score=BIGINT, event_time=TIMESTAMP, reason=STRING
@@ -32,28 +40,31 @@ ROSTER_FLAGS = schema_of(
 
 def add_feed_health(
     job: LiveJob, topic: str | Topic, dataset: str, table_name: str = "feed_health"
-) -> Table:
+) -> SnapshotTable:
     """Keep volume, faults, redeliveries and worst delay for each minute of publish time.
 
     A redelivery belongs to the minute of its original, however long ago that was, so no watermark
-    fits. Each batch files a slim receipt per message and recounts the hours that it touched.
+    fits. Each batch files a slim receipt per message and recounts the minutes in its span.
     """
-    table = open_table(job.spark, dataset, table_name, FEED_HEALTH, ("publish_hour",))
+    table = SnapshotTable(job.spark, dataset, table_name, FEED_HEALTH, by_hour("minute_start"))
     receipts = FolderTable(
         job.spark, job.checkpoint, f"{table_name}_receipts", RECEIPTS, ("publish_hour", "batch")
     )
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            receipts.replace_partitions(batch.withColumn("batch", F.lit(batch_id)))
-            touched = receipts.read_partitions(publish_hours_of(batch))
-        table.replace_partitions(_health_by_minute(touched))
+        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as new:
+            receipts.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
+            span = PublishSpan.of(new)
+        before_span = window_number("minute_start", MINUTE) < span.first_minute
+        unchanged = table.read(span.hours).where(before_span)
+        recounted = _health_by_minute(span.rows_in(receipts))
+        table.commit(unchanged.unionByName(recounted), replacing=span.hours)
 
-    received = parse_score_messages(job.subscribe(topic)).select(
-        window_start("publish_time", MINUTE).alias("minute_start"),
+    received = with_publish_period(parse_score_messages(job.subscribe(topic))).select(
         "message_id",
         F.when(is_accepted(), publish_delay_ms()).alias("delay_ms"),
-        publish_hour().alias("publish_hour"),
+        "publish_minute",
+        "publish_hour",
     )
     job.for_each_batch(table_name, received, recount)
     return table
@@ -61,12 +72,12 @@ def add_feed_health(
 
 def _health_by_minute(receipts: DataFrame) -> DataFrame:
     """Only the receipts of good messages have a delay."""
-    received, accepted = F.count("*"), F.count("delay_ms")
-    return receipts.groupBy("publish_hour", "minute_start").agg(
-        received.alias("received"),
-        accepted.alias("accepted"),
-        (received - accepted).alias("rejected"),
-        (received - F.count_distinct("message_id")).alias("redelivered"),
+    minute_start = F.timestamp_millis(F.col("publish_minute") * millis(MINUTE))
+    return receipts.groupBy(minute_start.alias("minute_start")).agg(
+        F.sum("copies").alias("received"),
+        total_if(F.col("delay_ms").isNotNull(), "copies").alias("accepted"),
+        total_if(F.col("delay_ms").isNull(), "copies").alias("rejected"),
+        (F.sum("copies") - F.count_distinct("message_id")).alias("redelivered"),
         F.max("delay_ms").alias("max_delay_ms"),
     )
 

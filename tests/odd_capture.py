@@ -16,8 +16,10 @@ MINUTE_MS, HOUR_MS, DAY_MS = 60_000, 3_600_000, 86_400_000
 EVENING = epoch_millis("2025-03-17 18:00:00")
 BACKFILLED_DAY = epoch_millis("2025-03-12")
 
-# The last two sort one way by code point and the other way in UTF-16.
-TEAMS = ["CobaltHeron", "cobaltheron", "", "null", "A\xf1il", "Añil", "～", "\U0001f600"]
+ACCENTED = ["A\N{LATIN SMALL LETTER N WITH TILDE}il", "An\N{COMBINING TILDE}il"]
+# These two sort one way by code point and the other way in UTF-16.
+HIGH_CODE_POINTS = ["\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}"]
+TEAMS = ["CobaltHeron", "cobaltheron", "", "null", *ACCENTED, *HIGH_CODE_POINTS]
 USERS = ["user0_CobaltHeron", "Robot-1", "robot-1", "Robot", "", '"q"', "\xa0x", "a\x00", "w" * 300]
 ODD_TIMES = [0, -1, -30_000, -30_001, EARLIEST_MS, EARLIEST_MS - 1, LATEST_MS + 1, LEAST, GREATEST]
 ODD_SCORES = [0, -7, 2**40, -(2**45), 2**20, 2**20 - 1]

@@ -128,11 +128,10 @@ def test_only_the_first_copy_of_an_event_counts(feed, dataset, horizon, monkeypa
 
 
 def test_feed_health_counts_a_late_redelivery_in_its_own_minute(feed, dataset):
-    original = feed.score("red", 1, 0, published=2)
-    feed.deliver(original, feed.message("junk", published=YEAR))
+    original = feed.score("red", 1, 60, published=62)
+    feed.deliver(feed.message("junk"), original, feed.message("junk", published=YEAR))
     run_with_a_crash(feed, monitoring.add_feed_health, feed.topic, dataset)
     feed.deliver(original)
     table = run_with_a_crash(feed, monitoring.add_feed_health, feed.topic, dataset)
-    assert_rows(
-        table.read().drop("publish_hour"), [(at(0), 2, 2, 0, 1, 2000), (at(YEAR), 1, 0, 1, 0, None)]
-    )
+    only_junk = [(at(second), 1, 0, 1, 0, None) for second in (0, YEAR)]
+    assert_rows(table.read(), [*only_junk, (at(60), 2, 2, 0, 1, 2000)])

@@ -91,6 +91,7 @@ def test_silence_closes_the_last_window(feed, dataset):
         QUICK, QUICK, lambda: time.monotonic() > deadline or not table.read().isEmpty()
     )
     assert_rows(table.read(), [("red", 5, at(0))])
+    assert job.counters["parsed_records"] == 1
 
 
 def test_draining_a_paced_topic_loses_nothing(feed, dataset):
@@ -183,6 +184,7 @@ def test_a_scoreboard_sees_provisional_totals_before_the_final_one(feed, dataset
         feed.deliver(feed.score("red", 2, 5), feed.score("red", 9, 30))
         job.run_available()
     assert_rows(scores.read(), [("red", at(0), 3, True), ("red", at(30), 9, False)])
+    assert job.counters["parsed_records"] == 3
 
 
 def test_a_score_is_unmatched_only_once_no_play_can_come(spark, feed, tmp_path, dataset):
