@@ -1,5 +1,6 @@
 """Building small inputs, and reading small results."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -109,4 +110,9 @@ class Feed:
         self._deliveries += 1
         draft = self.home / "draft.parquet"
         pq.write_table(to_arrow(list(messages), MESSAGES), draft)
+        os.utime(draft, (self._deliveries, self._deliveries))
         draft.rename(self.home / "topic" / f"{self._deliveries}.parquet")
+
+    def one_delivery_per_batch(self) -> FolderTopic:
+        """The topic, read file by file in the order of their modification times."""
+        return FolderTopic(self.topic.path, {"maxFilesPerTrigger": "1"})

@@ -1,18 +1,15 @@
 """Closing windows: lateness, restarts, idle feeds and the ownership of tables."""
 
-import os
 import time
-from pathlib import Path
 
 import pytest
 
-from scoremill.functions.time import MILLISECOND, MINUTE, SHORT_WINDOW
+from scoremill.functions.time import MILLISECOND, MINUTE, NO_TIME, SHORT_WINDOW
 from scoremill.jobs import scoring
 from scoremill.jobs.cutover import add_team_scores_after_logs
 from scoremill.operators.parsing import accepted, parse_score_messages
 from scoremill.operators.totals import windowed_totals
 from scoremill.schemas import TEAM_SCORES
-from scoremill.sources.topics import FolderTopic
 from scoremill.storage.tables import TableInUseError, open_table
 from scoremill.streaming import matching, windows
 from scoremill.streaming.job import LiveJob
@@ -97,15 +94,32 @@ def test_silence_closes_the_last_window(feed, dataset):
 def test_draining_a_paced_topic_loses_nothing(feed, dataset):
     for minute in range(4):
         feed.deliver(feed.score("red", 1, minute * 60))
-    for age, path in enumerate(sorted(Path(feed.topic.path).iterdir(), reverse=True)):
-        os.utime(path, (time.time() - age,) * 2)
     job = feed.job()
-    paced = FolderTopic(feed.topic.path, {"maxFilesPerTrigger": "1"})
-    table = windows.add_team_scores(job, paced, dataset)
+    table = windows.add_team_scores(job, feed.one_delivery_per_batch(), dataset)
     job.drain()
     assert table.read().count() == 4
 
 
+@pytest.mark.parametrize(("lateness", "first_total"), [(NO_TIME, 6), (10 * MINUTE, 15)])
+def test_in_a_backlog_dropping_lags_by_one_batch(feed, dataset, lateness, first_total):
+    script = [
+        [("red", 5, 1), ("blue", 3, 29.999)],
+        [("red", 7, 30)],
+        [("red", 1, 10), ("red", 7, 30)],
+        [("red", 9, 20), ("blue", 2, 65)],
+        [("blue", 4, 66)],
+    ]
+    for delivery in script:
+        feed.deliver(*[feed.score(*event) for event in delivery])
+    job = feed.job()
+    table = windows.add_team_scores(job, feed.one_delivery_per_batch(), dataset, lateness=lateness)
+    job.drain()
+    assert_rows(
+        table.read(),
+        [("red", first_total, at(0)), ("blue", 3, at(0)), ("red", 14, at(30)), ("blue", 6, at(60))],
+    )
+
+
 def test_a_streamed_table_has_one_owner(spark, feed, dataset):
     rows = frame(spark, [("red", 1, 0)], TEAM_SCORES)
     open_table(spark, dataset, "batch", TEAM_SCORES).write(rows)
