@@ -1,7 +1,5 @@
 """Tables that live jobs keep current: restarts and repeated batches change nothing."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,7 +16,9 @@ def run_with_a_crash(feed, add_to, *arguments, **options):
     job = feed.job()
     add_to(job, *arguments, **options)
     job.run_available()
-    for commits in Path(job.checkpoint).glob("outputs/*/commits"):
+    commit_logs = list(feed.home.glob("checkpoint/outputs/*/commits"))
+    assert commit_logs
+    for commits in commit_logs:
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
