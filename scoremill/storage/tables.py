@@ -97,17 +97,20 @@ class Table(ABC):
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave the others."""
 
-    def start_stream(self, writer: DataStreamWriter, *, resuming: bool) -> StreamingQuery:
-        """Start appending a stream exactly once.
+    def require_unused(self) -> None:
+        """Refuse a new stream if anything has written to the table.
 
         Spark keeps a log of a stream's files in the table, and readers see only those files. So
         a stream can neither share a table with batch jobs nor take over from another checkpoint.
         """
-        if not resuming and (self._has_data() or self._has_streamed_batches()):
+        if self._has_data() or self._has_streamed_batches():
             raise TableInUseError(
                 f"table {self.name} was written by another job; "
                 "resume from that job's checkpoint or choose a new table"
             )
+
+    def start_stream(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start appending a stream exactly once."""
         return self._start(writer.format("parquet").partitionBy(*self.partition_by))
 
     @abstractmethod

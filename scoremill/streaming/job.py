@@ -112,6 +112,8 @@ class LiveJob:
 
     def append(self, rows: DataFrame, table: Table) -> Table:
         """Add an output that appends each finished row to a table, exactly once."""
+        if not files.children(self.spark, f"{self._folder_of(table.name)}/offsets"):
+            table.require_unused()
         self._add(table.name, _Output(table.conformed(rows), "append", table))
         return table
 
@@ -213,13 +215,14 @@ class LiveJob:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
+    def _folder_of(self, output_name: str) -> str:
+        return f"{self.checkpoint}/outputs/{output_name}"
+
     def _start(self, name: str, output: _Output, trigger: dict[str, str | bool]) -> StreamingQuery:
-        folder = f"{self.checkpoint}/outputs/{name}"
         writer = output.rows.writeStream.outputMode(output.mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", folder)
+        writer = writer.option("checkpointLocation", self._folder_of(name))
         if isinstance(output.sink, Table):
-            resuming = bool(files.children(self.spark, f"{folder}/offsets"))
-            return output.sink.start_stream(writer, resuming=resuming)
+            return output.sink.start_stream(writer)
         return writer.foreachBatch(output.sink).start()
 
     def _still_silent_at(self, epoch_seconds: float) -> bool:

@@ -131,6 +131,7 @@ def test_a_streamed_table_has_one_owner(spark, feed, dataset):
 
     with pytest.raises(TableInUseError):
         stream_into("batch", "first")
+    assert open_table(spark, dataset, "batch_rejected", TEAM_SCORES).location() is None
     stream_into("live", "second")
     with pytest.raises(TableInUseError):
         stream_into("live", "third")
