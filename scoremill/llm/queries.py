@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.llm.chat import rotate_perspectives
+from scoremill.llm.decontamination import flag_contamination
+from scoremill.llm.language_model import score_documents
+from scoremill.llm.neighbours import PermutationIndex
 from scoremill.llm.pieces import round_trip
+from scoremill.llm.repeats import cut_repeats
 from scoremill.llm.simhash import near_duplicate_groups
+from scoremill.llm.token_files import read_token_files, tokenise_to_files
 from scoremill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from scoremill.llm.url_filter import ALLOW, BLOCK, judge_urls
+from scoremill.storage.scratch import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Host, path and verdict of the rules that ``url_verdicts`` applies.
 URL_RULES = (
@@ -64,6 +71,26 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip(documents, vocabulary_file(PIECE_MODEL)).select("doc_id", *piece_digests())
 
 
+def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, read back from newly written token files."""
+    documents, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    tokenise_to_files(documents, folder, vocabulary_file(WORD_TOKENIZER), end_id=1, wordwise=True)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", _token_count(), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers and names."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for each vector whose id is a multiple of a hundred."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 100 == 0))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and its group of fingerprints within three bits."""
     documents = read_table(spark, data_dir, "documents")
@@ -76,6 +103,11 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model; a seventh of them are held out."""
+    return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host, path, longest fitting rule and verdict. Unlisted pages are allowed."""
     fields = [F.lit(field) for rule in URL_RULES for field in rule]
@@ -91,5 +123,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 50 bytes, and a digest of what it keeps."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cut_repeats(documents, min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.array_size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _token_count() -> Column:
     return F.shiftright(F.length("token_ids"), 2).cast("long").alias("n_tokens")

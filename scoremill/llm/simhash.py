@@ -64,9 +64,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep the rows of the least ``doc_id`` in each group, and the rows that have no id."""
+    """Keep the document with the least ``doc_id`` of each group, and the rows that have no id.
+
+    Rows that share an id are one document: if it stays, one of them does, chosen by a hash.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return without_ids(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    ids = groups.groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
+        F.count("*").alias("rows"),
+    )
+    exceptions = settle(ids.where(~F.col("stays") | (F.col("rows") > 1)))
+    kept, repeated = without_ids(documents, exceptions), exceptions.where("stays").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "semi")
+    one_each = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return kept.union(one_each.select("row.*"))
 
 
 def fingerprint_groups(

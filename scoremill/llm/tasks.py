@@ -38,8 +38,15 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut strings or binaries into even stretches. One may exceed ``max_bytes`` by one value."""
-    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
+    """Cut strings, binaries or lists of numbers into even stretches.
+
+    A stretch may exceed ``max_bytes`` by its last value.
+    """
+    if pa.types.is_list(values.type):
+        sizes = pc.multiply(values.value_lengths(), values.type.value_type.byte_width)
+    else:
+        sizes = pc.binary_length(values)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     if len(ends):
         marks = np.linspace(0, ends[-1], ends[-1] // max_bytes + 2)[1:-1]
         cuts = np.unique([0, *(np.searchsorted(ends, marks) + 1), len(ends)])
