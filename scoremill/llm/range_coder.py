@@ -22,8 +22,8 @@ MAX_ALPHABET = 1 << 19
 # The constants from here on are part of the format.
 _LANE_SYMBOLS = 1024
 _ROUND_STEPS = 16
-_REMIX_STEPS = (1, 4, 16, 64, 256)
-_ORDER_1_CELLS = 1 << 21
+_REMIX_STEPS = (2, 16, 64, 256)
+_ORDER_1_CELLS = 1 << 20
 _ORDER_2_SLOTS = 1 << 18
 
 # Orders 0 and 1 share 2**20 units of probability, and order 2 is mixed in by 64ths.
@@ -35,8 +35,8 @@ _CONFIDENCES = 4
 _WORD_BITS, _WORD_MASK = 32, 2**32 - 1
 _FULL_RANGE, _LEAST_RANGE = 2**63 - 1, 2**31
 
-# The decoder's search starts from a table with an entry for every 2**9 units.
-_GUIDE_SHIFT = 9
+# The decoder's search starts from a table with an entry for every 2**8 units.
+_GUIDE_SHIFT = 8
 
 
 @dataclass(frozen=True)

@@ -25,12 +25,11 @@ from scoremill.llm.token_blocks import TokenBlock
 from scoremill.llm.token_ids import ID_DTYPE, ids_from_arrow, ids_to_arrow, ids_type
 from scoremill.schemas import require_columns
 
-BLOCK_TOKENS = 3 << 20
+BLOCK_TOKENS = 4 << 20
 
 _BLOCKS = "shard int, start long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
 _SHARDS = "shard int, shard_start long"
-_BYTES_AT_ONCE = 4 << 20
-_CACHED_WORDS = 900_000
+_CACHED_WORDS = 1_100_000
 _WORDS_A_CALL = 256
 
 _ToIds = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -60,8 +59,8 @@ def tokenise_to_files(
     """Like ``write_token_ids``, for the ids that a ``tokenizers`` file gives each whole ``text``.
 
     ``end_id`` follows every document, so a null or empty text is that id alone. Pass ``wordwise``
-    for a tokenizer that drops white space and never merges across it: each distinct word is then
-    encoded only once.
+    for a tokenizer that ignores case, drops white space, and ends a word there and at a full stop
+    or comma: each distinct word is then encoded only once.
     """
     require_columns(documents, "doc_id", "text")
     kind = WordwiseEncoder if wordwise else TextEncoder
@@ -130,7 +129,7 @@ class WordwiseEncoder(TextEncoder):
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
         words = split.flatten().cast(pa.binary()).dictionary_encode()
         distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
         ids, word_offsets = unpack(distinct.take(words.indices), ID_DTYPE)
@@ -162,6 +161,22 @@ class WordwiseEncoder(TextEncoder):
         return self._tokenizer.token_to_id("\n")
 
 
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower A to Z, and put a space between them and a full stop or comma.
+
+    A capital before another script's character stays, since its case could change how they compose.
+    """
+    content, offsets = unpack(texts)
+    this, following = content[:-1], content[1:]
+    (stops,) = ((following == ord(".")) | (following == ord(","))).nonzero()
+    (capitals,) = (this - ord("A") < 26).nonzero()
+    lowered = content.copy()
+    lowered[capitals[following[capitals] < 128]] += ord("a") - ord("A")
+    gaps = stops[lowered[stops] - ord("a") < 26] + 1
+    spaced = pack(np.insert(lowered, gaps, ord(" ")), offsets + gaps.searchsorted(offsets))
+    return spaced.view(pa.string())
+
+
 def _write(rows: DataFrame, content: Column, to_ids: _ToIds, folder: str, block_tokens: int) -> None:
     spark = rows.sparkSession
     ship_library(spark)
@@ -198,7 +213,7 @@ def _gathered(
 ) -> Iterator[TokenBlock]:
     waiting: list[TokenBlock] = []
     for batch in batches:
-        for part in slices(batch["content"], min(_BYTES_AT_ONCE, block_tokens)):
+        for part in slices(batch["content"], max_bytes=block_tokens):
             ids, offsets = to_ids(batch["content"][part])
             waiting.append(TokenBlock(batch["doc_id"][part].to_numpy(), np.diff(offsets), ids))
             if sum(len(block.token_ids) for block in waiting) >= block_tokens:
