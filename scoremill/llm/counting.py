@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scoremill.llm.frames import settle, shard_count
@@ -85,12 +86,13 @@ class StoredBatches:
         self,
         rows: DataFrame,
         work: Callable[[pa.RecordBatch, pa.Table], pa.Table],
-        schema: StructType | str,
+        schema: StructType,
     ) -> DataFrame:
         """Apply ``work`` to each batch and to those of ``rows`` that bear its number."""
+        arrow_schema = to_arrow_schema(schema)
 
         def opened(stored: pa.Table, own_rows: pa.Table) -> pa.Table:
-            return work(_deserialized(stored["payload"][0]), own_rows)
+            return work(_deserialized(stored["payload"][0]), own_rows).cast(arrow_schema)
 
         together = self.table.groupBy("batch").cogroup(rows.groupBy("batch"))
         return together.applyInArrow(opened, schema)

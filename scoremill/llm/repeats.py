@@ -31,6 +31,7 @@ from scoremill.storage.scratch import temporary_folder
 
 # Two 64-bit hashes name a segment on the way back from the shards.
 _SEGMENT_KEY = ["anchor", "digest"]
+_PLACES = "batch long, row int, start int, doc_id long, anchor long, segment binary"
 _CUT_COLUMNS = "n_bytes long, removed_spans array<struct<start:long,end:long>>, kept binary"
 
 
@@ -146,7 +147,7 @@ def _candidates(
 ) -> tuple[DataFrame, DataFrame]:
     """Every place of a segment that may hold a repeat, and the distinct ones of those segments."""
     answers = batches.count_keys(partial(_anchor_keys, width), 1 + width / 4, folder)
-    columns = "batch long, row int, start int, doc_id long, anchor long, segment binary"
+    columns = StructType.fromDDL(_PLACES)
     places = settle(batches.meet(answers, partial(_shared_segments, width), columns), folder)
     segments = settle(_merged(places, width), folder)
 

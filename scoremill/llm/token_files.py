@@ -7,30 +7,24 @@ ids. It is written last, so a folder without it is incomplete.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
-from itertools import batched, chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scoremill.llm.frames import LARGE_ROWS, broadcast_if_small, readable_text
-from scoremill.llm.tasks import offsets_of, pack, ship_library, slices, unpack
+from scoremill.llm.tasks import offsets_of, ship_library, slices
 from scoremill.llm.token_blocks import TokenBlock
-from scoremill.llm.token_ids import ID_DTYPE, ids_from_arrow, ids_to_arrow, ids_type
+from scoremill.llm.token_ids import ids_from_arrow, ids_to_arrow, ids_type
+from scoremill.llm.word_tokens import TextEncoder, WordwiseEncoder
 from scoremill.schemas import require_columns
 
 BLOCK_TOKENS = 4 << 20
 
 _BLOCKS = "shard int, start long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
 _SHARDS = "shard int, shard_start long"
-_CACHED_WORDS = 1_100_000
-_WORDS_A_CALL = 256
 
 _ToIds = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -99,84 +93,6 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     )
 
 
-class TextEncoder:
-    """Encodes texts with the ``tokenizers`` library, without special tokens and never truncated."""
-
-    def __init__(self, tokenizer_path: str):
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets of the texts in them."""
-        rows = [np.array(self._ids(text.as_py()), ID_DTYPE) for text in texts]
-        return np.concatenate(rows), offsets_of([len(row) for row in rows])
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
-class WordwiseEncoder(TextEncoder):
-    """Asks the library only about words that this worker has not seen lately."""
-
-    def __init__(self, tokenizer_path: str):
-        super().__init__(tokenizer_path)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = unpack(distinct.take(words.indices), ID_DTYPE)
-        return ids, word_offsets[split.offsets.to_numpy()]
-
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        """The packed ids of each word."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        found = pa.array(list(map(self._known.get, words)), pa.binary())
-        is_new = found.is_null()
-        new_words = words[is_new.to_numpy(zero_copy_only=False)]
-        encoded = self._encode_words(new_words)
-        self._known.update(zip(new_words, encoded.to_numpy(zero_copy_only=False), strict=True))
-        return pc.replace_with_mask(found, is_new, encoded)
-
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        """A call costs more than a word, so many words go into one, each followed by a mark."""
-        lines = (b"\n".join([*some, b""]).decode() for some in batched(words, _WORDS_A_CALL))
-        mark = self._mark_id
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_DTYPE)
-        ends = np.flatnonzero(ids == mark) - np.arange(len(words))
-        return pack(ids[ids != mark], np.append(0, ends))
-
-    @cached_property
-    def _mark_id(self) -> int:
-        """A line feed, which no word holds, made a token of its own in this copy of the tokenizer."""
-        self._tokenizer.add_special_tokens(["\n"])
-        return self._tokenizer.token_to_id("\n")
-
-
-def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
-    """Lower A to Z, and put a space between them and a full stop or comma.
-
-    A capital before another script's character stays, since its case could change how they compose.
-    """
-    content, offsets = unpack(texts)
-    this, following = content[:-1], content[1:]
-    (stops,) = ((following == ord(".")) | (following == ord(","))).nonzero()
-    (capitals,) = (this - ord("A") < 26).nonzero()
-    lowered = content.copy()
-    lowered[capitals[following[capitals] < 128]] += ord("a") - ord("A")
-    gaps = stops[lowered[stops] - ord("a") < 26] + 1
-    spaced = pack(np.insert(lowered, gaps, ord(" ")), offsets + gaps.searchsorted(offsets))
-    return spaced.view(pa.string())
-
-
 def _write(rows: DataFrame, content: Column, to_ids: _ToIds, folder: str, block_tokens: int) -> None:
     spark = rows.sparkSession
     ship_library(spark)

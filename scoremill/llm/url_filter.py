@@ -39,7 +39,7 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default!r}")
     rules = settle(_tidy_rules(rules))
-    located = pages.withColumns(_host_and_path(F.coalesce("url", F.lit(""))))
+    located = pages.drop("rule", "verdict").withColumns(_host_and_path(F.coalesce("url", F.lit(""))))
     keys = _candidate_keys(rules)
     try:
         judged = _look_up(located, keys, rules, max_filter_bytes)
