@@ -19,7 +19,9 @@ from scoremill.cli.options import (
 )
 from scoremill.jobs import scoring
 from scoremill.jobs.cutover import add_team_scores_after_logs
+from scoremill.schemas import TIME_ATTRIBUTE
 from scoremill.sources.logs import read_lines
+from scoremill.sources.progress import ProgressReports
 from scoremill.streaming import deduplication, imports, matching, monitoring, upserts, windows
 from scoremill.streaming.job import LiveJob
 
@@ -39,7 +41,11 @@ RUN_OPTIONS = (
         help="when to stop; 'drained' closes all windows for good; default: %(default)s",
     ),
     _duration_option("--trigger", "10 seconds", "time between batches"),
-    _duration_option("--idle-after", "1 minute", "silence that closes windows; 0 seconds: never"),
+    option("--backlog", action="store_true", help="keep windows open: nothing read now is late"),
+    option("--progress", metavar="FOLDER", help="close windows by the broker's reports in it"),
+    option("--partitions", type=int, help="how many partitions report; needed with --progress"),
+    option("--time-attribute", default=TIME_ATTRIBUTE, help="default: %(default)s"),
+    option("--store-counters", action="store_true", help="keep parse counts in <table>_counters"),
     _duration_option("--max-ahead", None, "reject scores dated this far after their publication"),
     option("--state-partitions", type=int, help="default: the session's shuffle partitions"),
 )
@@ -49,7 +55,20 @@ LATENESS = _duration_option("--lateness", "0 seconds", "how long windows wait fo
 
 
 def _new_job(spark: SparkSession, args: argparse.Namespace) -> LiveJob:
-    return LiveJob(spark, args.checkpoint, args.state_partitions, args.max_ahead)
+    if bool(args.progress) != bool(args.partitions):
+        raise ValueError("give --progress and --partitions together")
+    if args.backlog and args.until == "cancelled":
+        raise ValueError("--backlog needs --until caught-up; a later run without it goes on live")
+    return LiveJob(
+        spark,
+        args.checkpoint,
+        args.state_partitions,
+        args.max_ahead,
+        backlog=args.backlog or args.until == "drained",
+        progress=ProgressReports(args.progress, args.partitions) if args.progress else None,
+        time_attribute=args.time_attribute,
+        stores_counters=args.store_counters,
+    )
 
 
 def _run(job: LiveJob, args: argparse.Namespace) -> None:
@@ -59,7 +78,7 @@ def _run(job: LiveJob, args: argparse.Namespace) -> None:
         job.run_available()
     else:
         with suppress(KeyboardInterrupt):
-            job.run_until_cancelled(args.trigger, args.idle_after or None)
+            job.run_until_cancelled(args.trigger)
 
 
 @contextmanager

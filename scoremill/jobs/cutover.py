@@ -47,7 +47,8 @@ def add_team_scores_after_logs(
         job.counters.update(counters)
 
     later = score_events(job, topic, dataset, table_name).where(~before_cutover)
-    from_topic = windowed_totals(job.with_progress(later, "event_time"), "team", window, lateness)
+    clocked = job.with_progress(later, "event_time")
+    from_topic = windowed_totals(clocked, "team", window, job.allowance(lateness))
     from_logs = job.spark.readStream.schema(TEAM_SCORES).parquet(history.path)
     table = open_table(job.spark, dataset, table_name, TEAM_SCORES)
     return job.append(from_logs.unionByName(from_topic), table)

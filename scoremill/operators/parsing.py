@@ -14,6 +14,9 @@ from scoremill.functions.text import attribute, non_empty, strip, to_integer, to
 from scoremill.functions.time import to_event_time
 from scoremill.schemas import REJECTED_LINES, TIME_ATTRIBUTE, require_columns
 
+# The reason of a message whose payload is good but whose time attribute is not.
+BAD_ATTRIBUTE = "bad_attribute"
+
 
 def parse_scores(records: DataFrame, text: str = "raw_line") -> DataFrame:
     """Add user, team, score, timestamp, timestamp_string, event_id and reason to score lines.
@@ -74,7 +77,7 @@ def time_from_attribute(parsed: DataFrame, name: str = TIME_ATTRIBUTE) -> DataFr
         .withColumn("event_time", to_event_time(F.col("attribute_ms")))
         .drop("attribute_ms")
     )
-    return reject_where(timed, F.col("event_time").isNull(), "bad_attribute")
+    return reject_where(timed, F.col("event_time").isNull(), BAD_ATTRIBUTE)
 
 
 def parse_timed_lines(lines: DataFrame) -> DataFrame:
@@ -82,9 +85,9 @@ def parse_timed_lines(lines: DataFrame) -> DataFrame:
     return time_from_field(parse_scores(lines))
 
 
-def parse_score_messages(messages: DataFrame) -> DataFrame:
+def parse_score_messages(messages: DataFrame, time_attribute: str = TIME_ATTRIBUTE) -> DataFrame:
     """Parse messages and place them in time by their attribute. The payload must still parse."""
-    return time_from_attribute(parse_scores(messages, "payload"))
+    return time_from_attribute(parse_scores(messages, "payload"), time_attribute)
 
 
 def publish_delay_ms() -> Column:

@@ -1,6 +1,5 @@
 """Running live jobs over a capture, from its first message to its last."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -10,26 +9,19 @@ from pyspark.sql import Column, SparkSession
 from scoremill.functions.time import NO_TIME
 from scoremill.sources.capture import Capture
 from scoremill.sources.replay import Replay, publish_periods, replayed_topic
-from scoremill.storage import files
 from scoremill.storage.scratch import new_folder
 from scoremill.streaming.job import LiveJob
 
 DELIVERIES = 3
 
-# Bytes of input that are worth a state partition while cores are free, and once all are busy.
-_WORTH_A_CORE = 1024**2
-_WORTH_A_TASK = 256 * 1024**2
+# Names the state partitions of these runs. Without it they have one for each core.
+STATE_PARTITIONS = "spark.scoremill.statePartitions"
 
 
-def job_for(spark: SparkSession, *input_paths: str) -> LiveJob:
-    """A job with no more state partitions than its input can fill; Spark never merges them."""
-    size = sum(files.size_in_bytes(spark, path) for path in input_paths)
-    partitions = max(
-        1,
-        min(math.ceil(size / _WORTH_A_CORE), spark.sparkContext.defaultParallelism),
-        min(math.ceil(size / _WORTH_A_TASK), int(spark.conf.get("spark.sql.shuffle.partitions"))),
-    )
-    return LiveJob(spark, new_folder(spark, "checkpoint"), partitions)
+def new_job(spark: SparkSession, **options) -> LiveJob:
+    """A job with a fresh checkpoint in the shared folder, and with ``LiveJob``'s options."""
+    partitions = int(spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
+    return LiveJob(spark, new_folder(spark, "checkpoint"), partitions, **options)
 
 
 @contextmanager
@@ -37,9 +29,8 @@ def score_topic_in_deliveries(
     spark: SparkSession, data_dir: str, delivery: Column
 ) -> Iterator[tuple[LiveJob, Replay]]:
     """A new job, and the captured score topic waiting in the given deliveries."""
-    capture = Capture(spark, data_dir)
-    with replayed_topic(capture.table("score_messages"), delivery) as replay:
-        yield job_for(spark, capture.path("score_messages")), replay
+    with replayed_topic(Capture(spark, data_dir).table("score_messages"), delivery) as replay:
+        yield new_job(spark), replay
 
 
 @contextmanager

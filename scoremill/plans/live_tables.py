@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.plans.live_runs import (
     DELIVERIES,
-    job_for,
+    new_job,
     run_each_delivery,
     run_through_deliveries,
     score_topic_in_periods,
@@ -101,7 +101,7 @@ FROM timed_lines GROUP BY ALL"""
 def watch_log_folder(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Keep hourly totals current while log files land in waves, with a stop after each wave."""
     capture = Capture(spark, data_dir)
-    job = job_for(spark, capture.path("score_lines"))
+    job = new_job(spark)
     with replayed_logs(capture.table("score_lines"), waves) as replay:
         table = upserts.add_log_folder_totals(job, replay.folder, new_folder(spark, "dataset"))
         run_each_delivery(job, replay)
@@ -141,7 +141,7 @@ def live_roster_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag live scores of teams that are unknown, or were not alive at the time."""
     capture = Capture(spark, data_dir)
     topic, rosters = capture.topic("score_messages"), capture.table("team_rosters")
-    job = job_for(spark, topic.path)
+    job = new_job(spark)
     table = monitoring.add_roster_check(job, topic, rosters, new_folder(spark, "dataset"))
     job.run_available()
     return table.read()
@@ -162,7 +162,7 @@ def live_play_score_match(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     scores, plays = capture.table("score_messages"), capture.table("play_messages")
     periods = publish_periods(scores, DELIVERIES)
-    job = job_for(spark, capture.path("score_messages"), capture.path("play_messages"))
+    job = new_job(spark)
     with replayed_topic(scores, periods) as scored, replayed_topic(plays, periods) as played:
         dataset = new_folder(spark, "dataset")
         table = matching.add_play_matching(job, scored.topic, played.topic, dataset)

@@ -1,15 +1,27 @@
 """Live team totals per window, each appended once when its window closes."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoremill.functions.time import HOUR, MILLISECOND, MINUTE, Moment, instant, window_number
+from scoremill.functions.time import (
+    HOUR,
+    MILLISECOND,
+    MINUTE,
+    Moment,
+    epoch_millis,
+    instant,
+    millis,
+    window_number,
+)
 from scoremill.jobs import publishing, scoring
 from scoremill.jobs.cutover import add_team_scores_after_logs
-from scoremill.plans.live_runs import job_for, run_through_deliveries, score_topic_in_deliveries
+from scoremill.plans.live_runs import new_job, run_through_deliveries, score_topic_in_deliveries
 from scoremill.plans.sql_terms import (
+    BROKER_MESSAGES,
     FIT_EVENTS,
     LINES,
     MESSAGES,
@@ -20,15 +32,23 @@ from scoremill.plans.sql_terms import (
     team_totals,
     timestamp,
 )
+from scoremill.schemas import TIME_ATTRIBUTE
 from scoremill.sources.capture import Capture
-from scoremill.sources.topics import FolderTopic
+from scoremill.sources.progress import ProgressReports
+from scoremill.sources.replay import replayed_topic
+from scoremill.sources.topics import FolderTopic, RecordedTopic
 from scoremill.storage.scratch import new_folder, temporary_folder
+from scoremill.storage.snapshots import SnapshotTable
 from scoremill.streaming import windows
+from scoremill.streaming.intake import PARSE_COUNTERS
 from scoremill.streaming.job import LiveJob
 
 # A replay has no reason to wait between batches.
 _REPLAY_TRIGGER = 100 * MILLISECOND
 
+# How much of a backlog one batch reads, and so how much work a failure can cost.
+BACKLOG_PACE = {"maxBytesPerTrigger": str(16 << 30)}
+
 
 def _in_time_messages(delivery: str, lateness_ms: int) -> str:
     """SQL for ``in_time``: the messages whose window no earlier delivery has closed."""
@@ -54,53 +74,121 @@ _BY_PUBLISH_HOUR = floored("publish_ms", 3_600_000)
 TOPIC_TEAM_SCORES_SQL = f"WITH {MESSAGES} {team_totals('good_messages', SHORT_WINDOW_START)}"
 
 
-def live_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_team_scores(
+    spark: SparkSession, data_dir: str, pace: Mapping[str, str] = BACKLOG_PACE
+) -> DataFrame:
     """Run the scoreboard job on the topic's whole backlog: team totals per 30 seconds."""
-    return _drained_team_scores(spark, Capture(spark, data_dir).topic("score_messages"))
+    return _drained_team_scores(spark, Capture(spark, data_dir).topic("score_messages", **pace))
+
 
+_ARRIVAL_PERIOD = floored("epoch_us(arrival_time)", 7_200_000_000)
 
-ELAPSED_WINDOW_SCORES_SQL = f"""
-WITH {MESSAGES},
-elapsed AS (
-    SELECT * FROM good_messages
-    QUALIFY {floored("ms", 30_000)} + 30000 <= greatest(epoch_ms(now()), max(ms) OVER ())
+REPORTED_WINDOW_SCORES_SQL = f"""
+WITH {BROKER_MESSAGES},
+reports AS (SELECT *, {_ARRIVAL_PERIOD} AS delivery FROM broker_progress),
+furthest AS (
+    SELECT d.delivery, max(progress_ms) AS progress_ms
+    FROM (SELECT DISTINCT delivery FROM reports) AS d JOIN reports AS r ON r.delivery <= d.delivery
+    GROUP BY d.delivery, partition_id
+),
+closing AS (
+    SELECT delivery, min(progress_ms) AS closed_to FROM furthest GROUP BY delivery
+    HAVING count(*) = (SELECT count(DISTINCT partition_id) FROM reports)
+),
+in_time AS (
+    SELECT * FROM (SELECT *, {_ARRIVAL_PERIOD} AS arrived FROM good_records)
+    WHERE arrived <= (
+        SELECT min(delivery) FROM closing WHERE closed_to >= {floored("ms", 30_000)} + 30000
+    )
 )
-{team_totals("elapsed", SHORT_WINDOW_START)}"""
+{team_totals("in_time", SHORT_WINDOW_START)}"""
 
 
-def broker_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scoreboard job as on a broker: continuously, with silence closing the last windows.
+def broker_team_scores(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "broker_records",
+    progress: str = "broker_progress",
+    period: timedelta = 2 * HOUR,
+) -> DataFrame:
+    """Run the scoreboard job on a broker's topic, closing windows by the broker's own progress.
 
-    The capture stands in for the broker's topic, which in production is a ``kafka://`` address. The
-    job is cancelled once it has noticed the silence after the last message and acted on it.
+    The recorded records and reports reach the running job as they arrived, a ``period`` at a time.
+    Reports go on after the last record, which closes the last windows. Then the job is cancelled;
+    windows that the broker has not passed, such as those of scores dated far ahead, stay open.
     """
-    topic = Capture(spark, data_dir).topic("score_messages")
-    dataset, job = new_folder(spark, "dataset"), job_for(spark, topic.path)
+    capture, delivery = Capture(spark, data_dir), window_number("arrival_time", period)
+    partitions = capture.table(progress).select("partition_id").distinct().count()
+    with (
+        replayed_topic(capture.table(topic), delivery) as records,
+        replayed_topic(capture.table(progress), delivery) as reports,
+    ):
+        job = new_job(spark, progress=ProgressReports(reports.folder, partitions))
+        dataset = new_folder(spark, "dataset")
+        table = windows.add_team_scores(job, RecordedTopic(records.folder), dataset)
+        run_through_deliveries(job, records, reports)
+    return table.read()
 
-    def cancelled() -> bool:
-        if job.counters["idle_spells"]:
-            job.run_available()
-        return job.counters["idle_spells"] > 0
 
-    def run(live: LiveJob) -> None:
-        live.run_until_cancelled(_REPLAY_TRIGGER, _REPLAY_TRIGGER, cancelled)
+RUNNING_PARSE_COUNTERS_SQL = f"""
+WITH {MESSAGES}
+SELECT {timestamp("hour")} AS delivery_start,
+       (sum(count(*) - count(fault)) OVER so_far)::BIGINT AS parsed_records,
+       (sum(count(fault)) OVER so_far)::BIGINT AS parse_errors,
+       (sum(count(reason) - count(fault)) OVER so_far)::BIGINT AS untimed_records
+FROM (SELECT *, {_BY_PUBLISH_HOUR} AS hour FROM all_messages)
+GROUP BY hour WINDOW so_far AS (ORDER BY hour)"""
 
-    return scoring.score_teams(spark, dataset, topic=topic, live=job, run=run).table.read()
+
+def live_parse_counters(
+    spark: SparkSession,
+    data_dir: str,
+    restart_at: Moment = "2025-03-17 21:00:00 UTC",
+    time_attribute: str = TIME_ATTRIBUTE,
+) -> DataFrame:
+    """Feed the scoreboard job hour by hour, and look at its stored counters after each hour.
+
+    They are read from their table while the job runs. Part way, a new job takes over.
+    """
+    dataset, hourly = new_folder(spark, "dataset"), window_number("publish_time", HOUR)
+    counters = SnapshotTable(spark, dataset, "scores_counters", PARSE_COUNTERS)
+
+    def reading(hour: int) -> DataFrame:
+        start = F.timestamp_millis(F.lit(hour * millis(HOUR))).alias("delivery_start")
+        return counters.read().select(start, "*")
+
+    # Before the first delivery the table has no row, but it has its columns.
+    readings = [reading(0)]
+    with score_topic_in_deliveries(spark, data_dir, hourly) as (first, replay):
+        hours = replay.pending()
+        before_restart = sum(hour * millis(HOUR) < epoch_millis(restart_at) for hour in hours)
+        for shift in (hours[:before_restart], hours[before_restart:]):
+            options = {"time_attribute": time_attribute, "stores_counters": True}
+            job = LiveJob(spark, first.checkpoint, first.state_partitions, **options)
+            windows.add_team_scores(job, replay.topic, dataset, "scores")
+            with job.running(_REPLAY_TRIGGER):
+                for hour in shift:
+                    replay.deliver(hour)
+                    job.run_available()
+                    readings.append(reading(hour))
+    return reduce(DataFrame.union, readings)
 
 
 REPLAYED_TEAM_SCORES_SQL = f"WITH {FIT_EVENTS} {team_totals('fit_events', SHORT_WINDOW_START)}"
 
 
-def replay_events_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_events_through_topic(
+    spark: SparkSession, data_dir: str, pace: Mapping[str, str] = BACKLOG_PACE
+) -> DataFrame:
     """Rebuild the scoreboard of past days by publishing the event table and consuming it."""
     with temporary_folder(spark, "topic") as folder:
         events = Capture(spark, data_dir).events()
         publishing.publish_events(events, FolderTopic(folder), new_folder(spark, "dataset"))
-        return _drained_team_scores(spark, FolderTopic(folder))
+        return _drained_team_scores(spark, FolderTopic(folder, pace))
 
 
 def _drained_team_scores(spark: SparkSession, topic: FolderTopic) -> DataFrame:
-    dataset, job = new_folder(spark, "dataset"), job_for(spark, topic.path)
+    dataset, job = new_folder(spark, "dataset"), new_job(spark, backlog=True)
     result = scoring.score_teams(spark, dataset, topic=topic, live=job, run=LiveJob.drain)
     return result.table.read()
 
@@ -202,12 +290,15 @@ counted AS (
 
 
 def team_scores_cutover(
-    spark: SparkSession, data_dir: str, cutover: Moment = "2025-03-17 19:00:00 UTC"
+    spark: SparkSession,
+    data_dir: str,
+    cutover: Moment = "2025-03-17 19:00:00 UTC",
+    pace: Mapping[str, str] = BACKLOG_PACE,
 ) -> DataFrame:
     """Fill one scoreboard table from the logs up to a cutover, and from the topic after it."""
     capture = Capture(spark, data_dir)
-    lines, topic = capture.table("score_lines"), capture.topic("score_messages")
-    dataset, job = new_folder(spark, "dataset"), job_for(spark, topic.path)
+    lines, topic = capture.table("score_lines"), capture.topic("score_messages", **pace)
+    dataset, job = new_folder(spark, "dataset"), new_job(spark, backlog=True)
     table = add_team_scores_after_logs(job, lines, topic, dataset, cutover=cutover)
     job.drain()
     return table.read()
@@ -222,10 +313,12 @@ FROM (SELECT team, score, {floored("ms", 60_000)} - unnest(range(5)) * 60000 AS
 GROUP BY team, start"""
 
 
-def live_sliding_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_sliding_team_scores(
+    spark: SparkSession, data_dir: str, pace: Mapping[str, str] = BACKLOG_PACE
+) -> DataFrame:
     """Show each team's points over the last five minutes, anew every minute."""
-    topic = Capture(spark, data_dir).topic("score_messages")
-    job = job_for(spark, topic.path)
+    topic = Capture(spark, data_dir).topic("score_messages", **pace)
+    job = new_job(spark, backlog=True)
     table = windows.add_sliding_team_scores(job, topic, new_folder(spark, "dataset"))
     job.drain()
     return table.read()
@@ -234,10 +327,12 @@ def live_sliding_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 TEAM_SESSIONS_SQL = f"WITH {MESSAGES} {sessions_of('good_messages', 'team')}"
 
 
-def live_team_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_team_sessions(
+    spark: SparkSession, data_dir: str, pace: Mapping[str, str] = BACKLOG_PACE
+) -> DataFrame:
     """Detect each team's bursts of play; five quiet minutes close a burst."""
-    topic = Capture(spark, data_dir).topic("score_messages")
-    job = job_for(spark, topic.path)
+    topic = Capture(spark, data_dir).topic("score_messages", **pace)
+    job = new_job(spark, backlog=True)
     table = windows.add_team_sessions(job, topic, new_folder(spark, "dataset"))
     job.drain()
     return table.read()

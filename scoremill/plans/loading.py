@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoremill.functions.text import attribute
 from scoremill.jobs import maintenance, publishing, scoring
 from scoremill.operators import parsing
-from scoremill.plans.live_runs import job_for, run_each_delivery, score_topic_in_periods
+from scoremill.plans.live_runs import new_job, run_each_delivery, score_topic_in_periods
 from scoremill.plans.sql_terms import FIT_EVENTS, LINES, MESSAGES, PLAYS, timestamp
 from scoremill.schemas import ID_ATTRIBUTE, TIME_ATTRIBUTE
 from scoremill.sources.capture import Capture
@@ -60,7 +60,7 @@ SELECT message_id, payload, reason FROM all_messages WHERE reason IS NOT NULL"""
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages with a bad payload or time attribute into a dead-letter table."""
     topic = Capture(spark, data_dir).topic("score_messages")
-    job = job_for(spark, topic.path)
+    job = new_job(spark)
     parsed = parsing.parse_score_messages(job.subscribe(topic))
     table = add_dead_letters(job, parsed, new_folder(spark, "dataset"), "rejected_messages")
     job.run_available()
@@ -85,7 +85,7 @@ def read_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
         from_files = materialize(labelled(read_events(spark, input_path=logs), "files"))
 
     topic = capture.topic("score_messages")
-    job = job_for(spark, topic.path)
+    job = new_job(spark)
     from_topic = open_table(spark, new_folder(spark, "dataset"), "topic_events", from_files.schema)
     job.append(labelled(read_events(spark, topic=topic), "topic"), from_topic)
     job.run_available()
@@ -115,7 +115,7 @@ SELECT message_id, "user", play_ms, delay_ms, event_id, unique_id FROM good_play
 def import_play_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the play topic, the moves that lead up to each score, into a typed table."""
     topic = Capture(spark, data_dir).topic("play_messages")
-    job = job_for(spark, topic.path)
+    job = new_job(spark)
     table = imports.add_play_import(job, topic, new_folder(spark, "dataset"))
     job.run_available()
     return table.read()

@@ -67,6 +67,18 @@ all_messages AS (
 ),
 good_messages AS (SELECT * FROM all_messages WHERE reason IS NULL)"""
 
+_TIME_HEADER = "decode([h.value FOR h IN headers IF h.key = 'timestamp'][-1])"
+
+# The broker's records that parse, with the event time in ms.
+BROKER_MESSAGES = f"""
+good_records AS (
+    SELECT * FROM (
+        SELECT arrival_time, {_SCORE_FIELDS}, {_number(_TIME_HEADER)} AS ms
+        FROM (SELECT *, string_split(decode(payload), ',') AS f FROM broker_records)
+    )
+    WHERE fault IS NULL AND ms {IN_CALENDAR}
+)"""
+
 _UP_TO_15_DIGITS = "[0-9]{1,15}"
 
 PLAYS = f"""

@@ -40,6 +40,14 @@ USER_SCORES = schema_of(total_score=BIGINT, user=STRING)
 TEAM_SCORES = schema_of(team=STRING, total_score=BIGINT, window_start=TIMESTAMP)
 REJECTED_LINES = schema_of(file_name=STRING, line_no=BIGINT, raw_line=STRING, reason=STRING)
 REJECTED_MESSAGES = schema_of(message_id=BIGINT, payload=STRING, reason=STRING)
+BROKER_RECORDS = schema_of(
+    partition_id=BIGINT,
+    record_offset=BIGINT,
+    publish_time=TIMESTAMP,
+    arrival_time=TIMESTAMP,
+    payload=T.BinaryType(),
+    headers=T.ArrayType(schema_of(key=STRING, value=T.BinaryType())),
+)
 
 # The attributes that publishers attach to every message.
 TIME_ATTRIBUTE = "timestamp"

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.time import in_calendar
 from scoremill.operators.parsing import accepted, parse_score_messages, parse_timed_lines
-from scoremill.schemas import BIGINT, INT, MESSAGES, STRING, TEAM_SCORES, schema_of
+from scoremill.schemas import (
+    BIGINT,
+    BROKER_RECORDS,
+    INT,
+    MESSAGES,
+    STRING,
+    TEAM_SCORES,
+    TIMESTAMP,
+    schema_of,
+)
 from scoremill.sources.topics import FolderTopic
 
 CAPTURED_TABLES = {
@@ -32,6 +41,8 @@ CAPTURED_TABLES = {
     ),
     "stored_user_scores": schema_of(total_score=BIGINT, username=STRING),
     "stored_team_scores": TEAM_SCORES,
+    "broker_records": BROKER_RECORDS,
+    "broker_progress": schema_of(partition_id=BIGINT, arrival_time=TIMESTAMP, progress_ms=BIGINT),
 }
 
 
@@ -50,9 +61,9 @@ class Capture:
         """A captured table, as it is stored."""
         return self.spark.read.schema(CAPTURED_TABLES[name]).parquet(self.path(name))
 
-    def topic(self, name: str) -> FolderTopic:
+    def topic(self, name: str, **options: str) -> FolderTopic:
         """Captured messages as a topic in which all of them are waiting. Nothing is copied."""
-        return FolderTopic(self.path(name))
+        return FolderTopic(self.path(name), options)
 
     def events(self) -> DataFrame:
         """The typed events, under the column names that the operators use."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoremill.operators.parsing import accepted, parse_score_messages, parse_timed_lines
-from scoremill.schemas import TIMED_EVENTS, conform
+from scoremill.schemas import TIME_ATTRIBUTE, TIMED_EVENTS, conform
 from scoremill.sources.logs import Paths, read_lines
 from scoremill.sources.topics import Topic, open_topic
 
@@ -15,12 +15,19 @@ def require_one_source(input_path: Paths | None, topic: str | Topic | None) -> N
 
 
 def read_events(
-    spark: SparkSession, *, input_path: Paths | None = None, topic: str | Topic | None = None
+    spark: SparkSession,
+    *,
+    input_path: Paths | None = None,
+    topic: str | Topic | None = None,
+    time_attribute: str = TIME_ATTRIBUTE,
 ) -> DataFrame:
-    """Good events with their ``event_time``: a table from files, a stream from a topic."""
+    """Good events with their ``event_time``: a table from files, a stream from a topic.
+
+    A line carries its own time. That of a message is in the attribute named ``time_attribute``.
+    """
     require_one_source(input_path, topic)
     if input_path:
         parsed = parse_timed_lines(read_lines(spark, input_path))
     else:
-        parsed = parse_score_messages(open_topic(topic).subscribe(spark))
+        parsed = parse_score_messages(open_topic(topic).subscribe(spark), time_attribute)
     return conform(accepted(parsed), TIMED_EVENTS)

@@ -7,8 +7,9 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scoremill.schemas import MESSAGES, conform
+from scoremill.schemas import BROKER_RECORDS, MESSAGES, conform
 from scoremill.storage import files
 
 # A Kafka message id is the partition number followed by this many bits of offset.
@@ -42,13 +43,7 @@ class FolderTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        source = self.path
-        if files.is_file(spark, source):
-            # A file stream takes a folder or a pattern, so this is a pattern for the one file.
-            folder, slash, name = source.rpartition("/")
-            source = f"{folder}{slash}{{{name}}}"
-        options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **self.options}
-        return spark.readStream.schema(MESSAGES).options(**options).parquet(source)
+        return _watch_parquet(spark, self.path, MESSAGES, self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
@@ -103,13 +98,35 @@ class KafkaTopic(Topic):
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
+@dataclass(frozen=True)
+class RecordedTopic(Topic):
+    """A folder tree of records as a broker delivered them. They are decoded as Kafka's are."""
+
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        kafka_names = {
+            "partition_id": "partition",
+            "record_offset": "offset",
+            "publish_time": "timestamp",
+            "payload": "value",
+        }
+        records = _watch_parquet(spark, self.path, BROKER_RECORDS, self.options)
+        return from_kafka_records(records.withColumnsRenamed(kafka_names))
+
+    def publish(self, messages: DataFrame) -> None:
+        raise ValueError("a recorded topic takes no new messages")
+
+
 def open_topic(address: str | Topic) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or else in the named folder."""
+    """The topic at ``kafka://host:port/name`` or in a folder. ``?option=value`` may follow."""
     if isinstance(address, Topic):
         return address
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address)
+        folder, _, options = address.partition("?")
+        return FolderTopic(folder, dict(parse_qsl(options)))
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
@@ -124,7 +141,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         named = F.filter(headers, lambda header: header["key"] == key)
         return F.element_at(named, -1)["value"].cast("string")
 
-    keys = F.array_distinct(headers["key"])
+    keys = F.array_distinct(F.array_compact(headers["key"]))
     partition = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS)
     return records.select(
         (partition + F.col("offset")).alias("message_id"),
@@ -138,3 +155,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink. They have no key, so a busy team spreads over partitions."""
     headers = F.map_entries("attributes").cast("array<struct<key:string,value:binary>>")
     return messages.select(F.col("payload").cast("binary").alias("value"), headers.alias("headers"))
+
+
+def _watch_parquet(
+    spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
+) -> DataFrame:
+    if files.is_file(spark, path):
+        # A file stream takes a folder or a pattern, so this is a pattern for the one file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
+    return spark.readStream.schema(schema).options(**options).parquet(path)

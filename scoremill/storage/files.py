@@ -1,6 +1,8 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that a reader takes for just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

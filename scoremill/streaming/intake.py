@@ -1,21 +1,27 @@
 """The first step of every live job: parse, count, and keep faulty messages as dead letters."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoremill.functions.time import millis
 from scoremill.operators.parsing import (
+    BAD_ATTRIBUTE,
     accepted,
+    is_accepted,
     outcome_counts,
     parse_score_messages,
     publish_delay_ms,
     reject_where,
     rejected,
 )
-from scoremill.schemas import REJECTED_MESSAGES
+from scoremill.schemas import BIGINT, REJECTED_MESSAGES, schema_of
 from scoremill.sources.topics import Topic
+from scoremill.storage.snapshots import SnapshotTable
 from scoremill.storage.tables import Table, open_table
 from scoremill.streaming.job import LiveJob
 
+PARSE_COUNTERS = schema_of(parsed_records=BIGINT, parse_errors=BIGINT, untimed_records=BIGINT)
+
 
 def add_dead_letters(job: LiveJob, parsed: DataFrame, dataset: str, table_name: str) -> Table:
     """Append every faulty message to a table, and count both outcomes in ``job.counters``."""
@@ -24,6 +30,23 @@ def add_dead_letters(job: LiveJob, parsed: DataFrame, dataset: str, table_name:
     return job.append(rejected(counted), table)
 
 
+def add_parse_counters(job: LiveJob, parsed: DataFrame, dataset: str, table_name: str) -> None:
+    """Keep a table of one row that counts all score messages since the job first started.
+
+    ``parsed_records`` and ``parse_errors`` go by the payload alone, and ``untimed_records`` are the
+    parsed ones without a usable time attribute. The counts are streaming state, so a restart carries
+    them on and a batch that comes again is not counted again.
+    """
+    untimed = F.col("reason").eqNullSafe(BAD_ATTRIBUTE)
+    counts = parsed.agg(
+        F.count_if(is_accepted() | untimed).alias("parsed_records"),
+        F.count_if(~is_accepted() & ~untimed).alias("parse_errors"),
+        F.count_if(untimed).alias("untimed_records"),
+    )
+    table = SnapshotTable(job.spark, dataset, table_name, PARSE_COUNTERS)
+    job.for_each_batch(table_name, counts, lambda row, _: table.commit(row), mode="complete")
+
+
 def take_in(job: LiveJob, parsed: DataFrame, dataset: str, table_name: str) -> DataFrame:
     """The good messages. The others go to the table ``<table_name>_rejected``."""
     add_dead_letters(job, parsed, dataset, f"{table_name}_rejected")
@@ -32,7 +55,9 @@ def take_in(job: LiveJob, parsed: DataFrame, dataset: str, table_name: str) -> D
 
 def score_events(job: LiveJob, topic: str | Topic, dataset: str, table_name: str) -> DataFrame:
     """The good events of a score topic, placed in time by their attribute."""
-    parsed = parse_score_messages(job.subscribe(topic))
+    parsed = parse_score_messages(job.subscribe(topic), job.time_attribute)
+    if job.stores_counters:
+        add_parse_counters(job, parsed, dataset, f"{table_name}_counters")
     if job.max_ahead is not None:
         too_early = -publish_delay_ms() > millis(job.max_ahead, allow_zero=True)
         parsed = reject_where(parsed, too_early, "from_the_future")

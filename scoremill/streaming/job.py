@@ -6,16 +6,18 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from scoremill.functions.time import LATEST_MS, MINUTE
+from scoremill.functions.time import EARLIEST_MS, LATEST_MS, MILLISECOND
 from scoremill.operators.clock import interval
+from scoremill.schemas import TIME_ATTRIBUTE
 from scoremill.session import session_settings, unset_among
+from scoremill.sources.progress import ProgressReports
 from scoremill.sources.topics import Topic, open_topic
 from scoremill.storage import files
 from scoremill.storage.tables import Table
@@ -29,6 +31,9 @@ TRIGGER_INTERVAL = timedelta(seconds=10)
 # Later than any event, window and lateness allowance together.
 END_OF_TIME_MS = 2 * LATEST_MS
 
+# An allowance so long that no event, however it is dated, can close a window.
+_HOLD_MS = 2 * (LATEST_MS - EARLIEST_MS)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _DEFAULT_SETTINGS = {
@@ -37,8 +42,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Idle reports are how a job learns that its topic is silent.
-    "spark.sql.streaming.noDataProgressEventInterval": "500ms",
     # Each task merges its own sessions before the shuffle, which shrinks a busy key.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -64,19 +67,26 @@ class LiveJob:
     Add outputs, then call a ``run_*`` method or ``drain``, as often as needed. A new ``LiveJob``
     with the same checkpoint and outputs carries on where the last one stopped.
 
-    Spark's watermark follows the events, so the last windows of a silent feed would never close.
-    The job therefore reads a second, private stream of progress marks, each of which says that the
-    feed is complete up to some time. The topic and its other subscribers never see them.
+    By default the newest event closes the windows before it. The job also reads a second, private
+    stream of progress marks, each of which says that the feed is complete up to some time. In two
+    modes only these marks close windows:
+
+    - With ``backlog``, everything stays open until ``drain``, so stored messages may come in any
+      order and in any number of batches. A later job on the same checkpoint may go without it.
+    - With ``progress``, windows close as the broker reports that it has passed them, also while
+      nothing is published. No clock is ever consulted.
 
     ``state_partitions`` divides the job's state. It cannot change after the first run, and it
     defaults to the session's shuffle partitions.
 
     One score dated far in the future would close every window before it. With ``max_ahead``, scores
-    dated more than that after their publication become dead letters instead.
+    dated more than that after their publication become dead letters instead. ``time_attribute``
+    names the message attribute that holds a score's time.
 
-    ``counters`` adds up what this object has run: ``parsed_records``, ``parse_errors``,
-    ``idle_spells`` and ``late_rows_dropped``. The last is a lower bound on the events lost, because
-    late events of one team and window are summed before they are dropped.
+    ``counters`` adds up what this object has run: ``parsed_records``, ``parse_errors`` and
+    ``late_rows_dropped``. The last is a lower bound on the events lost, because late events of one
+    team and window are summed before they are dropped. With ``stores_counters``, a job on scores
+    also keeps its parse counts in a table, where others can read them and restarts carry them on.
     """
 
     def __init__(
@@ -85,12 +95,21 @@ class LiveJob:
         checkpoint: str,
         state_partitions: int | None = None,
         max_ahead: timedelta | None = None,
+        *,
+        backlog: bool = False,
+        progress: ProgressReports | None = None,
+        time_attribute: str = TIME_ATTRIBUTE,
+        stores_counters: bool = False,
     ):
         self.spark = spark
         self.checkpoint = files.qualified(spark, checkpoint)
         self.state_partitions = state_partitions
         self.max_ahead = max_ahead
+        self.time_attribute = time_attribute
+        self.stores_counters = stores_counters
         self.counters: Counter[str] = Counter()
+        self._progress = progress
+        self._hold_ms = _HOLD_MS if backlog or progress else 0
         self._marks = f"{self.checkpoint}/progress"
         self._outputs: dict[str, _Output] = {}
         self._queries: dict[str, StreamingQuery] = {}
@@ -110,6 +129,13 @@ class LiveJob:
         mark_time = F.timestamp_millis(F.col("value").cast("long")).alias(time_column)
         return rows.unionByName(marks.select(mark_time), allowMissingColumns=True)
 
+    def allowance(self, lateness: timedelta) -> timedelta:
+        """The watermark delay of an output that waits ``lateness``.
+
+        Where only marks may close windows, it is longer by a span that the marks are ahead by.
+        """
+        return lateness + self._hold_ms * MILLISECOND
+
     def append(self, rows: DataFrame, table: Table) -> Table:
         """Add an output that appends each finished row to a table, exactly once."""
         if not files.children(self.spark, f"{self._folder_of(table.name)}/offsets"):
@@ -131,30 +157,28 @@ class LiveJob:
 
     def mark_progress(self, epoch_ms: int) -> None:
         """Declare the feed complete up to a time, as an event of that time would."""
-        files.record_once(self.spark, f"{self._marks}/{epoch_ms}", str(epoch_ms))
+        mark = epoch_ms + self._hold_ms
+        files.record_once(self.spark, f"{self._marks}/{mark}", str(mark))
 
     def run_available(self) -> None:
         """Process what is waiting and write the windows that this closes.
 
         A job that is ``running`` goes on afterwards. Any other is started for this and stopped.
         """
-        if self._queries:
-            for query in self._queries.values():
-                query.processAllAvailable()
-            self._check_and_count()
-            return
-        with self._started(availableNow=True):
-            for query in self._queries.values():
-                while not query.awaitTermination(1):
-                    self._check_and_count()
+        # A report holds only for the messages before it, so it is fetched first and applied last.
+        reported = self._progress.advance(self.spark) if self._progress else None
+        self._catch_up()
+        if reported is not None:
+            self.mark_progress(reported)
+            self._catch_up()
 
     def drain(self) -> None:
         """Process what is waiting and close every window, for good: later events would be late."""
         # Only a job that is about to start, with no rate limit, reads messages and mark together.
         if self._paced or self._queries:
-            self.run_available()
+            self._catch_up()
         self.mark_progress(END_OF_TIME_MS)
-        self.run_available()
+        self._catch_up()
 
     @contextmanager
     def running(self, trigger: timedelta = TRIGGER_INTERVAL) -> Iterator[None]:
@@ -163,29 +187,30 @@ class LiveJob:
             yield
 
     def run_until_cancelled(
-        self,
-        trigger: timedelta = TRIGGER_INTERVAL,
-        idle_after: timedelta | None = MINUTE,
-        cancelled: Callable[[], bool] = lambda: False,
+        self, trigger: timedelta = TRIGGER_INTERVAL, cancelled: Callable[[], bool] = lambda: False
     ) -> None:
-        """Run until ``cancelled`` says so, a query fails or the process is interrupted.
-
-        When the topic has answered for ``idle_after`` that it has nothing to deliver, it is taken
-        to be complete up to the start of that silence, so windows close on an idle feed too. A
-        topic that does not answer closes nothing. Pass None for a feed whose event times lag behind
-        the wall clock, such as a replay.
-        """
+        """Run until ``cancelled`` says so, a query fails or the process is interrupted."""
+        if self._progress:
+            # A busy topic never runs dry, so each round reads only what was there when it began.
+            while not cancelled():
+                self.run_available()
+                time.sleep(trigger.total_seconds())
+            return
         with self.running(trigger):
-            quiet_since, batches_seen = time.time(), {}
             while not cancelled():
                 time.sleep(min(trigger.total_seconds(), 1.0))
                 self._check_and_count()
-                if batches_seen != self._counted_batch:
-                    quiet_since, batches_seen = time.time(), dict(self._counted_batch)
-                elif idle_after and self._still_silent_at(quiet_since + idle_after.total_seconds()):
-                    self.mark_progress(int(quiet_since * 1000))
-                    self.counters["idle_spells"] += 1
-                    quiet_since = time.time()
+
+    def _catch_up(self) -> None:
+        if self._queries:
+            for query in self._queries.values():
+                query.processAllAvailable()
+            self._check_and_count()
+            return
+        with self._started(availableNow=True):
+            for query in self._queries.values():
+                while not query.awaitTermination(1):
+                    self._check_and_count()
 
     def _add(self, name: str, output: _Output) -> None:
         if name in self._outputs:
@@ -225,15 +250,6 @@ class LiveJob:
             return output.sink.start_stream(writer)
         return writer.foreachBatch(output.sink).start()
 
-    def _still_silent_at(self, epoch_seconds: float) -> bool:
-        """Whether every query has asked for new input at or after that time, and got none."""
-        return all(
-            report is not None
-            and not _ran_a_batch(report)
-            and datetime.fromisoformat(report.timestamp).timestamp() >= epoch_seconds
-            for report in (query.lastProgress for query in self._queries.values())
-        )
-
     def _check_and_count(self) -> None:
         """Raise the error of any failed query, and add new batches to the counters."""
         for name, query in self._queries.items():

@@ -45,7 +45,7 @@ def add_play_matching(
         job.with_progress(scores, "publish_time"),
         job.with_progress(plays, "publish_time"),
         reach,
-        lateness,
+        job.allowance(lateness),
     )
     return job.append(matches, open_table(job.spark, dataset, table_name, MATCHES))
 
@@ -94,8 +94,8 @@ def match_plays(
 
 
 def _once_each(messages: DataFrame, side: str, lateness: timedelta) -> DataFrame:
-    """Drop redeliveries and progress marks. Grouping merges copies before they are shuffled."""
+    """Drop redeliveries and progress marks. Only message ids are kept, and nothing is delayed."""
+    message_id = f"{side}_message_id"
     clocked = with_clock(messages, "publish_time", lateness, name=f"{side}_clock")
-    clocked = clocked.drop("publish_time")
-    copies = F.count(f"{side}_message_id").alias("copies")
-    return clocked.groupBy(*clocked.columns).agg(copies).where(F.col("copies") > 0).drop("copies")
+    first_copies = clocked.drop("publish_time").dropDuplicatesWithinWatermark([message_id])
+    return first_copies.where(F.col(message_id).isNotNull())

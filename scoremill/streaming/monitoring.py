@@ -60,7 +60,8 @@ def add_feed_health(
         recounted = _health_by_minute(span.rows_in(receipts))
         table.commit(unchanged.unionByName(recounted), replacing=span.hours)
 
-    received = with_publish_period(parse_score_messages(job.subscribe(topic))).select(
+    parsed = parse_score_messages(job.subscribe(topic), job.time_attribute)
+    received = with_publish_period(parsed).select(
         "message_id",
         F.when(is_accepted(), publish_delay_ms()).alias("delay_ms"),
         "publish_minute",

@@ -36,7 +36,7 @@ def add_team_scores(
     """Total each team's score per fixed window, waiting ``lateness`` for delayed messages."""
     events = _clocked_events(job, topic, dataset, table_name, window)
     table = open_table(job.spark, dataset, table_name, TEAM_SCORES)
-    return job.append(windowed_totals(events, "team", window, lateness), table)
+    return job.append(windowed_totals(events, "team", window, job.allowance(lateness)), table)
 
 
 def add_sliding_team_scores(
@@ -52,7 +52,7 @@ def add_sliding_team_scores(
     """Total each team's score over the last ``window``, anew at every ``slide``."""
     events = _clocked_events(job, topic, dataset, table_name, window, slide)
     table = open_table(job.spark, dataset, table_name, SLIDING_SCORES)
-    return job.append(sliding_totals(events, "team", window, slide, lateness), table)
+    return job.append(sliding_totals(events, "team", window, slide, job.allowance(lateness)), table)
 
 
 def add_team_sessions(
@@ -67,7 +67,7 @@ def add_team_sessions(
     """Detect each team's bursts of play; a burst ends after more than ``gap`` of silence."""
     events = _clocked_events(job, topic, dataset, table_name, gap)
     table = open_table(job.spark, dataset, table_name, TEAM_SESSIONS)
-    return job.append(sessions(events, "team", gap, lateness), table)
+    return job.append(sessions(events, "team", gap, job.allowance(lateness)), table)
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def add_early_team_scores(
 ) -> EarlyScores:
     """Write a provisional total whenever a trigger changes an open window, then the final one."""
     events = _clocked_events(job, topic, dataset, table_name, window)
-    totals = windowed_totals(events, "team", window, lateness)
+    totals = windowed_totals(events, "team", window, job.allowance(lateness))
     provisional = open_table(
         job.spark, dataset, f"{table_name}_provisional", PROVISIONAL_SCORES, ("batch",)
     )

@@ -90,9 +90,9 @@ class Feed:
         self._messages = 0
         self._deliveries = 0
 
-    def job(self, checkpoint: str = "checkpoint") -> LiveJob:
+    def job(self, checkpoint: str = "checkpoint", **options) -> LiveJob:
         """A new job, as after a restart of the process."""
-        return LiveJob(self.spark, str(self.home / checkpoint), state_partitions=2)
+        return LiveJob(self.spark, str(self.home / checkpoint), state_partitions=2, **options)
 
     def score(self, team, points, second, *, user="ann", published=None, event="", unique_id=None):
         """A score message with the next message id; times are seconds after ``NEW_YEAR``."""

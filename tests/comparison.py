@@ -16,7 +16,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in CAPTURED_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             source = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(source)).create_view(name)
+            if path.exists():
+                connection.read_parquet(str(source)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from scoremill.plans.live_runs import STATE_PARTITIONS
 from tests.builders import Feed
 from tests.odd_capture import odd_tables, write_capture
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(STATE_PARTITIONS, "2")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

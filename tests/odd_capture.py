@@ -54,6 +54,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "team_rosters": _rosters(dice),
         "stored_user_scores": _stored_user_scores(dice),
         "stored_team_scores": _stored_team_scores(dice),
+        "broker_records": _broker_records(dice, scores),
+        "broker_progress": _broker_progress(dice),
     }
 
 
@@ -178,3 +180,25 @@ def _stored_team_scores(dice: random.Random) -> list[tuple]:
     starts = [None, EARLIEST_MS * 1000, *[ms * 1000 + off for ms in edges for off in (0, 0, -1)]]
     teams, totals = [None, *TEAMS[:4]], [None, 3, 3, 3, -(2**40)]
     return [(dice.choice(teams), dice.choice(totals), dice.choice(starts)) for _ in range(200)]
+
+
+def _broker_records(dice: random.Random, messages: list[tuple]) -> list[tuple]:
+    def as_bytes(text: str | None) -> bytes | None:
+        return None if text is None else text.encode()
+
+    records = []
+    for offset, (_, published, payload, attributes) in enumerate(messages):
+        headers = [*dice.choice([[], [("timestamp", "5")], [(None, "x")]]), *dict(attributes or {}).items()]
+        arrived = published + dice.choice([0, 0, 0, 3 * HOUR_MS * 1000])
+        encoded = [{"key": key, "value": as_bytes(value)} for key, value in headers] or None
+        records.append((offset % 3, offset, published, arrived, as_bytes(payload), encoded))
+    return records
+
+
+def _broker_progress(dice: random.Random) -> list[tuple]:
+    """Reports that sometimes step back. The last partition begins to report late."""
+    return [
+        (partition, arrived * 1000, arrived - dice.choice([0, 1, 30_000, HOUR_MS]))
+        for partition, first in enumerate([EVENING, EVENING, EVENING + 3 * HOUR_MS])
+        for arrived in range(first, EVENING + 7 * HOUR_MS, 20 * MINUTE_MS)
+    ]

@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from scoremill.functions.time import HOUR
 from scoremill.storage.running_totals import RunningTotals
-from scoremill.streaming import deduplication, imports, monitoring, upserts
+from scoremill.storage.snapshots import SnapshotTable
+from scoremill.streaming import deduplication, imports, monitoring, upserts, windows
 from tests.builders import assert_rows, at, write_log
 
 YEAR = 365 * 86_400
@@ -135,3 +136,16 @@ def test_feed_health_counts_a_late_redelivery_in_its_own_minute(feed, dataset):
     table = run_with_a_crash(feed, monitoring.add_feed_health, feed.topic, dataset)
     only_junk = [(at(second), 1, 0, 1, 0, None) for second in (0, YEAR)]
     assert_rows(table.read(), [*only_junk, (at(60), 2, 2, 0, 1, 2000)])
+
+
+def test_stored_counters_survive_crashes_and_use_the_named_attribute(spark, feed, dataset):
+    def add_counted_scores(job):
+        job.stores_counters, job.time_attribute = True, "scored_at"
+        return windows.add_team_scores(job, feed.topic, dataset, "scores")
+
+    for runs in (1, 2):
+        timed = feed.message("ann,red,1,0,x", attributes=[("scored_at", "5")])
+        feed.deliver(timed, timed, feed.score("red", 1, 0), feed.message(None))
+        run_with_a_crash(feed, add_counted_scores)
+        counters = SnapshotTable.for_reading(spark, dataset, "scores_counters")
+        assert_rows(counters.read(), [(3 * runs, runs, runs)])

@@ -1,7 +1,5 @@
 """Closing windows: lateness, restarts, idle feeds and the ownership of tables."""
 
-import time
-
 import pytest
 
 from scoremill.functions.time import MILLISECOND, MINUTE, NO_TIME, SHORT_WINDOW
@@ -10,6 +8,7 @@ from scoremill.jobs.cutover import add_team_scores_after_logs
 from scoremill.operators.parsing import accepted, parse_score_messages
 from scoremill.operators.totals import windowed_totals
 from scoremill.schemas import TEAM_SCORES
+from scoremill.sources.progress import REPORTS, ProgressReports
 from scoremill.storage.tables import TableInUseError, open_table
 from scoremill.streaming import matching, windows
 from scoremill.streaming.job import LiveJob
@@ -79,16 +78,47 @@ def test_a_score_from_the_future_can_be_kept_from_closing_windows(spark, feed, t
     assert_rows(dead_letters, [(2, "from_the_future")])
 
 
-def test_silence_closes_the_last_window(feed, dataset):
+def test_a_pause_between_two_publications_loses_neither(feed, dataset):
     job = feed.job()
     table = windows.add_team_scores(job, feed.topic, dataset)
-    feed.deliver(feed.score("red", 5, 1))
-    deadline = time.monotonic() + 60
-    job.run_until_cancelled(
-        QUICK, QUICK, lambda: time.monotonic() > deadline or not table.read().isEmpty()
-    )
-    assert_rows(table.read(), [("red", 5, at(0))])
-    assert job.counters["parsed_records"] == 1
+    for published, second in enumerate([1, 7 * 86_400], start=1):
+        feed.deliver(feed.score("red", 5, second))
+        idle_polls = iter(range(20, -1, -1))
+        job.run_until_cancelled(
+            QUICK, lambda: job.counters["parsed_records"] == published and not next(idle_polls)
+        )
+    job.drain()
+    assert_rows(table.read(), [("red", 5, at(0)), ("red", 5, at(7 * 86_400))])
+
+
+def test_only_the_slowest_partitions_report_closes_a_window(spark, feed, tmp_path, dataset):
+    reports = str(tmp_path / "broker reports")
+    job = feed.job(progress=ProgressReports(reports, partitions=2))
+    table = windows.add_team_scores(job, feed.topic, dataset)
+
+    def report_and_run(*progress: tuple[int, float]) -> None:
+        rows = [(partition, at(second)) for partition, second in progress]
+        frame(spark, rows, REPORTS).write.mode("append").parquet(reports)
+        job.run_until_cancelled(QUICK, iter([False, True]).__next__)
+
+    feed.deliver(feed.score("red", 1, 1), feed.score("red", 100, 10**7))
+    report_and_run((0, 60))
+    feed.deliver(feed.score("red", 2, 2))
+    report_and_run((0, 5), (1, 29.999))
+    assert_rows(table.read(), [])
+    report_and_run((1, 30))
+    assert_rows(table.read(), [("red", 3, at(0))])
+
+
+def test_a_job_goes_on_live_after_its_backlog(feed, dataset):
+    for second in (600, 300, 0):
+        feed.deliver(feed.score("red", 1, second))
+    for backlog in (True, False):
+        job = feed.job(backlog=backlog)
+        table = windows.add_team_scores(job, feed.one_delivery_per_batch(), dataset)
+        job.run_available()
+        feed.deliver(feed.score("red", 1, 601))
+    assert_rows(table.read(), [("red", 1, at(0)), ("red", 1, at(300))])
 
 
 def test_draining_a_paced_topic_loses_nothing(feed, dataset):

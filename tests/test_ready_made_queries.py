@@ -17,6 +17,7 @@ from scoremill.plans import (
     upkeep,
 )
 from scoremill.plans.catalog import ready_made_queries
+from scoremill.sources.capture import Capture
 from tests.comparison import assert_same_as_sql
 
 SQL_OF = {
@@ -73,7 +74,8 @@ SQL_OF = {
     fair_play.unlisted_players: fair_play.UNLISTED_PLAYERS_SQL,
     live_windows.live_team_scores: live_windows.TOPIC_TEAM_SCORES_SQL,
     live_windows.live_team_scores_restart: live_windows.RESTARTED_TEAM_SCORES_SQL,
-    live_windows.broker_team_scores: live_windows.ELAPSED_WINDOW_SCORES_SQL,
+    live_windows.broker_team_scores: live_windows.REPORTED_WINDOW_SCORES_SQL,
+    live_windows.live_parse_counters: live_windows.RUNNING_PARSE_COUNTERS_SQL,
     live_windows.live_late_data_drop: live_windows.SCORES_WITHOUT_LATE_MESSAGES_SQL,
     live_windows.live_allowed_lateness: live_windows.CLOSED_WINDOW_SCORES_SQL,
     live_windows.replay_events_through_topic: live_windows.REPLAYED_TEAM_SCORES_SQL,
@@ -103,6 +105,31 @@ def test_agrees_with_sql(spark, sample_capture, odd_capture, empty_capture, quer
         list(pool.map(check, [sample_capture, odd_capture, empty_capture]))
 
 
+@pytest.fixture(scope="module")
+def scattered_capture(spark, odd_capture, tmp_path_factory) -> str:
+    """Tables of three files each, every one of which spans the whole time."""
+    scattered = Capture(spark, str(tmp_path_factory.mktemp("scattered")))
+    for name in ("score_messages", "score_lines", "game_events"):
+        Capture(spark, odd_capture).table(name).repartition(3).write.parquet(scattered.path(name))
+    return scattered.folder
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        live_windows.live_team_scores,
+        live_windows.replay_events_through_topic,
+        live_windows.live_sliding_team_scores,
+        live_windows.live_team_sessions,
+        live_windows.team_scores_cutover,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_an_unordered_backlog_may_be_read_file_by_file(spark, scattered_capture, query):
+    paced = query(spark, scattered_capture, pace={"maxFilesPerTrigger": "1"})
+    assert_same_as_sql(paced, SQL_OF[query], scattered_capture)
+
+
 def test_only_estimates_go_without_sql():
     unchecked = set(ready_made_queries().values()) - set(SQL_OF)
     assert {query.__module__ for query in unchecked} == {estimates.__name__}
