@@ -19,7 +19,7 @@ from scoremill.cli.options import (
 )
 from scoremill.jobs import daily, maintenance, merging, publishing, scoring
 from scoremill.schemas import EVENTS, IDENTIFIED_EVENTS, TEAM_SCORES, USER_SCORES
-from scoremill.sources.logs import read_lines, read_placed_lines
+from scoremill.sources.logs import read_placed_lines
 from scoremill.storage.running_totals import team_window_totals
 from scoremill.storage.tables import open_table
 
@@ -73,7 +73,7 @@ def merge_user_scores(spark, args):
     if args.start_from:
         appended = read_stored(spark, args.dataset, args.start_from, USER_SCORES)
         merging.adopt_user_scores(appended, table)
-    print_counters(merging.merge_user_scores(read_lines(spark, args.input), table).counters)
+    print_counters(merging.merge_user_scores(args.input, table).counters)
 
 
 @commands.add(INPUT, OUTPUT_DATASET, output_table("current_hourly_scores"), START_FROM)
@@ -83,7 +83,7 @@ def merge_hourly_team_scores(spark, args):
     if args.start_from:
         appended = read_stored(spark, args.dataset, args.start_from, TEAM_SCORES)
         merging.adopt_team_scores(appended, table)
-    print_counters(merging.merge_team_hours(read_lines(spark, args.input), table).counters)
+    print_counters(merging.merge_team_hours(args.input, table).counters)
 
 
 @commands.add(INPUT, OUTPUT_DATASET, output_table("unique_events"))

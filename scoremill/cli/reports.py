@@ -4,7 +4,8 @@ from scoremill.cli.options import DATASET, DELIVERY, Commands, deliver, option,
 from scoremill.operators import reports
 from scoremill.plans.catalog import ready_made_queries
 from scoremill.schemas import EVENTS, TEAM_SCORES, USER_SCORES, schema_of
-from scoremill.storage.snapshots import SnapshotTable
+from scoremill.storage.snapshots import SnapshotTable, is_snapshot_table
+from scoremill.storage.tables import open_table
 
 commands = Commands()
 
@@ -62,9 +63,13 @@ def show_table(spark, args):
 
 @commands.add(DATASET, option("--table", required=True))
 def superseded_folders(spark, args):
-    """List the folders that a snapshot table no longer uses. Nothing is removed."""
-    for folder in SnapshotTable.for_reading(spark, args.dataset, args.table).superseded():
-        print(folder)
+    """List the old snapshots or replaced copies that a table has left. Nothing is removed."""
+    if is_snapshot_table(spark, args.dataset, args.table):
+        unused = SnapshotTable.for_reading(spark, args.dataset, args.table).superseded()
+    else:
+        unused = open_table(spark, args.dataset, args.table, schema_of()).retired()
+    for place in unused:
+        print(place)
 
 
 @commands.add(

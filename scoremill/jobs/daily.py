@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
 from scoremill.functions.time import HOUR, SHORT_WINDOW
-from scoremill.jobs.maintenance import malformed_lines_in
-from scoremill.operators.parsing import accepted, parse_scores, with_event_time
+from scoremill.operators.parsing import (
+    accepted,
+    is_accepted,
+    malformed_lines,
+    parse_scores,
+    with_event_time,
+)
 from scoremill.operators.totals import totals_by, windowed_totals
 from scoremill.schemas import (
     BIGINT,
@@ -20,8 +25,9 @@ from scoremill.schemas import (
     USER_SCORES,
     schema_of,
 )
-from scoremill.sources.logs import Paths, read_placed_lines
+from scoremill.sources.logs import Paths, number_lines, read_placed_lines
 from scoremill.storage import files
+from scoremill.storage.scratch import materialize, temporary_folder
 from scoremill.storage.tables import FolderTable, TableInUseError
 
 CONTROL_TOTALS = schema_of(table_name=STRING, row_count=BIGINT, score_sum=BIGINT)
@@ -46,27 +52,36 @@ class ControlTotalError(RuntimeError):
 def run_daily_scoring(spark: SparkSession, input_path: Paths, dataset: str) -> DataFrame:
     """Write five tables into a new dataset folder and return their checked control totals.
 
-    The totals are computed from the written event table, which is far cheaper to read than the
-    text. A restarted run keeps the tables that were completed and writes the others afresh.
+    The text is read and parsed once. The totals are computed from the written event table, which is
+    far cheaper to read. A restarted run keeps the tables that were completed and writes the others.
     """
     lines = read_placed_lines(spark, input_path)
     controls = FolderTable(spark, dataset, "control_totals", CONTROL_TOTALS)
     _claim_dataset(spark, dataset, lines.inputFiles())
     tables = {name: FolderTable(spark, dataset, name, schema) for name, schema in _TABLES.items()}
+    if not tables["rejected_lines"].is_complete():
+        _load_text(lines, tables["events"], tables["rejected_lines"])
     for name, table in tables.items():
         if not table.is_complete():
-            table.write_complete(_content(name, lines, events=tables["events"]))
+            table.write_complete(_totals(name, tables["events"]))
 
     controls.write(reduce(DataFrame.union, map(_control_total, tables.values())), replace=True)
     check_control_totals(controls.read().collect())
     return controls.read()
 
 
-def _content(name: str, lines: DataFrame, events: FolderTable) -> DataFrame:
-    if name == "events":
-        return accepted(parse_scores(lines))
-    if name == "rejected_lines":
-        return malformed_lines_in(lines)
+def _load_text(lines: DataFrame, events: FolderTable, quarantine: FolderTable) -> None:
+    """Store the parsed lines for a moment, only the faulty with their text, and fill both tables."""
+    faulty_text = F.when(~is_accepted(), F.col("raw_line")).alias("raw_line")
+    parsed = parse_scores(lines).select(*EVENTS.names, "file_name", "place", "reason", faulty_text)
+    with temporary_folder(lines.sparkSession, "parsed") as folder:
+        parsed = materialize(parsed, folder)
+        if not events.is_complete():
+            events.write_complete(accepted(parsed))
+        quarantine.write_complete(malformed_lines(number_lines(parsed, ~is_accepted(), folder)))
+
+
+def _totals(name: str, events: FolderTable) -> DataFrame:
     if name == "user_scores":
         return totals_by(events.read(), "user")
     timed = with_event_time(events.read())

@@ -11,6 +11,7 @@ from scoremill.functions.sums import total_if
 from scoremill.operators.parsing import accepted, is_accepted, rejected
 from scoremill.operators.totals import tally_lines
 from scoremill.schemas import BIGINT, STRING, schema_of
+from scoremill.sources.logs import log_name
 from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import SnapshotTable
 from scoremill.storage.tables import Table, open_table
@@ -33,15 +34,29 @@ class JobResult:
 
 def set_aside(tally: DataFrame, dataset: str, table_name: str, replace: bool = False) -> Counters:
     """Write the faulty lines of a tally to ``<table_name>_rejected`` and count both outcomes."""
-    table = open_table(tally.sparkSession, dataset, f"{table_name}_rejected", SET_ASIDE_LINES)
     outcomes = Observation()
-    counted = tally.observe(
-        outcomes,
-        total_if(is_accepted(), "lines").alias("parsed_records"),
-        total_if(~is_accepted(), "lines").alias("parse_errors"),
-    )
-    table.write(rejected(counted), replace=replace)
-    counters = {"parsed_records": 0, "parse_errors": 0} | outcomes.get
+    write_rejects(tally.observe(outcomes, *_line_counts()), dataset, table_name, replace)
+    return reported(outcomes.get, table_name)
+
+
+def set_aside_once(tally: DataFrame, dataset: str, table_name: str) -> Counters:
+    """Like ``set_aside``, but a log whose faulty lines are in the table adds none again."""
+    table = _rejects_table(tally, dataset, table_name)
+    new = _faulty_lines(tally)
+    if table.location() is not None:
+        new = new.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    table.write(new)
+    return reported(tally.agg(*_line_counts()).first().asDict(), table_name)
+
+
+def write_rejects(tally: DataFrame, dataset: str, table_name: str, replace: bool = False) -> None:
+    """Write the faulty lines of a tally to ``<table_name>_rejected``."""
+    _rejects_table(tally, dataset, table_name).write(_faulty_lines(tally), replace=replace)
+
+
+def reported(counts: Counters, table_name: str) -> Counters:
+    """Log a job's counts of both outcomes and return them. An empty input has counted none."""
+    counters = {"parsed_records": 0, "parse_errors": 0} | dict(counts)
     logger.info("%s: %s", table_name, counters)
     return counters
 
@@ -58,3 +73,18 @@ def tallied(
     with cached(tally_lines(parsed, **keys)) as tally:
         counters = set_aside(tally, dataset, table_name, replace)
         yield accepted(tally).select(*keys, "total_score"), counters
+
+
+def _rejects_table(tally: DataFrame, dataset: str, table_name: str) -> Table:
+    return open_table(tally.sparkSession, dataset, f"{table_name}_rejected", SET_ASIDE_LINES)
+
+
+def _faulty_lines(tally: DataFrame) -> DataFrame:
+    return rejected(tally).withColumn("file_name", log_name())
+
+
+def _line_counts() -> list[Column]:
+    return [
+        total_if(is_accepted(), "lines").alias("parsed_records"),
+        total_if(~is_accepted(), "lines").alias("parse_errors"),
+    ]

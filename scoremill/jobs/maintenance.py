@@ -13,7 +13,7 @@ from scoremill.operators.totals import windowed_totals
 from scoremill.schemas import REJECTED_LINES, STRING, extended
 from scoremill.sources.logs import number_lines
 from scoremill.storage.snapshots import SnapshotTable
-from scoremill.storage.tables import Table, open_table
+from scoremill.storage.tables import FolderTable, Table, open_table
 
 
 def malformed_lines_in(placed_lines: DataFrame) -> DataFrame:
@@ -49,14 +49,31 @@ def archive_by_day(
 
     ``time`` names the column of epoch milliseconds. Rows without a usable time go to the day
     ``unknown``. A day that is much larger than the others is written by several tasks.
+
+    In a folder, a rerun rewrites only the days whose rows have changed, so it takes no further
+    space for the others. That also mends whatever a stopped run left undone.
     """
     schema = extended(events.schema, event_day=STRING)
     table = open_table(events.sparkSession, dataset, table_name, schema, ("event_day",))
     dated = events.withColumn("event_day", day_label(to_event_time(F.col(time))))
-    table.write(dated, replace=True)
+    if not isinstance(table, FolderTable) or not table.partition_values():
+        table.write(dated, replace=True)
+    elif days := _changed_days(table.conformed(dated), table.read()):
+        table.swap_partitions(dated.where(F.col("event_day").isin(days)), days)
     return table
 
 
+def _changed_days(current: DataFrame, archived: DataFrame) -> list[str]:
+    """The days whose rows differ in number, or in the sum of their hashes."""
+    # A hash passes over nulls, so which values are null is hashed as well.
+    digest = F.xxhash64(*current.columns, *map(F.isnull, current.columns)).cast("decimal(20,0)")
+    both = current.select("event_day", F.lit(1).alias("rows"), digest.alias("digest")).union(
+        archived.select("event_day", F.lit(-1), -digest)
+    )
+    differs = ((F.sum("rows") != 0) | (F.sum("digest") != 0)).alias("differs")
+    return [day for day, _ in both.groupBy("event_day").agg(differs).where("differs").collect()]
+
+
 def archive_manifest(archive: DataFrame, *, time: str = "timestamp") -> DataFrame:
     """Row count, score sum and time range of each day in an archive."""
     return archive.groupBy("event_day").agg(

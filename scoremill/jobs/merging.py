@@ -1,7 +1,8 @@
 """Jobs that fold a delivery of log lines into a stored table, and are harmless to repeat.
 
 The merges of totals keep the names of applied files in the same commit as the totals, so the two
-always agree. A file is known by its name: a corrected file must arrive under a new one.
+always agree. A file is known by its name: a corrected file must arrive under a new one. The faulty
+lines of a file are set aside once, however often it is offered.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,10 +12,17 @@ from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
 from scoremill.functions.time import HOUR
-from scoremill.jobs.intake import JobResult, set_aside
-from scoremill.operators.parsing import accepted, parse_scores, parse_timed_lines, reject_where
-from scoremill.operators.totals import tally_lines, team_window_keys
+from scoremill.jobs.intake import JobResult, reported, set_aside_once
+from scoremill.operators.parsing import (
+    accepted,
+    is_accepted,
+    parse_scores,
+    parse_timed_lines,
+    reject_where,
+)
+from scoremill.operators.totals import by_outcome, tally_lines, team_window_keys
 from scoremill.schemas import BIGINT, EVENTS, STRING, TEAM_SCORES, schema_of, where_known
+from scoremill.sources.logs import Paths, list_logs, read_listed_logs
 from scoremill.storage.running_totals import RunningTotals
 from scoremill.storage.scratch import cached, materialize
 from scoremill.storage.snapshots import Commit, SnapshotTable
@@ -23,6 +31,9 @@ from scoremill.storage.tables import Table
 MERGED_USER_SCORES = schema_of(user=STRING, total_score=BIGINT, change=STRING)
 APPLIED_FILES = schema_of(file_name=STRING)
 
+# Log files, or their lines as ``file_name, raw_line``.
+Delivery = Paths | DataFrame
+
 
 def merged_user_scores(spark: SparkSession, dataset: str, name: str) -> SnapshotTable:
     """A table of one row per user, whose ``change`` tells what the last merge did to it."""
@@ -42,7 +53,7 @@ def adopt_team_scores(appended: DataFrame, table: RunningTotals) -> None:
         table.commit(table.combined(where_known(appended, *TEAM_SCORES.names)))
 
 
-def merge_user_scores(lines: DataFrame, table: SnapshotTable) -> JobResult:
+def merge_user_scores(logs: Delivery, table: SnapshotTable) -> JobResult:
     """Add the scores of new log files to each user's stored total."""
 
     def commit(totals: DataFrame, after: Commit) -> None:
@@ -50,12 +61,12 @@ def merge_user_scores(lines: DataFrame, table: SnapshotTable) -> JobResult:
         delivered = totals.select("user", "total_score", F.lit(True).alias("is_new"))
         table.commit(_one_row_per_user(stored.union(delivered)), after)
 
-    return _merge_new_files(parse_scores(lines), {"user": F.col("user")}, table, commit)
+    return _merge_new_files(logs, parse_scores, {"user": F.col("user")}, table, commit)
 
 
-def merge_team_hours(lines: DataFrame, table: RunningTotals) -> JobResult:
+def merge_team_hours(logs: Delivery, table: RunningTotals) -> JobResult:
     """Add new log files to the stored hourly totals. Days without new lines keep their files."""
-    return _merge_new_files(parse_timed_lines(lines), team_window_keys(HOUR), table, table.add)
+    return _merge_new_files(logs, parse_timed_lines, team_window_keys(HOUR), table, table.add)
 
 
 def insert_new_events(lines: DataFrame, table: Table, *, order: str = "line_no") -> DataFrame:
@@ -66,38 +77,43 @@ def insert_new_events(lines: DataFrame, table: Table, *, order: str = "line_no")
     been loaded, so a rerun, even after a crash, inserts only what is still missing.
     """
     parsed = reject_where(parse_scores(lines), F.col("event_id").isNull(), "no_event_id")
-    set_aside(tally_lines(parsed).drop("total_score"), table.dataset, table.name)
-
-    first_line = F.min(F.struct("file_name", order, *EVENTS.names)).alias("first")
-    delivered = accepted(parsed).groupBy("event_id").agg(first_line)
-    stored_ids = where_known(table.read(), "event_id").select("event_id").distinct()
-    missing = delivered.join(stored_ids, "event_id", "left_anti").select("event_id", "first.*")
-    inserted = materialize(table.conformed(missing))
+    first_line = F.min(F.when(is_accepted(), F.struct("file_name", order, *EVENTS.names)))
+    copies = by_outcome(parsed, event_id=F.col("event_id"))
+    with cached(copies.agg(first_line.alias("first"), F.count("*").alias("lines"))) as tally:
+        set_aside_once(tally, table.dataset, table.name)
+        stored_ids = where_known(table.read(), "event_id").select("event_id").distinct()
+        missing = accepted(tally).join(stored_ids, "event_id", "left_anti")
+        inserted = materialize(table.conformed(missing.select("event_id", "first.*")))
     table.write(inserted)
     return inserted
 
 
 def _merge_new_files(
-    parsed: DataFrame,
+    logs: Delivery,
+    parse: Callable[[DataFrame], DataFrame],
     keys: Mapping[str, Column],
     table: SnapshotTable,
     commit: Callable[[DataFrame, Commit], None],
 ) -> JobResult:
     """Total the files that the table has not seen, and commit them together with their names.
 
-    Known files are dropped from the tally instead of from the lines, so no line is ever shuffled.
+    Known files are never parsed, and if they are given by path they are not even opened.
     """
-    current = table.current()
+    spark, current = table.spark, table.current()
     applied = table.read_attachment(current.notes.get("applied_files"), APPLIED_FILES)
-    by_file = tally_lines(parsed, **keys, source=F.col("file_name")).withColumn(
-        "file_name", F.coalesce("source", "file_name")
-    )
-    with cached(by_file.join(applied, "file_name", "left_anti")) as tally:
-        counters = set_aside(tally, table.dataset, table.name)
-        if not tally.isEmpty():
-            new_files = tally.select("file_name").distinct()
-            all_files = table.attach(applied.union(new_files))
-            commit(accepted(tally), current.noting(applied_files=all_files))
+    are_lines = isinstance(logs, DataFrame)
+    offered = logs.select("file_name").distinct() if are_lines else list_logs(spark, logs)
+    new_files = offered.join(applied, "file_name", "left_anti")
+    # These are at most the files of one delivery, which Spark has listed here anyway.
+    names = [name for (name,) in new_files.collect()]
+    if not names:
+        return JobResult(table, reported({}, table.name))
+
+    lines = logs.where(logs["file_name"].isin(names)) if are_lines else read_listed_logs(spark, names)
+    with cached(tally_lines(parse(lines), **keys)) as tally:
+        counters = set_aside_once(tally, table.dataset, table.name)
+        all_files = table.attach(applied.union(spark.tvf.explode(F.lit(names))))
+        commit(accepted(tally), current.noting(applied_files=all_files))
     return JobResult(table, counters)
 
 

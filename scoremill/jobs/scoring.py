@@ -8,13 +8,13 @@ written last, so a failed run adds nothing to it.
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import HOUR, NO_TIME, SHORT_WINDOW
-from scoremill.jobs.intake import JobResult, set_aside, tallied
-from scoremill.operators.parsing import accepted, parse_scores, parse_timed_lines
-from scoremill.operators.totals import tally_lines, team_window_keys
+from scoremill.jobs.intake import JobResult, reported, tallied, write_rejects
+from scoremill.operators.parsing import is_accepted, outcome_counts, parse_scores, parse_timed_lines
+from scoremill.operators.totals import team_window_keys
 from scoremill.schemas import EVENTS, TEAM_SCORES, USER_SCORES
 from scoremill.sources.events import require_one_source
 from scoremill.sources.logs import Paths, read_lines
@@ -23,6 +23,9 @@ from scoremill.storage.tables import Table, open_table
 from scoremill.streaming.job import LiveJob
 from scoremill.streaming.windows import add_team_scores
 
+# While it is staged, a faulty line lies in the text columns of an event.
+_STAGED_AS = {"user": "file_name", "team": "reason", "timestamp_string": "raw_line"}
+
 
 def import_events(
     spark: SparkSession,
@@ -32,12 +35,25 @@ def import_events(
     *,
     replace: bool = False,
 ) -> JobResult:
-    """Load log files into the typed event table. Good lines are written without a shuffle."""
-    table = open_table(spark, dataset, table_name, EVENTS)
-    parsed = parse_scores(read_lines(spark, input_path))
-    counters = set_aside(tally_lines(parsed).drop("total_score"), dataset, table_name, replace)
-    table.write(accepted(parsed), replace=replace)
-    return JobResult(table, counters)
+    """Load log files into the typed event table.
+
+    The text is read once and written, without a shuffle, to a folder for each outcome. The files of
+    the good lines are then moved into the table as they are.
+    """
+    table, outcomes = open_table(spark, dataset, table_name, EVENTS), Observation()
+    parsed = parse_scores(read_lines(spark, input_path)).observe(outcomes, *outcome_counts())
+    either = {
+        name: F.when(is_accepted(), F.col(name)).otherwise(F.col(other))
+        for name, other in _STAGED_AS.items()
+    }
+    rows = parsed.withColumns(either).select(*EVENTS.names, is_accepted().cast("int").alias("good"))
+    with table.staging_folder() as staged:
+        rows.write.parquet(staged, "append", partitionBy="good")
+        faulty = spark.read.schema(rows.schema).parquet(staged).where(F.col("good") == 0)
+        equal_lines = faulty.withColumnsRenamed(_STAGED_AS).groupBy(*_STAGED_AS.values())
+        write_rejects(equal_lines.agg(F.count("*").alias("lines")), dataset, table_name, replace)
+        table.take_files(f"{staged}/good=1", replace=replace)
+    return JobResult(table, reported(outcomes.get, table_name))
 
 
 def score_users(

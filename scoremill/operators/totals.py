@@ -6,7 +6,7 @@ the input costs no more than any other.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total, total_if
@@ -79,12 +79,17 @@ def tally_lines(parsed: DataFrame, **keys: Column) -> DataFrame:
     rows hold ``file_name, raw_line, reason``. In both, ``lines`` counts the lines behind the row.
     The result is small, so a job can keep it and write both tables without parsing twice.
     """
+    return by_outcome(parsed, **keys).agg(
+        total_if(is_accepted(), "score").alias("total_score"), F.count("*").alias("lines")
+    )
+
+
+def by_outcome(parsed: DataFrame, **keys: Column) -> GroupedData:
+    """The good lines grouped by the keys, and the faulty by ``reason, file_name, raw_line``."""
     good = is_accepted()
     groups = {name: F.when(good, key) for name, key in keys.items()}
     groups |= {name: F.when(~good, F.col(name)) for name in ("file_name", "raw_line")}
-    return parsed.groupBy("reason", *[group.alias(name) for name, group in groups.items()]).agg(
-        total_if(good, "score").alias("total_score"), F.count("*").alias("lines")
-    )
+    return parsed.groupBy("reason", *[group.alias(name) for name, group in groups.items()])
 
 
 def team_window_keys(length: timedelta) -> dict[str, Column]:

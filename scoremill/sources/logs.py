@@ -1,4 +1,8 @@
-"""Score log files. A path may name a file, a folder tree or a glob; compressed files are read."""
+"""Score log files. A path may name a file, a folder tree or a glob; compressed files are read.
+
+A log may also lie in parts, as ``file_name=<name>/first_line=<number>/<file>``. Its lines are then
+reported under that name, and with their numbers in the whole log.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoremill.operators.skew import join_group_summary
+from scoremill.storage import files
 from scoremill.storage.scratch import materialize
 
 Paths = str | Sequence[str]
@@ -13,12 +18,37 @@ Paths = str | Sequence[str]
 # Left to itself, the reader would also end a line at a lone carriage return.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+_PART_OF_A_LOG = r"/file_name=([^/]*)/first_line=(-?\d+)/[^/]+$"
+# Spark's folder name for an empty value.
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_name, raw_line`` for every line. No header is skipped."""
     return _scan(spark, paths).select(*_line_columns())
 
 
+def list_logs(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_name`` of every file that ``read_lines`` would read. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(_as_list(paths)).select(_line_columns()[0])
+
+
+def read_listed_logs(spark: SparkSession, file_names: Sequence[str]) -> DataFrame:
+    """``read_lines`` for some of the files that ``list_logs`` has named."""
+    return read_lines(spark, [files.literal_path(name) for name in file_names])
+
+
+def log_name() -> Column:
+    """The name of the log that ``file_name`` is a part of; for a whole log, ``file_name`` itself."""
+    name = F.regexp_extract("file_name", _PART_OF_A_LOG, 1)
+    # It was escaped once as a folder name and once more in the path's URI.
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    is_whole = ~F.col("file_name").rlike(_PART_OF_A_LOG)
+    return F.when(is_whole, F.col("file_name")).when(name == _NAMELESS, "").otherwise(name)
+
+
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that land in a folder, as a stream that reads each file once."""
     # By default Spark skips a file whose modification time is a week behind the newest one.
@@ -35,7 +65,7 @@ def read_placed_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return _scan(spark, paths).select(*_line_columns(), place.alias("place"))
 
 
-def number_lines(placed: DataFrame, wanted: Column) -> DataFrame:
+def number_lines(placed: DataFrame, wanted: Column, within: str | None = None) -> DataFrame:
     """``file_name, line_no, raw_line`` of the wanted lines, counting all lines of a file from 1.
 
     A large file is read in splits by many tasks. One pass keeps the wanted lines and only counts
@@ -47,23 +77,30 @@ def number_lines(placed: DataFrame, wanted: Column) -> DataFrame:
             F.col("place.split").alias("split"),
             F.when(wanted, F.col("place.row")).alias("row"),
             F.when(wanted, F.col("raw_line")).alias("raw_line"),
-        ).agg(F.count("*").alias("lines"), F.min("place.row").alias("first_row"))
+        ).agg(F.count("*").alias("lines"), F.min("place.row").alias("first_row")),
+        within,
     )
     in_file_order = Window.partitionBy("file_name").orderBy("split")
     lines_before = F.sum("lines").over(in_file_order) - F.col("lines")
+    first_line = F.regexp_extract("file_name", _PART_OF_A_LOG, 2).try_cast("long")
+    offset = F.coalesce(first_line, F.lit(1)) + lines_before - F.col("first_row")
     splits = (
         gathered.groupBy("file_name", "split")
         .agg(F.sum("lines").alias("lines"), F.min("first_row").alias("first_row"))
-        .select("file_name", "split", (lines_before + 1 - F.col("first_row")).alias("offset"))
+        .select("file_name", "split", offset.alias("offset"))
     )
     kept = gathered.where(F.col("row").isNotNull())
     return join_group_summary(kept, splits, ["file_name", "split"]).select(
-        "file_name", (F.col("row") + F.col("offset")).alias("line_no"), "raw_line"
+        log_name().alias("file_name"), (F.col("row") + F.col("offset")).alias("line_no"), "raw_line"
     )
 
 
 def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text([paths] if isinstance(paths, str) else list(paths), **_TEXT_OPTIONS)
+    return spark.read.text(_as_list(paths), **_TEXT_OPTIONS)
+
+
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
 def _line_columns() -> list[Column]:

@@ -86,7 +86,13 @@ def _new_replay(spark: SparkSession) -> Iterator[Replay]:
 
 
 def _write_log_files(lines: DataFrame, folder: str, *levels: str) -> None:
-    """One text file per file name. A very long file is written in parts, by several tasks."""
-    parts = lines.withColumn("part", floor_div(F.col("line_no"), _LINES_PER_PART))
-    in_order = parts.hint("rebalance", *levels, "part").sortWithinPartitions(*levels, "line_no")
-    in_order.select(*levels, "raw_line").write.mode("append").partitionBy(*levels).text(folder)
+    """Write each log in parts, so that several tasks can share a long one.
+
+    A part's path holds the log's name and its first line number, from which the readers of
+    ``sources.logs`` restore both.
+    """
+    first_line = floor_div(F.col("line_no") - 1, _LINES_PER_PART) * _LINES_PER_PART + 1
+    levels = (*levels, "first_line")
+    parts = lines.withColumn("first_line", first_line).hint("rebalance", *levels)
+    in_order = parts.sortWithinPartitions(*levels, "line_no").select(*levels, "raw_line")
+    in_order.write.mode("append").partitionBy(*levels).text(folder)

@@ -1,9 +1,11 @@
 """Result tables with a declared schema: a Parquet folder, or a table in Spark's catalog."""
 
 import re
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ SNAPSHOT_LOG = "_commits"
 _STREAM_LOG = "_spark_metadata"
 _COMPLETE = "_COMPLETE"
 _REPLACED = "_replaced"
+_INCOMING = "_incoming"
+_STAGING = "_staging"
 
 # Version 1 shows no file before the whole job has succeeded, so a failed run adds no rows.
 _COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
@@ -46,6 +50,10 @@ def _checked_name(name: str) -> str:
     return name
 
 
+def _quoted(identifier: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in identifier.split("."))
+
+
 @dataclass
 class Table(ABC):
     """A table that is created on first use and takes only rows that fit its schema."""
@@ -84,14 +92,44 @@ class Table(ABC):
         return conform(rows, self.schema)
 
     def write(self, rows: DataFrame, *, replace: bool = False) -> None:
-        """Append rows, creating the table if it is missing. With ``replace``, keep no old row."""
-        writer = self._writer(rows).partitionBy(*self.partition_by)
-        if replace:
-            self._replace(writer)
-        elif self._has_streamed_batches():
-            raise TableInUseError(f"table {self.name} belongs to a stream; choose a new table")
-        else:
-            self._save(writer.mode("append"))
+        """Append rows, creating the table if it is missing. With ``replace``, keep no old row.
+
+        A replacement is written aside and swapped in once it is complete, so a failed run leaves the
+        old table. That table is then retired, not deleted: ``retired`` says where it lies.
+        """
+        self._finish_swap()
+        writer = self._writer(rows).partitionBy(*self.partition_by).mode("append")
+        self._fill(lambda table: table._save(writer), replace)
+
+    @contextmanager
+    def staging_folder(self) -> Iterator[str]:
+        """A temporary folder on the table's file system, from which ``take_files`` can move."""
+        folder = files.OwnFolder(self.spark, self._home(), _STAGING)
+        try:
+            # Spark will not read a folder whose own name marks it as hidden.
+            yield f"{folder.path}/rows"
+        finally:
+            folder.remove()
+
+    def take_files(self, staged: str, *, replace: bool = False) -> None:
+        """Like ``write``, for an unpartitioned table's rows that are Parquet files already."""
+        self._finish_swap()
+        nothing = self._writer(no_rows(self.spark, self.schema)).mode("append")
+        names = files.children(self.spark, staged)
+
+        def move_in(table: Table) -> None:
+            if not names or table.location() is None:
+                table._save(nothing)
+            location = table.location()
+            for name in names:
+                files.rename(self.spark, f"{staged}/{name}", f"{location}/{name}")
+            table._refresh()
+
+        self._fill(move_in, replace)
+
+    @abstractmethod
+    def retired(self) -> list[str]:
+        """The folders or tables that hold what was replaced. Whoever owns them may expire them."""
 
     @abstractmethod
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -120,11 +158,29 @@ class Table(ABC):
     def _save(self, writer: DataFrameWriter) -> None: ...
 
     @abstractmethod
-    def _replace(self, writer: DataFrameWriter) -> None: ...
+    def _home(self) -> str: ...
+
+    @abstractmethod
+    def _refresh(self) -> None: ...
+
+    @abstractmethod
+    def _replace(self, fill: Callable[["Table"], None]) -> None: ...
+
+    @abstractmethod
+    def _finish_swap(self) -> None:
+        """Swap in a complete replacement, if one is waiting, as it is after a run that stopped."""
 
     @abstractmethod
     def _start(self, writer: DataStreamWriter) -> StreamingQuery: ...
 
+    def _fill(self, fill: Callable[["Table"], None], replacing: bool) -> None:
+        if replacing and self.location() is not None:
+            self._replace(fill)
+        elif self._has_streamed_batches():
+            raise TableInUseError(f"table {self.name} belongs to a stream; choose a new table")
+        else:
+            fill(self)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.conformed(rows)
         self._check_stored_columns()
@@ -183,8 +239,26 @@ class FolderTable(Table):
         writer = self._writer(rows).partitionBy(*self.partition_by)
         self._save(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
+    def swap_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
+        """Make ``rows`` the content of the named partitions, one by one, and retire the old ones."""
+        column = self.partition_by[0]
+        retirement = self._retirement()
+        with self.staging_folder() as staged:
+            self._writer(rows).partitionBy(*self.partition_by).mode("append").parquet(staged)
+            for partition in (f"{column}={value}" for value in values):
+                for source, target in ((self.path, retirement), (staged, self.path)):
+                    if files.exists(self.spark, f"{source}/{partition}"):
+                        files.make_folder(self.spark, target)
+                        files.rename(self.spark, f"{source}/{partition}", f"{target}/{partition}")
+        self._refresh()
+
+    def retired(self) -> list[str]:
+        folder = f"{self._home()}/{_REPLACED}"
+        names = files.children(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if name.partition("-")[0] == self.name]
+
     def is_complete(self) -> bool:
-        """Whether ``write_complete`` has run to its end."""
+        """Whether the table has been marked as complete."""
         return files.exists(self.spark, f"{self.path}/{_COMPLETE}")
 
     def write_complete(self, rows: DataFrame) -> None:
@@ -198,17 +272,35 @@ class FolderTable(Table):
     def _save(self, writer: DataFrameWriter) -> None:
         writer.parquet(self.path)
 
-    def _replace(self, writer: DataFrameWriter) -> None:
-        """Swap in a finished table. The old one outlasts a failed run, and is kept afterwards."""
-        if self.location() is None:
-            self._save(writer)
-            return
-        swap = files.OwnFolder(self.spark, f"{self.dataset}/{_REPLACED}", self.name).path
-        writer.parquet(f"{swap}/new")
-        files.rename(self.spark, self.path, f"{swap}/old")
-        files.rename(self.spark, f"{swap}/new", self.path)
+    def _home(self) -> str:
+        return self.dataset.rstrip("/")
+
+    def _refresh(self) -> None:
         self.spark.catalog.refreshByPath(self.path)
 
+    def _replace(self, fill: Callable[[Table], None]) -> None:
+        with self.staging_folder() as staged:
+            draft = replace(self, dataset=staged)
+            fill(draft)
+            files.rename(self.spark, draft.path, self._incoming())
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if not files.exists(self.spark, self._incoming()):
+            return
+        if self.location() is not None:
+            retirement = self._retirement()
+            files.make_folder(self.spark, retirement.rpartition("/")[0])
+            files.rename(self.spark, self.path, retirement)
+        files.rename(self.spark, self._incoming(), self.path)
+        self._refresh()
+
+    def _incoming(self) -> str:
+        return f"{self._home()}/{_INCOMING}-{self.name}"
+
+    def _retirement(self) -> str:
+        return f"{self._home()}/{_REPLACED}/{self.name}-{uuid.uuid4().hex}/old"
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start(self.path)
 
@@ -227,6 +319,10 @@ class CatalogTable(Table):
         details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.identifier})
         return details.where(F.col("col_name") == "Location").first()["data_type"]
 
+    def retired(self) -> list[str]:
+        tables = self.spark.catalog.listTables(self.dataset, f"{self.name}_{_REPLACED}_*")
+        return [f"{self.dataset}.{table.name}" for table in tables]
+
     def replace_partitions(self, rows: DataFrame) -> None:
         if self.location() is None:
             self.write(rows)
@@ -236,14 +332,41 @@ class CatalogTable(Table):
             self._writer(rows).insertInto(self.identifier, overwrite=True)
 
     def _load(self, schema: StructType | None) -> DataFrame:
-        self.spark.catalog.refreshTable(self.identifier)
+        self._refresh()
         return self.spark.table(self.identifier)
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer.saveAsTable(self.identifier, format="parquet")
 
-    def _replace(self, writer: DataFrameWriter) -> None:
-        self._save(writer.mode("overwrite"))
+    def _home(self) -> str:
+        return self.spark.catalog.getDatabase(self.dataset).locationUri
+
+    def _refresh(self) -> None:
+        self.spark.catalog.refreshTable(self.identifier)
+
+    def _replace(self, fill: Callable[[Table], None]) -> None:
+        draft = self._beside(f"{_STAGING}_{uuid.uuid4().hex}")
+        fill(draft)
+        draft._rename_to(self._beside(_INCOMING))
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        incoming = self._beside(_INCOMING)
+        if incoming.location() is None:
+            return
+        if self.location() is not None:
+            self._rename_to(self._beside(f"{_REPLACED}_{uuid.uuid4().hex}"))
+        incoming._rename_to(self)
+
+    def _beside(self, suffix: str) -> "CatalogTable":
+        return replace(self, name=f"{self.name}_{suffix}")
+
+    def _rename_to(self, other: "CatalogTable") -> None:
+        old, new = (_quoted(table.identifier) for table in (self, other))
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+        if self.partition_by:
+            # A catalog may go on looking for the partitions in the folder that the table has left.
+            self.spark.sql(f"REPAIR TABLE {new} SYNC PARTITIONS")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.toTable(self.identifier)

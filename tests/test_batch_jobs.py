@@ -9,10 +9,12 @@ from pyspark.errors import PySparkException
 from scoremill.jobs import daily, maintenance, merging, publishing, scoring
 from scoremill.schemas import IDENTIFIED_EVENTS, TEAM_SCORES, USER_SCORES
 from scoremill.sources.logs import read_placed_lines
+from scoremill.sources.replay import restored_logs
 from scoremill.storage import files
 from scoremill.storage.running_totals import team_window_totals
 from scoremill.storage.tables import FolderTable, TableInUseError, open_table
 from tests.builders import SAMPLE_LOG, assert_rows, at, events_frame, frame, lines_frame, write_log
+from tests.metering import metered
 
 DAY = 86_400
 HOURLY_TOTALS = [
@@ -187,3 +189,90 @@ def test_exported_files_feed_the_file_jobs_and_unfit_events_are_kept(spark, tmp_
         spark.read.parquet(f"{dataset}/unfit_events").select("reason"),
         [("missing_value",), ("time_out_of_range",), ("separator_in_text",)],
     )
+
+
+def merge_users(spark, logs, dataset):
+    merging.merge_user_scores(logs, merging.merged_user_scores(spark, dataset, "merged"))
+
+
+def merge_hours(spark, logs, dataset):
+    merging.merge_team_hours(logs, team_window_totals(spark, dataset, "merged"))
+
+
+def merge_events(spark, logs, dataset):
+    table = open_table(spark, dataset, "merged", IDENTIFIED_EVENTS)
+    merging.insert_new_events(read_placed_lines(spark, logs), table, order="place")
+
+
+@pytest.mark.parametrize("job", [scoring.import_events, merge_users, merge_hours, merge_events])
+def test_the_text_is_read_once(spark, tmp_path, dataset, job):
+    log = write_log(tmp_path / "odd [name] 100%" / "a.log", SAMPLE_LOG * 1000)
+    with metered(spark) as records:
+        job(spark, str(Path(log).parents[1] / "odd*"), dataset)
+    assert 16_000 <= records["read"] < 25_000
+
+
+def test_a_daily_run_needs_its_text_only_once(spark, logs, dataset, monkeypatch):
+    def spoil_the_logs_and_go_on(parsed):
+        for log in Path(logs).iterdir():
+            log.write_text("spoilt\n")
+        return parsed.where("reason IS NULL")
+
+    monkeypatch.setattr(daily, "accepted", spoil_the_logs_and_go_on)
+    assert_rows(daily.run_daily_scoring(spark, logs, dataset), CONTROL_TOTALS)
+
+
+@pytest.mark.parametrize("job", [merge_users, merge_hours])
+def test_applied_files_are_not_read_again(spark, tmp_path, dataset, job):
+    write_log(tmp_path / "logs" / "a.log", SAMPLE_LOG * 1000)
+    job(spark, str(tmp_path / "logs"), dataset)
+    write_log(tmp_path / "logs" / "b.log", SAMPLE_LOG)
+    with metered(spark) as records:
+        job(spark, str(tmp_path / "logs"), dataset)
+    assert 16 <= records["read"] < 100
+
+
+@pytest.mark.parametrize("job", [merge_users, merge_hours, merge_events])
+def test_neither_restart_nor_rerun_repeats_the_rejects(spark, logs, dataset, monkeypatch, job):
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(merging, "accepted", crash)
+        job(spark, logs, dataset)
+    for _ in range(2):
+        job(spark, logs, dataset)
+        faulty = spark.read.parquet(f"{dataset}/merged_rejected").select("raw_line", "lines")
+        assert_rows(faulty.where("reason != 'no_event_id'"), [(x, 1) for x in SAMPLE_LOG[8:]])
+
+
+def test_imports_append_and_replace_in_a_catalog(spark, logs, database):
+    for replace, events in ((False, 8), (False, 16), (True, 8)):
+        scoring.import_events(spark, logs, database, replace=replace)
+        assert spark.table(f"{database}.events").count() == events
+
+
+def test_a_long_log_is_quarantined_under_its_own_name_and_line_numbers(spark, dataset):
+    name = "a/b c+d%20é=.log"
+    long_log = spark.range(1, 250_002).selectExpr(
+        f"'{name}' AS file_name", "id AS line_no", "if(id % 50000 < 2, 'junk', 'a,t,1,0,x') raw_line"
+    )
+    with restored_logs(long_log.union(lines_frame(spark, **{"": ["junk"]}))) as logs:
+        daily.run_daily_scoring(spark, logs, dataset)
+    expected = [(name, number) for number in range(1, 250_002) if number % 50_000 < 2]
+    quarantine = spark.read.parquet(f"{dataset}/rejected_lines").select("file_name", "line_no")
+    assert_rows(quarantine, [*expected, ("", 1)])
+
+
+def test_three_archive_runs_take_the_space_of_one(spark, dataset):
+    def stored_files():
+        return set(Path(dataset).rglob("*.parquet"))
+
+    rows = [("a", "t", 1, at(0)), ("a", None, 1, at(DAY))]
+    maintenance.archive_by_day(events_frame(spark, rows), dataset)
+    first_files = stored_files()
+    for _ in range(2):
+        maintenance.archive_by_day(events_frame(spark, rows), dataset)
+    assert stored_files() == first_files
+
+    rows[1] = (None, "a", 1, at(DAY))
+    archive = maintenance.archive_by_day(events_frame(spark, rows), dataset)
+    assert_rows(archive.read().select("user", "team", "score", "timestamp"), rows)
+    assert len(stored_files() & first_files) == 1

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from scoremill.schemas import TEAM_SCORES, USER_SCORES, SchemaError, conform
 from scoremill.session import session_settings
-from scoremill.storage import scratch, snapshots
+from scoremill.storage import files, scratch, snapshots
 from scoremill.storage.snapshots import SnapshotTable
-from scoremill.storage.tables import TableInUseError, open_table
+from scoremill.storage.tables import CatalogTable, TableInUseError, open_table
 from tests.builders import assert_rows, frame
 
 
@@ -71,14 +71,30 @@ def test_a_table_of_another_kind_is_left_alone(spark, any_dataset, replace):
 
 
 @pytest.mark.parametrize("replace", [False, True])
-def test_a_failed_write_leaves_the_table_as_it_was(spark, dataset, replace):
-    table = open_table(spark, dataset, "scores", USER_SCORES)
+def test_a_failed_write_leaves_the_table_as_it_was(spark, any_dataset, replace):
+    table = open_table(spark, any_dataset, "scores", USER_SCORES)
     table.write(frame(spark, [(1, "ann")], USER_SCORES))
     with pytest.raises(PySparkException, match="disk full"):
         table.write(failing_rows(spark), replace=replace)
     assert_rows(table.read(), [(1, "ann")])
 
 
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_the_next_write_finishes_a_swap_that_was_stopped(
+    spark, any_dataset, monkeypatch, renames_done
+):
+    table = open_table(spark, any_dataset, "scores", USER_SCORES, ("user",))
+    table.write(frame(spark, [(1, "old")], USER_SCORES))
+    owner, name = (files, "rename") if "/" in any_dataset else (CatalogTable, "_rename_to")
+    allowed = [getattr(owner, name)] * renames_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(owner, name, lambda *arguments: allowed.pop()(*arguments))
+        table.write(frame(spark, [(2, "new")], USER_SCORES), replace=True)
+    table.write(frame(spark, [(3, "next")], USER_SCORES))
+    assert_rows(table.read(), [(2, "new") if renames_done else (1, "old"), (3, "next")])
+    assert len(table.retired()) == bool(renames_done)
+
+
 def test_a_replaced_table_can_be_recovered(spark, dataset):
     table = open_table(spark, dataset, "scores", USER_SCORES)
     for row in [(1, "ann"), (2, "bob")]:
