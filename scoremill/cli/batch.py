@@ -15,11 +15,11 @@ from scoremill.cli.options import (
     option,
     output_table,
     print_counters,
-    read_stored,
 )
 from scoremill.jobs import daily, maintenance, merging, publishing, scoring
 from scoremill.schemas import EVENTS, IDENTIFIED_EVENTS, TEAM_SCORES, USER_SCORES
 from scoremill.sources.logs import read_placed_lines
+from scoremill.storage.datasets import read_stored
 from scoremill.storage.running_totals import team_window_totals
 from scoremill.storage.tables import open_table
 

@@ -11,7 +11,6 @@ from scoremill.cli.options import (
     option,
     output_table,
     print_counters,
-    read_stored,
 )
 from scoremill.jobs.maintenance import store_daily_sketches
 from scoremill.models import robots
@@ -20,6 +19,7 @@ from scoremill.operators.parsing import with_event_time
 from scoremill.operators.robots import play_reactions
 from scoremill.schemas import EVENTS
 from scoremill.sources.topics import FolderTopic
+from scoremill.storage.datasets import read_stored
 
 commands = Commands()
 

@@ -7,11 +7,6 @@ from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from scoremill.schemas import require_columns
-from scoremill.storage.snapshots import SnapshotTable, is_snapshot_table
-from scoremill.storage.tables import open_table
 
 Option = Callable[[argparse.ArgumentParser], object]
 Action = Callable[[SparkSession, argparse.Namespace], None]
@@ -89,16 +84,6 @@ class Commands:
             parser.set_defaults(action=action)
 
 
-def read_stored(spark: SparkSession, dataset: str, name: str, needed: StructType) -> DataFrame:
-    """All columns of an existing plain or snapshot table, which must include the needed ones."""
-    if is_snapshot_table(spark, dataset, name):
-        rows = SnapshotTable.for_reading(spark, dataset, name).read()
-    else:
-        rows = open_table(spark, dataset, name, needed).read_as_stored()
-    require_columns(rows, *needed.names)
-    return rows
-
-
 def deliver(answer: DataFrame, args: argparse.Namespace) -> None:
     """Print or save an answer, as the ``DELIVERY`` options ask."""
     if args.save:

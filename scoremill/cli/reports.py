@@ -1,9 +1,10 @@
 """Subcommands that answer questions: reports on stored tables, and the ready-made queries."""
 
-from scoremill.cli.options import DATASET, DELIVERY, Commands, deliver, option, read_stored
+from scoremill.cli.options import DATASET, DELIVERY, Commands, deliver, option
 from scoremill.operators import reports
 from scoremill.plans.catalog import ready_made_queries
 from scoremill.schemas import EVENTS, TEAM_SCORES, USER_SCORES, schema_of
+from scoremill.storage.datasets import read_stored, run_sql
 from scoremill.storage.snapshots import SnapshotTable, is_snapshot_table
 from scoremill.storage.tables import open_table
 
@@ -58,7 +59,13 @@ def score_history(spark, args):
 @commands.add(DATASET, option("--table", required=True), *DELIVERY)
 def show_table(spark, args):
     """Show any table that a job wrote, or save a snapshot table as plain Parquet."""
-    deliver(read_stored(spark, args.dataset, args.table, schema_of()), args)
+    deliver(read_stored(spark, args.dataset, args.table), args)
+
+
+@commands.add(DATASET, option("statement", help="SQL that calls the tables by name"), *DELIVERY)
+def sql(spark, args):
+    """Answer a SQL statement on the current rows of any tables that the jobs wrote."""
+    deliver(run_sql(spark, args.dataset, args.statement), args)
 
 
 @commands.add(DATASET, option("--table", required=True))

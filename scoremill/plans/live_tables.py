@@ -35,7 +35,7 @@ def live_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's running total current, delivery by delivery."""
     with score_topic_in_periods(spark, data_dir) as (job, replay):
         dataset = new_folder(spark, "dataset")
-        table = upserts.add_user_totals(job, replay.topic, dataset, buckets=job.state_partitions)
+        table = upserts.add_user_totals(job, replay.topic, dataset)
         run_each_delivery(job, replay)
     return table.read()
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoremill.functions.time import Moment, epoch_millis
 from scoremill.jobs import maintenance, merging
 from scoremill.plans.sql_terms import (
     HOUR_START,
@@ -17,8 +18,10 @@ from scoremill.plans.sql_terms import (
 )
 from scoremill.schemas import IDENTIFIED_EVENTS
 from scoremill.sources.capture import Capture
+from scoremill.storage.datasets import run_sql
 from scoremill.storage.running_totals import team_window_totals
 from scoremill.storage.scratch import new_folder
+from scoremill.storage.snapshots import SnapshotTable
 from scoremill.storage.tables import open_table
 
 MERGED_USER_SCORES_SQL = f"""
@@ -36,11 +39,13 @@ FROM stored FULL JOIN delivered USING ("user")"""
 
 def merge_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the log files to the stored user totals, leaving one current row per user."""
-    capture = Capture(spark, data_dir)
-    table = merging.merged_user_scores(spark, new_folder(spark, "dataset"), "user_scores")
+    return _merged_users(Capture(spark, data_dir), new_folder(spark, "dataset")).read()
+
+
+def _merged_users(capture: Capture, dataset: str) -> SnapshotTable:
+    table = merging.merged_user_scores(capture.spark, dataset, "user_scores")
     merging.adopt_user_scores(capture.user_scores(), table)
-    merging.merge_user_scores(capture.table("score_lines"), table)
-    return table.read()
+    return merging.merge_user_scores(capture.table("score_lines"), table).table
 
 
 MERGED_TEAM_SCORES_SQL = f"""
@@ -52,11 +57,49 @@ WHERE team IS NOT NULL AND total_score IS NOT NULL AND window_start IS NOT NULL
 
 def merge_hourly_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log files, late lines included, into the stored hourly totals."""
-    capture = Capture(spark, data_dir)
-    table = team_window_totals(spark, new_folder(spark, "dataset"), "hourly_team_scores")
+    return _merged_hours(Capture(spark, data_dir), new_folder(spark, "dataset")).read()
+
+
+def _merged_hours(capture: Capture, dataset: str) -> SnapshotTable:
+    table = team_window_totals(capture.spark, dataset, "hourly_team_scores")
     merging.adopt_team_scores(capture.table("stored_team_scores"), table)
-    merging.merge_team_hours(capture.table("score_lines"), table)
-    return table.read()
+    return merging.merge_team_hours(capture.table("score_lines"), table).table
+
+
+_SCORE_REPORTS = """
+SELECT 'user_total' AS report, s.user AS name, CAST(NULL AS TIMESTAMP) AS window_start, total_score
+FROM user_scores AS s WHERE s.user = :user
+UNION ALL
+SELECT 'team_hour', team, window_start, total_score
+FROM hourly_team_scores WHERE team = :team AND window_start = timestamp_millis(:hour)
+UNION ALL
+SELECT 'history', team, window_start, total_score FROM hourly_team_scores"""
+
+REPORTS_ON_MERGED_TABLES_SQL = f"""
+WITH users AS ({MERGED_USER_SCORES_SQL}), hours AS ({MERGED_TEAM_SCORES_SQL})
+SELECT 'user_total' AS report, "user" AS name, NULL::TIMESTAMP AS window_start, total_score
+FROM users WHERE "user" = 'user0_CobaltHeron'
+UNION ALL SELECT 'team_hour', team, window_start, total_score
+FROM hours WHERE team = 'CobaltHeron' AND window_start = TIMESTAMP '2025-03-17 10:00:00'
+UNION ALL SELECT 'history', team, window_start, total_score FROM hours"""
+
+
+def sql_result_reports(
+    spark: SparkSession,
+    data_dir: str,
+    user: str = "user0_CobaltHeron",
+    team: str = "CobaltHeron",
+    hour: Moment = "2025-03-17 10:00:00 UTC",
+) -> DataFrame:
+    """Merge the log files into both stored tables, then report on them in plain SQL, by name.
+
+    The three reports are one user's total, one team's hour, and the history of all teams.
+    """
+    capture, dataset = Capture(spark, data_dir), new_folder(spark, "dataset")
+    _merged_users(capture, dataset)
+    _merged_hours(capture, dataset)
+    wanted = {"user": user, "team": team, "hour": epoch_millis(hour)}
+    return run_sql(spark, dataset, _SCORE_REPORTS, wanted)
 
 
 NEW_EVENTS_SQL = f"""

@@ -1,9 +1,8 @@
 """Stored totals with one current row per key, to which new totals can be added."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoremill.functions.sums import total
@@ -23,14 +22,8 @@ def by_hour(time: str) -> Partitioning:
     return Partitioning("hour", hour_label(time))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """Evenly filled buckets, for tables that have no natural partitions."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    return Partitioning(f"bucket_of_{buckets}", bucket.cast("string"))
-
-
 class RunningTotals(SnapshotTable):
-    """A snapshot table whose non-key columns add up, unless ``combine`` names another way."""
+    """A snapshot table whose non-key columns add up."""
 
     def __init__(
         self,
@@ -41,16 +34,13 @@ class RunningTotals(SnapshotTable):
         *,
         keys: Sequence[str],
         partitioning: Partitioning | None = None,
-        combine: Mapping[str, Callable[[str], Column]] | None = None,
     ):
         super().__init__(spark, dataset, name, schema, partitioning)
         self.keys = list(keys)
-        measures = [column for column in schema.names if column not in keys]
-        self._combine = dict.fromkeys(measures, total) | dict(combine or {})
 
     def combined(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
-        measures = [combine(name).alias(name) for name, combine in self._combine.items()]
+        measures = [total(name).alias(name) for name in self.schema.names if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*measures)
 
     def add(self, rows: DataFrame, after: Commit | None = None) -> None:
@@ -63,8 +53,9 @@ class RunningTotals(SnapshotTable):
             labels = change.select(self.partitioning.label).distinct()
             touched = {label for (label,) in labels.collect()}
             stored = base.folders.keys() & touched
-            merged = self.combined(self.read(stored).unionByName(change)) if stored else change
-            self.commit(merged, base, replacing=touched)
+            if stored:
+                change = self.combined(self.rows_of(base, stored).unionByName(change))
+            self.commit(change, base, replacing=touched)
 
 
 def team_window_totals(

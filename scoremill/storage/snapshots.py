@@ -7,9 +7,10 @@ what has been applied. Readers follow the newest commit. A table has one writer
 """
 
 import json
-from collections import deque
+import time
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,8 @@ from scoremill.schemas import SchemaError, conform
 from scoremill.storage import files
 from scoremill.storage.tables import SNAPSHOT_LOG, TableInUseError, no_rows, table_folder
 
-# How many commits back a slow reader may be before its files are cleared away.
-RETAINED_COMMITS = 20
+# How long a reader may go on with a snapshot after the table has moved on from it.
+RETENTION = timedelta(hours=6)
 
 _ATTACHMENTS = "_attachments"
 _WHOLE_TABLE = "all"
@@ -61,7 +62,10 @@ def _layout_file(table_path: str) -> str:
 
 
 class SnapshotTable:
-    """A table that readers see either before or after an update, never in between."""
+    """A table that readers see either before or after an update, never in between.
+
+    A writer clears away the folders that it wrote itself, ``retention`` after they were superseded.
+    """
 
     def __init__(
         self,
@@ -70,6 +74,7 @@ class SnapshotTable:
         name: str,
         schema: StructType,
         partitioning: Partitioning | None = None,
+        retention: timedelta = RETENTION,
     ):
         self.spark = spark
         self.dataset = dataset
@@ -77,9 +82,10 @@ class SnapshotTable:
         self.path = table_folder(dataset, name)
         self.schema = schema
         self.partitioning = partitioning
+        self.retention = retention
         self._known_version = self._listed_version()
         self._written: list[files.OwnFolder] = []
-        self._recent: deque[Commit] = deque(maxlen=RETAINED_COMMITS)
+        self._superseded_at: dict[str, float] = {}
 
     @classmethod
     def for_reading(cls, spark: SparkSession, dataset: str, name: str) -> Self:
@@ -99,9 +105,13 @@ class SnapshotTable:
             return Commit()
         return Commit(**json.loads(files.read_text(self.spark, self._commit_file(version))))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows of all partitions, or of the named ones."""
-        folders = self.current().folders
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.rows_of(self.current())
+
+    def rows_of(self, commit: Commit, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows that a commit has in all partitions, or in the named ones."""
+        folders = commit.folders
         labels = folders.keys() if partitions is None else folders.keys() & set(partitions)
         if not labels:
             return no_rows(self.spark, self.schema)
@@ -109,24 +119,29 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def commit(
-        self, rows: DataFrame, after: Commit | None = None, replacing: Iterable[str] | None = None
+        self,
+        rows: DataFrame,
+        after: Commit | None = None,
+        replacing: Iterable[str] | None = None,
+        label: str = _WHOLE_TABLE,
     ) -> None:
         """Make ``rows`` the content of the partitions in ``replacing``, or of the whole table.
 
         ``after`` is the commit from which the rows were derived. If another writer has committed
-        since, this raises ``FileExistsError`` and the table stays as that writer left it.
+        since, this raises ``FileExistsError`` and the table stays as that writer left it. In a
+        table without a partitioning, all the rows go under ``label``.
         """
         base = after or self.current()
-        if not self._recent:
+        if not self._written:
             self._claim_folder()
         folder = files.OwnFolder(self.spark, self.path, f"v{base.version + 1}")
         self._written.append(folder)
-        written = self._write(conform(rows, self.schema), folder)
+        written = self._write(conform(rows, self.schema), folder, label)
 
         replaced = set(base.folders | written if replacing is None else replacing)
         if not written.keys() <= replaced:
             raise ValueError(f"rows lie outside the replaced partitions {sorted(replaced)}")
-        kept = {label: name for label, name in base.folders.items() if label not in replaced}
+        kept = {part: name for part, name in base.folders.items() if part not in replaced}
         commit = Commit(base.version + 1, kept | written, base.notes)
         files.create_text(self.spark, self._commit_file(commit.version), json.dumps(asdict(commit)))
         self._clear_superseded(commit)
@@ -153,11 +168,11 @@ class SnapshotTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(f"{self.path}/{_ATTACHMENTS}/{name}")
 
-    def _write(self, rows: DataFrame, folder: files.OwnFolder) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: files.OwnFolder, label: str) -> dict[str, str]:
         """Write the rows, and return where each partition lies within the table."""
         if self.partitioning is None:
             rows.write.mode("append").parquet(folder.path)
-            return {_WHOLE_TABLE: folder.name}
+            return {label: folder.name}
         column = self.partitioning.name
         labelled = rows.withColumn(column, self.partitioning.label).hint("rebalance", column)
         labelled.write.mode("append").partitionBy(column).parquet(folder.path)
@@ -175,13 +190,14 @@ class SnapshotTable:
             raise SchemaError(f"table {self.name} has other columns or partitions than this job's")
 
     def _clear_superseded(self, commit: Commit) -> None:
-        """Remove the folders that this writer made and that no recent commit names."""
-        self._recent.append(commit)
-        in_use = {name for recent in self._recent for name in recent.top_folders()}
-        for folder in self._written:
-            if folder.name not in in_use:
+        """Remove the folders that this writer made and that have long been out of use."""
+        now, in_use = time.monotonic(), commit.top_folders()
+        for folder in [folder for folder in self._written if folder.name not in in_use]:
+            age = now - self._superseded_at.setdefault(folder.name, now)
+            if age >= self.retention.total_seconds():
                 folder.remove()
-        self._written = [folder for folder in self._written if folder.name in in_use]
+                self._written.remove(folder)
+                del self._superseded_at[folder.name]
 
     def _listed_version(self) -> int:
         names = files.children(self.spark, f"{self.path}/{SNAPSHOT_LOG}")

@@ -1,8 +1,9 @@
 """Live team totals in which each event counts once, however often it was published."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total_if
@@ -10,7 +11,8 @@ from scoremill.functions.text import attribute, non_empty
 from scoremill.functions.time import SHORT_WINDOW, hour_label, millis, window_start
 from scoremill.schemas import BIGINT, ID_ATTRIBUTE, STRING, TEAM_SCORES, extended
 from scoremill.sources.topics import Topic
-from scoremill.storage.running_totals import by_hour, team_window_totals
+from scoremill.storage.running_totals import RunningTotals, by_hour, team_window_totals
+from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import FolderTable
 from scoremill.streaming.intake import score_events
@@ -35,30 +37,13 @@ def add_deduplicated_team_scores(
     First means earliest published, then smallest message id; ``dropDuplicates`` would keep an
     arbitrary one of a batch. Messages without a unique id all count, and none is too late.
 
-    Counted events are kept in a ledger beside the checkpoint, and each batch is checked against
-    all its ids. Where publishers are known to give up after some time, pass it as
-    ``retry_horizon``: a batch then reads only the hours of the ledger that are within reach.
+    Every id stays in keyed streaming state, where a batch looks up only its own. Where publishers are
+    known to give up after some time, pass it as ``retry_horizon``: ids then go to a ledger beside the
+    checkpoint instead, of which a batch reads the hours within reach, and older ones may be expired.
     """
     job.pin(f"{table_name}_windows", f"{millis(window)} ms")
+    job.pin(f"{table_name}_ids", "in state" if retry_horizon is None else "in a ledger")
     table = team_window_totals(job.spark, dataset, table_name, period=by_hour)
-    ledger = FolderTable(
-        job.spark, job.checkpoint, f"{table_name}_ledger", COUNTED_EVENTS, ("publish_hour", "batch")
-    )
-
-    def count_new(batch: DataFrame, after: Commit) -> None:
-        batch_id = after.notes["batch"]
-        first_hour = _first_hour_in_reach(batch, retry_horizon)
-
-        def in_reach() -> DataFrame:
-            hours = ledger.partition_values()
-            return ledger.read_partitions(hour for hour in hours if hour >= first_hour)
-
-        # What a failed attempt at this same batch left in the ledger has not been counted.
-        earlier = in_reach().where(F.col("batch") < batch_id)
-        new = first_copies(batch).join(earlier, "unique_id", "left_anti")
-        ledger.replace_partitions(with_publish_period(new).withColumn("batch", F.lit(batch_id)))
-        table.add(in_reach().where(F.col("batch") == batch_id), after)
-
     messages = score_events(job, topic, dataset, table_name).select(
         non_empty(attribute(ID_ATTRIBUTE)).alias("unique_id"),
         "publish_time",
@@ -67,25 +52,68 @@ def add_deduplicated_team_scores(
         window_start("event_time", window).alias("window_start"),
         "score",
     )
-    job.for_each_batch(table_name, messages, once_per_batch(table, count_new))
+    if retry_horizon is None:
+        job.for_each_batch(table_name, _unseen(messages), once_per_batch(table, table.add), "update")
+    else:
+        count_new = _by_ledger(job, table, retry_horizon)
+        job.for_each_batch(table_name, messages, once_per_batch(table, count_new))
     return table
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """The first message of each unique id, and the sum per team and window of those without one."""
+def first_copies(messages: DataFrame, batch: Column) -> DataFrame:
+    """The first message of each unique id; of those without one, the sum per team, window and batch.
+
+    ``one_batch`` tells whether all copies came in the same batch.
+    """
     anonymous = F.col("unique_id").isNull()
     in_order = F.struct("publish_time", "message_id", "team", "window_start", "score")
-    copies = messages.groupBy("unique_id", F.when(anonymous, F.struct("team", "window_start"))).agg(
-        F.min(in_order).alias("first"),
-        total_if(anonymous, "score").alias("anonymous_score"),
+    copies = (
+        messages.withColumn("batch", batch)
+        .groupBy("unique_id", F.when(anonymous, F.struct("team", "window_start", "batch")))
+        .agg(
+            F.min(in_order).alias("first"),
+            total_if(anonymous, "score").alias("anonymous_score"),
+            (F.min("batch") == F.max("batch")).alias("one_batch"),
+        )
     )
     score = F.when(anonymous, F.col("anonymous_score")).otherwise(F.col("first.score"))
-    return copies.select("unique_id", "first.*", score.alias("total_score"))
+    return copies.select("unique_id", "first.*", score.alias("total_score"), "one_batch")
+
+
+def _unseen(messages: DataFrame) -> DataFrame:
+    """In update mode, the first copies that no earlier batch has had.
+
+    A stream's current time is that of its batch, and stays the same if the batch comes again.
+    """
+    return first_copies(messages, F.current_timestamp()).where("one_batch")
+
+
+def _by_ledger(
+    job: LiveJob, table: RunningTotals, horizon: timedelta
+) -> Callable[[DataFrame, Commit], None]:
+    ledger = FolderTable(
+        job.spark, job.checkpoint, f"{table.name}_ledger", COUNTED_EVENTS, ("publish_hour", "batch")
+    )
+
+    def count_new(batch: DataFrame, after: Commit) -> None:
+        batch_id, first_hour = after.notes["batch"], _first_hour_in_reach(batch, horizon)
+
+        def in_reach() -> DataFrame:
+            hours = ledger.partition_values()
+            return ledger.read_partitions(hour for hour in hours if hour >= first_hour)
+
+        # What a failed attempt at this same batch left in the ledger has not been counted.
+        earlier = in_reach().where(F.col("batch") < batch_id)
+        with cached(first_copies(batch, F.lit(batch_id))) as firsts:
+            identified = firsts.where(F.isnotnull("unique_id")).join(earlier, "unique_id", "anti")
+            new = with_publish_period(identified.union(firsts.where(F.isnull("unique_id"))))
+            ledger.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
+        table.add(in_reach().where(F.col("batch") == batch_id), after)
+
+    return count_new
 
 
-def _first_hour_in_reach(batch: DataFrame, horizon: timedelta | None) -> str:
-    """The earliest publish hour that can hold an original of the batch; empty for any hour."""
-    if horizon is None:
-        return ""
+def _first_hour_in_reach(batch: DataFrame, horizon: timedelta) -> str:
+    """The earliest publish hour that can hold an original of the batch."""
     reach = F.timestamp_millis(F.unix_millis(F.min("publish_time")) - millis(horizon))
     return batch.agg(hour_label(reach)).first()[0]

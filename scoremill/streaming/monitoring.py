@@ -56,7 +56,7 @@ def add_feed_health(
             receipts.replace_partitions(new.withColumn("batch", F.lit(batch_id)))
             span = PublishSpan.of(new)
         before_span = window_number("minute_start", MINUTE) < span.first_minute
-        unchanged = table.read(span.hours).where(before_span)
+        unchanged = table.rows_of(table.current(), span.hours).where(before_span)
         recounted = _health_by_minute(span.rows_in(receipts))
         table.commit(unchanged.unionByName(recounted), replacing=span.hours)
 

@@ -1,7 +1,8 @@
 """Live jobs whose totals never close, so that no message is ever too late.
 
-Such totals would make streaming state grow for ever. They are kept in the result table alone: each
-batch is summed and folded into it, in the same commit that records the batch as applied.
+Totals by user or team are streaming state, and a batch writes only those that it changed. Totals
+by hour are kept in the result table alone, where a batch rewrites the few hours that it touches.
+Either way, one commit stores the change and records the batch as applied.
 """
 
 from collections.abc import Callable
@@ -9,16 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoremill.functions.sums import total
 from scoremill.functions.time import HOUR, window_start
-from scoremill.operators.parsing import accepted, outcome_counts, parse_timed_lines, rejected
+from scoremill.jobs.intake import set_aside_once
+from scoremill.operators.parsing import accepted, parse_timed_lines
 from scoremill.operators.sketches import FREQUENT_ITEMS, add_to_frequent_items
 from scoremill.operators.standings import top_by_score
+from scoremill.operators.totals import tally_lines, team_window_keys, totals_by
 from scoremill.schemas import BIGINT, INT, STRING, TEAM_SCORES, TIMESTAMP, extended, schema_of
 from scoremill.sources.logs import watch_lines
 from scoremill.sources.topics import Topic
-from scoremill.storage.running_totals import RunningTotals, by_hash, by_hour, team_window_totals
+from scoremill.storage.running_totals import by_hour, team_window_totals
+from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import Commit, SnapshotTable
-from scoremill.storage.tables import TableInUseError, open_table
+from scoremill.storage.tables import TableInUseError
+from scoremill.storage.upserted import UpsertedTable
 from scoremill.streaming.intake import score_events
 from scoremill.streaming.job import BatchAction, LiveJob
 
@@ -33,9 +39,6 @@ CORRECTED_HOURS = schema_of(
     late_messages=BIGINT,
 )
 COUNTED_HOURS = extended(TEAM_SCORES, events=BIGINT)
-FAULTY_LINES = schema_of(file_name=STRING, raw_line=STRING, reason=STRING)
-
-KEY_BUCKETS = 64
 
 
 def once_per_batch(
@@ -50,38 +53,29 @@ def once_per_batch(
             raise TableInUseError(f"table {table.name} is kept by a stream with another checkpoint")
         if batch_id > current.notes.get("batch", -1):
             commit(batch, current.noting(stream=stream, batch=batch_id))
+        else:
+            # Spark saves a batch's streaming state only if all its rows are read.
+            batch.write.format("noop").mode("append").save()
 
     return apply
 
 
 def add_user_totals(
-    job: LiveJob,
-    topic: str | Topic,
-    dataset: str,
-    table_name: str = "live_user_totals",
-    *,
-    buckets: int = KEY_BUCKETS,
-) -> SnapshotTable:
-    """Keep every user's total, message count and latest event time current.
-
-    Users are spread over ``buckets`` partitions, and a batch rewrites those in which one changed.
-    """
-    table = RunningTotals(
-        job.spark,
-        dataset,
-        table_name,
-        USER_TOTALS,
-        keys=["user"],
-        partitioning=by_hash("user", buckets),
-        combine={"last_event": F.max},
-    )
-    changes = score_events(job, topic, dataset, table_name).select(
-        "user",
-        F.col("score").alias("total_score"),
-        F.lit(1).alias("events"),
-        F.col("event_time").alias("last_event"),
+    job: LiveJob, topic: str | Topic, dataset: str, table_name: str = "live_user_totals"
+) -> UpsertedTable:
+    """Keep every user's total, message count and latest event time current."""
+    table = UpsertedTable(job.spark, dataset, table_name, USER_TOTALS)
+    by_user = score_events(job, topic, dataset, table_name).groupBy("user")
+    totals = by_user.agg(
+        total("score").alias("total_score"),
+        F.count("*").alias("events"),
+        F.max("event_time").alias("last_event"),
     )
-    job.for_each_batch(table_name, changes, once_per_batch(table, table.add))
+
+    def store(changed: DataFrame, after: Commit) -> None:
+        table.upsert(changed, "user", after)
+
+    job.for_each_batch(table_name, totals, once_per_batch(table, store), mode="update")
     return table
 
 
@@ -110,18 +104,15 @@ def add_log_folder_totals(
     job: LiveJob, folder: str, dataset: str, table_name: str = "current_team_scores"
 ) -> SnapshotTable:
     """Keep hourly team totals current as log files land in a folder, reading each file once."""
-    parsed = parse_timed_lines(watch_lines(job.spark, folder))
-    faulty = open_table(job.spark, dataset, f"{table_name}_rejected", FAULTY_LINES)
-    job.append(rejected(parsed.observe("outcomes", *outcome_counts())), faulty)
-
     table = team_window_totals(job.spark, dataset, table_name, COUNTED_HOURS)
-    changes = accepted(parsed).select(
-        "team",
-        window_start("event_time", HOUR).alias("window_start"),
-        F.col("score").alias("total_score"),
-        F.lit(1).alias("events"),
-    )
-    job.for_each_batch(table_name, changes, once_per_batch(table, table.add))
+
+    def add_files(lines: DataFrame, after: Commit) -> None:
+        with cached(tally_lines(parse_timed_lines(lines), **team_window_keys(HOUR))) as tally:
+            counters = set_aside_once(tally, dataset, table_name)
+            table.add(accepted(tally).withColumnRenamed("lines", "events"), after)
+        job.counters.update(counters)
+
+    job.for_each_batch(table_name, watch_lines(job.spark, folder), once_per_batch(table, add_files))
     return table
 
 
@@ -133,18 +124,26 @@ def add_team_leaderboard(
     *,
     places: int = 10,
 ) -> SnapshotTable:
-    """Keep a board of the best teams. All teams keep their points in ``<table_name>_totals``."""
-    totals = RunningTotals(job.spark, dataset, f"{table_name}_totals", TEAM_TOTALS, keys=["team"])
-    board = SnapshotTable(job.spark, dataset, table_name, TEAM_BOARD)
-    add_to_totals = once_per_batch(totals, totals.add)
+    """Keep a board of the best teams. All teams keep their points in ``<table_name>_totals``.
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(batch, batch_id)
-        board.commit(top_by_score(totals.read(), "team", places))
-
-    events = score_events(job, topic, dataset, table_name)
-    changes = events.select("team", F.col("score").alias("total_score"))
-    job.for_each_batch(table_name, changes, refresh)
+    The new board is drawn from the old one and the teams that a batch changed. Only if a team on it
+    has lost points can any other move up, and only then are all totals read.
+    """
+    totals = UpsertedTable(job.spark, dataset, f"{table_name}_totals", TEAM_TOTALS)
+    board = SnapshotTable(job.spark, dataset, table_name, TEAM_BOARD)
+    store = once_per_batch(totals, lambda changed, after: totals.upsert(changed, "team", after))
+
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        store(changed, batch_id)
+        shown = board.read().select("team", F.col("total_score").alias("shown"))
+        both = totals.last_changes().join(shown, "team", "full")
+        contenders = both.select("team", F.coalesce("total_score", "shown").alias("total_score"))
+        if not both.where(F.col("total_score") < F.col("shown")).isEmpty():
+            contenders = totals.read()
+        board.commit(top_by_score(contenders, "team", places))
+
+    running_totals = totals_by(score_events(job, topic, dataset, table_name), "team")
+    job.for_each_batch(table_name, running_totals, refresh, mode="update")
     return board
 
 

@@ -127,12 +127,12 @@ def test_an_hourly_merge_leaves_other_days_files_alone(spark, dataset):
     table = team_window_totals(spark, dataset, "hours")
     stored = [("red", 1, at(0) * 1000), ("red", 2, at(-DAY) * 1000)]
     merging.adopt_team_scores(frame(spark, stored, TEAM_SCORES), table)
-    untouched = table.read(["2023-12-31"]).inputFiles()
+    untouched = table.rows_of(table.current(), ["2023-12-31"]).inputFiles()
     lines = lines_frame(spark, a=[f"ann,red,5,{at(9)},x", f"ann,red,7,{at(DAY)},x"])
     for _ in range(2):
         merging.merge_team_hours(lines, table)
         assert_rows(table.read(), [("red", 2, at(-DAY)), ("red", 6, at(0)), ("red", 7, at(DAY))])
-    assert untouched and table.read(["2023-12-31"]).inputFiles() == untouched
+    assert untouched and table.rows_of(table.current(), ["2023-12-31"]).inputFiles() == untouched
 
 
 def test_no_event_id_is_inserted_twice(spark, tmp_path, dataset):
@@ -152,14 +152,14 @@ def test_a_backfill_replaces_one_day_even_with_nothing(spark, dataset):
     table = team_window_totals(spark, dataset, "hours")
     stored = [("old", 1, at(0) * 1000), ("old", 2, at(DAY) * 1000), ("old", 3, None)]
     table.commit(frame(spark, stored, TEAM_SCORES))
-    untouched = table.read(["2024-01-02"]).inputFiles()
+    untouched = table.rows_of(table.current(), ["2024-01-02"]).inputFiles()
     events = events_frame(spark, [("a", "new", 4, at(DAY - 0.001)), ("a", "new", 5, at(DAY))])
     for _ in range(2):
         maintenance.backfill_day(events, table, date(2024, 1, 1))
     assert_rows(table.read(), [("new", 4, at(DAY - 3600)), ("old", 2, at(DAY)), ("old", 3, None)])
     maintenance.backfill_day(events.limit(0), table, date(2024, 1, 1))
     assert_rows(table.read(), [("old", 2, at(DAY)), ("old", 3, None)])
-    assert table.read(["2024-01-02"]).inputFiles() == untouched
+    assert table.rows_of(table.current(), ["2024-01-02"]).inputFiles() == untouched
 
 
 def test_an_archive_is_replaced_and_each_day_can_be_read_alone(spark, dataset):

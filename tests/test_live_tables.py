@@ -8,6 +8,7 @@ from scoremill.storage.running_totals import RunningTotals
 from scoremill.storage.snapshots import SnapshotTable
 from scoremill.streaming import deduplication, imports, monitoring, upserts, windows
 from tests.builders import assert_rows, at, write_log
+from tests.metering import metered
 
 YEAR = 365 * 86_400
 
@@ -71,6 +72,31 @@ def test_a_team_that_left_the_board_keeps_its_points(feed, dataset):
     feed.deliver(feed.score("blue", 2, 1))
     run_with_a_crash(feed, upserts.add_team_leaderboard, feed.topic, dataset, places=1)
     assert_rows(board.read(), [(1, "blue", 6)])
+    feed.deliver(feed.score("blue", -2, 2))
+    run_with_a_crash(feed, upserts.add_team_leaderboard, feed.topic, dataset, places=1)
+    assert_rows(board.read(), [(1, "red", 5)])
+
+
+@pytest.mark.parametrize(
+    "add_to",
+    [
+        upserts.add_user_totals,
+        upserts.add_team_leaderboard,
+        deduplication.add_deduplicated_team_scores,
+    ],
+)
+def test_a_small_batch_after_a_long_history_costs_little(spark, feed, dataset, add_to):
+    def scores(numbers: range, second: int) -> list[tuple]:
+        return [feed.score(f"t{n}", 1, second, user=f"u{n}", unique_id=str(n)) for n in numbers]
+
+    job = feed.job()
+    add_to(job, feed.topic, dataset)
+    feed.deliver(*scores(range(20_000), 0))
+    job.run_available()
+    feed.deliver(*scores(range(19_995, 20_005), 7200))
+    with metered(spark) as records:
+        job.run_available()
+    assert 10 <= max(records.values()) < 200
 
 
 def test_a_watched_folder_reads_each_file_once(feed, tmp_path, dataset):

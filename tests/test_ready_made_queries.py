@@ -47,6 +47,7 @@ SQL_OF = {
     upkeep.merge_user_scores: upkeep.MERGED_USER_SCORES_SQL,
     upkeep.merge_hourly_team_scores: upkeep.MERGED_TEAM_SCORES_SQL,
     upkeep.merge_new_events: upkeep.NEW_EVENTS_SQL,
+    upkeep.sql_result_reports: upkeep.REPORTS_ON_MERGED_TABLES_SQL,
     upkeep.backfill_team_scores_day: upkeep.BACKFILLED_TEAM_SCORES_SQL,
     upkeep.archive_events_by_day: upkeep.ARCHIVE_MANIFEST_SQL,
     audits.lateness_profile: audits.LATENESS_PROFILE_SQL,

@@ -1,5 +1,6 @@
 """Plain tables, snapshot tables and working folders."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from scoremill.schemas import TEAM_SCORES, USER_SCORES, SchemaError, conform
 from scoremill.session import session_settings
 from scoremill.storage import files, scratch, snapshots
+from scoremill.storage.datasets import publish_views, run_sql
 from scoremill.storage.snapshots import SnapshotTable
 from scoremill.storage.tables import CatalogTable, TableInUseError, open_table
+from scoremill.storage.upserted import MAX_LAYERS, UpsertedTable
 from tests.builders import assert_rows, frame
 
 
@@ -141,16 +144,46 @@ def test_the_slower_of_two_writers_is_refused(spark, dataset):
 
 
 def test_a_writer_clears_away_only_its_own_old_snapshots(spark, dataset, monkeypatch):
-    monkeypatch.setattr(snapshots, "RETAINED_COMMITS", 2)
     rows = frame(spark, [(1, "ann")], USER_SCORES)
     SnapshotTable(spark, dataset, "scores", USER_SCORES).commit(rows)
-    table = SnapshotTable(spark, dataset, "scores", USER_SCORES)
-    for _ in range(4):
+    table = SnapshotTable(spark, dataset, "scores", USER_SCORES, retention=timedelta(seconds=100))
+    seconds = [0, 10, 20, 120]
+    monkeypatch.setattr(snapshots, "time", SimpleNamespace(monotonic=iter(seconds).__next__))
+    for _ in seconds:
         table.commit(rows)
     versions = sorted(folder.name.split("-")[0] for folder in Path(table.path).glob("v*"))
     assert versions == ["v1", "v4", "v5"]
 
 
+def test_small_upserts_are_folded_without_rewriting_the_large_layer(spark, dataset):
+    table = UpsertedTable(spark, dataset, "scores", USER_SCORES)
+    table.upsert(spark.range(50_000).selectExpr("0L AS total_score", "string(id) AS user"), "user")
+    (large,) = table.current().folders.values()
+    for total in range(1, MAX_LAYERS + 3):
+        table.upsert(frame(spark, [(total, str(total % 5))], USER_SCORES), "user")
+    assert large in table.current().folders.values()
+    assert len(table.current().folders) < MAX_LAYERS
+    latest = [(total, str(total % 5)) for total in range(MAX_LAYERS - 2, MAX_LAYERS + 3)]
+    assert_rows(run_sql(spark, dataset, "SELECT * FROM Scores WHERE total_score > 0"), latest)
+    assert table.read().count() == 50_000
+
+
+def test_sql_sees_a_merged_table_before_or_after_a_merge(spark, dataset):
+    by_name = snapshots.Partitioning("name", F.col("user"))
+    table = SnapshotTable(spark, dataset, "merged", USER_SCORES, by_name)
+    table.commit(frame(spark, [(1, "ann"), (2, "bob")], USER_SCORES))
+    publish_views(spark, dataset)
+    table.commit(frame(spark, [(9, "ann")], USER_SCORES), replacing=["ann"])
+    assert_rows(run_sql(spark, dataset, "SELECT * FROM merged"), [(9, "ann"), (2, "bob")])
+    assert_rows(spark.sql("SELECT * FROM merged"), [(1, "ann"), (2, "bob")])
+    spark.catalog.dropTempView("merged")
+
+
+def test_sql_names_plain_tables_too(spark, any_dataset):
+    open_table(spark, any_dataset, "scores", USER_SCORES).write(frame(spark, [(1, "a")], USER_SCORES))
+    assert_rows(run_sql(spark, any_dataset, "SELECT total_score + :n FROM scores", {"n": 2}), [(3,)])
+
+
 def test_plain_and_snapshot_tables_do_not_mix(spark, dataset):
     rows = frame(spark, [(1, "ann")], USER_SCORES)
     open_table(spark, dataset, "plain", USER_SCORES).write(rows)
