@@ -19,7 +19,9 @@ from scoremill.functions.time import (
     window_number,
     window_start,
 )
-from scoremill.schemas import where_known
+from scoremill.operators.skew import join_group_summary
+from scoremill.schemas import EVENTS, where_known
+from scoremill.storage.scratch import materialize
 
 ALLOWANCE_SECONDS = (0, 30, 60, 300, 600, 3600)
 
@@ -93,27 +95,37 @@ def reconcile_hours(
 
 
 def lost_events(logged: DataFrame, published: DataFrame, start: Moment, end: Moment) -> DataFrame:
-    """The events from ``start`` to before ``end`` whose id only one of logs and topic has.
+    """The events from ``start`` to before ``end`` that only one of logs and topic has, in full.
 
-    The period is applied after ids are matched, so a copy with a damaged time still counts as seen.
-    Copies are reported once, with their earliest time and highest score.
+    Two rows are one event if they have the same id, or if one has no id and they agree in user, team,
+    score and time; the case of the team's name may differ. The period is applied after matching, so
+    a copy with a damaged time still counts as seen. Of an event's copies, the earliest is reported.
     """
-    in_log = F.col("in_log")
+    in_log, has_id = F.col("in_log"), F.col("event_id").isNotNull()
+    content = F.struct("user", F.lower("team").alias("team"), "score", "timestamp")
+    copies = materialize(
+        _both_sides(logged, published)
+        .groupBy(content.alias("content"), "event_id", "in_log")
+        .agg(F.min(F.struct("event_time", *EVENTS.names)).alias("event"))
+    )
+    # What the other side holds with the same content. A row with an id can match only one without.
+    opposite = copies.groupBy("content", (~in_log).alias("in_log")).agg(
+        F.bool_or(~has_id).alias("twin_without_id")
+    )
+    twin = F.col("twin_without_id")
+    has_twin = F.when(has_id, twin.eqNullSafe(True)).otherwise(twin.isNotNull())
     side = F.when(F.bool_and(in_log), "topic").when(~F.bool_or(in_log), "logs")
     return (
-        where_known(_both_sides(logged, published), "event_id")
-        .groupBy("team", "event_id")
-        .agg(
-            F.min("event_time").alias("event_time"),
-            F.max("score").alias("score"),
-            side.alias("missing_from"),
-        )
+        join_group_summary(copies, opposite, ["content", "in_log"], "left")
+        .groupBy("event_id", F.when(~has_id, F.col("content")))
+        .agg(F.min("event").alias("event"), F.when(~F.bool_or(has_twin), side).alias("missing_from"))
+        .select("event_id", "event.*", "missing_from")
         .where(F.col("missing_from").isNotNull() & _in_period(start, end))
     )
 
 
 def _both_sides(logged: DataFrame, published: DataFrame) -> DataFrame:
-    columns = ["team", "event_id", "score", "event_time"]
+    columns = [*EVENTS.names, "event_id", "event_time"]
     return logged.select(*columns, F.lit(True).alias("in_log")).union(
         published.select(*columns, F.lit(False))
     )

@@ -1,11 +1,10 @@
-"""Which life of a team an event belongs to.
+"""Which life of a team covers an event.
 
 A roster covers its team name from ``start_ms`` to ``lifetime_minutes`` later, both ends included.
-Where lives overlap, the one with the latest start owns the event, and then the greatest id.
-
-A popular name has many lives and many events, so the two are never paired. The lives alone are
-first flattened into disjoint stretches of time with one owner each. Events then find their stretch
-by an equality join, which adaptive execution can split wherever they crowd.
+A popular name has many lives and many events, so the two are never paired. Lives fall into a few
+classes by their length. Those of one class are flattened into disjoint stretches of time with one
+best life each, and events find their stretch by an equality join, which adaptive execution can
+split wherever they crowd. An unusual life thus costs only its own team one more lookup.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,7 @@ from scoremill.storage.scratch import materialize
 MINUTE_MS = millis(MINUTE)
 
 _GREATEST_BIGINT = 2**63 - 1
-_LONGEST_CELL_MINUTES = 20
-_PIECES_PER_CUT = 100
+_CELL = ["team", "cell_ms", "cell"]
 _STRETCHES_PER_SLOT = 8
 
 
@@ -29,105 +27,100 @@ def with_end(rosters: DataFrame) -> DataFrame:
     return lives.withColumn("end_ms", F.coalesce(end, F.lit(_GREATEST_BIGINT)))
 
 
-def assign_to_lives(events: DataFrame, rosters: DataFrame) -> DataFrame:
-    """The events that some roster covers, each with the ``roster_id`` of its owner.
+def covering_lives(events: DataFrame, rosters: DataFrame, rank: Column) -> DataFrame:
+    """Each covered event with ``life``, the greatest ``rank`` among the rosters that cover it.
+
+    If its team has lives of several classes the event is ``contested``, and comes once for each class
+    that covers it; the caller takes the greatest.
 
-    Time is cut into cells no longer than the shortest life. The rare cell with many stretches is
+    A class cuts time into cells no longer than its lives. The rare cell with many stretches is
     divided into slots, so that an event is compared with only a few of them.
     """
-    lasting = rosters.where(F.col("lifetime_minutes") > 0)
-    shortest, longest = lasting.agg(F.min("lifetime_minutes"), F.max("lifetime_minutes")).first()
-    cell_ms = min(shortest or _LONGEST_CELL_MINUTES, _LONGEST_CELL_MINUTES) * MINUTE_MS
-    pieces = _pieces(rosters, events, cell_ms, (longest or 0) * MINUTE_MS)
-    slots = materialize(_in_slots(_stretches(pieces, cell_ms), cell_ms))
-    divided = slots.where(F.col("slot_ms") < cell_ms).select("team", "cell", "slot_ms").distinct()
-
-    offset = F.pmod("timestamp", F.lit(cell_ms))
+    slots = materialize(_in_slots(_stretches(_pieces(rosters, rank))))
+    divided = slots.where(F.col("slots") > 1).select(*_CELL, "slots", "origin", "slot_ms").distinct()
+    classes = with_end(rosters).groupBy("team").agg(F.collect_set(_cell_ms()).alias("classes"))
+    offset = F.pmod("timestamp", "cell_ms")
     return (
-        events.withColumn("cell", floor_div(F.col("timestamp"), cell_ms))
-        .join(materialize(divided), ["team", "cell"], "left")
-        .withColumn("slot", floor_div(offset, F.coalesce("slot_ms", F.lit(cell_ms))))
-        .join(slots, ["team", "cell", "slot"])
+        events.join(materialize(classes), "team")
+        .withColumn("cell_ms", F.explode("classes"))
+        .withColumn("cell", floor_div(F.col("timestamp"), F.col("cell_ms")))
+        .join(materialize(divided), _CELL, "left")
+        .withColumn("slot", _slot_of(offset))
+        .join(slots.select(*_CELL, "slot", "begin", "end", "life"), [*_CELL, "slot"])
         .where((offset >= F.col("begin")) & (offset < F.col("end")))
-        .select(*events.columns, "roster_id")
+        .select(*events.columns, "life", (F.size("classes") > 1).alias("contested"))
     )
 
 
-def _pieces(rosters: DataFrame, events: DataFrame, cell_ms: int, longest_ms: int) -> DataFrame:
-    """``team, cell, first, last, life``: lives cut at cell boundaries, the best for each piece.
+def _cell_ms() -> Column:
+    """A life's class: the greatest power of 16 minutes that it lasts, or one minute."""
+    digits = F.length(F.hex("lifetime_minutes"))
+    return F.pow(F.lit(16), digits - 1).cast("long") * MINUTE_MS
 
-    Long lives are cut coarsely first, and those that share a whole coarse cell merge before it is
-    cut further. If lives last for months, coarse cells without events are dropped as well, so that
-    an endless life costs no more than one that spans the data.
-    """
-    sizes = [cell_ms]
-    while longest_ms > sizes[0] * _PIECES_PER_CUT:
-        sizes.insert(0, sizes[0] * _PIECES_PER_CUT)
-
-    pieces = with_end(rosters).select(
-        "team",
-        F.col("start_ms").alias("first"),
-        F.col("end_ms").alias("last"),
-        F.struct("start_ms", "roster_id").alias("life"),
-    )
-    for size in sizes[:-1]:
-        pieces = _cut(pieces, size)
-        if len(sizes) > 2:
-            with_events = events.select("team", floor_div(F.col("timestamp"), size).alias("cell"))
-            pieces = pieces.join(with_events.distinct(), ["team", "cell"], "left_semi")
-    return _cut(pieces, cell_ms)
-
-
-def _cut(pieces: DataFrame, cell_ms: int) -> DataFrame:
-    first_cell, last_cell = (floor_div(F.col(end), cell_ms) for end in ("first", "last"))
-    cell = F.col("cell")
-    first = F.when(cell == first_cell, F.col("first")).otherwise(cell * cell_ms)
-    last = F.when(cell == last_cell, F.col("last")).otherwise((cell + 1) * cell_ms - 1)
+
+def _pieces(rosters: DataFrame, rank: Column) -> DataFrame:
+    """``begin, end, life`` by cell: lives cut at cell boundaries, the best for each piece."""
+    cell, cell_ms = F.col("cell"), F.col("cell_ms")
+    first_cell, last_cell = (floor_div(F.col(edge), cell_ms) for edge in ("start_ms", "end_ms"))
+    begin = F.when(cell == first_cell, F.pmod("start_ms", cell_ms)).otherwise(0)
+    end = F.when(cell == last_cell, F.pmod("end_ms", cell_ms) + 1).otherwise(cell_ms)
     return (
-        pieces.withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
-        .groupBy("team", "cell", first.alias("first"), last.alias("last"))
-        .agg(F.max("life").alias("life"))
+        with_end(rosters)
+        .withColumn("cell_ms", _cell_ms())
+        .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
+        .groupBy(*_CELL, begin.alias("begin"), end.alias("end"))
+        .agg(F.max(rank).alias("life"))
     )
 
 
-def _stretches(pieces: DataFrame, cell_ms: int) -> DataFrame:
-    """``team, cell, begin, end, roster_id``: who owns which offsets of a cell, end excluded.
+def _stretches(pieces: DataFrame) -> DataFrame:
+    """``begin, end, life`` by cell: which life is best at which offsets, end excluded.
 
-    A piece is the head or the tail of its cell, or else a point: a life of zero minutes. The owner
-    at an offset is thus the best of three running maxima: of the heads that reach it, of the tails
-    that have begun, and of the points that lie on it. It can change only at the edges of pieces.
+    A piece is the head or the tail of its cell, or else a point: a life of zero minutes. The best
+    at an offset is thus the best of three maxima: of the heads that reach it, of the tails that have
+    begun, and of the points that lie on it. It can change only at the edges of pieces.
     """
-    begin, end = F.pmod("first", F.lit(cell_ms)), F.pmod("last", F.lit(cell_ms)) + 1
-    shape = F.when(begin == 0, "head").when(end == cell_ms, "tail").otherwise("point")
+    begin, end, cell_ms = F.col("begin"), F.col("end"), F.col("cell_ms")
+    shape = F.when(begin == 0, "head").when(end - begin > 1, "tail").otherwise("point")
     marks = [(shape, F.when(begin == 0, end - 1).otherwise(begin)), ("edge", begin), ("edge", end)]
     entries = [F.struct(F.lit(kind).alias("kind"), offset.alias("begin")) for kind, offset in marks]
-    timeline = pieces.select("team", "cell", "life", F.inline(F.array(*entries)))
+    timeline = pieces.select(*_CELL, "life", F.inline(F.array(*entries)))
 
     def best(kind: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col("life")))
 
-    cell = Window.partitionBy("team", "cell")
+    cell = Window.partitionBy(*_CELL)
     forward, backward = cell.orderBy("begin"), cell.orderBy(F.desc("begin"))
-    point = best("point").over(forward)
-    owner = F.greatest(
+    life = F.greatest(
         best("head").over(backward),
         best("tail").over(forward),
-        F.when(F.pmod(point["start_ms"], F.lit(cell_ms)) == F.col("begin"), point),
+        best("point").over(forward.rangeBetween(Window.currentRow, Window.currentRow)),
     )
     return (
-        timeline.where(F.col("begin") < cell_ms)
-        .withColumn("roster_id", owner["roster_id"])
+        timeline.where(begin < cell_ms)
+        .withColumn("life", life)
         .where(F.col("kind") == "edge")
-        .withColumn("end", F.lead("begin", 1, cell_ms).over(forward))
-        .where(F.col("roster_id").isNotNull() & (F.col("begin") < F.col("end")))
-        .drop("kind", "life")
+        .withColumn("end", F.coalesce(F.lead("begin").over(forward), cell_ms))
+        .where(F.col("life").isNotNull() & (begin < end))
+        .drop("kind")
     )
 
 
-def _in_slots(stretches: DataFrame, cell_ms: int) -> DataFrame:
-    """Each stretch once for every ``slot`` that it touches, with its cell's ``slot_ms``."""
-    slot_count = F.ceil(F.count("*").over(Window.partitionBy("team", "cell")) / _STRETCHES_PER_SLOT)
-    slot_ms = F.col("slot_ms")
-    touched = F.sequence(floor_div(F.col("begin"), slot_ms), floor_div(F.col("end") - 1, slot_ms))
-    sized = stretches.withColumn("slot_ms", F.ceil(cell_ms / slot_count))
+def _in_slots(stretches: DataFrame) -> DataFrame:
+    """Each stretch once for every ``slot`` that it touches.
+
+    A cell's slots divide the span in which its best life changes, and the outer two are open-ended.
+    """
+    cell = Window.partitionBy(*_CELL)
+    slots = F.ceil(F.count("*").over(cell) / _STRETCHES_PER_SLOT)
+    origin = F.min("end").over(cell)
+    slot_ms = F.greatest(F.ceil((F.max("begin").over(cell) - origin) / slots), F.lit(1))
+    sized = stretches.withColumns({"slots": slots, "origin": origin, "slot_ms": slot_ms})
+    touched = F.sequence(_slot_of(F.col("begin")), _slot_of(F.col("end") - 1))
     return sized.withColumn("slot", F.explode(touched))
+
+
+def _slot_of(offset: Column) -> Column:
+    """The slot that holds an offset; 0 where the cell's division is null."""
+    slot = floor_div(offset - F.col("origin"), F.col("slot_ms"))
+    return F.greatest(F.least(slot, F.col("slots") - 1), F.lit(0))

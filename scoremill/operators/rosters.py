@@ -1,22 +1,30 @@
 """Scores seen against team rosters: totals per life, unlisted players, teams not alive."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.sums import total
-from scoremill.functions.text import non_empty
 from scoremill.functions.time import EARLIEST_MS, LATEST_MS, floor_div
-from scoremill.operators.lives import MINUTE_MS, assign_to_lives, with_end
+from scoremill.operators.lives import MINUTE_MS, covering_lives, with_end
 from scoremill.schemas import where_known
 from scoremill.storage.scratch import materialize
 
+# How the members of a team are named. Their seats count from 0.
+MEMBER_NAME = "user{seat}_{team}"
+
 
 def life_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
     """``roster_id, team, events, total_score, users`` for every roster.
 
     An event belongs to the covering roster with the latest start, then the greatest id.
     """
-    players = _player_scores(events, rosters)
+    players = (
+        _scores_by_life(events, rosters, apart=F.col("contested"))
+        .groupBy("life.roster_id", "user")
+        .agg(F.sum("events").alias("events"), total("total_score").alias("total_score"))
+    )
     by_roster = players.groupBy("roster_id").agg(
         F.sum("events").alias("events"),
         total("total_score").alias("total_score"),
@@ -26,33 +34,77 @@ def life_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
     return rosters.join(by_roster, "roster_id", "left").select("roster_id", "team", *measures)
 
 
-def unlisted_players(events: DataFrame, rosters: DataFrame) -> DataFrame:
-    """The users who scored in a life without being on its roster, with their events and points.
+def unlisted_players(
+    events: DataFrame, rosters: DataFrame, member_name: str = MEMBER_NAME
+) -> DataFrame:
+    """The users who scored for a living team while none of its rosters listed them.
 
-    A roster lists its robot, if any, and ``num_members`` people named ``user0_<team>`` and up.
+    Their events and points are reported under the life that those events belong to. A roster lists
+    its robot, if any, and ``num_members`` people who are named by the pattern ``member_name``.
     """
-    number = F.regexp_extract("user", r"\Auser([0-9]{1,9})_", 1)
-    seat = non_empty(number).cast("int")
-    is_member = (seat < F.col("num_members")) & (
-        F.col("user") == F.concat(F.lit("user"), seat.cast("string"), F.lit("_"), "team")
+    seat = _seat(member_name)
+    listed = (seat < F.col("life.num_members")) | (F.col("user") == F.col("life.robot"))
+    unlisted = ~F.coalesce(listed, F.lit(False))
+    scores = _scores_by_life(
+        where_known(events, "user"), rosters, F.col("contested") | unlisted, "num_members", "robot"
     )
-    listed = F.coalesce(is_member, F.lit(False)) | F.col("user").eqNullSafe(F.col("robot"))
+    suspects = materialize(scores.where(unlisted).withColumn("seat", seat))
+    moment = ["team", "user", "timestamp"]
     return (
-        where_known(_player_scores(events, rosters), "user")
-        .join(rosters, "roster_id")
-        .where(~listed)
-        .select("roster_id", "team", "user", "events", "total_score")
+        suspects.join(_listed_by_any(suspects.select(*moment, "seat"), rosters), moment, "left_anti")
+        .groupBy("life.roster_id", "team", "user")
+        .agg(F.sum("events").alias("events"), total("total_score").alias("total_score"))
     )
 
 
-def _player_scores(events: DataFrame, rosters: DataFrame) -> DataFrame:
-    """``roster_id, user, events, total_score`` for everyone who scored in a life."""
+def _scores_by_life(events: DataFrame, rosters: DataFrame, apart: Column, *fields: str) -> DataFrame:
+    """``team, user, timestamp, life, events, total_score``, with ``fields`` of the owning roster.
+
+    Only where ``apart`` holds, as it must for contested events, are times kept apart.
+    """
     scored = where_known(events, "team", "score", "timestamp")
+    life = F.struct("start_ms", "roster_id", *fields)
     return (
-        assign_to_lives(scored, rosters)
-        .groupBy("roster_id", "user")
+        covering_lives(scored.select("team", "user", "score", "timestamp"), rosters, life)
+        .groupBy("team", "user", F.when(apart, F.col("timestamp")).alias("timestamp"), "life")
         .agg(F.count("*").alias("events"), total("score").alias("total_score"))
+        .groupBy("team", "user", "timestamp", F.when(F.isnull("timestamp"), F.col("life")))
+        .agg(F.max(F.struct("life", "events", "total_score")).alias("owner"))
+        .select("team", "user", "timestamp", "owner.*")
+    )
+
+
+def _seat(member_name: str) -> Column:
+    """The seat for which the pattern gives the ``user`` of a ``team``; null if there is none."""
+    before, after = (
+        F.concat(*[F.col("team") if x == "{team}" else F.lit(x) for x in re.split("({team})", side)])
+        for side in member_name.split("{seat}")
     )
+    length = F.length("user") - F.length(before) - F.length(after)
+    digits = F.substring("user", F.length(before) + 1, length)
+    fits = F.startswith("user", before) & F.endswith("user", after)
+    return F.when(fits & digits.rlike(r"\A(0|[1-9][0-9]*)\z"), digits.try_cast("int"))
+
+
+def _listed_by_any(moments: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The ``team, user, timestamp`` at which any covering roster lists the user.
+
+    A roster's robot is looked up as the one member of a team of its own, beside the people's.
+    """
+
+    def in_both_roles(rows: DataFrame, robot: str, seats: str, as_robot: int) -> DataFrame:
+        roles = [(F.lit(None).cast("string"), F.col(seats)), (F.col(robot), F.lit(as_robot))]
+        entries = [
+            F.struct(F.struct("team", name.alias("robot")).alias("team"), number.alias(seats))
+            for name, number in roles
+        ]
+        applying = F.when(F.isnull(robot), F.array(entries[0])).otherwise(F.array(*entries))
+        return rows.select(*rows.drop("team", seats).columns, F.inline(applying))
+
+    claims = in_both_roles(moments, "user", "seat", as_robot=0)
+    lists = in_both_roles(rosters, "robot", "num_members", as_robot=1)
+    largest = covering_lives(claims, lists, F.col("num_members"))
+    return largest.where(F.col("seat") < F.col("life")).select("team.team", "user", "timestamp")
 
 
 def alive_spans(rosters: DataFrame) -> DataFrame:

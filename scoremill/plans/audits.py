@@ -68,18 +68,28 @@ def log_topic_reconciliation(
     return audits.reconcile_hours(capture.logged_events(), capture.published_events(), start, end)
 
 
+_EVENT_FIELDS = '"user", team, score, "timestamp", timestamp_string'
+
 LOST_EVENTS_SQL = f"""
 WITH {LINES}, {MESSAGES},
+copies AS (
+    SELECT *, concat_ws(',', "user", lower(team), score, "timestamp") AS content,
+           coalesce(event_id, content) AS identity
+    FROM (SELECT 'topic' AS missing_from, event_id, ms, {_EVENT_FIELDS} FROM timed_lines
+          UNION ALL SELECT 'logs', event_id, ms, {_EVENT_FIELDS} FROM good_messages)
+),
+on_both_sides AS (
+    SELECT a.identity FROM copies AS a JOIN copies AS b USING (event_id)
+    WHERE a.missing_from <> b.missing_from
+    UNION SELECT a.identity FROM copies AS a JOIN copies AS b USING (content)
+    WHERE a.missing_from <> b.missing_from AND (a.event_id IS NULL OR b.event_id IS NULL)
+),
 one_sided AS (
-    SELECT team, event_id, ms, score, 'topic' AS missing_from
-    FROM timed_lines ANTI JOIN good_messages USING (team, event_id)
-    UNION ALL SELECT team, event_id, ms, score, 'logs'
-    FROM good_messages ANTI JOIN timed_lines USING (team, event_id)
+    SELECT * FROM copies ANTI JOIN on_both_sides USING (identity)
+    QUALIFY row_number() OVER (PARTITION BY identity ORDER BY ms, {_EVENT_FIELDS}) = 1
 )
-SELECT team, event_id, {timestamp("ms")} AS event_time, score, missing_from
-FROM (SELECT team, event_id, missing_from, min(ms) AS ms, max(score) AS score
-      FROM one_sided WHERE event_id IS NOT NULL GROUP BY ALL)
-{_RETAINED}"""
+SELECT event_id, {timestamp("ms")} AS event_time, {_EVENT_FIELDS}, missing_from
+FROM one_sided {_RETAINED}"""
 
 
 def lost_events(

@@ -115,16 +115,20 @@ def outlier_users_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 UNLISTED_PLAYERS_SQL = f"""
 WITH {ASSIGNED_EVENTS},
 listed AS (
-    SELECT roster_id, 'user' || unnest(range(num_members)) || '_' || team AS username
-    FROM team_rosters
-    UNION ALL SELECT roster_id, robot FROM team_rosters
+    SELECT *, 'user' || unnest(range(num_members)) || '_' || team AS username FROM team_rosters
+    UNION ALL SELECT *, robot FROM team_rosters
 )
 SELECT roster_id, team, username AS "user", count(*) AS events, sum(score)::BIGINT AS total_score
-FROM assigned JOIN team_rosters USING (roster_id) ANTI JOIN listed USING (roster_id, username)
-WHERE username IS NOT NULL GROUP BY ALL"""
+FROM assigned AS e JOIN team_rosters AS owner USING (roster_id)
+WHERE username IS NOT NULL AND NOT EXISTS (
+    SELECT * FROM listed AS l
+    WHERE l.team = owner.team AND l.username = e.username
+      AND timestamp_ms BETWEEN l.start_ms AND l.start_ms + l.lifetime_minutes::HUGEINT * 60000
+)
+GROUP BY ALL"""
 
 
 def unlisted_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ringers: users who scored for a team while its roster did not list them."""
+    """Find the ringers: users who scored for a team while no roster of it listed them."""
     capture = Capture(spark, data_dir)
     return rosters.unlisted_players(capture.events(), capture.table("team_rosters"))

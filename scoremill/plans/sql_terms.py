@@ -117,7 +117,7 @@ fit_events AS (
 # Each event with the team life that it belongs to.
 ASSIGNED_EVENTS = """
 assigned AS (
-    SELECT roster_id, username, score
+    SELECT roster_id, username, score, timestamp_ms
     FROM (SELECT row_number() OVER () AS n, * FROM game_events WHERE score IS NOT NULL)
     JOIN team_rosters USING (team)
     WHERE timestamp_ms BETWEEN start_ms AND start_ms + lifetime_minutes::HUGEINT * 60000
