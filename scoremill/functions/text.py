@@ -37,3 +37,8 @@ def to_unsigned_millis(text: Column) -> Column:
 def attribute(name: str) -> Column:
     """One attribute of a message, or null if the message lacks it."""
     return F.try_element_at("attributes", F.lit(name))
+
+
+def without_return(line: Column) -> Column:
+    """A line without the carriage return of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

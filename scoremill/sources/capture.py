@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoremill.functions.text import without_return
 from scoremill.functions.time import in_calendar
 from scoremill.operators.parsing import accepted, parse_score_messages, parse_timed_lines
 from scoremill.schemas import (
@@ -77,7 +78,8 @@ class Capture:
 
     def logged_events(self) -> DataFrame:
         """The good log lines, parsed and placed in time."""
-        return accepted(parse_timed_lines(self.table("score_lines")))
+        lines = self.table("score_lines").withColumn("raw_line", without_return(F.col("raw_line")))
+        return accepted(parse_timed_lines(lines))
 
     def published_events(self) -> DataFrame:
         """The good score messages, parsed and placed in time."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoremill.functions.text import without_return
 from scoremill.operators.skew import join_group_summary
 from scoremill.storage import files
 from scoremill.storage.scratch import materialize
@@ -104,7 +105,6 @@ def _as_list(paths: Paths) -> list[str]:
 
 
 def _line_columns() -> list[Column]:
-    """The file's full path, and the line without the carriage return of a CRLF ending."""
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return [F.col("_metadata.file_path").alias("file_name"), without_return.alias("raw_line")]
+    """The file's full path, and the line."""
+    line = without_return(F.col("value")).alias("raw_line")
+    return [F.col("_metadata.file_path").alias("file_name"), line]

@@ -255,7 +255,8 @@ class FolderTable(Table):
     def retired(self) -> list[str]:
         folder = f"{self._home()}/{_REPLACED}"
         names = files.children(self.spark, folder)
-        return [f"{folder}/{name}" for name in names if name.partition("-")[0] == self.name]
+        places = [f"{folder}/{name}" for name in names if name.partition("-")[0] == self.name]
+        return [place for place in places if files.children(self.spark, place)]
 
     def is_complete(self) -> bool:
         """Whether the table has been marked as complete."""

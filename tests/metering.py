@@ -13,7 +13,7 @@ def metered(spark: SparkSession) -> Iterator[Counter]:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def next_stage() -> int:
-        return context.dagScheduler().nextStageId().get()
+        return context.dagScheduler().nextStageId()
 
     records, first = Counter(), next_stage()
     yield records

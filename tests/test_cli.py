@@ -7,6 +7,7 @@ import pytest
 
 from scoremill.cli import main
 from scoremill.sources.capture import CAPTURED_TABLES
+from scoremill.storage.datasets import read_stored
 from tests.builders import SAMPLE_LOG, assert_rows, at, frame, write_log
 
 
@@ -75,6 +76,8 @@ def test_merges_and_maintenance(spark, run, log, dataset, tmp_path):
     run("merge-user-scores", *into)
     merged = run("show-table", "--dataset", dataset, "--table", "current_user_scores")
     assert ["ann", "17", "inserted"] in cells(merged)
+    statement = "SELECT sum(total_score) FROM current_user_scores"
+    assert cells(run("sql", "--dataset", dataset, statement)) == [["23"]]
     run("quarantine", *into)
     run("archive-events", *unique_events)
     run("export-lines", *unique_events, "--folder", str(tmp_path / "out"))
@@ -84,29 +87,39 @@ def test_merges_and_maintenance(spark, run, log, dataset, tmp_path):
     assert ["events", "6", "15"] in cells(daily)
 
 
-@pytest.mark.parametrize(
-    "command",
-    [
-        "live-early-team-scores --topic {topic}",
-        "live-sliding-team-scores --topic {topic} --slide 30seconds",
-        "live-team-sessions --topic {topic}",
-        "live-dedup-team-scores --topic {topic} --retry-horizon 1hour",
-        "live-import-events --topic {topic}",
-        "live-import-plays --topic {topic}",
-        "live-user-totals --topic {topic}",
-        "live-team-leaderboard --topic {topic}",
-        "live-hourly-corrections --topic {topic}",
-        "live-frequent-users --topic {topic}",
-        "live-feed-health --topic {topic}",
-        "live-roster-check --topic {topic} --rosters {rosters}",
-        "live-play-score-match --topic {topic} --play-topic {topic}",
-        "team-scores-cutover --topic {topic} --input {logs} --cutover 2024-01-01",
-        "watch-log-folder --folder {logs}",
+# Each live command, and what it makes of one score and one play on the topic.
+LIVE_COMMANDS = {
+    "live-early-team-scores --topic {topic}": [("red", 5, at(0))],
+    "live-sliding-team-scores --topic {topic} --window 1minute --slide 30seconds": [
+        ("red", at(-30), at(30), 5),
+        ("red", at(0), at(60), 5),
     ],
-    ids=lambda command: command.split()[0],
-)
+    "live-team-sessions --topic {topic}": [("red", at(1), at(1), 1, 5)],
+    "live-dedup-team-scores --topic {topic} --retry-horizon 1hour": [("red", 5, at(0))],
+    "live-import-events --topic {topic}": [
+        (1, "ann", "red", 5, at(1), " x", at(1), at(0) // 60_000, "2024-01-01_00")
+    ],
+    "live-import-plays --topic {topic}": [(2, "ann", 7, 0, "e1", None)],
+    "live-user-totals --topic {topic} --store-counters": [("ann", 5, 1, at(1))],
+    "live-team-leaderboard --topic {topic}?maxFilesPerTrigger=1": [(1, "red", 5)],
+    "live-hourly-corrections --topic {topic} --time-attribute unique_id": [("red", 0, 0, 5, 1)],
+    "live-frequent-users --topic {topic}": [("ann", 1, 1)],
+    "live-feed-health --topic {topic}": [(at(0), 2, 1, 1, 0, 0)],
+    "live-roster-check --topic {topic} --rosters {rosters}": [(1, "red", 5, at(1), "unknown_team")],
+    "live-play-score-match --topic {topic} --play-topic {topic}": [(1, 2, "ann", 5, 7)],
+    "team-scores-cutover --topic {topic} --input {logs} --cutover 2024-01-01": [("red", 5, at(0))],
+    "watch-log-folder --folder {logs}": [
+        ("red", 17, at(0), 3),
+        ("blue", 0, at(0), 1),
+        ("red", 8, at(3600), 3),
+        ("blue", -2, at(3600), 1),
+    ],
+}
+
+
+@pytest.mark.parametrize("command", LIVE_COMMANDS, ids=lambda command: command.split()[0])
 def test_each_live_command_writes_its_table(spark, run, feed, tmp_path, command):
-    feed.deliver(feed.score("red", 1, 0))
+    feed.deliver(feed.score("red", 5, 1, event="e1", unique_id="9"), feed.message("ann,7,0,e1"))
     write_log(tmp_path / "logs" / "a.log", SAMPLE_LOG)
     frame(spark, [], CAPTURED_TABLES["team_rosters"]).write.parquet(str(tmp_path / "rosters"))
     places = {"topic": feed.topic.path, "logs": tmp_path / "logs", "rosters": tmp_path / "rosters"}
@@ -115,7 +128,7 @@ def test_each_live_command_writes_its_table(spark, run, feed, tmp_path, command)
         *("--output-dataset", str(tmp_path), "--output-table-name", "result"),
         *("--checkpoint", str(tmp_path / "state"), "--until", "drained", "--state-partitions", "1"),
     )
-    assert list((tmp_path / "result").rglob("*.parquet"))
+    assert_rows(read_stored(spark, str(tmp_path), "result"), LIVE_COMMANDS[command])
 
 
 def test_stored_summaries_answer_a_range_of_days(run, log, dataset):

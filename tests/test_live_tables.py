@@ -147,7 +147,7 @@ def test_only_the_first_copy_of_an_event_counts(feed, dataset, horizon, monkeypa
         anonymous,
     )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(RunningTotals, "add")
+        patch.delattr(SnapshotTable, "commit")
         run()
     assert_rows(run().read(), [("red", 101, at(0))])
     feed.deliver(feed.score("blue", 4, 0, published=7200, unique_id="u"), anonymous)
