@@ -71,7 +71,7 @@ def run_daily_scoring(spark: SparkSession, input_path: Paths, dataset: str) -> D
 
 
 def _load_text(lines: DataFrame, events: FolderTable, quarantine: FolderTable) -> None:
-    """Store the parsed lines for a moment, only the faulty with their text, and fill both tables."""
+    """Fill both tables from a passing copy of the parsed lines, with text only for the faulty."""
     faulty_text = F.when(~is_accepted(), F.col("raw_line")).alias("raw_line")
     parsed = parse_scores(lines).select(*EVENTS.names, "file_name", "place", "reason", faulty_text)
     with temporary_folder(lines.sparkSession, "parsed") as folder:

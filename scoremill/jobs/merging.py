@@ -109,7 +109,10 @@ def _merge_new_files(
     if not names:
         return JobResult(table, reported({}, table.name))
 
-    lines = logs.where(logs["file_name"].isin(names)) if are_lines else read_listed_logs(spark, names)
+    if are_lines:
+        lines = logs.where(F.col("file_name").isin(names))
+    else:
+        lines = read_listed_logs(spark, names)
     with cached(tally_lines(parse(lines), **keys)) as tally:
         counters = set_aside_once(tally, table.dataset, table.name)
         all_files = table.attach(applied.union(spark.tvf.explode(F.lit(names))))

@@ -97,9 +97,9 @@ def reconcile_hours(
 def lost_events(logged: DataFrame, published: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The events from ``start`` to before ``end`` that only one of logs and topic has, in full.
 
-    Two rows are one event if they have the same id, or if one has no id and they agree in user, team,
-    score and time; the case of the team's name may differ. The period is applied after matching, so
-    a copy with a damaged time still counts as seen. Of an event's copies, the earliest is reported.
+    Two rows are one event if they have the same id, or if one has no id and they agree in user,
+    team, score and time; the case of the team's name may differ. The period is applied after
+    matching, so a copy with a damaged time still counts as seen. The earliest copy is reported.
     """
     in_log, has_id = F.col("in_log"), F.col("event_id").isNotNull()
     content = F.struct("user", F.lower("team").alias("team"), "score", "timestamp")
@@ -114,11 +114,12 @@ def lost_events(logged: DataFrame, published: DataFrame, start: Moment, end: Mom
     )
     twin = F.col("twin_without_id")
     has_twin = F.when(has_id, twin.eqNullSafe(True)).otherwise(twin.isNotNull())
-    side = F.when(F.bool_and(in_log), "topic").when(~F.bool_or(in_log), "logs")
+    only_side = F.when(F.bool_and(in_log), "topic").when(~F.bool_or(in_log), "logs")
+    missing_from = F.when(~F.bool_or(has_twin), only_side)
     return (
         join_group_summary(copies, opposite, ["content", "in_log"], "left")
         .groupBy("event_id", F.when(~has_id, F.col("content")))
-        .agg(F.min("event").alias("event"), F.when(~F.bool_or(has_twin), side).alias("missing_from"))
+        .agg(F.min("event").alias("event"), missing_from.alias("missing_from"))
         .select("event_id", "event.*", "missing_from")
         .where(F.col("missing_from").isNotNull() & _in_period(start, end))
     )

@@ -30,21 +30,21 @@ def with_end(rosters: DataFrame) -> DataFrame:
 def covering_lives(events: DataFrame, rosters: DataFrame, rank: Column) -> DataFrame:
     """Each covered event with ``life``, the greatest ``rank`` among the rosters that cover it.
 
-    If its team has lives of several classes the event is ``contested``, and comes once for each class
-    that covers it; the caller takes the greatest.
+    If its team has lives of several classes the event is ``contested``, and comes once for each
+    class that covers it; the caller takes the greatest.
 
     A class cuts time into cells no longer than its lives. The rare cell with many stretches is
     divided into slots, so that an event is compared with only a few of them.
     """
     slots = materialize(_in_slots(_stretches(_pieces(rosters, rank))))
-    divided = slots.where(F.col("slots") > 1).select(*_CELL, "slots", "origin", "slot_ms").distinct()
+    divided = slots.where(F.col("slots") > 1).select(*_CELL, "slots", "origin", "slot_ms")
     classes = with_end(rosters).groupBy("team").agg(F.collect_set(_cell_ms()).alias("classes"))
     offset = F.pmod("timestamp", "cell_ms")
     return (
         events.join(materialize(classes), "team")
         .withColumn("cell_ms", F.explode("classes"))
         .withColumn("cell", floor_div(F.col("timestamp"), F.col("cell_ms")))
-        .join(materialize(divided), _CELL, "left")
+        .join(materialize(divided.distinct()), _CELL, "left")
         .withColumn("slot", _slot_of(offset))
         .join(slots.select(*_CELL, "slot", "begin", "end", "life"), [*_CELL, "slot"])
         .where((offset >= F.col("begin")) & (offset < F.col("end")))
@@ -77,8 +77,8 @@ def _stretches(pieces: DataFrame) -> DataFrame:
     """``begin, end, life`` by cell: which life is best at which offsets, end excluded.
 
     A piece is the head or the tail of its cell, or else a point: a life of zero minutes. The best
-    at an offset is thus the best of three maxima: of the heads that reach it, of the tails that have
-    begun, and of the points that lie on it. It can change only at the edges of pieces.
+    at an offset is thus the best of three maxima: of the heads that reach it, of the tails that
+    have begun, and of the points that lie on it. It can change only at the edges of pieces.
     """
     begin, end, cell_ms = F.col("begin"), F.col("end"), F.col("cell_ms")
     shape = F.when(begin == 0, "head").when(end - begin > 1, "tail").otherwise("point")

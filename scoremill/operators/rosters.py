@@ -1,7 +1,5 @@
 """Scores seen against team rosters: totals per life, unlisted players, teams not alive."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +48,17 @@ def unlisted_players(
     )
     suspects = materialize(scores.where(unlisted).withColumn("seat", seat))
     moment = ["team", "user", "timestamp"]
+    cleared = _listed_by_any(suspects.select(*moment, "seat"), rosters)
     return (
-        suspects.join(_listed_by_any(suspects.select(*moment, "seat"), rosters), moment, "left_anti")
+        suspects.join(cleared, moment, "left_anti")
         .groupBy("life.roster_id", "team", "user")
         .agg(F.sum("events").alias("events"), total("total_score").alias("total_score"))
     )
 
 
-def _scores_by_life(events: DataFrame, rosters: DataFrame, apart: Column, *fields: str) -> DataFrame:
+def _scores_by_life(
+    events: DataFrame, rosters: DataFrame, apart: Column, *fields: str
+) -> DataFrame:
     """``team, user, timestamp, life, events, total_score``, with ``fields`` of the owning roster.
 
     Only where ``apart`` holds, as it must for contested events, are times kept apart.
@@ -77,8 +78,7 @@ def _scores_by_life(events: DataFrame, rosters: DataFrame, apart: Column, *field
 def _seat(member_name: str) -> Column:
     """The seat for which the pattern gives the ``user`` of a ``team``; null if there is none."""
     before, after = (
-        F.concat(*[F.col("team") if x == "{team}" else F.lit(x) for x in re.split("({team})", side)])
-        for side in member_name.split("{seat}")
+        F.replace(F.lit(side), F.lit("{team}"), "team") for side in member_name.split("{seat}")
     )
     length = F.length("user") - F.length(before) - F.length(after)
     digits = F.substring("user", F.length(before) + 1, length)

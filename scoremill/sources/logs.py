@@ -41,7 +41,7 @@ def read_listed_logs(spark: SparkSession, file_names: Sequence[str]) -> DataFram
 
 
 def log_name() -> Column:
-    """The name of the log that ``file_name`` is a part of; for a whole log, ``file_name`` itself."""
+    """The name of the log that ``file_name`` is a part of, or ``file_name`` for a whole log."""
     name = F.regexp_extract("file_name", _PART_OF_A_LOG, 1)
     # It was escaped once as a folder name and once more in the path's URI.
     for _ in range(2):

@@ -37,7 +37,9 @@ def publish_views(spark: SparkSession, dataset: str, names: list[str] | None = N
         read_stored(spark, dataset, name).createOrReplaceTempView(name)
 
 
-def run_sql(spark: SparkSession, dataset: str, statement: str, args: dict | None = None) -> DataFrame:
+def run_sql(
+    spark: SparkSession, dataset: str, statement: str, args: dict | None = None
+) -> DataFrame:
     """Answer a statement on the current rows of a dataset's tables, which it calls by their names.
 
     It runs in a session of its own with the caller's settings, so the caller's views and current

@@ -94,8 +94,8 @@ class Table(ABC):
     def write(self, rows: DataFrame, *, replace: bool = False) -> None:
         """Append rows, creating the table if it is missing. With ``replace``, keep no old row.
 
-        A replacement is written aside and swapped in once it is complete, so a failed run leaves the
-        old table. That table is then retired, not deleted: ``retired`` says where it lies.
+        A replacement is written aside and swapped in once it is complete, so a failed run leaves
+        the old table. That one is then retired, not deleted: ``retired`` says where it lies.
         """
         self._finish_swap()
         writer = self._writer(rows).partitionBy(*self.partition_by).mode("append")
@@ -240,7 +240,7 @@ class FolderTable(Table):
         self._save(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
     def swap_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
-        """Make ``rows`` the content of the named partitions, one by one, and retire the old ones."""
+        """Make ``rows`` the content of the named partitions, one by one; retire the old ones."""
         column = self.partition_by[0]
         retirement = self._retirement()
         with self.staging_folder() as staged:

@@ -37,9 +37,9 @@ def add_deduplicated_team_scores(
     First means earliest published, then smallest message id; ``dropDuplicates`` would keep an
     arbitrary one of a batch. Messages without a unique id all count, and none is too late.
 
-    Every id stays in keyed streaming state, where a batch looks up only its own. Where publishers are
-    known to give up after some time, pass it as ``retry_horizon``: ids then go to a ledger beside the
-    checkpoint instead, of which a batch reads the hours within reach, and older ones may be expired.
+    Every id stays in keyed streaming state, where a batch looks up only its own. Where publishers
+    are known to give up after some time, pass it as ``retry_horizon``. Ids then go to a ledger
+    beside the checkpoint, of which a batch reads the hours within reach; older ones may be expired.
     """
     job.pin(f"{table_name}_windows", f"{millis(window)} ms")
     job.pin(f"{table_name}_ids", "in state" if retry_horizon is None else "in a ledger")
@@ -53,7 +53,8 @@ def add_deduplicated_team_scores(
         "score",
     )
     if retry_horizon is None:
-        job.for_each_batch(table_name, _unseen(messages), once_per_batch(table, table.add), "update")
+        new_events = _unseen(messages)
+        job.for_each_batch(table_name, new_events, once_per_batch(table, table.add), mode="update")
     else:
         count_new = _by_ledger(job, table, retry_horizon)
         job.for_each_batch(table_name, messages, once_per_batch(table, count_new))
@@ -61,9 +62,9 @@ def add_deduplicated_team_scores(
 
 
 def first_copies(messages: DataFrame, batch: Column) -> DataFrame:
-    """The first message of each unique id; of those without one, the sum per team, window and batch.
+    """The first message of each unique id, and whether all its copies came in ``one_batch``.
 
-    ``one_batch`` tells whether all copies came in the same batch.
+    Messages without an id are summed instead, per team, window and batch.
     """
     anonymous = F.col("unique_id").isNull()
     in_order = F.struct("publish_time", "message_id", "team", "window_start", "score")

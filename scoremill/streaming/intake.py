@@ -34,8 +34,8 @@ def add_parse_counters(job: LiveJob, parsed: DataFrame, dataset: str, table_name
     """Keep a table of one row that counts all score messages since the job first started.
 
     ``parsed_records`` and ``parse_errors`` go by the payload alone, and ``untimed_records`` are the
-    parsed ones without a usable time attribute. The counts are streaming state, so a restart carries
-    them on and a batch that comes again is not counted again.
+    parsed ones without a usable time attribute. The counts are streaming state, so a restart
+    carries them on and a batch that comes again is not counted again.
     """
     untimed = F.col("reason").eqNullSafe(BAD_ATTRIBUTE)
     counts = parsed.agg(

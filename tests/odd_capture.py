@@ -188,7 +188,8 @@ def _broker_records(dice: random.Random, messages: list[tuple]) -> list[tuple]:
 
     records = []
     for offset, (_, published, payload, attributes) in enumerate(messages):
-        headers = [*dice.choice([[], [("timestamp", "5")], [(None, "x")]]), *dict(attributes or {}).items()]
+        stray = dice.choice([[], [("timestamp", "5")], [(None, "x")]])
+        headers = [*stray, *dict(attributes or {}).items()]
         arrived = published + dice.choice([0, 0, 0, 3 * HOUR_MS * 1000])
         encoded = [{"key": key, "value": as_bytes(value)} for key, value in headers] or None
         records.append((offset % 3, offset, published, arrived, as_bytes(payload), encoded))

@@ -252,7 +252,9 @@ def test_imports_append_and_replace_in_a_catalog(spark, logs, database):
 def test_a_long_log_is_quarantined_under_its_own_name_and_line_numbers(spark, dataset):
     name = "a/b c+d%20é=.log"
     long_log = spark.range(1, 250_002).selectExpr(
-        f"'{name}' AS file_name", "id AS line_no", "if(id % 50000 < 2, 'junk', 'a,t,1,0,x') raw_line"
+        f"'{name}' AS file_name",
+        "id AS line_no",
+        "if(id % 50000 < 2, 'junk', 'a,t,1,0,x') AS raw_line",
     )
     with restored_logs(long_log.union(lines_frame(spark, **{"": ["junk"]}))) as logs:
         daily.run_daily_scoring(spark, logs, dataset)

@@ -180,8 +180,10 @@ def test_sql_sees_a_merged_table_before_or_after_a_merge(spark, dataset):
 
 
 def test_sql_names_plain_tables_too(spark, any_dataset):
-    open_table(spark, any_dataset, "scores", USER_SCORES).write(frame(spark, [(1, "a")], USER_SCORES))
-    assert_rows(run_sql(spark, any_dataset, "SELECT total_score + :n FROM scores", {"n": 2}), [(3,)])
+    table = open_table(spark, any_dataset, "scores", USER_SCORES)
+    table.write(frame(spark, [(1, "ann")], USER_SCORES))
+    answer = run_sql(spark, any_dataset, "SELECT total_score + :bonus FROM scores", {"bonus": 2})
+    assert_rows(answer, [(3,)])
 
 
 def test_plain_and_snapshot_tables_do_not_mix(spark, dataset):

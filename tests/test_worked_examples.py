@@ -49,7 +49,8 @@ def test_lateness_starts_exactly_when_a_window_would_close(answer):
 
 def test_disagreeing_times(answer):
     redelivered = message(1, "a, red ,1,-1,x", 0)
-    others = [message(2, "a,,1,29999,x", 0), message(3, "a,t,1,+07,x", " 7"), message(4, "a,t,1,5,x", "")]
+    others = [message(2, "a,,1,29999,x", 0), message(3, "a,t,1,+07,x", " 7")]
+    others.append(message(4, "a,t,1,5,x", ""))
     assert_rows(
         answer(audits.event_time_audit, score_messages=[redelivered, redelivered, *others]),
         [(1, "red", -1, 0, True), (2, "", 29_999, 0, False)],
