@@ -26,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that of the least id. Null and blank texts are a group."""
+    """Keep the row with the least id of each SimHash group. Null and blank texts are a group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
