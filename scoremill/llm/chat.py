@@ -116,7 +116,8 @@ def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(template.header(message))
         end = start + F.length(template.body(message))
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
         return F.struct(
             (end + len(template.separator)).alias("length"),
             F.when(message["train"], with_span).otherwise(so_far["spans"]).alias("spans"),

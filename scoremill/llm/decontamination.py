@@ -170,7 +170,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _matching_windows(templates: DataFrame, item_windows: DataFrame, widths: list[int]) -> DataFrame:
+def _matching_windows(
+    templates: DataFrame, item_windows: DataFrame, widths: list[int]
+) -> DataFrame:
     """The windows that a document shares with an item, and what each slot was and is now."""
 
     def filled(slot: Column) -> Column:

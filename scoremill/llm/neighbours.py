@@ -74,7 +74,7 @@ class PermutationIndex:
 
     def recall(self, queries: DataFrame, k: int = 10, patience: float = 4.0) -> float:
         """The share of the queries' true neighbours that ``search`` finds; 1 if there are none."""
-        found = self.search(queries, k, patience).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        found = self.search(queries, k, patience).withColumnRenamed("rank", "hit")
         both = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         hits, wanted = both.agg(F.count("hit"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
@@ -149,7 +149,8 @@ def _by_footrule(
 
 def _by_brute_force(k: int, shard: pa.Table, block: pa.Table) -> Iterator[tuple[int, int, float]]:
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["embedding"]), strict=True):
+    queries = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+    for query_id, query in zip(*queries, strict=True):
         others = ids != query_id
         other_ids, distances = ids[others], _distances(vectors, query)[others]
         best = _nearest(distances, other_ids, k)

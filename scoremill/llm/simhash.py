@@ -78,8 +78,8 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     rows = documents.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "semi")
-    one_each = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return kept.union(one_each.select("row.*"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return kept.union(rows.groupBy("doc_id").agg(chosen).select("row.*"))
 
 
 def fingerprint_groups(

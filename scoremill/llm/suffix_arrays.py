@@ -54,7 +54,8 @@ def maximal_repeats(
     order, common = _sort_suffixes(content, positions, lengths[strings] - starts)
     before, opens = content[positions[order] - 1], starts[order] == 0
     differs_on_left = (before[1:] != before[:-1]) | opens[1:] | opens[:-1]
-    depths, firsts, lasts = _left_diverse_intervals(common * (common >= min_length), differs_on_left)
+    common[common < min_length] = 0
+    depths, firsts, lasts = _left_diverse_intervals(common, differs_on_left)
 
     sizes = lasts - firsts + 1
     members = order[np.repeat(firsts, sizes) + counting_up(sizes)]

@@ -82,7 +82,8 @@ class TokenBlock:
         doc_ids, lengths = section("<i8", documents), section("<u4", documents)
         alphabet, count = section(ID_DTYPE, distinct), int(lengths.sum())
         lane_lengths = section("<u2", range_coder.lane_count(count))
-        ids = alphabet[range_coder.decode(section("<u4", word_count), lane_lengths, count, distinct)]
+        words = section("<u4", word_count)
+        ids = alphabet[range_coder.decode(words, lane_lengths, count, distinct)]
         if zlib.crc32(ids) != ids_checksum:
             raise CorruptBlockError("the decoded ids of a token block do not match its checksum")
         return cls(doc_ids, lengths, ids)

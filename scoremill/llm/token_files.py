@@ -93,7 +93,9 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     )
 
 
-def _write(rows: DataFrame, content: Column, to_ids: _ToIds, folder: str, block_tokens: int) -> None:
+def _write(
+    rows: DataFrame, content: Column, to_ids: _ToIds, folder: str, block_tokens: int
+) -> None:
     spark = rows.sparkSession
     ship_library(spark)
 

@@ -39,7 +39,7 @@ def judge_urls(
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default!r}")
     rules = settle(_tidy_rules(rules))
-    located = pages.drop("rule", "verdict").withColumns(_host_and_path(F.coalesce("url", F.lit(""))))
+    located = pages.drop("rule", "verdict").withColumns(_host_and_path())
     keys = _candidate_keys(rules)
     try:
         judged = _look_up(located, keys, rules, max_filter_bytes)
@@ -48,7 +48,8 @@ def judge_urls(
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
-def _host_and_path(url: Column) -> dict[str, Column]:
+def _host_and_path() -> dict[str, Column]:
+    url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return {"host": _ascii_lower(host), "path": path}
 

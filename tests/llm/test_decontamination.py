@@ -27,7 +27,7 @@ def amid_prose(passage: str, words: int = 40) -> str:
 # Each text with the item that it holds and whether its slots were changed.
 CASES = {
     "verbatim": (amid_prose(asked()), 1, False),
-    "other values": (asked(a="Ilse", c="Ilse", b="Ravi", x=1.5, z=1.5, y="ten", unit="km"), 1, True),
+    "other values": (asked(a="Ida", c="Ida", b="Ravi", x=1.5, z=1.5, y="ten", unit="km"), 1, True),
     "swapped names": (asked(a="Tobin", b="Mara", c="Tobin"), 1, True),
     "lower case": (asked().lower(), 1, False),
     "upper case, other spacing": (asked().upper().replace(" ", " \n ").replace(",", ""), 1, False),

@@ -64,7 +64,8 @@ def test_no_shard_outgrows_its_size_even_in_a_dense_cluster():
 
 def test_groups_are_exact_across_many_shards(spark):
     points = hard_points()
-    rows = rows_of(spark, list(enumerate(points.view(np.int64).tolist())), "doc_id long, fingerprint long")
+    signed = points.view(np.int64).tolist()
+    rows = rows_of(spark, list(enumerate(signed)), "doc_id long, fingerprint long")
     groups = fingerprint_groups(rows, shard_size=500)
     assert by_id(groups, "component_id") == plain_components(points)
 
