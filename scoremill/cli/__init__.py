@@ -8,27 +8,31 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from scoremill.cli import batch, estimates, live, reports
+from scoremill.cli.options import Commands
 from scoremill.session import build_session
 from scoremill.storage.tables import TableInUseError
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="scoremill", description="Analytics for game scores.")
-    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (batch, live, reports, estimates):
-        module.commands.add_to(subcommands)
-    return parser
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
-    args = build_parser().parse_args(argv)
+    groups = [module.commands for module in (batch, live, reports, estimates)]
+    return run_command("scoremill", "Analytics for game scores.", groups, argv)
+
+
+def run_command(
+    program: str, description: str, groups: Sequence[Commands], argv: Sequence[str] | None
+) -> int:
+    """Run the subcommand that the arguments name. A refused run says why and returns 2."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for group in groups:
+        group.add_to(subcommands)
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("scoremill").setLevel(logging.INFO)
     try:
-        args.action(build_session(f"scoremill {args.command}", dict(args.conf)), args)
+        args.action(build_session(f"{program} {args.command}", dict(args.conf)), args)
     except (ValueError, FileNotFoundError, TableInUseError, AnalysisException) as refusal:
-        print(f"scoremill {args.command}: {refusal}", file=sys.stderr)
+        print(f"{program} {args.command}: {refusal}", file=sys.stderr)
         return 2
     return 0
