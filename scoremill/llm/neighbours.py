@@ -63,8 +63,8 @@ class PermutationIndex:
 
         ``score`` is the Euclidean distance in double precision, and ties go to the smaller id. No
         number of candidates is fixed: in each shard a query measures on until it has gone
-        ``patience`` times as deep as its last find. Queries are usable as indexed rows are. Rows
-        that share an id are one query, or one neighbour, at their least distance.
+        ``patience`` times as deep as its last find. Queries are usable as indexed rows are. Of rows
+        that share an id, the nearest is the neighbour and the least vector is the query.
         """
         return self._search(queries, k, partial(_by_footrule, len(self.pivots), k, patience))
 
@@ -82,7 +82,8 @@ class PermutationIndex:
     def _search(
         self, queries: DataFrame, k: int, search_shard: Callable[..., Iterator[tuple]]
     ) -> DataFrame:
-        asked = settle(_described(_usable(queries), self.pivots, self.prefix_length))
+        distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+        asked = settle(_described(distinct, self.pivots, self.prefix_length))
         shards = max(1, math.ceil(self.entries.count() / self.shard_size))
         blocks = max(1, math.ceil(asked.count() / self.block_size))
         entries = self.entries.select("*", _one_of(shards, "shard"), _all_of(blocks, "block"))
@@ -103,9 +104,6 @@ class PermutationIndex:
         return (
             left.cogroup(right)
             .applyInArrow(search_cell, "query_id long, vec_id long, score double")
-            .repartition("query_id")
-            .groupBy("query_id", "vec_id")
-            .agg(F.min("score").alias("score"))
             .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )

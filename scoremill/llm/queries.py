@@ -6,6 +6,7 @@ two runs or two installations can be compared.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(repr, URL_RULES))}),
+located AS (
+    SELECT page_id,
+           translate(regexp_extract(address, '://([^/?#]*)', 1),
+                     '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
+           regexp_extract(address, '://[^/?#]*([^?#]*)', 1) AS path
+    FROM (SELECT page_id, coalesce(url, '') AS address FROM pages)
+)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM located AS p
+LEFT JOIN rules AS r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host, path, longest fitting rule and verdict. Unlisted pages are allowed."""
     fields = [F.lit(field) for rule in URL_RULES for field in rule]

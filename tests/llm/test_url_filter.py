@@ -2,12 +2,14 @@
 
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from scoremill.llm import queries
 from scoremill.llm.bloom_cascade import MAX_BYTES, CascadeTooLargeError, build_cascade
 from scoremill.llm.url_filter import judge_urls
+from tests.comparison import assert_same_tables
 from tests.llm.corpora import rows_of
 
 PAGES = "page_id long, url string"
@@ -99,3 +101,10 @@ def test_thousands_of_rules_against_a_plain_search(spark):
         expected.append((host, path, best and "".join(best), rules.get(best, "allow")))
     urls = [f"https://{host}{path}" for host, path in places]
     assert judged(spark, urls, [(*rule, verdict) for rule, verdict in rules.items()]) == expected
+
+
+def test_the_sample_against_sql(spark, sample_capture):
+    with duckdb.connect() as connection:
+        connection.register("pages", queries.read_table(spark, sample_capture, "pages").toArrow())
+        expected = connection.sql(queries.URL_VERDICTS_SQL).to_arrow_table()
+    assert_same_tables(queries.url_verdicts(spark, sample_capture).toArrow(), expected)
