@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 OVERFLOW_MESSAGE = "a score total does not fit in 64 bits"
 
+_HALF_WORD = 2**32
+
 
 def fail_on_overflow(attempt: Column) -> Column:
     """The result of a ``try_*`` function on non-null values; fails the job where it overflowed."""
@@ -14,9 +16,16 @@ def fail_on_overflow(attempt: Column) -> Column:
 def total(values: Column | str) -> Column:
     """The sum of the non-null values, 0 if there are none.
 
-    An overflow fails the job, whether or not the session runs in ANSI mode.
+    A total beyond 64 bits fails the job, whether or not the session runs in ANSI mode. The upper
+    and lower halves of the values are summed apart, so a total that fits never overflows on the
+    way, in whatever order its values come.
     """
-    return F.when(F.count(values) == 0, 0).otherwise(fail_on_overflow(F.try_sum(values)))
+    values = F.col(values) if isinstance(values, str) else values
+    upper = F.try_sum(F.call_function("div", values, F.lit(_HALF_WORD)))
+    lower = F.try_sum(values % _HALF_WORD)
+    in_full = (upper.cast("decimal(20,0)") * _HALF_WORD + lower).try_cast("long")
+    attempt = F.when(upper == 0, lower).otherwise(in_full)
+    return F.when(F.count(values) == 0, 0).otherwise(fail_on_overflow(attempt))
 
 
 def total_if(condition: Column, values: str) -> Column:

@@ -76,6 +76,13 @@ def test_a_total_beyond_64_bits_fails(spark, ansi):
             totals.totals_by(events, "user").collect()
 
 
+def test_a_total_that_fits_may_pass_64_bits_on_the_way(spark):
+    scores = {"high": [2**63 - 1, 1, -1], "low": [-(2**63), -(2**63), 2**63 - 1, 1]}
+    events = events_frame(spark, [(user, "red", n, 0) for user in scores for n in scores[user]])
+    found = totals.totals_by(events.coalesce(1), "user")
+    assert_rows(found, [("high", 2**63 - 1), ("low", -(2**63))])
+
+
 def test_a_missing_user_column_is_not_taken_for_the_current_user(parsed):
     with pytest.raises(SchemaError, match="user"):
         totals.totals_by(parsed.drop("user"), "user")
