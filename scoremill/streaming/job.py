@@ -126,7 +126,7 @@ class LiveJob:
         """The rows, plus one row for each progress mark that has a time and nothing else."""
         files.make_folder(self.spark, self._marks)
         marks = self.spark.readStream.text(self._marks)
-        mark_time = F.timestamp_millis(F.col("value").cast("long")).alias(time_column)
+        mark_time = F.timestamp_millis(F.col("value").cast("long") + self._hold_ms).alias(time_column)
         return rows.unionByName(marks.select(mark_time), allowMissingColumns=True)
 
     def allowance(self, lateness: timedelta) -> timedelta:
@@ -157,8 +157,7 @@ class LiveJob:
 
     def mark_progress(self, epoch_ms: int) -> None:
         """Declare the feed complete up to a time, as an event of that time would."""
-        mark = epoch_ms + self._hold_ms
-        files.record_once(self.spark, f"{self._marks}/{mark}", str(mark))
+        files.record_once(self.spark, f"{self._marks}/{epoch_ms}", str(epoch_ms))
 
     def run_available(self) -> None:
         """Process what is waiting and write the windows that this closes.

@@ -1,10 +1,17 @@
-"""Counting the records that Spark's tasks handle, from its own status listener."""
+"""Looking at what Spark did: the plan that it executed, and the records that its tasks handled."""
 
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return its final physical plan."""
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
 
 
 @contextmanager

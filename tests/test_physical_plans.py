@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import HOUR
@@ -13,12 +12,7 @@ from scoremill.plans import analytics, audits, batch_scores, estimates, fair_pla
 from scoremill.session import session_settings
 from scoremill.sources.logs import read_lines
 from tests.builders import SAMPLE_LOG, write_log
-
-
-def executed_plan(result: DataFrame) -> str:
-    result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+from tests.metering import executed_plan
 
 
 def shuffles(plan: str) -> int:
