@@ -46,8 +46,8 @@ class Smoothing:
     A history is trusted once its count outweighs ``prior``, and always leaves the share ``floor``.
     """
 
-    prior: float = 100.0
-    floor: float = 0.3
+    prior: float = 20.0
+    floor: float = 0.5
 
     def backoff(self, history_counts: np.ndarray) -> np.ndarray:
         """The probability of the failure arc. It is 1 for a history that was never seen."""
