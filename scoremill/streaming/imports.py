@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from scoremill.functions.text import attribute
 from scoremill.operators.parsing import parse_plays
-from scoremill.schemas import BIGINT, ID_ATTRIBUTE, STRING, TIMESTAMP, schema_of
+from scoremill.schemas import BIGINT, EVENTS, ID_ATTRIBUTE, STRING, TIMESTAMP, schema_of
 from scoremill.sources.topics import Topic
 from scoremill.storage.scratch import cached
 from scoremill.storage.tables import Table, open_table
-from scoremill.streaming.intake import score_events, take_in
+from scoremill.streaming.intake import for_each_score_batch, take_in
 from scoremill.streaming.job import LiveJob
 from scoremill.streaming.redelivery import PublishSpan, with_publish_period
 
@@ -44,12 +44,12 @@ def add_event_import(
     table = open_table(job.spark, dataset, table_name, MESSAGE_EVENTS, ("publish_hour",))
 
     def store_new(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as messages:
+        with cached(table.conformed(with_publish_period(batch)).distinct()) as messages:
             stored = PublishSpan.of(messages).rows_in(table).select("message_id")
             table.write(messages.join(stored, "message_id", "left_anti"))
 
-    events = score_events(job, topic, dataset, table_name)
-    job.for_each_batch(table_name, table.conformed(with_publish_period(events)), store_new)
+    columns = ["message_id", *EVENTS.names, "event_time", "publish_time"]
+    for_each_score_batch(job, topic, dataset, table_name, columns, store_new)
     return table
 
 

@@ -1,6 +1,8 @@
 """The first step of every live job: parse, count, and keep faulty messages as dead letters."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import millis
@@ -14,12 +16,14 @@ from scoremill.operators.parsing import (
     reject_where,
     rejected,
 )
-from scoremill.schemas import BIGINT, REJECTED_MESSAGES, schema_of
+from scoremill.schemas import BIGINT, REJECTED_MESSAGES, extended, schema_of
 from scoremill.sources.topics import Topic
+from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import SnapshotTable
 from scoremill.storage.tables import Table, open_table
-from scoremill.streaming.job import LiveJob
+from scoremill.streaming.job import BatchAction, LiveJob
 
+REJECTED_BY_BATCH = extended(REJECTED_MESSAGES, batch=BIGINT)
 PARSE_COUNTERS = schema_of(parsed_records=BIGINT, parse_errors=BIGINT, untimed_records=BIGINT)
 
 
@@ -55,10 +59,45 @@ def take_in(job: LiveJob, parsed: DataFrame, dataset: str, table_name: str) -> D
 
 def score_events(job: LiveJob, topic: str | Topic, dataset: str, table_name: str) -> DataFrame:
     """The good events of a score topic, placed in time by their attribute."""
+    return take_in(job, _parsed_scores(job, topic, dataset, table_name), dataset, table_name)
+
+
+def for_each_score_batch(
+    job: LiveJob,
+    topic: str | Topic,
+    dataset: str,
+    table_name: str,
+    columns: Sequence[Column | str],
+    action: BatchAction,
+) -> None:
+    """Hand ``columns`` of each batch's good events to ``action``, reading the topic only once.
+
+    Faulty messages go to ``<table_name>_rejected`` under the number of their batch, where a batch
+    that comes again replaces its own.
+    """
+    name = f"{table_name}_rejected"
+    letters = open_table(job.spark, dataset, name, REJECTED_BY_BATCH, partition_by=("batch",))
+    parsed = _parsed_scores(job, topic, dataset, table_name).observe("outcomes", *outcome_counts())
+    slim = parsed.select(
+        "message_id",
+        "reason",
+        F.when(~is_accepted(), F.col("payload")).alias("payload"),
+        F.when(is_accepted(), F.struct(*columns)).alias("event"),
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            letters.replace_partitions(rejected(batch).withColumn("batch", F.lit(batch_id)))
+            action(accepted(batch).select("event.*"), batch_id)
+
+    job.for_each_batch(table_name, slim, split)
+
+
+def _parsed_scores(job: LiveJob, topic: str | Topic, dataset: str, table_name: str) -> DataFrame:
     parsed = parse_score_messages(job.subscribe(topic), job.time_attribute)
     if job.stores_counters:
         add_parse_counters(job, parsed, dataset, f"{table_name}_counters")
     if job.max_ahead is not None:
         too_early = -publish_delay_ms() > millis(job.max_ahead, allow_zero=True)
         parsed = reject_where(parsed, too_early, "from_the_future")
-    return take_in(job, parsed, dataset, table_name)
+    return parsed

@@ -25,7 +25,7 @@ from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import TableInUseError
 from scoremill.storage.upserted import UpsertedTable
-from scoremill.streaming.intake import score_events
+from scoremill.streaming.intake import for_each_score_batch, score_events
 from scoremill.streaming.job import BatchAction, LiveJob
 
 USER_TOTALS = schema_of(user=STRING, total_score=BIGINT, events=BIGINT, last_event=TIMESTAMP)
@@ -89,14 +89,14 @@ def add_hourly_corrections(
     table = team_window_totals(job.spark, dataset, table_name, CORRECTED_HOURS, period=by_hour)
     hour = window_start("event_time", HOUR)
     late = window_start("publish_time", HOUR) > hour
-    changes = score_events(job, topic, dataset, table_name).select(
+    changes = [
         "team",
         hour.alias("window_start"),
         F.when(~late, F.col("score")).alias("on_time_score"),
         F.col("score").alias("total_score"),
         late.cast("long").alias("late_messages"),
-    )
-    job.for_each_batch(table_name, changes, once_per_batch(table, table.add))
+    ]
+    for_each_score_batch(job, topic, dataset, table_name, changes, once_per_batch(table, table.add))
     return table
 
 
@@ -161,6 +161,5 @@ def add_frequent_users(
     def update(batch: DataFrame, after: Commit) -> None:
         table.commit(add_to_frequent_items(table.read(), batch, "user", capacity), after)
 
-    users = score_events(job, topic, dataset, table_name).select("user")
-    job.for_each_batch(table_name, users, once_per_batch(table, update))
+    for_each_score_batch(job, topic, dataset, table_name, ["user"], once_per_batch(table, update))
     return table

@@ -60,6 +60,7 @@ def test_a_late_message_corrects_its_hour_in_place(feed, dataset):
     table = upserts.add_hourly_corrections(job, feed.topic, dataset)
     job.run_available()
     assert_rows(table.read(), [("red", at(0), 5, 5, 0)])
+    assert job.counters == {"parsed_records": 1, "parse_errors": 0}
     feed.deliver(feed.score("red", 2, 0, published=3600))
     run_with_a_crash(feed, upserts.add_hourly_corrections, feed.topic, dataset)
     assert_rows(table.read(), [("red", at(0), 5, 7, 1)])
@@ -175,3 +176,14 @@ def test_stored_counters_survive_crashes_and_use_the_named_attribute(spark, feed
         run_with_a_crash(feed, add_counted_scores)
         counters = SnapshotTable.for_reading(spark, dataset, "scores_counters")
         assert_rows(counters.read(), [(3 * runs, runs, runs)])
+
+
+@pytest.mark.parametrize(
+    "add_to", [upserts.add_hourly_corrections, upserts.add_frequent_users, imports.add_event_import]
+)
+def test_one_subscription_gives_both_the_result_and_its_dead_letters(spark, feed, dataset, add_to):
+    feed.deliver(feed.score("red", 1, 0), feed.message("junk"))
+    run_with_a_crash(feed, add_to, feed.topic, dataset, "result")
+    assert [output.name for output in feed.home.glob("checkpoint/outputs/*")] == ["result"]
+    dead_letters = spark.read.parquet(f"{dataset}/result_rejected")
+    assert_rows(dead_letters, [(2, "junk", "too_few_fields", 0)])
