@@ -13,7 +13,7 @@ that cover all its bytes. Anchors only choose where to look: matches are made on
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +37,17 @@ _CUT_COLUMNS = "n_bytes long, removed_spans array<struct<start:long,end:long>>,
 
 @dataclass(frozen=True)
 class Sizing:
-    """What one task handles at a time. These bound memory, and do not change what is removed.
+    """How much is handled at a time. These bound memory and disk, not what is removed.
 
     An anchor with more than ``segments_per_anchor`` distinct segments would overfill its shard. Its
-    segments are cut into single windows, which are merged again and dealt by their own hash.
+    segments are cut into single windows, which are merged again and dealt by their own hash. The
+    anchors are worked off in ``passes``, each of which frees its files before the next begins.
     """
 
     batch_bytes: int = 4 << 20
     suffixes_per_shard: int = 200_000
     segments_per_anchor: int = 8192
+    passes: int = 2
 
 
 def repeat_groups(
@@ -60,10 +62,7 @@ def repeat_groups(
     with temporary_folder(documents.sparkSession, "repeats") as folder:
         texts = _as_bytes(documents, min_length).select("doc_id", "text")
         batches = StoredBatches.of(texts, sizing.batch_bytes, within=folder)
-        columns = "passage binary, shift long"
-        members = _scan_shards(batches, min_length, sizing, folder, _group_members, columns)
-        start = (F.col("start") + F.col("shift")).alias("start")
-        return settle(members.select("passage", "doc_id", start))
+        return _search(batches, min_length, sizing, _occurrences)
 
 
 def cut_repeats(
@@ -85,13 +84,7 @@ def cut_repeats(
     added = StructType.fromDDL(_CUT_COLUMNS)
     texts = _as_bytes(documents, min_length).drop(*added.names)
     batches = StoredBatches.of(texts, sizing.batch_bytes)
-    with temporary_folder(documents.sparkSession, "repeats") as folder:
-        columns = "first_id long, in_first int, in_later int"
-        covers = _scan_shards(batches, min_length, sizing, folder, _earlier_windows, columns)
-        is_later = F.col("doc_id") > F.col("first_id")
-        windows = F.when(is_later, F.col("in_later")).otherwise(F.col("in_first"))
-        cuts = covers.select("batch", "row", "start", windows.alias("windows"))
-        cuts = settle(cuts.where(F.col("windows") != 0))
+    cuts = _search(batches, min_length, sizing, _cuts)
     schema = StructType([*texts.drop("text").schema, *added]).toNullable()
     return batches.meet(cuts, partial(_cut_batch, min_length, whole_characters), schema)
 
@@ -118,39 +111,72 @@ def _as_bytes(documents: DataFrame, min_length: int) -> DataFrame:
     return documents.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
 
 
-def _scan_shards(
-    batches: StoredBatches,
-    width: int,
-    sizing: Sizing,
-    folder: str,
-    report: Callable[[int, pa.Table, Repeats], pa.Table],
-    columns: str,
+@dataclass(frozen=True)
+class _Pass:
+    """The places of the segments of some anchors, and the distinct ones of those segments."""
+
+    places: DataFrame
+    segments: DataFrame
+    width: int
+    shards: int
+    folder: str
+
+    def scan(self, report: Callable[[pa.Table, Repeats], pa.Table], columns: str) -> DataFrame:
+        """Each place with the ``columns`` that ``report`` makes of the repeats in its segment."""
+        width = self.width
+
+        def scan_shard(shard: pa.Table) -> pa.Table:
+            has_twin = shard["copies"].to_numpy() > 1
+            return report(shard, maximal_repeats(*unpack(shard["segment"]), has_twin, width))
+
+        digest = F.xxhash64("segment").alias("digest")
+        owner = F.pmod(F.xxhash64("anchor"), F.lit(self.shards)).alias("shard")
+        by_shard = self.segments.select("*", digest, owner).groupBy("shard")
+        found = by_shard.applyInArrow(scan_shard, f"anchor long, digest long, {columns}")
+        places = self.places.select("*", digest).drop("segment")
+        # Both sides come straight from a shuffle, so adaptive execution splits a frequent segment.
+        return places.join(settle(found, self.folder), _SEGMENT_KEY)
+
+
+def _search(
+    batches: StoredBatches, width: int, sizing: Sizing, result_of: Callable[[_Pass], DataFrame]
 ) -> DataFrame:
-    """The places of segments, each with the ``columns`` that ``report`` makes of its repeats."""
-    places, segments = _candidates(batches, width, sizing, folder)
-    (suffixes,) = segments.agg(F.sum("suffixes")).first()
-    shards = shard_count(places.sparkSession, suffixes or 0, sizing.suffixes_per_shard)
-
-    def scan(shard: pa.Table) -> pa.Table:
-        has_twin = shard["copies"].to_numpy() > 1
-        return report(width, shard, maximal_repeats(*unpack(shard["segment"]), has_twin, width))
-
-    digest = {"digest": F.xxhash64("segment")}
-    sharded = segments.withColumns(digest | {"shard": F.pmod(F.xxhash64("anchor"), F.lit(shards))})
-    found = sharded.groupBy("shard").applyInArrow(scan, f"anchor long, digest long, {columns}")
-    # Both sides come straight from a shuffle, so adaptive execution splits a frequent segment.
-    return places.withColumns(digest).drop("segment").join(settle(found, folder), _SEGMENT_KEY)
-
-
-def _candidates(
-    batches: StoredBatches, width: int, sizing: Sizing, folder: str
+    """The stored results of all passes over the segments that may hold a repeat."""
+    spark, results = batches.table.sparkSession, []
+    with temporary_folder(spark, "segments") as folder:
+        answers = batches.count_keys(partial(_anchor_keys, width), 1 + width / 4, folder)
+        shared = batches.meet(answers, partial(_shared_segments, width), StructType.fromDDL(_PLACES))
+        shared = settle(shared, folder)
+        for number in range(sizing.passes):
+            share = shared.where(F.pmod("anchor", F.lit(sizing.passes)) == number)
+            with temporary_folder(spark, "pass") as own_folder:
+                places, segments = _uncrowded(share, width, sizing, own_folder)
+                (suffixes,) = segments.agg(F.sum("suffixes")).first()
+                shards = shard_count(spark, suffixes or 0, sizing.suffixes_per_shard)
+                search = _Pass(places, segments, width, shards, own_folder)
+                results.append(settle(result_of(search)))
+    return reduce(DataFrame.union, results)
+
+
+def _occurrences(search: _Pass) -> DataFrame:
+    members = search.scan(_group_members, "passage binary, shift long")
+    return members.select("passage", "doc_id", (F.col("start") + F.col("shift")).alias("start"))
+
+
+def _cuts(search: _Pass) -> DataFrame:
+    """``batch, row, start, windows``: as bits, the windows to cut at each place of a segment."""
+    report = partial(_earlier_windows, search.width)
+    covers = search.scan(report, "first_id long, in_first int, in_later int")
+    is_later = F.col("doc_id") > F.col("first_id")
+    windows = F.when(is_later, F.col("in_later")).otherwise(F.col("in_first")).alias("windows")
+    return covers.select("batch", "row", "start", windows).where(F.col("windows") != 0)
+
+
+def _uncrowded(
+    places: DataFrame, width: int, sizing: Sizing, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Every place of a segment that may hold a repeat, and the distinct ones of those segments."""
-    answers = batches.count_keys(partial(_anchor_keys, width), 1 + width / 4, folder)
-    columns = StructType.fromDDL(_PLACES)
-    places = settle(batches.meet(answers, partial(_shared_segments, width), columns), folder)
+    """The places and their distinct segments, with crowded anchors cut into single windows."""
     segments = settle(_merged(places, width), folder)
-
     sizes = segments.groupBy("anchor").count()
     crowded = settle(sizes.where(F.col("count") > sizing.segments_per_anchor), folder)
     if crowded.isEmpty():
@@ -218,7 +244,7 @@ def _excerpts(content: np.ndarray, positions: np.ndarray, lengths: np.ndarray) -
     return pack(padded_rows(content, positions, width)[wanted], offsets_of(lengths))
 
 
-def _group_members(_width: int, shard: pa.Table, repeats: Repeats) -> pa.Table:
+def _group_members(shard: pa.Table, repeats: Repeats) -> pa.Table:
     content, offsets = unpack(shard["segment"])
     positions = offsets[repeats.strings] + repeats.starts
     passages = _excerpts(content, positions, repeats.per_occurrence(repeats.lengths))
