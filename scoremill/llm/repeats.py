@@ -7,8 +7,8 @@
    for maximal repeats with all their occurrences (see ``suffix_arrays``).
 4. What a shard found in a segment goes back to every place where that segment stands.
 
-Repeats are maximal within their segments, so a long one is found as a chain of overlapping groups
-that cover all its bytes. Anchors only choose where to look: matches are made on the bytes.
+A shard sees a long repeat as a chain of overlapping pieces that cover all its bytes, and
+``repeat_groups`` joins them again. Anchors only choose where to look: matches are made on bytes.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from scoremill.llm.frames import broadcast_if_small, settle, shard_count
 from scoremill.llm.segments import MAX_WINDOWS, cut_segments
 from scoremill.llm.suffix_arrays import MAX_STRING_BYTES, Repeats, maximal_repeats, padded_rows
 from scoremill.llm.tasks import lists, offsets_of, pack, unpack
+from scoremill.operators.skew import join_group_summary
 from scoremill.schemas import require_columns
 from scoremill.storage.scratch import temporary_folder
 
@@ -53,16 +54,17 @@ class Sizing:
 def repeat_groups(
     documents: DataFrame, min_length: int = 50, sizing: Sizing = Sizing()
 ) -> DataFrame:
-    """``passage, doc_id, start``: every occurrence of each repeat of at least ``min_length`` bytes.
+    """``group_id, length, doc_id, start``: all occurrences of each repeat of ``min_length`` bytes.
 
-    ``passage`` is the repeated bytes and names the group; ``start`` counts UTF-8 bytes from 0.
-    Repeats within one text count, and so do repeated rows. Null and short texts and rows without an
-    id give no rows, and other columns are ignored.
+    ``length`` and ``start`` count UTF-8 bytes. A repeat reaches as far as its occurrences agree;
+    where a long stretch of it also occurs elsewhere, that stretch is a group of its own and divides
+    it. Repeats within one text count, and so do repeated rows. Null and short texts and rows
+    without an id give no rows, and other columns are ignored.
     """
     with temporary_folder(documents.sparkSession, "repeats") as folder:
         texts = _as_bytes(documents, min_length).select("doc_id", "text")
         batches = StoredBatches.of(texts, sizing.batch_bytes, within=folder)
-        return _search(batches, min_length, sizing, _occurrences)
+        return settle(_chained(_search(batches, min_length, sizing, _occurrences, folder)))
 
 
 def cut_repeats(
@@ -139,14 +141,18 @@ class _Pass:
 
 
 def _search(
-    batches: StoredBatches, width: int, sizing: Sizing, result_of: Callable[[_Pass], DataFrame]
+    batches: StoredBatches,
+    width: int,
+    sizing: Sizing,
+    result_of: Callable[[_Pass], DataFrame],
+    within: str | None = None,
 ) -> DataFrame:
     """The stored results of all passes over the segments that may hold a repeat."""
     spark, results = batches.table.sparkSession, []
     with temporary_folder(spark, "segments") as folder:
         answers = batches.count_keys(partial(_anchor_keys, width), 1 + width / 4, folder)
-        shared = batches.meet(answers, partial(_shared_segments, width), StructType.fromDDL(_PLACES))
-        shared = settle(shared, folder)
+        columns = StructType.fromDDL(_PLACES)
+        shared = settle(batches.meet(answers, partial(_shared_segments, width), columns), folder)
         for number in range(sizing.passes):
             share = shared.where(F.pmod("anchor", F.lit(sizing.passes)) == number)
             with temporary_folder(spark, "pass") as own_folder:
@@ -154,13 +160,39 @@ def _search(
                 (suffixes,) = segments.agg(F.sum("suffixes")).first()
                 shards = shard_count(spark, suffixes or 0, sizing.suffixes_per_shard)
                 search = _Pass(places, segments, width, shards, own_folder)
-                results.append(settle(result_of(search)))
+                results.append(settle(result_of(search), within))
     return reduce(DataFrame.union, results)
 
 
 def _occurrences(search: _Pass) -> DataFrame:
     members = search.scan(_group_members, "passage binary, shift long")
-    return members.select("passage", "doc_id", (F.col("start") + F.col("shift")).alias("start"))
+    return members.select(
+        F.md5("passage").alias("group_id"),
+        F.length("passage").alias("length"),
+        "doc_id",
+        (F.col("start") + F.col("shift")).alias("start"),
+    )
+
+
+def _chained(pieces: DataFrame) -> DataFrame:
+    """Join the groups that overlap and whose occurrences form the same pattern, only shifted."""
+    origins = pieces.groupBy("group_id").agg(F.min("start").alias("origin"))
+    place = F.xxhash64("doc_id", F.col("start") - F.col("origin")).cast("decimal(20,0)")
+    along = Window.partitionBy("pattern").orderBy("origin", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        join_group_summary(pieces, origins, ["group_id"])
+        .groupBy("group_id", "origin", (F.col("origin") + F.col("length")).alias("end"))
+        .agg(F.sum(place).alias("pattern"))
+        .withColumn("after_gap", F.col("origin") > reached)
+        .withColumn("chain", F.count_if("after_gap").over(along))
+        .groupBy("pattern", "chain")
+        .agg(
+            F.min_by("group_id", F.struct("origin", "end")).alias("group_id"),
+            (F.max("end") - F.min("origin")).alias("length"),
+        )
+    )
+    return join_group_summary(pieces.drop("length"), chains, ["group_id"]).select(*pieces.columns)
 
 
 def _cuts(search: _Pass) -> DataFrame:
@@ -299,7 +331,8 @@ def _window_runs(cuts: pa.Table, offsets: np.ndarray, width: int) -> tuple[np.nd
     windows = cuts["windows"].to_numpy().astype("<u4")
 
     def set_bits(masks: np.ndarray) -> np.ndarray:
-        rows, bits = np.divmod(np.flatnonzero(np.unpackbits(masks.view("u1"), bitorder="little")), 32)
+        is_set = np.unpackbits(masks.view("u1"), bitorder="little").view(bool)
+        rows, bits = np.divmod(np.flatnonzero(is_set), 32)
         return np.sort(positions[rows] + bits)
 
     return set_bits(windows & ~(windows << 1)), set_bits(windows & ~(windows >> 1)) + width

@@ -91,12 +91,14 @@ def test_the_edges_of_a_match(spark):
     assert by_id(cuts, "removed_spans") == [[], [], [], [], [(0, 10)], [], [(0, 5)]]
 
 
-def test_a_group_lists_all_occurrences(spark):
-    passage = "fifty bytes of text that three documents all share"
-    texts = [f"1{passage}2", prose(40, 1), f"345{passage}6{passage}", passage]
-    groups = repeat_groups(documents_of(spark, texts))
-    assert sorted(map(tuple, groups.collect())) == [
-        (passage.encode(), doc_id, start) for doc_id, start in [(0, 1), (2, 3), (2, 54), (3, 0)]
+def test_a_group_has_its_whole_length_and_all_occurrences(spark):
+    short, long = "fifty bytes of text that three documents all share", prose(400, 2)
+    texts = [f"1{short}2", f"({long})", f"345{short}6{short}", short, f"[[{long}]", prose(40, 1)]
+    groups = repeat_groups(documents_of(spark, texts)).groupBy("group_id", "length")
+    places = groups.agg(F.sort_array(F.collect_list(F.struct("doc_id", "start"))))
+    assert sorted(places.drop("group_id").collect()) == [
+        (50, [(0, 1), (2, 3), (2, 54), (3, 0)]),
+        (len(long.encode()), [(1, 1), (4, 2)]),
     ]
 
 
