@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.llm.frames import settle
+from scoremill.llm.frames import array_literal, settle
 from scoremill.storage.scratch import temporary_folder
 
 # The filters travel to every task inside the plan. This is room for some four million keys.
@@ -38,8 +38,7 @@ class BloomLevel:
 
     def accepts(self, key: Column) -> Column:
         """True for all keys that the level holds, and for a few others."""
-        # One string is far cheaper to hand over than a literal per word; Spark folds it once.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
+        words = array_literal(self.words)
         places = _bit_places(key, self.depth, self.hashes, len(self.words))
         return reduce(and_, (F.bit_get(F.get(words, word), bit) == 1 for word, bit in places))
 

@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def readable_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def array_literal(numbers: Sequence[int]) -> Column:
+    """A constant array of longs. One string is far cheaper to hand over than a literal for each."""
+    texts = F.split(F.lit(",".join(map(str, numbers))), ",") if numbers else F.array()
+    return texts.cast("array<long>")
+
+
 def settle(rows: DataFrame, within: str | None = None, *, large_rows: bool = False) -> DataFrame:
     """Write rows to shared storage, free the shuffle files that made them, and read them back."""
     settings = _INTERMEDIATE_TABLES | (LARGE_ROWS if large_rows else {})

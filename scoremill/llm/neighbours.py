@@ -1,19 +1,14 @@
-"""Approximate nearest neighbours from a permutation index.
+"""Approximate nearest neighbours from a permutation index (see ``permutations``).
 
-Close vectors see the same pivots in much the same order. So a vector is described by its nearest
-pivots, and posted with its rank in the inverted file of each. A query reads only the files of its
-own nearest pivots, ranks vectors by Spearman's footrule distance, and measures true distances in
-that order (Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted
-Files", 2008).
-
-Vectors are dealt to shards by a hash of their id, so shards are even however many are alike. Every
-block of queries visits every shard, and only each shard's best few rows are shuffled on.
+The first few pivots also divide the vectors into *cells*, each around the nearest of them. A cell
+is split into shards by a hash of the id, so shards are even however many vectors are alike. A query
+visits its nearest cells first, and further ones in later rounds for as long as they bring finds.
+Clustered vectors are therefore searched in few cells, and vectors without structure in most.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -21,148 +16,154 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremill.llm.frames import settle
-from scoremill.llm.tasks import counting_up, lists, offsets_of, ship_library
+from scoremill.llm.frames import array_literal, settle
+from scoremill.llm.permutations import Shard, nearest_pivots
+from scoremill.llm.tasks import lists, ship_library
 from scoremill.schemas import require_columns
+from scoremill.storage.scratch import temporary_folder
 
-_VECTORS_AT_ONCE = 2048
+_FINDS = "query_id long, vec_id long, score double, visit long"
+_FINDS_DTYPE = [("query_id", "i8"), ("vec_id", "i8"), ("score", "f8"), ("visit", "i8")]
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and stored rows of ``vec_id, embedding, prefix`` with their nearest pivots."""
+    """The pivots, and stored rows of ``vec_id, embedding, prefix, cell``."""
 
     pivots: np.ndarray
     prefix_length: int
+    n_cells: int
+    shard_size: int
     entries: DataFrame
-    shard_size: int = 8192
-    block_size: int = 4096
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = 1024, prefix_length: int = 96) -> Self:
+    def build(
+        cls,
+        vectors: DataFrame,
+        n_pivots: int = 1024,
+        prefix_length: int = 96,
+        shard_size: int = 8192,
+    ) -> Self:
         """Index every usable row of ``vec_id, embedding``. The pivots are a sample of them.
 
         A row takes no part if its id is null, or if its vector is null, zero, holds a null or a
         number that is not finite, or has another length than most vectors have. Other columns are
-        ignored. An empty table gives an index in which nothing is found.
+        ignored. An empty table gives an index in which nothing is found. A task meets about
+        ``shard_size`` vectors, and at most about as many queries, at a time.
         """
+        ship_library(vectors.sparkSession)
         usable = _usable(vectors)
         lengths = usable.groupBy(F.array_size("embedding").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        dimension = commonest["length"] if commonest else 0
+        dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        usable = usable.where(F.array_size("embedding") == dimension)
         # Twice as many are drawn as needed, since copies of a vector are of no use as pivots.
-        sample = _of_length(usable, dimension).orderBy(F.xxhash64("vec_id")).limit(2 * n_pivots)
+        sample = usable.orderBy(F.xxhash64("vec_id")).limit(2 * n_pivots)
         drawn = _matrix(sample.toArrow()["embedding"], dimension)
-        distinct = np.sort(np.unique(drawn, axis=0, return_index=True)[1])
-        pivots = drawn[distinct[:n_pivots]]
+        pivots = drawn[np.sort(np.unique(drawn, axis=0, return_index=True)[1])[:n_pivots]]
+
         prefix_length = min(prefix_length, len(pivots))
-        return cls(pivots, prefix_length, settle(_described(usable, pivots, prefix_length)))
+        n_cells = min(math.ceil(rows / shard_size), len(pivots))
+        described = {
+            "prefix": _pivot_order(pivots, prefix_length),
+            "cell": _pivot_order(pivots[:n_cells], 1)[0],
+        }
+        entries = settle(usable.withColumns(described))
+        return cls(pivots, prefix_length, n_cells, shard_size, entries)
 
     def search(self, queries: DataFrame, k: int = 10, patience: float = 4.0) -> DataFrame:
         """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, but for its own id.
 
         ``score`` is the Euclidean distance in double precision, and ties go to the smaller id. No
-        number of candidates is fixed: in each shard a query measures on until it has gone
-        ``patience`` times as deep as its last find. Queries are usable as indexed rows are. Of rows
-        that share an id, the nearest is the neighbour and the least vector is the query.
-        """
-        return self._search(queries, k, partial(_by_footrule, len(self.pivots), k, patience))
+        number of cells or candidates is fixed: through both, a query goes on until it is
+        ``patience`` times as deep as its last find. Infinite patience measures every distance.
 
-    def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """Like ``search``, by measuring every distance."""
-        return self._search(queries, k, partial(_by_brute_force, k))
+        Queries are usable as indexed rows are. A repeated row is one neighbour, and of queries that
+        share an id the least vector is asked.
+        """
+        distinct = (
+            _usable(queries)
+            .where(F.array_size("embedding") == self.pivots.shape[1])
+            .groupBy("vec_id")
+            .agg(F.min("embedding").alias("embedding"))
+        )
+        described = {
+            "prefix": _pivot_order(self.pivots, self.prefix_length),
+            "cells": _pivot_order(self.pivots[: self.n_cells], self.n_cells),
+        }
+        with temporary_folder(queries.sparkSession, "neighbours") as folder:
+            pending = settle(distinct.withColumns(described), folder)
+            shards = self._parts_of_cells(self.entries)
+            depth = math.ceil(min(patience**2, self.n_cells))
+            best = _best(self._visit(pending, range(depth), shards, k, patience), k)
+            while depth < self.n_cells:
+                best = settle(best, folder)
+                pending = settle(_still_finding(pending, best, k, depth / patience), folder)
+                if pending.isEmpty():
+                    break
+                visits = range(depth, depth := min(2 * depth, self.n_cells))
+                finds = self._visit(pending, visits, shards, k, patience)
+                best = _best(best.drop("rank").unionByName(finds), k)
+            return settle(best.select("query_id", "rank", "vec_id", "score"))
 
     def recall(self, queries: DataFrame, k: int = 10, patience: float = 4.0) -> float:
         """The share of the queries' true neighbours that ``search`` finds; 1 if there are none."""
         found = self.search(queries, k, patience).withColumnRenamed("rank", "hit")
-        both = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
+        both = self.search(queries, k, math.inf).join(found, ["query_id", "vec_id"], "left")
         hits, wanted = both.agg(F.count("hit"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
-    def _search(
-        self, queries: DataFrame, k: int, search_shard: Callable[..., Iterator[tuple]]
+    def _parts_of_cells(self, rows: DataFrame) -> Column:
+        """Into how many parts of the shard size the rows of a ``cell`` have to be dealt."""
+        sizes = dict(rows.groupBy("cell").count().collect())
+        parts = [math.ceil(sizes.get(cell, 0) / self.shard_size) for cell in range(self.n_cells)]
+        return F.get(array_literal(parts), F.col("cell"))
+
+    def _visit(
+        self, queries: DataFrame, visits: range, shards: Column, k: int, patience: float
     ) -> DataFrame:
-        distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        asked = settle(_described(distinct, self.pivots, self.prefix_length))
-        shards = max(1, math.ceil(self.entries.count() / self.shard_size))
-        blocks = max(1, math.ceil(asked.count() / self.block_size))
-        entries = self.entries.select("*", _one_of(shards, "shard"), _all_of(blocks, "block"))
-        asked = asked.select("*", _all_of(shards, "shard"), _one_of(blocks, "block"))
-
-        def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-            rows = search_shard(shard.sort_by("vec_id"), block) if len(shard) and len(block) else ()
-            found = np.fromiter(rows, [("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
-            return pa.table({name: found[name].copy() for name in found.dtype.names})
-
-        # A cell is few bytes but much work, so Spark must not merge the partitions by their size.
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = (
-            side.repartition(partitions, "shard", "block").groupBy("shard", "block")
-            for side in (entries, asked)
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        return (
-            left.cogroup(right)
-            .applyInArrow(search_cell, "query_id long, vec_id long, score double")
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
+        """What each query finds in every shard of its ``visits``-nearest cells."""
+        cells = F.posexplode(F.slice("cells", visits.start + 1, len(visits))).alias("visit", "cell")
+        visitors = queries.select("vec_id", "embedding", "prefix", cells)
+        visitors = visitors.withColumn("visit", F.col("visit") + visits.start)
+        blocks = self._parts_of_cells(visitors)
+        sides = (
+            self.entries.select("*", _one_of(shards, "shard"), _all_of(blocks, "block")),
+            visitors.select("*", _all_of(shards, "shard"), _one_of(blocks, "block")),
         )
+        # A meeting is few bytes but much work, so Spark must not merge partitions by their size.
+        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        meeting = ("cell", "shard", "block")
+        left, right = (side.repartition(partitions, *meeting).groupBy(*meeting) for side in sides)
+        return left.cogroup(right).applyInArrow(_searcher(len(self.pivots), k, patience), _FINDS)
 
 
-class InvertedFiles:
-    """For each pivot, the vectors that have it among their nearest, and at which rank."""
-
-    def __init__(self, prefixes: np.ndarray, n_pivots: int):
-        self._size, self._length = prefixes.shape
-        by_pivot = prefixes.ravel().argsort(kind="stable")
-        self._vectors, self._ranks = np.divmod(by_pivot.astype(np.int32), self._length)
-        self._offsets = offsets_of(np.bincount(prefixes.ravel(), minlength=n_pivots))
-
-    def footrule(self, prefix: np.ndarray) -> np.ndarray:
-        """Each vector's summed differences in rank; a pivot that a prefix lacks ranks after it."""
-        sizes = self._offsets[prefix + 1] - self._offsets[prefix]
-        postings = np.repeat(self._offsets[prefix], sizes) + counting_up(sizes)
-        later_rank = np.maximum(self._ranks[postings], np.repeat(np.arange(self._length), sizes))
-        shared = np.bincount(self._vectors[postings], self._length - later_rank, self._size)
-        return self._length * (self._length + 1) - 2 * shared.astype(np.int64)
-
-
-def _by_footrule(
-    n_pivots: int, k: int, patience: float, shard: pa.Table, block: pa.Table
-) -> Iterator[tuple[int, int, float]]:
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    files = InvertedFiles(_matrix(shard["prefix"]), n_pivots)
-    queries = block["vec_id"].to_numpy(), _matrix(block["embedding"]), _matrix(block["prefix"])
-    for query_id, query, prefix in zip(*queries, strict=True):
-        ranked = files.footrule(prefix).argsort(kind="stable")
-        ranked = ranked[ids[ranked] != query_id]
-        distances, best, depth = np.empty(0), np.empty(0, int), math.ceil(patience * k)
-        while len(distances) < min(depth, len(ranked)):
-            further = ranked[len(distances) : depth]
-            distances = np.append(distances, _distances(vectors[further], query))
-            best = _nearest(distances, ids[ranked[:depth]], k)
-            depth = math.ceil(patience * (best.max() + 1)) if len(best) == k else 2 * depth
-        yield from ((query_id, ids[ranked[place]], distances[place]) for place in best)
+def _searcher(n_pivots: int, k: int, patience: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def columns(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        return rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), _matrix(rows["prefix"])
 
+    def search(entries: pa.Table, queries: pa.Table) -> pa.Table:
+        finds = []
+        if len(entries) and len(queries):
+            shard = Shard(*columns(entries.sort_by("vec_id")), n_pivots)
+            for *query, visit in zip(*columns(queries), queries["visit"].to_numpy(), strict=True):
+                nearest = zip(*shard.search(*query, k, patience), strict=True)
+                finds += [(query[0], vec_id, score, visit) for vec_id, score in nearest]
+        found = np.array(finds, _FINDS_DTYPE)
+        return pa.table({name: found[name].copy() for name in found.dtype.names})
 
-def _by_brute_force(k: int, shard: pa.Table, block: pa.Table) -> Iterator[tuple[int, int, float]]:
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    queries = block["vec_id"].to_numpy(), _matrix(block["embedding"])
-    for query_id, query in zip(*queries, strict=True):
-        others = ids != query_id
-        other_ids, distances = ids[others], _distances(vectors, query)[others]
-        best = _nearest(distances, other_ids, k)
-        yield from ((query_id, other_ids[place], distances[place]) for place in best)
+    return search
 
 
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(vectors - query).sum(axis=1))
+def _best(finds: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return finds.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _nearest(distances: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` nearest different ids."""
-    order = np.lexsort((ids, distances))
-    return order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+def _still_finding(queries: DataFrame, best: DataFrame, k: int, early_visits: float) -> DataFrame:
+    """The queries that did not make all their ``k`` best finds in the early visits."""
+    early = best.where(F.col("visit") + 1 <= early_visits).groupBy("query_id").count()
+    content = early.where(F.col("count") == k).select(F.col("query_id").alias("vec_id"))
+    return queries.join(content, "vec_id", "left_anti")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -174,23 +175,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & is_finite & is_nonzero)
 
 
-def _of_length(vectors: DataFrame, dimension: int) -> DataFrame:
-    return vectors.where(F.array_size("embedding") == dimension)
-
-
-def _described(usable: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
-    """Add ``prefix``: the numbers of each vector's nearest pivots, nearest first."""
-    ship_library(usable.sparkSession)
-    half_squares = np.square(pivots).sum(axis=1) / 2
+def _pivot_order(pivots: np.ndarray, count: int) -> Column:
+    """The numbers of the ``count`` pivots that are nearest to ``embedding``, nearest first."""
 
     @F.arrow_udf("array<int>")
-    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
-        parts = np.array_split(_matrix(embeddings), len(embeddings) // _VECTORS_AT_ONCE + 1)
-        orders = ((half_squares - part @ pivots.T).argsort(axis=1) for part in parts)
-        prefixes = np.concatenate([order[:, :length].astype(np.int32) for order in orders])
-        return lists(prefixes.ravel(), np.arange(len(prefixes) + 1) * length)
+    def pivot_order(embeddings: pa.Array) -> pa.Array:
+        orders = nearest_pivots(_matrix(embeddings), pivots, count)
+        return lists(orders.ravel(), np.arange(len(orders) + 1) * count)
 
-    return _of_length(usable, pivots.shape[1]).withColumn("prefix", nearest_pivots("embedding"))
+    return pivot_order("embedding")
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
@@ -199,9 +192,9 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), width)
 
 
-def _one_of(count: int, name: str) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(count)).alias(name)
+def _one_of(count: Column, name: str) -> Column:
+    return F.pmod(F.hash("vec_id"), count).alias(name)
 
 
-def _all_of(count: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+def _all_of(count: Column, name: str) -> Column:
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))).alias(name)

@@ -1,13 +1,14 @@
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scoremill.llm import queries
-from scoremill.llm.neighbours import InvertedFiles, PermutationIndex
+from scoremill.llm.neighbours import PermutationIndex
+from scoremill.llm.permutations import InvertedFiles
 from tests.llm.corpora import rows_of
+from tests.metering import metered
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -43,16 +44,29 @@ def test_recall_and_scores_on_the_samples(spark, data_root, scale):
         assert row.score == pytest.approx(distance, rel=1e-14)
 
 
-def test_recall_over_many_shards_and_blocks_with_a_third_alike(spark):
+def test_recall_over_many_cells_without_structure_and_with_a_third_alike(spark):
     vectors = np.random.default_rng(2).normal(size=(6000, 32))
     vectors[::3] = vectors[0]
     table = rows_of(spark, list(enumerate(vectors.tolist())), VECTORS)
-    index = replace(PermutationIndex.build(table), shard_size=2000, block_size=25)
+    index = PermutationIndex.build(table, shard_size=100)
     assert index.recall(table.where("vec_id % 100 = 0")) >= 0.95
     ties = index.search(table.where("vec_id = 9")).orderBy("rank").collect()
     assert [row.vec_id for row in ties] == [0, 3, 6, *range(12, 31, 3)]
 
 
+def test_clustered_vectors_are_searched_in_few_cells(spark):
+    draw = np.random.default_rng(3)
+    vectors = 20 * draw.normal(size=(40, 8)).repeat(100, axis=0) + draw.normal(size=(4000, 8))
+    table = rows_of(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index, asked = PermutationIndex.build(table, shard_size=20), table.where("vec_id < 150")
+    with metered(spark) as records:
+        found = set(index.search(asked).collect())
+    with metered(spark) as all_records:
+        exact = set(index.search(asked, patience=math.inf).collect())
+    assert records["shuffled"] < all_records["shuffled"] / 3
+    assert len(found & exact) >= 0.98 * len(exact)
+
+
 def test_unusable_vectors_repeats_and_clashing_columns(spark):
     usable = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (2, [1.0, 1.0]), (3, [1.0, -1.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
