@@ -10,8 +10,8 @@ advance together and share one model, so that a step is a few array operations.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -39,8 +39,7 @@ _FULL_RANGE, _LEAST_RANGE = 2**63 - 1, 2**31
 _GUIDE_SHIFT = 8
 
 
-@dataclass(frozen=True)
-class _Prediction:
+class _Prediction(NamedTuple):
     """For each position: its row of order 1, and the slot, guess and confidence of order 2."""
 
     row: np.ndarray
@@ -57,63 +56,70 @@ class _MixingModel:
         self._rows = min(alphabet, _ORDER_1_CELLS // alphabet)
         self._pair_counts = np.zeros(self._rows * alphabet, np.int32)
         self._guesses = np.zeros(_ORDER_2_SLOTS, np.int32)
-        self._weights = np.full(_CONFIDENCES, 8)
+        self._weights = np.full(_CONFIDENCES, 8, np.int32)
         self._remix()
 
     def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Prediction:
         slot = (before_last * 40503 + last) & (_ORDER_2_SLOTS - 1)
-        entry = self._guesses.take(slot).astype(np.int64)
+        entry = self._guesses.take(slot)
         return _Prediction(np.minimum(last, self._rows - 1), slot, entry >> 2, entry & 3)
 
-    def interval(self, prediction: _Prediction, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def interval(self, prediction: _Prediction, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start and width of each symbol in the mixed distribution."""
-        weight = self._weights.take(prediction.confidence)
-        rest, guessed = _WHOLE_WEIGHT - weight, weight << _BASE_BITS
         cell = prediction.row * self._alphabet + symbol
         low, high = self._bounds.take(cell), self._bounds[1:].take(cell)
-        start = (low & (_BASE - 1)) * rest + guessed * (symbol > prediction.guess)
-        return start, (high - low) * rest + guessed * (symbol == prediction.guess)
+        weight = self._weights.take(prediction.confidence)
+        return _mixed(low, high, weight, symbol, prediction.guess)
 
-    def symbol_at(self, prediction: _Prediction, point: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds each point."""
+    def find(self, prediction: _Prediction, point: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The symbol whose interval holds each point, and the start and width of that interval."""
         if self._guide is None:
             entries = np.diff((self._bounds - 1) >> _GUIDE_SHIFT)
-            self._guide = np.repeat(np.arange(len(entries), dtype=np.int32), entries)
+            (cells,) = (entries > 0).nonzero()
+            self._guide = np.repeat(cells.astype(np.int32), entries[cells])
         weight = self._weights.take(prediction.confidence)
         rest, first_cell = _WHOLE_WEIGHT - weight, prediction.row * self._alphabet
         guess_start = (self._bounds.take(first_cell + prediction.guess) & (_BASE - 1)) * rest
         unmixed = np.minimum(point, np.maximum(guess_start, point - (weight << _BASE_BITS)))
-        unit = (unmixed // rest + (prediction.row << _BASE_BITS)).astype(np.int32)
-        cell = self._guide.take(unit >> _GUIDE_SHIFT).astype(np.int64)
-        (further,) = (self._bounds[1:].take(cell) <= unit).nonzero()
-        cell[further] = self._bounds[1:].searchsorted(unit[further], "right")
-        return cell - first_cell
+        unit = unmixed // rest + (prediction.row << _BASE_BITS)
+
+        cell = self._guide.take(unit >> _GUIDE_SHIFT)
+        high = self._bounds[1:].take(cell)
+        (further,) = (high <= unit).nonzero()
+        further = further[unit[further].argsort()]
+        next_cell = self._bounds.searchsorted(unit[further], "right")
+        cell[further], high[further] = next_cell - 1, self._bounds[next_cell]
+        symbol = cell - first_cell
+        return symbol, *_mixed(self._bounds.take(cell), high, weight, symbol, prediction.guess)
 
     def learn(self, prediction: _Prediction, symbol: np.ndarray, width: np.ndarray, step: int):
         """Take in a round of symbols, which ended at ``step``, and the widths that they got."""
-        np.add.at(self._pair_counts, prediction.row * self._alphabet + symbol, np.int32(1))
+        if step <= _REMIX_STEPS[-1]:
+            np.add.at(self._pair_counts, prediction.row * self._alphabet + symbol, np.int32(1))
         if step in _REMIX_STEPS:
             self._remix()
 
         confidence = prediction.confidence
         (hits,) = (symbol == prediction.guess).nonzero()
         # A weight moves to the mean share that order 2 had in the probability of what came.
-        credit = (self._weights[confidence[hits]] << _TOTAL_BITS) // width[hits]
+        credit = (self._weights.astype(np.int64)[confidence[hits]] << _TOTAL_BITS) // width[hits]
         earned = np.bincount(confidence[hits], credit, _CONFIDENCES).astype(np.int64)
-        trials = np.bincount(confidence, minlength=_CONFIDENCES)
-        self._weights = np.clip((earned + 16 * self._weights) // (trials + 16), 1, _WHOLE_WEIGHT - 1)
+        trials = np.array([np.count_nonzero(confidence == level) for level in range(_CONFIDENCES)])
+        mean = (earned + 16 * self._weights) // (trials + 16)
+        self._weights = mean.clip(1, _WHOLE_WEIGHT - 1).astype(np.int32)
 
         # A wrong guess loses confidence, and is replaced once it has none.
-        entry = np.where(confidence, (prediction.guess << 2) + confidence - 1, symbol << 2)
-        entry[hits] = symbol[hits] << 2 | np.minimum(confidence[hits] + 1, _CONFIDENCES - 1)
+        fresh, weakened = symbol << 2, (prediction.guess << 2) + confidence - 1
+        entry = fresh + (weakened - fresh) * (confidence > 0)
+        entry[hits] = fresh[hits] | np.minimum(confidence[hits] + 1, _CONFIDENCES - 1)
         self._guesses.put(prediction.slot, entry)
 
     def _remix(self) -> None:
-        """Lay out the mixture of orders 0 and 1, row after row. Every symbol gets a unit or more."""
+        """Lay out the mixture of orders 0 and 1, row after row. No symbol gets an empty share."""
         counts = self._pair_counts.reshape(self._rows, self._alphabet)
         overall = 2 * counts.sum(axis=0, dtype=np.int64) + 1
         order_0 = ((overall << _BASE_BITS) // overall.sum()).astype(np.int32)
-        (cells,) = self._pair_counts.nonzero()
+        (cells,) = (self._pair_counts > 0).nonzero()
         rows = cells // self._alphabet
         seen = counts.sum(axis=1, dtype=np.int64)
         novel = 2 * np.bincount(rows, minlength=self._rows) + 1
@@ -144,7 +150,7 @@ def encode(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     additions, cursor = np.zeros((steps + 2, lanes), np.int64), np.arange(lanes)
 
     for first, stop in _rounds(steps):
-        before_last, last, coded = _with_history(grid, first, stop)
+        before_last, last, coded = (grid[first + row : stop + row].ravel() for row in range(3))
         prediction = model.predict(before_last, last)
         starts, widths = model.interval(prediction, coded)
         for start, width in zip(starts.reshape(-1, lanes), widths.reshape(-1, lanes), strict=True):
@@ -175,25 +181,23 @@ def decode(words: np.ndarray, lengths: np.ndarray, count: int, alphabet: int) ->
     cursor = offsets_of(lengths)[:-1] + 1
     code = words[cursor - 1].astype(np.int64) << _WORD_BITS | words[cursor]
     span = np.full(lanes, _FULL_RANGE)
-    before_last = last = np.zeros(lanes, np.int64)
 
     for first, stop in _rounds(steps):
-        widths = []
+        outcomes = []
         for step in range(first, stop):
-            prediction = model.predict(before_last, last)
+            prediction = model.predict(grid[step], grid[step + 1])
             unit = span >> _TOTAL_BITS
-            before_last, last = last, model.symbol_at(prediction, code // unit)
-            start, width = model.interval(prediction, last)
+            point = (code // unit).astype(np.int32)
+            grid[step + 2], start, width = model.find(prediction, point)
             code -= unit * start
             span = unit * width
             (narrow,) = (span < _LEAST_RANGE).nonzero()
-            cursor[narrow] += 1
-            code[narrow] = code[narrow] << _WORD_BITS | words.take(cursor[narrow])
+            cursor[narrow] = following = cursor[narrow] + 1
+            code[narrow] = code[narrow] << _WORD_BITS | words[following]
             span[narrow] <<= _WORD_BITS
-            grid[step + 2] = last
-            widths.append(width)
-        *history, coded = _with_history(grid, first, stop)
-        model.learn(model.predict(*history), coded, np.concatenate(widths), stop)
+            outcomes.append((*prediction, width))
+        *predicted, widths = map(np.concatenate, zip(*outcomes, strict=True))
+        model.learn(_Prediction(*predicted), grid[first + 2 : stop + 2].ravel(), widths, stop)
     return grid[2:].T.ravel()[:count]
 
 
@@ -203,10 +207,13 @@ def _empty_grid(count: int) -> np.ndarray:
     return np.zeros((2 + -(-count // lanes), lanes), np.int32)
 
 
-def _with_history(grid: np.ndarray, first: int, stop: int) -> tuple[np.ndarray, ...]:
-    """The symbols two before, one before and at each position of some steps."""
-    rows = grid[first : stop + 2].astype(np.int64)
-    return rows[:-2].ravel(), rows[1:-1].ravel(), rows[2:].ravel()
+def _mixed(
+    low: np.ndarray, high: np.ndarray, weight: np.ndarray, symbol: np.ndarray, guess: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and width of an interval of orders 0 and 1, once the guess has got its weight."""
+    rest, guessed = _WHOLE_WEIGHT - weight, weight << _BASE_BITS
+    start = (low & (_BASE - 1)) * rest + guessed * (symbol > guess)
+    return start, (high - low) * rest + guessed * (symbol == guess)
 
 
 def _rounds(steps: int) -> Iterator[tuple[int, int]]:

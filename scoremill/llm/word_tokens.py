@@ -2,6 +2,7 @@
 
 import json
 import re
+import string
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -15,7 +16,7 @@ from scoremill.llm.tasks import offsets_of, pack, unpack
 from scoremill.llm.token_ids import ID_DTYPE
 
 _CACHED_WORDS = 1_100_000
-_WORDS_A_CALL = 256
+_WORDS_A_CALL = 64
 
 
 class TextEncoder:
@@ -52,8 +53,7 @@ class WordwiseEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(self._respelled(texts))
         words = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = unpack(distinct.take(words.indices), ID_DTYPE)
+        ids, word_offsets = unpack(self._look_up(words.dictionary).take(words.indices), ID_DTYPE)
         return ids, word_offsets[split.offsets.to_numpy()]
 
     def _respelled(self, texts: pa.Array) -> pa.Array:
@@ -65,16 +65,38 @@ class WordwiseEncoder(TextEncoder):
                 return pc.if_else(has_special, texts, respelled)
         return respelled
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        found = pa.array(list(map(self._known.get, words)), pa.binary())
-        is_new = found.is_null()
-        new_words = words[is_new.to_numpy(zero_copy_only=False)]
-        encoded = self._encode_words(new_words)
-        self._known.update(zip(new_words, encoded.to_numpy(zero_copy_only=False), strict=True))
-        return pc.replace_with_mask(found, is_new, encoded)
+        spellings = words.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, spellings)), pa.binary())
+        is_new, text = found.is_null(), words.view(pa.string())
+        is_a_to_z = pc.and_(pc.ascii_is_alpha(text), pc.ascii_is_lower(text))
+        is_bare = pc.and_(is_a_to_z, self._keeps_a_to_z)
+        for wanted, encode in (
+            (pc.and_(is_new, is_bare), self._encode_bare_words),
+            (pc.and_not(is_new, is_bare), self._encode_words),
+        ):
+            new_words = spellings[wanted.to_numpy(zero_copy_only=False)]
+            encoded = encode(new_words)
+            self._known.update(zip(new_words, encoded.to_numpy(zero_copy_only=False), strict=True))
+            found = pc.replace_with_mask(found, wanted, encoded)
+        return found
+
+    def _encode_bare_words(self, words: np.ndarray) -> pa.Array:
+        """Words that reach the tokenizer's model unchanged go straight to it."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.decode())]
+            ends.append(len(ids))
+        return pack(np.array(ids, ID_DTYPE), np.array(ends))
+
+    @cached_property
+    def _keeps_a_to_z(self) -> bool:
+        """Whether the steps before the model leave a run of the letters a to z as it is."""
+        direct = self._tokenizer.model.tokenize(string.ascii_lowercase)
+        return [token.id for token in direct] == self._ids(string.ascii_lowercase)
 
     def _encode_words(self, words: np.ndarray) -> pa.Array:
         """A call costs more than a word, so many words go into one, each followed by a mark."""
@@ -86,7 +108,7 @@ class WordwiseEncoder(TextEncoder):
 
     @cached_property
     def _mark_id(self) -> int:
-        """A line feed, which no word holds, made a token of its own in this copy of the tokenizer."""
+        """A line feed, which no word holds, made a token in this copy of the tokenizer."""
         self._tokenizer.add_special_tokens(["\n"])
         return self._tokenizer.token_to_id("\n")
 
