@@ -14,12 +14,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from scoremill.llm.frames import broadcast_if_small, readable_text, settle
-from scoremill.llm.tasks import ship_library
+from scoremill.llm.tasks import lists, offsets_of, ship_library
 from scoremill.schemas import require_columns
 from scoremill.storage import files
 from scoremill.storage.scratch import temporary_folder
@@ -102,16 +103,16 @@ def train_toxicity_model(
     ship_library(spark)
     with temporary_folder(spark, "toxicity") as folder:
         chosen = settle(_sampled_labels(documents, labels, max_training_rows), folder)
-        rows, toxic_rows = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        texts = documents.select("doc_id", readable_text().alias("text"))
-        examples = texts.join(broadcast_if_small(chosen), "doc_id").select("text", "label")
+        texts = documents.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
+        # The sample is stored, so that training scans the corpus only once.
+        examples = settle(texts.select(readable_text().alias("text"), "label"), folder)
+        rows, toxic_rows = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         telling = _telling_grams(examples, max_features, folder) if 0 < toxic_rows < rows else {}
         if not telling:
             odds = (toxic_rows + 0.5) / (rows - toxic_rows + 1)
             return ToxicityModel([], [], [], float(np.log(odds)))
         unfitted = ToxicityModel(list(telling), list(telling.values()), [], 0.0)
-        vectors = _scaled_vectors(examples, unfitted)
-        vectors = settle(vectors.repartition(spark.sparkContext.defaultParallelism), folder)
+        vectors = settle(_scaled_vectors(examples, unfitted), folder)
         # Standardising the features would undo their scaling.
         regression = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=60)
         fitted = regression.fit(vectors)
@@ -207,9 +208,13 @@ def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     """``label, features`` as MLlib takes them."""
     ratios = np.array(model.ratios)
 
-    @F.udf(VectorUDT(), useArrow=False)
-    def scaled(text: str) -> SparseVector:
-        present = model.present(text)
-        return SparseVector(len(ratios), present, ratios[present])
+    @F.arrow_udf(VectorUDT())
+    def scaled(texts: pa.Array) -> pa.Array:
+        present = [model.present(text.as_py()).astype(np.int32) for text in texts]
+        numbers, offsets = np.concatenate(present), offsets_of(list(map(len, present)))
+        is_dense, size = np.zeros(len(texts), np.int8), np.full(len(texts), len(ratios), np.int32)
+        parts = is_dense, size, lists(numbers, offsets), lists(ratios[numbers], offsets)
+        vectors = pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
+        return vectors.cast(to_arrow_type(VectorUDT()))
 
     return examples.select("label", scaled("text").alias("features"))
