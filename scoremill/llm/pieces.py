@@ -7,7 +7,7 @@ does not fit its left neighbour, and mark dead ends in a bitfield so that none i
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -30,11 +30,11 @@ _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NO_PIECE = float("-inf")
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
-# What a worker remembers, and how much it decodes at once. They bound memory, not results.
+# What a worker remembers, and how much it takes on at once. They bound memory, not results.
 _CACHED_WORDS = 600_000
 _CACHED_WORD_LENGTH = 32
 _CACHED_PAIRS = 200_000
-_DECODED_BYTES = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 def encode_texts(documents: DataFrame, model_path: str, *, packed: bool = False) -> DataFrame:
@@ -109,9 +109,18 @@ class PieceCodec:
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each row of ids."""
-        rows = ids_to_arrow(*ids_from_arrow(token_ids), packed=True)
-        parts = [self._decode_rows(rows[part]) for part in slices(rows, _DECODED_BYTES)]
-        return pa.chunked_array(parts, pa.string()).combine_chunks()
+        ids, offsets = ids_from_arrow(token_ids)
+        content, starts = unpack(self._surfaces.take(ids))
+        # Byte pieces do not join across a control id, so the bytes are read in stretches.
+        cuts = np.union1d(offsets, np.flatnonzero(self._kinds[ids] == _Kind.CONTROL))
+        stretches = [_read_utf8(stretch) for stretch in pack(content, starts[cuts]).to_pylist()]
+        texts = ["".join(stretches[a:b]) for a, b in pairwise(np.searchsorted(cuts, offsets))]
+        if self._adds_space:
+            first_visible = np.searchsorted(starts, starts[offsets[:-1]], "right") - 1
+            for row, first in enumerate(first_visible):
+                if texts[row] and self._kinds[ids[first]] == _Kind.NORMAL:
+                    texts[row] = texts[row].removeprefix(" ")
+        return pa.array(texts, pa.string())
 
     def _encode_text(self, text: str) -> bytes:
         spaced = (f" {text}" if text and self._adds_space else text).replace(" ", SPACE)
@@ -181,20 +190,6 @@ class PieceCodec:
 
         return fits
 
-    def _decode_rows(self, rows: pa.Array) -> pa.Array:
-        ids, offsets = unpack(rows, ID_DTYPE)
-        content, starts = unpack(self._surfaces.take(ids))
-        # Byte pieces do not join across a control id, so the bytes are read in stretches.
-        cuts = np.union1d(offsets, np.flatnonzero(self._kinds[ids] == _Kind.CONTROL))
-        stretches = [_read_utf8(stretch) for stretch in pack(content, starts[cuts]).to_pylist()]
-        texts = ["".join(stretches[a:b]) for a, b in pairwise(np.searchsorted(cuts, offsets))]
-        if self._adds_space:
-            first_visible = np.searchsorted(starts, starts[offsets[:-1]], "right") - 1
-            for row, first in enumerate(first_visible):
-                if texts[row] and self._kinds[ids[first]] == _Kind.NORMAL:
-                    texts[row] = texts[row].removeprefix(" ")
-        return pa.array(texts, pa.string())
-
 
 def merge_characters(text: str, scores: dict[str, float]) -> list[str]:
     """Merge neighbours into the best-scored piece, leftmost first, until no two form a piece."""
@@ -223,8 +218,10 @@ def _with_codec(
     codec = rows.sparkSession.sparkContext.broadcast(PieceCodec(model_path))
 
     @F.arrow_udf(result_type)
-    def sentencepiece(values: pa.Array) -> pa.Array:
-        return work(codec.value, values)
+    def sentencepiece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices(values, _BYTES_AT_ONCE):
+                yield work(codec.value, values[part])
 
     return sentencepiece(argument)
 
