@@ -23,8 +23,8 @@ def total(values: Column | str) -> Column:
     values = F.col(values) if isinstance(values, str) else values
     upper = F.try_sum(F.call_function("div", values, F.lit(_HALF_WORD)))
     lower = F.try_sum(values % _HALF_WORD)
-    in_full = (upper.cast("decimal(20,0)") * _HALF_WORD + lower).try_cast("long")
-    attempt = F.when(upper == 0, lower).otherwise(in_full)
+    carried = F.try_add(upper, F.shiftright(lower, 32))
+    attempt = F.try_multiply(carried, F.lit(_HALF_WORD)) + lower.bitwiseAND(_HALF_WORD - 1)
     return F.when(F.count(values) == 0, 0).otherwise(fail_on_overflow(attempt))
 
 

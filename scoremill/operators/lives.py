@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoremill.functions.time import MINUTE, floor_div, millis
+from scoremill.operators.skew import join_group_summary
 from scoremill.storage.scratch import materialize
 
 MINUTE_MS = millis(MINUTE)
@@ -41,7 +42,7 @@ def covering_lives(events: DataFrame, rosters: DataFrame, rank: Column) -> DataF
     classes = with_end(rosters).groupBy("team").agg(F.collect_set(_cell_ms()).alias("classes"))
     offset = F.pmod("timestamp", "cell_ms")
     return (
-        events.join(materialize(classes), "team")
+        join_group_summary(events, classes, ["team"])
         .withColumn("cell_ms", F.explode("classes"))
         .withColumn("cell", floor_div(F.col("timestamp"), F.col("cell_ms")))
         .join(materialize(divided.distinct()), _CELL, "left")
