@@ -126,7 +126,8 @@ class LiveJob:
         """The rows, plus one row for each progress mark that has a time and nothing else."""
         files.make_folder(self.spark, self._marks)
         marks = self.spark.readStream.text(self._marks)
-        mark_time = F.timestamp_millis(F.col("value").cast("long") + self._hold_ms).alias(time_column)
+        mark_ms = F.col("value").cast("long") + self._hold_ms
+        mark_time = F.timestamp_millis(mark_ms).alias(time_column)
         return rows.unionByName(marks.select(mark_time), allowMissingColumns=True)
 
     def allowance(self, lateness: timedelta) -> timedelta:

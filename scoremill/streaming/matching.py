@@ -94,8 +94,12 @@ def match_plays(
 
 
 def _once_each(messages: DataFrame, side: str, lateness: timedelta) -> DataFrame:
-    """Drop redeliveries and progress marks. Only message ids are kept, and nothing is delayed."""
-    message_id = f"{side}_message_id"
+    """Drop redeliveries and progress marks. Grouping merges copies before they are shuffled.
+
+    It also holds a message back until the watermark has passed it, so that the join need keep only
+    those within reach. With ``dropDuplicatesWithinWatermark`` both would keep every open message.
+    """
     clocked = with_clock(messages, "publish_time", lateness, name=f"{side}_clock")
-    first_copies = clocked.drop("publish_time").dropDuplicatesWithinWatermark([message_id])
-    return first_copies.where(F.col(message_id).isNotNull())
+    clocked = clocked.drop("publish_time")
+    copies = F.count(f"{side}_message_id").alias("copies")
+    return clocked.groupBy(*clocked.columns).agg(copies).where(F.col("copies") > 0).drop("copies")
