@@ -8,8 +8,6 @@ every key of the universe that the cascade was built over (Larisch et al., "CRLi
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +36,13 @@ class BloomLevel:
 
     def accepts(self, key: Column) -> Column:
         """True for all keys that the level holds, and for a few others."""
-        words = array_literal(self.words)
-        places = _bit_places(key, self.depth, self.hashes, len(self.words))
-        return reduce(and_, (F.bit_get(F.get(words, word), bit) == 1 for word, bit in places))
+
+        def is_set(seed: Column) -> Column:
+            word, bit = _bit_place(key, seed, len(self.words))
+            return F.bit_get(F.get(array_literal(self.words), word), bit) == 1
+
+        # A loop over the seeds puts the filter into the plan once, not once for each of them.
+        return F.forall(_seeds(self.depth, self.hashes), is_set)
 
 
 @dataclass(frozen=True)
@@ -85,17 +87,23 @@ def build_cascade(
 
 
 def _filled_level(keys: DataFrame, depth: int, hashes: int, size: int) -> BloomLevel:
-    places = _bit_places(F.col("key"), depth, hashes, size)
-    bits = F.array(*[F.struct(word.alias("word"), bit.alias("bit")) for word, bit in places])
-    words = keys.select(F.inline(bits)).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))"))
+    word, bit = _bit_place(F.col("key"), F.col("seed"), size)
+    words = (
+        keys.withColumn("seed", F.explode(_seeds(depth, hashes)))
+        .select(word.alias("word"), bit.alias("bit"))
+        .groupBy("word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))"))
+    )
     filled = dict(words.collect())
     return BloomLevel(depth, hashes, tuple(filled.get(word, 0) for word in range(size)))
 
 
-def _bit_places(key: Column, depth: int, hashes: int, size: int) -> list[tuple[Column, Column]]:
-    """For each hash function, the word and the bit in it that stand for the key."""
-    values = (F.xxhash64(F.lit(depth * _MOST_HASHES + number), key) for number in range(hashes))
-    return [
-        (F.pmod(F.shiftright(value, 6), F.lit(size)).cast("int"), value.bitwiseAND(63).cast("int"))
-        for value in values
-    ]
+def _seeds(depth: int, hashes: int) -> Column:
+    first = depth * _MOST_HASHES
+    return array_literal(range(first, first + hashes))
+
+
+def _bit_place(key: Column, seed: Column, size: int) -> tuple[Column, Column]:
+    """The word, and the bit in it, that stand for the key under one hash function."""
+    value = F.xxhash64(seed, key)
+    return F.pmod(F.shiftright(value, 6), F.lit(size)).cast("int"), value.bitwiseAND(63).cast("int")

@@ -2,17 +2,22 @@
 
 Every rule that could fit a URL is one of a few keys: a suffix of its host followed by a prefix of
 its path. Those keys, over the whole corpus, are the universe of a Bloom filter cascade, which then
-tells exactly which of them are rules. Judging is a projection, so no page is ever shuffled and a
-host with most of the pages costs nothing extra. Everything here is a Spark expression.
+tells exactly which of them are rules. Suffixes are looked up first, in a cascade of their own, so
+that paths are tried only under hosts that have rules.
+
+Judging is a projection, so no page is ever shuffled and a host with most of the pages costs nothing
+extra. Everything here is a Spark expression.
 """
 
 import string
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.llm.bloom_cascade import MAX_BYTES, CascadeTooLargeError, build_cascade
-from scoremill.llm.frames import settle
+from scoremill.llm.bloom_cascade import MAX_BYTES, BloomCascade, CascadeTooLargeError, build_cascade
+from scoremill.llm.frames import array_literal, settle
 from scoremill.operators.skew import join_group_summary
 from scoremill.schemas import require_columns
 
@@ -40,11 +45,11 @@ def judge_urls(
         raise ValueError(f"the default verdict is {ALLOW} or {BLOCK}, not {default!r}")
     rules = settle(_tidy_rules(rules))
     located = pages.drop("rule", "verdict").withColumns(_host_and_path())
-    keys = _candidate_keys(rules)
+    shapes = _RuleShapes.of(rules)
     try:
-        judged = _look_up(located, keys, rules, max_filter_bytes)
+        judged = _look_up(located, shapes, rules, max_filter_bytes)
     except CascadeTooLargeError:
-        judged = _join(located, keys, rules)
+        judged = _join(located, shapes, rules)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
@@ -59,47 +64,79 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _tidy_rules(rules: DataFrame) -> DataFrame:
-    """``key, labels, path_length, verdict`` of each rule that can fit a URL."""
+    """``suffix, key, verdict`` of each rule that can fit a URL."""
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     usable = host.rlike("^[^/]+$") & path.rlike("^(/|$)") & F.col("verdict").isin(ALLOW, BLOCK)
-    shapes = rules.where(usable).groupBy(
-        F.concat(host, path).alias("key"),
-        F.size(F.split(host, r"\.")).alias("labels"),
-        F.length(path).alias("path_length"),
-    )
+    keyed = rules.where(usable).groupBy(host.alias("suffix"), F.concat(host, path).alias("key"))
     is_blocked = F.bool_or(F.col("verdict") == BLOCK)
-    return shapes.agg(F.when(is_blocked, BLOCK).otherwise(ALLOW).alias("verdict"))
-
-
-def _candidate_keys(rules: DataFrame) -> Column:
-    """A URL's keys, winner first: one for each count of labels and path length that rules have."""
-    ranked = []
-    for labels, path_length in rules.select("labels", "path_length").distinct().collect():
-        suffix = F.substring_index("host", ".", -labels)
-        key = F.concat(suffix, F.left("path", F.lit(path_length)))
-        sizes = F.length(key).alias("length"), F.length(suffix).alias("host_length")
-        ranked.append(F.struct(*sizes, key.alias("key")))
-    if not ranked:
-        return F.array().cast("array<string>")
-    return F.sort_array(F.array(*ranked), asc=False)["key"]
-
-
-def _look_up(located: DataFrame, keys: Column, rules: DataFrame, max_bytes: int) -> DataFrame:
-    """One cascade tells rules from other keys, and a second tells blocking rules from the rest."""
-    universe = located.select(F.explode(keys).alias("key"))
-    listed = build_cascade(rules, universe, located.count(), max_bytes)
+    return keyed.agg(F.when(is_blocked, BLOCK).otherwise(ALLOW).alias("verdict"))
+
+
+@dataclass(frozen=True)
+class _RuleShapes:
+    """The counts of host labels and the lengths of paths that occur in rules."""
+
+    label_counts: list[int]
+    path_lengths: list[int]
+
+    @classmethod
+    def of(cls, rules: DataFrame) -> Self:
+        sizes = F.size(F.split("suffix", r"\.")), F.length("key") - F.length("suffix")
+        return cls(*map(sorted, rules.agg(*map(F.collect_set, sizes)).first()))
+
+    def suffixes(self) -> Column:
+        """The suffixes of ``host`` that could be a rule's."""
+
+        def suffix(labels: Column) -> Column:
+            return F.call_function("substring_index", "host", F.lit("."), -labels.cast("int"))
+
+        return F.array_distinct(F.transform(array_literal(self.label_counts), suffix))
+
+    def keys(self, suffixes: Column) -> Column:
+        """``rank, key`` for each suffix with each prefix of ``path``. The greatest rank wins."""
+        lengths = F.filter(array_literal(self.path_lengths), lambda n: n <= F.length("path"))
+
+        def under(suffix: Column) -> Column:
+            def ranked(length: Column) -> Column:
+                rank = F.struct(F.length(suffix) + length, F.length(suffix))
+                key = F.concat(suffix, F.left("path", length.cast("int")))
+                return F.struct(rank.alias("rank"), key.alias("key"))
+
+            return F.transform(lengths, ranked)
+
+        return F.flatten(F.transform(suffixes, under))
+
+
+def _look_up(
+    located: DataFrame, shapes: _RuleShapes, rules: DataFrame, max_bytes: int
+) -> DataFrame:
+    """Cascades tell which suffixes have rules, which keys are rules, and which rules block."""
+    n_pages = located.count()
+
+    def cascade_of(listed: str, candidates: Column) -> BloomCascade:
+        # A plain explode would earn a filter, for which Spark would make the candidates again.
+        universe = located.select(F.explode_outer(candidates).alias("key"))
+        return build_cascade(rules.select(listed).toDF("key"), universe, n_pages, max_bytes)
+
+    has_rules = cascade_of("suffix", shapes.suffixes())
+    keys = shapes.keys(F.filter(shapes.suffixes(), has_rules.contains))
+    is_rule = cascade_of("key", keys["key"])
     blocks = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, rules.count(), max_bytes)
+
+    fitting = F.filter(keys, lambda candidate: is_rule.contains(candidate["key"]))
     rule = F.col("rule")
-    return located.withColumn("rule", F.get(F.filter(keys, listed.contains), 0)).withColumn(
+    return located.withColumn("rule", F.array_max(fitting)["key"]).withColumn(
         "verdict", F.when(blocks.contains(rule), BLOCK).when(rule.isNotNull(), ALLOW)
     )
 
 
-def _join(located: DataFrame, keys: Column, rules: DataFrame) -> DataFrame:
-    candidates = located.select("host", "path", F.posexplode(keys).alias("place", "key"))
+def _join(located: DataFrame, shapes: _RuleShapes, rules: DataFrame) -> DataFrame:
+    suffixes = located.select("host", "path", F.explode(shapes.suffixes()).alias("suffix"))
     winners = (
-        candidates.join(rules, "key")
+        join_group_summary(suffixes, rules.select("suffix").distinct(), ["suffix"], "left_semi")
+        .select("host", "path", F.inline(shapes.keys(F.array("suffix"))))
+        .join(rules, "key")
         .groupBy("host", "path")
-        .agg(F.min_by("key", "place").alias("rule"), F.min_by("verdict", "place").alias("verdict"))
+        .agg(F.max_by("key", "rank").alias("rule"), F.max_by("verdict", "rank").alias("verdict"))
     )
     return join_group_summary(located, winners, ["host", "path"], "left")

@@ -11,6 +11,7 @@ from scoremill.llm.bloom_cascade import MAX_BYTES, CascadeTooLargeError, build_c
 from scoremill.llm.url_filter import judge_urls
 from tests.comparison import assert_same_tables
 from tests.llm.corpora import rows_of
+from tests.metering import executed_plan
 
 PAGES = "page_id long, url string"
 RULES = "host string, path string, verdict string"
@@ -103,6 +104,15 @@ def test_thousands_of_rules_against_a_plain_search(spark):
     assert judged(spark, urls, [(*rule, verdict) for rule, verdict in rules.items()]) == expected
 
 
+def test_the_plan_does_not_grow_with_the_shapes_of_the_rules(spark):
+    shapes = [("a." * labels, "x" * length) for labels in range(6) for length in range(150)]
+    rules = [(f"{labels}test", f"/{path}", "block") for labels, path in shapes]
+    pages = rows_of(spark, [(1, "x://b.a.a.test/xxxy"), (2, "x://a.example/x")], PAGES)
+    result = judge_urls(pages, rows_of(spark, rules, RULES)).select("page_id", "rule")
+    assert executed_plan(result).count("substring_index(") == 1
+    assert sorted(result.collect()) == [(1, "a.a.test/xxx"), (2, None)]
+
+
 def test_the_sample_against_sql(spark, sample_capture):
     with duckdb.connect() as connection:
         connection.register("pages", queries.read_table(spark, sample_capture, "pages").toArrow())
