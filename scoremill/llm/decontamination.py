@@ -10,7 +10,7 @@ two of its names do not become one. Everything here is a Spark expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoremill.llm.frames import broadcast_if_small, settle, without_ids
+from scoremill.llm.frames import settle, sieved, without_ids
 from scoremill.schemas import require_columns
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -69,9 +69,7 @@ def find_contamination(
     item_windows = settle(_item_windows(benchmark, window))
     widths = [width for (width,) in item_windows.select("width").distinct().collect()] or [window]
     templates = _with_template(documents.select("doc_id", "text").dropna(subset="doc_id"))
-    matches = _matching_windows(
-        templates, broadcast_if_small(item_windows, _MAX_BROADCAST_WINDOWS), widths
-    )
+    matches = _matching_windows(_windows(templates, F.lit(widths)), item_windows)
     covered = F.col("matched_tokens")
     return (
         _covered_tokens(_trusted_windows(matches))
@@ -170,25 +168,27 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _matching_windows(
-    templates: DataFrame, item_windows: DataFrame, widths: list[int]
-) -> DataFrame:
-    """The windows that a document shares with an item, and what each slot was and is now."""
+def _matching_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The windows that a document shares with an item, and what each slot was and is now.
+
+    A benchmark too large to broadcast is joined by a shuffle. The corpus's windows are many times
+    its size, so only those that pass a sieve of the benchmark's hashes take part in it.
+    """
 
     def filled(slot: Column) -> Column:
         now = F.get("words", slot["offset"]).alias("now")
         return F.struct(slot["kind"].alias("kind"), slot["was"].alias("was"), now)
 
-    return (
-        _windows(templates, F.lit(widths))
-        .join(item_windows, ["hash", "width"])
-        .select(
-            "doc_id",
-            "item_id",
-            "item_tokens",
-            (F.col("place") - F.col("start")).alias("alignment"),
-            F.struct("start", "width", F.transform("slots", filled).alias("slots")).alias("window"),
-        )
+    if item_windows.count() <= _MAX_BROADCAST_WINDOWS:
+        item_windows = F.broadcast(item_windows)
+    else:
+        windows = sieved(windows, item_windows, "hash")
+    return windows.join(item_windows, ["hash", "width"]).select(
+        "doc_id",
+        "item_id",
+        "item_tokens",
+        (F.col("place") - F.col("start")).alias("alignment"),
+        F.struct("start", "width", F.transform("slots", filled).alias("slots")).alias("window"),
     )
 
 

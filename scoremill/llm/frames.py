@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from scoremill.storage.scratch import materialize
 # At a few numbers a row, this many rows make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A sieve has at most 2**21 words of 64 bits, and a hash sets up to four bits in one of them.
+_SIEVE_ADDRESS_BITS, _SIEVE_BITS_A_HASH = 21, 4
+
 _INTERMEDIATE_TABLES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -50,6 +54,22 @@ def broadcast_if_small(settled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(settled) if settled.count() <= max_rows else settled
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, hashes: str) -> DataFrame:
+    """All rows whose 64-bit hash is among the wanted, and a few others, without shuffling them.
+
+    The sieve is a blocked Bloom filter, broadcast as a table whose size has a fixed bound. With ten
+    million wanted hashes, about one other row in a hundred passes; with more, more do.
+    """
+    word = F.shiftrightunsigned(hashes, 64 - _SIEVE_ADDRESS_BITS)
+    places = (F.shiftright(hashes, 6 * n).bitwiseAND(63) for n in range(_SIEVE_BITS_A_HASH))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (F.bitwise_not("sieve_bits").bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(sieve), passes).drop("sieve_word", "sieve_bits")
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the unwanted. Few ids cost no shuffle of text."""
     ids = broadcast_if_small(settle(unwanted.select("doc_id")))

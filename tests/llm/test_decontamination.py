@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from scoremill.llm import decontamination, queries
 from scoremill.llm.decontamination import drop_contaminated, flag_contamination
+from scoremill.session import session_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, rows_of
+from tests.metering import metered
 
 QUESTION = (
     "{a} walks {x} {unit} with {b} before noon, and then {a} walks {y} {unit} more while {b} "
@@ -66,6 +68,17 @@ def test_the_best_covered_item_is_named_and_ties_go_to_the_least_id(spark, bench
     assert by_id(flags, "n_items", "item_id", "coverage") == [(2, 1, 1.0), (2, 3, 1.0), (1, 1, 1.0)]
 
 
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(
+    spark, benchmark, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", 0)
+    documents = documents_of(spark, [amid_prose(asked(), 50_000), prose(50_000, 3)])
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided), metered(spark) as records:
+        assert by_id(flag_contamination(documents, benchmark), "contaminated") == [True, False]
+    assert records["shuffled"] < 2000
+
+
 def test_odd_rows_and_clashing_columns(spark, benchmark):
     rows = [*enumerate(ODD_TEXTS), (None, asked()), (50, asked()), (50, asked())]
     clashing = {name: F.lit("x") for name in ("item_id", "words", "template", "hash")}
