@@ -5,12 +5,13 @@ levels of a vantage-point tree deal the distinct fingerprints to overlapping sha
 carries the tree on to its leaves. Every close pair meets in some leaf, so the groups are exact.
 """
 
-from collections.abc import Iterator
+import math
+import pickle
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -20,12 +21,13 @@ from scoremill.llm.vantage_trees import close_pairs, least_linked, shard_tree
 from scoremill.operators.skew import join_group_summary
 from scoremill.operators.team_links import connected_components
 from scoremill.schemas import require_columns
+from scoremill.storage.scratch import temporary_folder
 
 SEED = 42
 
 # The sample only balances the shards: no link depends on it.
 _SAMPLED_PER_SHARD = 128
-_MOST_SAMPLED = 1 << 17
+_POINTS_DEALT_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -83,16 +85,26 @@ def drop_near_duplicates(
 
 
 def fingerprint_groups(
-    fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 1 << 16
+    fingerprints: DataFrame, max_distance: int = 3, shard_size: int = 1 << 16, fan_out: int = 64
 ) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id, fingerprint``.
 
-    ``shard_size`` is how many distinct fingerprints a task should get. Once the sample that plans
-    the shards has reached its bound, shards grow instead of multiplying.
+    ``shard_size`` is how many distinct fingerprints a task should get. Shards are divided in
+    rounds until they are that small, and a round shrinks them by at most ``fan_out``. So neither a
+    task nor a sample grows with the corpus.
     """
+    ship_library(fingerprints.sparkSession)
+    if fan_out < 2:
+        raise ValueError("a round must shrink the shards by a factor of 2 or more")
     points = settle(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = _spanning_links(_in_shards(points, max_distance, shard_size), max_distance)
-    roots = connected_components(links).toDF("first_id", "root")
+    sharded, size = points.withColumn("shard", F.lit(0).cast("long")), points.count()
+    with temporary_folder(fingerprints.sparkSession, "shards") as folder:
+        while size > shard_size:
+            smaller = max(shard_size, size // fan_out)
+            sharded = settle(_divided(sharded, max_distance, size, smaller, folder), folder)
+            size = smaller
+        links = _spanning_links(sharded, max_distance)
+        roots = connected_components(links).toDF("first_id", "root")
     groups = points.join(roots, "first_id", "left").select(
         "fingerprint", F.coalesce("root", "first_id").alias("component_id")
     )
@@ -111,23 +123,37 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "big", signed=True)
 
 
-def _in_shards(points: DataFrame, reach: int, shard_size: int) -> DataFrame:
-    """Add ``shard``. A point near a boundary comes once for each side."""
-    spark = points.sparkSession
-    ship_library(spark)
-    rate = min(1.0, _SAMPLED_PER_SHARD / shard_size, _MOST_SAMPLED / max(1, points.count()))
-    sample = points.select("fingerprint").sample(rate, SEED).toArrow()
-    tree = shard_tree(_unsigned(sample), reach, min(shard_size, _SAMPLED_PER_SHARD))
-    shared_tree = spark.sparkContext.broadcast(tree)
+def _divided(sharded: DataFrame, reach: int, size: int, smaller: int, folder: str) -> DataFrame:
+    """Deal shards of about ``size`` points to ``smaller`` ones, by a tree for each.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            routes = shared_tree.value.route(_unsigned(batch), np.arange(len(batch)))
-            shards, rows = zip(*routes, strict=True)
-            shard = np.repeat(shards, [len(members) for members in rows])
-            yield batch.take(np.concatenate(rows)).append_column("shard", pa.array(shard))
-
-    return points.mapInArrow(deal, "fingerprint long, first_id long, shard long")
+    A point near a boundary goes to both sides. The trees are stored, so that a task that is run
+    again deals as the others did.
+    """
+    per_shard = min(smaller, _SAMPLED_PER_SHARD)
+
+    def plan(sample: pa.Table) -> pa.Table:
+        tree = shard_tree(_unsigned(sample), reach, per_shard)
+        return pa.table({"shard": sample["shard"][:1], "tree": [pickle.dumps(tree)]})
+
+    def deal(points: pa.Table, planned: pa.Table) -> pa.Table:
+        rows = np.arange(len(points))
+        # A shard that the sample missed is small, and stays whole.
+        routes = [(0, rows)]
+        if len(points) and len(planned):
+            routes = pickle.loads(planned["tree"][0].as_py()).route(_unsigned(points), rows)
+        branches, members = zip(*routes, strict=True)
+        branch = pa.array(np.repeat(branches, list(map(len, members))), pa.int64())
+        dealt = points.drop_columns("part").take(np.concatenate(members))
+        return dealt.append_column("branch", branch)
+
+    sample = sharded.sample(per_shard / smaller, SEED)
+    trees = settle(_spread(sample, "shard").applyInArrow(plan, "shard long, tree binary"), folder)
+    parts = F.lit(math.ceil(size / _POINTS_DEALT_AT_ONCE))
+    points = sharded.withColumn("part", F.pmod(F.hash("fingerprint"), parts))
+    trees = trees.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    meetings = _spread(points, "shard", "part").cogroup(_spread(trees, "shard", "part"))
+    dealt = meetings.applyInArrow(deal, "fingerprint long, first_id long, shard long, branch long")
+    return dealt.withColumn("shard", F.xxhash64("shard", "branch")).drop("branch")
 
 
 def _spanning_links(sharded: DataFrame, reach: int) -> DataFrame:
@@ -139,10 +165,13 @@ def _spanning_links(sharded: DataFrame, reach: int) -> DataFrame:
         least = ids[least_linked(len(ids), close_pairs(_unsigned(shard), reach))]
         return pa.table({"high": ids, "low": least}).filter(ids != least)
 
-    # A shard is few bytes but much work, so Spark must not merge the partitions by their size.
-    partitions = int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_shard = sharded.repartition(partitions, "shard").groupBy("shard")
-    return by_shard.applyInArrow(link, "high long, low long")
+    return _spread(sharded, "shard").applyInArrow(link, "high long, low long")
+
+
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups that are few bytes but much work, whose partitions Spark must not merge by size."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).groupBy(*keys)
 
 
 def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scoremill.llm import queries
+from scoremill.llm import queries, simhash
 from scoremill.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicate_groups
 from scoremill.llm.vantage_trees import close_pairs, shard_tree
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, edited, prose, rows_of
@@ -62,11 +62,13 @@ def test_no_shard_outgrows_its_size_even_in_a_dense_cluster():
     assert max(len(rows) for _, rows in routes) < 500
 
 
-def test_groups_are_exact_across_many_shards(spark):
+@pytest.mark.parametrize("fan_out", [64, 4])
+def test_groups_are_exact_across_many_shards(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(simhash, "_POINTS_DEALT_AT_ONCE", 700)
     points = hard_points()
     signed = points.view(np.int64).tolist()
     rows = rows_of(spark, list(enumerate(signed)), "doc_id long, fingerprint long")
-    groups = fingerprint_groups(rows, shard_size=500)
+    groups = fingerprint_groups(rows, shard_size=500, fan_out=fan_out)
     assert by_id(groups, "component_id") == plain_components(points)
 
 
