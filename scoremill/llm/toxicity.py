@@ -1,8 +1,10 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-An n-gram's feature is zero if a text lacks it, and otherwise the logarithm of how much likelier it
-is in toxic texts. A logistic regression then weighs these features (Wang and Manning, "Baselines
-and Bigrams", 2012). Characters, unlike words, carry over to inflected and disguised spellings.
+An n-gram gives two features. Its *presence* catches a single insult in a text of any length, and
+the *rate* at which it recurs catches wording that is harmless once but telling where it piles up.
+Each is scaled by the logarithm of how much greater it is in toxic texts, and a logistic regression
+then weighs them (Wang and Manning, "Baselines and Bigrams", 2012). Characters, unlike words, carry
+over to inflected and disguised spellings.
 """
 
 import json
@@ -29,6 +31,11 @@ GRAM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.5
 
 _HASH_BITS = 22
+_ROLL = np.uint32(0x01000193)
+# A feature's number is twice the hash of its n-gram, plus its kind.
+_PRESENCE, _RATE = 0, 1
+# A rate counts recurrences a page, in a text imagined somewhat longer so that tiny ones stay calm.
+_PAGE_CHARACTERS, _PRIOR_CHARACTERS = 2000, 500
 _CHARACTERS_AT_ONCE = 1 << 20
 # Texts that every n-gram is imagined to occur in, shared between the classes by their size.
 _PRIOR_TEXTS = 2.0
@@ -38,21 +45,25 @@ _SIGNIFICANT = 10.83
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed n-grams, with the log-count ratio and the learned weight of each."""
+    """Features of hashed n-grams, with the log-count ratio and the learned weight of each."""
 
-    grams: list[int]
+    features: list[int]
     ratios: list[float]
     weights: list[float]
     intercept: float
 
-    def present(self, text: str) -> np.ndarray:
-        """The ascending numbers of the model's n-grams that the text holds."""
+    def measure(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending places of the model's features that the text has, and their values."""
         found = [grams[self._is_used.take(grams)] for grams in _hashed_grams(text)]
-        return np.searchsorted(self._grams, np.unique(np.concatenate(found)))
+        features, values = _features_of(np.concatenate(found), len(text))
+        places = self._features.searchsorted(features)
+        is_known = self._features.take(places, mode="clip") == features
+        return places[is_known], values[is_known]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be toxic."""
-        sums = np.array([self._effects[self.present(text.as_py())].sum() for text in texts])
+        measured = (self.measure(text.as_py()) for text in texts)
+        sums = np.array([self._effects[places] @ values for places, values in measured])
         return np.exp(-np.logaddexp(0, -(sums + self.intercept)))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -65,8 +76,8 @@ class ToxicityModel:
         return cls(**json.loads(files.read_text(spark, path)))
 
     @cached_property
-    def _grams(self) -> np.ndarray:
-        return np.array(self.grams, np.uint32)
+    def _features(self) -> np.ndarray:
+        return np.array(self.features, np.uint32)
 
     @cached_property
     def _effects(self) -> np.ndarray:
@@ -75,7 +86,7 @@ class ToxicityModel:
     @cached_property
     def _is_used(self) -> np.ndarray:
         is_used = np.zeros(1 << _HASH_BITS, bool)
-        is_used[self._grams] = True
+        is_used[self._features // 2] = True
         return is_used
 
 
@@ -88,10 +99,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    At most ``max_training_rows`` labelled ids are used, chosen by a hash. The model keeps the
-    ``max_features`` n-grams that tell the classes apart most surely, because in a long text the
-    noise of all others would drown a few insults. ``penalty`` weighs the squared weights against
-    the summed loss.
+    At most ``max_training_rows`` labelled ids are used, chosen by a hash. Of each kind the model
+    keeps the ``max_features`` features that tell the classes apart most surely, because in a long
+    text the noise of all others would drown a few insults. ``penalty`` weighs the squared weights
+    against the summed loss.
 
     Labels that are null, or whose id is null or names no document, are ignored; an id labelled both
     ways is toxic. If nothing tells the classes apart, as with one class or no labels, every text
@@ -107,7 +118,8 @@ def train_toxicity_model(
         # The sample is stored, so that training scans the corpus only once.
         examples = settle(texts.select(readable_text().alias("text"), "label"), folder)
         rows, toxic_rows = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        telling = _telling_grams(examples, max_features, folder) if 0 < toxic_rows < rows else {}
+        has_both_classes = 0 < toxic_rows < rows
+        telling = _telling_features(examples, max_features, folder) if has_both_classes else {}
         if not telling:
             odds = (toxic_rows + 0.5) / (rows - toxic_rows + 1)
             return ToxicityModel([], [], [], float(np.log(odds)))
@@ -117,7 +129,7 @@ def train_toxicity_model(
         regression = LogisticRegression(regParam=penalty / rows, standardization=False, maxIter=60)
         fitted = regression.fit(vectors)
     weights = fitted.coefficients.toArray().tolist()
-    return ToxicityModel(unfitted.grams, unfitted.ratios, weights, fitted.intercept)
+    return ToxicityModel(unfitted.features, unfitted.ratios, weights, fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,19 +158,36 @@ def _probability(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _hashed_grams(text: str) -> Iterator[np.ndarray]:
-    """The hashes of a text's n-grams, in overlapping stretches so that a long text fits."""
+    """The hashes of a text's n-grams, in overlapping stretches so that a long text fits.
+
+    An n-gram may begin or end with a space, but has none inside. One that spanned two words would
+    be new with every neighbour, so that presences would add up with a text's length.
+    """
     padded = f" {text.lower()} ".replace("\n", " ")
     for start in range(0, len(padded), _CHARACTERS_AT_ONCE):
         stretch = padded[start : start + _CHARACTERS_AT_ONCE + max(GRAM_LENGTHS) - 1]
-        rolling = characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
-        grams = []
-        for length in range(2, max(GRAM_LENGTHS) + 1):
-            rolling = rolling[:-1] * np.uint32(0x01000193) + characters[length - 1 :]
+        characters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        in_word = characters != ord(" ")
+        rolling = characters[:-1] * _ROLL + characters[1:]
+        unbroken, grams = np.ones(len(rolling), bool), []
+        for length in range(3, max(GRAM_LENGTHS) + 1):
+            rolling = rolling[:-1] * _ROLL + characters[length - 1 :]
+            unbroken = unbroken[:-1] & in_word[length - 2 : -1]
             if length in GRAM_LENGTHS:
-                grams.append(rolling)
+                grams.append(rolling[unbroken])
         yield np.concatenate(grams) * np.uint32(0x9E3779B1) >> np.uint32(32 - _HASH_BITS)
 
 
+def _features_of(grams: np.ndarray, characters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending features that a text's hashed n-grams give, and their unscaled values."""
+    distinct, counts = np.unique(grams, return_counts=True)
+    features, values = np.repeat(2 * distinct, 2), np.ones(2 * len(distinct))
+    features[_RATE::2] += _RATE
+    # The first occurrence is left to the presence, whose weight a long text cannot dilute.
+    values[_RATE::2] = np.log1p((counts - 1) * _PAGE_CHARACTERS / (characters + _PRIOR_CHARACTERS))
+    return features, values
+
+
 def _sampled_labels(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return (
         labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
@@ -171,23 +200,34 @@ def _sampled_labels(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     )
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of one task each n-gram occurs."""
-    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
+def _sum_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's sum over the clean and over the toxic texts of one task."""
+    sums = np.zeros((2, 2 << _HASH_BITS), np.float32)
     for batch in batches:
-        for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
-            # An index that occurs several times is still raised only once.
-            counts[label][np.concatenate(list(_hashed_grams(text.as_py())))] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["gram", "clean", "toxic"])
-
-
-def _telling_grams(examples: DataFrame, max_features: int, folder: str) -> dict[int, float]:
-    """The log-count ratios of the n-grams that depend most on the class, by ascending hash."""
-    sums = [F.sum(name).alias(name) for name in ("clean", "toxic")]
-    partial_counts = examples.mapInArrow(_count_grams, "gram int, clean int, toxic int")
-    counts = settle(partial_counts.groupBy("gram").agg(*sums), folder)
-    totals = counts.agg(*sums).first()
+        for value, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
+            text = value.as_py()
+            features, values = _features_of(np.concatenate(list(_hashed_grams(text))), len(text))
+            np.add.at(sums[label], features, values.astype(np.float32))
+    seen = np.flatnonzero(sums.any(axis=0)).astype(np.int32)
+    yield pa.record_batch([seen, sums[0, seen], sums[1, seen]], ["feature", "clean", "toxic"])
+
+
+def _class_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("clean", "toxic")]
+
+
+def _telling_features(examples: DataFrame, max_features: int, folder: str) -> dict[int, float]:
+    """The log-count ratios of the features that depend most on the class, in ascending order."""
+    partial_sums = examples.mapInArrow(_sum_features, "feature int, clean float, toxic float")
+    sums = settle(partial_sums.groupBy("feature").agg(*_class_sums()), folder)
+    ratios = {}
+    for kind in (_PRESENCE, _RATE):
+        ratios |= _best_ratios(sums.where(F.col("feature") % 2 == kind), max_features)
+    return dict(sorted(ratios.items()))
+
+
+def _best_ratios(sums: DataFrame, max_features: int) -> dict[int, float]:
+    totals = sums.agg(*_class_sums()).first()
     if not all(totals):
         return {}
 
@@ -199,9 +239,9 @@ def _telling_grams(examples: DataFrame, max_features: int, folder: str) -> dict[
         return F.coalesce(2 * F.col(name) * F.log(F.col(name) / expected), F.lit(0.0))
 
     evidence = surprise("clean") + surprise("toxic")
-    best = counts.where(evidence > _SIGNIFICANT).orderBy(evidence.desc(), "gram")
-    ratios = best.limit(max_features).select("gram", log_rate("toxic") - log_rate("clean"))
-    return dict(sorted(ratios.collect()))
+    best = sums.where(evidence > _SIGNIFICANT).orderBy(evidence.desc(), "feature")
+    ratios = best.limit(max_features).select("feature", log_rate("toxic") - log_rate("clean"))
+    return dict(ratios.collect())
 
 
 def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -210,10 +250,11 @@ def _scaled_vectors(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf(VectorUDT())
     def scaled(texts: pa.Array) -> pa.Array:
-        present = [model.present(text.as_py()).astype(np.int32) for text in texts]
-        numbers, offsets = np.concatenate(present), offsets_of(list(map(len, present)))
+        places, values = zip(*(model.measure(text.as_py()) for text in texts), strict=True)
+        offsets = offsets_of(list(map(len, places)))
+        places, values = np.concatenate(places).astype(np.int32), np.concatenate(values)
         is_dense, size = np.zeros(len(texts), np.int8), np.full(len(texts), len(ratios), np.int32)
-        parts = is_dense, size, lists(numbers, offsets), lists(ratios[numbers], offsets)
+        parts = is_dense, size, lists(places, offsets), lists(ratios[places] * values, offsets)
         vectors = pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
         return vectors.cast(to_arrow_type(VectorUDT()))
 

@@ -25,7 +25,24 @@ def model(corpus):
 
 
 def test_features_carry_their_log_count_ratio(model):
-    assert all(model.ratios[number] > 2 for number in model.present("grubwhistle"))
+    places, _ = model.measure("grubwhistle")
+    assert len(places) and all(model.ratios[place] > 2 for place in places)
+
+
+def test_a_word_that_every_text_has_is_toxic_where_it_piles_up(spark):
+    def page(times: int, seed: int) -> str:
+        words = prose(200, seed).split()
+        words[: 10 * times : 10] = ["snarlweed"] * times
+        return " ".join(words)
+
+    def text(times_a_page: int, pages: int, seed: int) -> str:
+        return " ".join(page(times_a_page, 100 * seed + number) for number in range(pages))
+
+    labels = [(n, int(n % 4 == 0)) for n in range(200)]
+    texts = [text(12 if toxic else 1, 1 + n % 3, n) for n, toxic in labels]
+    model = train_toxicity_model(documents_of(spark, texts), rows_of(spark, labels, LABELS))
+    new = documents_of(spark, [text(12, 1, 500), text(1, 1, 501), text(1, 30, 502)])
+    assert by_id(score_toxicity(new, model), "predicted") == [1, 0, 0]
 
 
 def test_new_spellings_and_the_far_end_of_a_long_text_are_caught(spark, model):
