@@ -4,13 +4,17 @@ Each text becomes a *template*: its words in lower case, with a typed placeholde
 name and unit. Windows of the templates are hashed and joined with those of the benchmark. Matches
 at one offset between a document and an item form an *alignment*, and its *slots*, the places of the
 placeholders, must be consistent: a value of the item is replaced in the same way throughout, and
-two of its names do not become one. Everything here is a Spark expression.
+two of its names do not become one.
+
+A template that is mostly slots fits any table of figures, so such a window is sought by its words
+instead, and by its template only where an alignment expects it. Everything here is a Spark
+expression.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoremill.llm.frames import settle, sieved, without_ids
+from scoremill.llm.frames import broadcast_if_small, settle, sieved, without_ids
 from scoremill.schemas import require_columns
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -57,22 +61,30 @@ def find_contamination(
 
     A document holds an item if matching windows of ``window`` tokens cover ``min_tokens`` tokens of
     the item, or all of a shorter item. A window whose slots were changed counts only in a
-    consistent alignment. Case, spacing and punctuation do not matter.
+    consistent alignment with at least ``window / 2`` plain words; an unchanged one always counts.
+    Case, spacing and punctuation do not matter.
 
-    A window with fewer than ``window / 2`` plain words is too general to match anything; so are
-    null, empty and tiny items. Items with equal tokens are reported under their least id. Rows that
-    share a ``doc_id`` are one document, rows without one are left out, other columns are ignored,
-    and either table may be empty.
+    Null items and those of fewer than ``window / 2`` tokens match nothing. Items with equal tokens
+    are reported under their least id. Rows that share a ``doc_id`` are one document, rows without
+    one are left out, other columns are ignored, and either table may be empty.
     """
     require_columns(documents, "doc_id", "text")
     require_columns(benchmark, "item_id", "text")
     item_windows = settle(_item_windows(benchmark, window))
-    widths = [width for (width,) in item_windows.select("width").distinct().collect()] or [window]
-    templates = _with_template(documents.select("doc_id", "text").dropna(subset="doc_id"))
-    matches = _matching_windows(_windows(templates, F.lit(widths)), item_windows)
+    shapes = item_windows.select("width", "literal").distinct().collect()
+    widths = sorted({width for width, _ in shapes}) or [window]
+    literal_widths = sorted(width for width, literal in shapes if literal)
+    texts = documents.select("doc_id", "text").dropna(subset="doc_id")
+    windows = _windows(_with_template(texts), F.lit(widths))
+    if literal_widths:
+        anchors = settle(_matching_windows(_also_by_words(windows, literal_widths), item_windows))
+        anchored = _anchored_windows(texts, anchors, item_windows.where("literal"), literal_widths)
+        matches = anchors.unionByName(anchored)
+    else:
+        matches = _matching_windows(windows, item_windows)
     covered = F.col("matched_tokens")
     return (
-        _covered_tokens(_trusted_windows(matches))
+        _covered_tokens(_trusted_windows(matches, window))
         .where(covered >= F.least(F.lit(min_tokens), "item_tokens"))
         .withColumn("coverage", covered / F.col("item_tokens"))
         .select("doc_id", "item_id", "matched_tokens", "coverage", "reparameterised")
@@ -142,8 +154,19 @@ def _windows(templates: DataFrame, widths: Column) -> DataFrame:
     return windows.withColumn("hash", F.xxhash64("template"))
 
 
+def _also_by_words(windows: DataFrame, widths: list[int]) -> DataFrame:
+    """Enter each window of these widths a second time, under the hash of its words."""
+    both = F.when(F.col("width").isin(widths), F.array("hash", F.xxhash64("words")))
+    return windows.withColumn("hash", F.explode_outer(both.otherwise(F.array("hash"))))
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The telling windows of all items, with the offset, kind and value of each slot."""
+    """All windows of the items, with the places of ``plain`` words and each slot's kind and value.
+
+    ``hash`` is that of the template for a *telling* window, one of ``window / 2`` plain words, and
+    for the plainest windows of an item that has as many only further apart. All others are
+    ``literal``: their ``hash`` is that of their words.
+    """
     # A copy in one case throughout shows no names, so each item is also entered without them.
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
     items = (
@@ -151,6 +174,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         .groupBy("words", "template")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item_tokens", F.array_size("words"))
+        .withColumn("item_plain", F.array_size(_plain_places(F.lit(0))))
+        .withColumn("spelling", F.xxhash64("words", "template"))
     )
     slots = F.transform(
         F.arrays_zip("template", "words"),
@@ -158,16 +183,38 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             offset.alias("offset"), token["template"].alias("kind"), token["words"].alias("was")
         ),
     )
+    n_plain = F.array_size("plain")
+    is_plainest = n_plain == F.max(n_plain).over(Window.partitionBy("spelling"))
+    by_template = (2 * n_plain >= window) | (is_plainest & (2 * F.col("item_plain") >= window))
     return (
         _windows(items, F.array(F.least(F.lit(window), "item_tokens")))
-        .where(F.array_size("words") == F.col("width"))
-        .withColumn("slots", F.filter(slots, lambda slot: slot["kind"] != slot["was"]))
-        .where(2 * (F.col("width") - F.array_size("slots")) >= window)
-        .select("hash", "width", "item_id", "item_tokens", F.col("place").alias("start"), "slots")
+        .where((F.array_size("words") == F.col("width")) & (2 * F.col("item_tokens") >= window))
+        .withColumn("plain", _plain_places(F.col("place")))
+        .withColumn("literal", ~by_template)
+        .select(
+            F.when(F.col("literal"), F.xxhash64("words")).otherwise(F.col("hash")).alias("hash"),
+            F.xxhash64("template").alias("template_hash"),
+            "literal",
+            "width",
+            "item_id",
+            "item_tokens",
+            F.col("place").alias("start"),
+            "plain",
+            F.filter(slots, lambda slot: slot["kind"] != slot["was"]).alias("slots"),
+        )
         .distinct()
     )
 
 
+def _plain_places(first: Column) -> Column:
+    """The places, counted on from ``first``, of those ``words`` that are no slots."""
+
+    def place_if_plain(word: Column, offset: Column) -> Column:
+        return F.when(word == F.get("template", offset), first + offset)
+
+    return F.array_compact(F.transform("words", place_if_plain))
+
+
 def _matching_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows that a document shares with an item, and what each slot was and is now.
 
@@ -183,34 +230,71 @@ def _matching_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
         item_windows = F.broadcast(item_windows)
     else:
         windows = sieved(windows, item_windows, "hash")
+    slots = F.transform("slots", filled).alias("slots")
     return windows.join(item_windows, ["hash", "width"]).select(
         "doc_id",
         "item_id",
         "item_tokens",
         (F.col("place") - F.col("start")).alias("alignment"),
-        F.struct("start", "width", F.transform("slots", filled).alias("slots")).alias("window"),
+        F.struct("start", "width", "plain", slots).alias("window"),
     )
 
 
-def _trusted_windows(matches: DataFrame) -> DataFrame:
-    """All windows of consistent alignments, and the unchanged ones of others.
+def _anchored_windows(
+    texts: DataFrame, anchors: DataFrame, literal_windows: DataFrame, widths: list[int]
+) -> DataFrame:
+    """The literal windows whose template stands where the alignment of an anchor expects it.
 
+    Only documents with such an alignment are tokenised again. Document and place are part of the
+    hash, so a table of figures is not paired with every run of numbers in the benchmark.
+    """
+    place = F.col("alignment") + F.col("start")
+    expected = settle(
+        anchors.where(F.array_size("window.plain") > 0)
+        .select("doc_id", "item_id", "item_tokens", "alignment")
+        .distinct()
+        .join(literal_windows, ["item_id", "item_tokens"])
+        .withColumn("hash", F.xxhash64("doc_id", place, "template_hash"))
+    )
+    suspects = texts.join(broadcast_if_small(expected.select("doc_id")), "doc_id", "left_semi")
+    windows = _windows(_with_template(suspects), F.lit(widths))
+    placed = windows.withColumn("hash", F.xxhash64("doc_id", "place", "hash"))
+    return _matching_windows(placed, expected.drop("doc_id"))
+
+
+def _trusted_windows(matches: DataFrame, window: int) -> DataFrame:
+    """All windows of consistent alignments with enough plain words, and all unchanged ones.
+
+    Telling windows need no others, so they also count if they are consistent among themselves.
     An alignment has at most two windows for each token of its item, which bounds what is collected.
     """
+
+    def enough(plain: Column) -> Column:
+        return 2 * F.array_size(plain) >= window
+
     alignments = matches.groupBy("doc_id", "item_id", "item_tokens", "alignment").agg(
         F.collect_set("window").alias("windows")
     )
-    replacements = F.array_distinct(F.flatten("windows.slots"))
-    names = F.filter(replacements, lambda slot: slot["kind"] == F.xxhash64(F.lit(NAME)))
-    consistent = _all_differ(replacements["was"]) & _all_differ(names["now"])
+    all_plain = F.array_distinct(F.flatten("windows.plain"))
+    verdicts = {
+        "all_hold": enough(all_plain) & _consistent(F.col("windows")),
+        "telling_hold": _consistent(F.filter("windows", lambda one: enough(one["plain"]))),
+    }
+    holds = F.col("all_hold") | (F.col("telling_hold") & enough(F.col("plain")))
     return (
-        alignments.withColumn("consistent", consistent)
-        .select("doc_id", "item_id", "item_tokens", "consistent", F.inline("windows"))
+        alignments.withColumns(verdicts)
+        .select("doc_id", "item_id", "item_tokens", *verdicts, F.inline("windows"))
         .withColumn("changed", F.exists("slots", lambda slot: slot["was"] != slot["now"]))
-        .where(F.col("consistent") | ~F.col("changed"))
+        .where(holds | ~F.col("changed"))
     )
 
 
+def _consistent(windows: Column) -> Column:
+    replacements = F.array_distinct(F.flatten(windows["slots"]))
+    names = F.filter(replacements, lambda slot: slot["kind"] == F.xxhash64(F.lit(NAME)))
+    return _all_differ(replacements["was"]) & _all_differ(names["now"])
+
+
 def _covered_tokens(windows: DataFrame) -> DataFrame:
     tokens = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1))
     return (

@@ -62,6 +62,47 @@ def test_what_counts_as_a_benchmark_item(spark, benchmark, monkeypatch, broadcas
     assert dict(zip(CASES, found, strict=True)) == {name: case[1:] for name, case in CASES.items()}
 
 
+@pytest.mark.parametrize("broadcast_windows", [10**6, 0])
+def test_questions_dense_in_numbers_names_and_units(spark, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", broadcast_windows)
+    purses = "{} has {} {u}, {} has {} {u} and {} has {} {u}. How many {u} in total?".format
+    race = "{} ran {} {u}, {} swam {} {u}, {} rode {} {u}, {} flew {} {u}.".format
+    series = "Find the median of these: {}".format
+    items = [
+        purses("Tom", 5, "Ann", 12, "Raj", 30, u="dollars"),
+        "What is 15% of 240 dollars?",
+        race("Tom", 1, "Ann", 2, "Raj", 3, "Eva", 4, u="miles"),
+        series(list(range(100, 130))),
+        str(list(range(300, 340, 2))),
+    ]
+    copies = {
+        **{amid_prose(item): (number, 1.0, False) for number, item in enumerate(items)},
+        items[0].upper(): (0, 1.0, False),
+        amid_prose(purses("Ida", 7, "Noor", 9, "Ravi", 4, u="euros")): (0, 1.0, True),
+        race("Ida", 9, "Noor", 8, "Ravi", 7, "Ilse", 6, u="km"): (2, 1.0, True),
+        series(list(range(500, 530))): (3, 1.0, True),
+    }
+    clean = [
+        purses("Ida", 7, "Ida", 9, "Ida", 4, u="euros"),
+        "What is 20% of 90 euros?",
+        str(list(range(1000, 3000))),
+        str([*range(300, 316, 2), *range(700, 712)]),
+    ]
+    benchmark = rows_of(spark, list(enumerate(items)), "item_id long, text string")
+    flags = flag_contamination(documents_of(spark, [*copies, *clean]), benchmark)
+    found = by_id(flags, "item_id", "coverage", "reparameterised")
+    assert found == [*copies.values(), *[(None, None, None)] * len(clean)]
+
+
+def test_a_table_of_figures_is_not_paired_with_every_run_of_numbers(spark):
+    item = f"Find the median of these: {list(range(30))}"
+    benchmark = rows_of(spark, [(1, item)], "item_id long, text string")
+    documents = documents_of(spark, [f"{item} {list(range(1000, 21_000))}"])
+    with metered(spark) as records:
+        assert by_id(flag_contamination(documents, benchmark), "coverage") == [1.0]
+    assert records["shuffled"] < 2000
+
+
 def test_the_best_covered_item_is_named_and_ties_go_to_the_least_id(spark, benchmark):
     texts = [f"{LONG_ITEM} {asked()}", f"{asked()[:80]} {LONG_ITEM}", f"{asked()} {asked()}"]
     flags = flag_contamination(documents_of(spark, texts), benchmark)
