@@ -1,6 +1,6 @@
 """An adaptive range coder that mixes order-0, order-1 and order-2 predictions of token ids.
 
-Order 0 counts symbols, order 1 counts the symbols that follow each frequent one, and order 2
+Order 0 counts symbols, order 1 counts the symbols that follow each symbol, and order 2
 remembers what followed the last two. The weight of order 1 grows with its evidence (Witten and
 Bell, 1991), and that of order 2 is learned from how well its guesses have done. Encoder and decoder
 start from nothing and learn alike, in integers only, so no statistics are stored.
@@ -22,8 +22,7 @@ MAX_ALPHABET = 1 << 19
 # The constants from here on are part of the format.
 _LANE_SYMBOLS = 1024
 _ROUND_STEPS = 16
-_REMIX_STEPS = (2, 16, 64, 256)
-_ORDER_1_CELLS = 1 << 20
+_REMIX_STEPS = (2, 16, 64, *range(128, _LANE_SYMBOLS, 128))
 _ORDER_2_SLOTS = 1 << 18
 
 # Orders 0 and 1 share 2**20 units of probability, and order 2 is mixed in by 64ths.
@@ -31,13 +30,12 @@ _BASE_BITS, _WEIGHT_BITS = 20, 6
 _BASE, _WHOLE_WEIGHT = 1 << _BASE_BITS, 1 << _WEIGHT_BITS
 _TOTAL_BITS = _BASE_BITS + _WEIGHT_BITS
 _CONFIDENCES = 4
+# What a row of order 1 may leave to order 0, in 1024ths. Order 0 is laid out once for each.
+_ORDER_0_SHARES = np.array([1, 4, 12, 28, 56, 96, 144, 208, 288, 384, 496, 608, 736, 880, 1024])
 
 _WORD_BITS, _WORD_MASK = 32, 2**32 - 1
 _FULL_RANGE, _LEAST_RANGE = 2**63 - 1, 2**31
 
-# The decoder's search starts from a table with an entry for every 2**8 units.
-_GUIDE_SHIFT = 8
-
 
 class _Prediction(NamedTuple):
     """For each position: its row of order 1, and the slot, guess and confidence of order 2."""
@@ -49,12 +47,13 @@ class _Prediction(NamedTuple):
 
 
 class _MixingModel:
-    """Symbols are numbered by falling frequency. All rare ones share the last row of order 1."""
+    """Every symbol has a row of order 1, with entries for symbol 0 and for all that followed it."""
 
     def __init__(self, alphabet: int):
         self._alphabet = alphabet
-        self._rows = min(alphabet, _ORDER_1_CELLS // alphabet)
-        self._pair_counts = np.zeros(self._rows * alphabet, np.int32)
+        self._pairs = _in_row(np.arange(alphabet), 0)
+        self._pair_counts = np.zeros(alphabet, np.int64)
+        self._uncounted: list[np.ndarray] = []
         self._guesses = np.zeros(_ORDER_2_SLOTS, np.int32)
         self._weights = np.full(_CONFIDENCES, 8, np.int32)
         self._remix()
@@ -62,41 +61,35 @@ class _MixingModel:
     def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Prediction:
         slot = (before_last * 40503 + last) & (_ORDER_2_SLOTS - 1)
         entry = self._guesses.take(slot)
-        return _Prediction(np.minimum(last, self._rows - 1), slot, entry >> 2, entry & 3)
+        return _Prediction(last, slot, entry >> 2, entry & 3)
 
     def interval(self, prediction: _Prediction, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start and width of each symbol in the mixed distribution."""
-        cell = prediction.row * self._alphabet + symbol
-        low, high = self._bounds.take(cell), self._bounds[1:].take(cell)
         weight = self._weights.take(prediction.confidence)
-        return _mixed(low, high, weight, symbol, prediction.guess)
+        return _mixed(*self._bounds(prediction.row, symbol), weight, symbol, prediction.guess)
 
     def find(self, prediction: _Prediction, point: np.ndarray) -> tuple[np.ndarray, ...]:
         """The symbol whose interval holds each point, and the start and width of that interval."""
-        if self._guide is None:
-            entries = np.diff((self._bounds - 1) >> _GUIDE_SHIFT)
-            (cells,) = (entries > 0).nonzero()
-            self._guide = np.repeat(cells.astype(np.int32), entries[cells])
-        weight = self._weights.take(prediction.confidence)
-        rest, first_cell = _WHOLE_WEIGHT - weight, prediction.row * self._alphabet
-        guess_start = (self._bounds.take(first_cell + prediction.guess) & (_BASE - 1)) * rest
+        row, weight = prediction.row, self._weights.take(prediction.confidence)
+        rest, first_cell = _WHOLE_WEIGHT - weight, self._first_cells.take(row)
+        guess_start = self._bounds(row, prediction.guess)[0] * rest
         unmixed = np.minimum(point, np.maximum(guess_start, point - (weight << _BASE_BITS)))
-        unit = unmixed // rest + (prediction.row << _BASE_BITS)
+        unit = unmixed // rest
 
-        cell = self._guide.take(unit >> _GUIDE_SHIFT)
-        high = self._bounds[1:].take(cell)
-        (further,) = (high <= unit).nonzero()
-        further = further[unit[further].argsort()]
-        next_cell = self._bounds.searchsorted(unit[further], "right")
-        cell[further], high[further] = next_cell - 1, self._bounds[next_cell]
-        symbol = cell - first_cell
-        return symbol, *_mixed(self._bounds.take(cell), high, weight, symbol, prediction.guess)
+        entry = self._entries.take(_last_not_above(self._starts, _in_row(row, unit)), axis=0)
+        symbol, in_order_0 = entry[:, 0].copy(), unit - entry[:, 2]
+        # Between two entries lie the symbols that only order 0 expects.
+        (further,) = (self._order_0[1:].take(first_cell + symbol) <= in_order_0).nonzero()
+        first_cell = first_cell[further]
+        cell = _last_not_above(self._order_0_starts, _in_row(first_cell, in_order_0[further]))
+        symbol[further] = cell - first_cell
+        return symbol, *_mixed(*self._bounds(row, symbol, entry), weight, symbol, prediction.guess)
 
     def learn(self, prediction: _Prediction, symbol: np.ndarray, width: np.ndarray, step: int):
         """Take in a round of symbols, which ended at ``step``, and the widths that they got."""
-        if step <= _REMIX_STEPS[-1]:
-            np.add.at(self._pair_counts, prediction.row * self._alphabet + symbol, np.int32(1))
+        self._uncounted.append(_in_row(prediction.row, symbol))
         if step in _REMIX_STEPS:
+            self._count_pairs()
             self._remix()
 
         confidence = prediction.confidence
@@ -114,24 +107,54 @@ class _MixingModel:
         entry[hits] = fresh[hits] | np.minimum(confidence[hits] + 1, _CONFIDENCES - 1)
         self._guesses.put(prediction.slot, entry)
 
+    def _bounds(
+        self, row: np.ndarray, symbol: np.ndarray, entry: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's interval of orders 0 and 1. ``entry`` is its row's last one up to it."""
+        if entry is None:
+            entry = self._entries.take(_last_not_above(self._pairs, _in_row(row, symbol)), axis=0)
+        entered, units, units_so_far = entry.T
+        cell = self._first_cells.take(row) + symbol
+        low = self._order_0.take(cell) + units_so_far - units * (entered == symbol)
+        return low, self._order_0[1:].take(cell) + units_so_far
+
+    def _count_pairs(self) -> None:
+        fresh, counts = np.unique(np.concatenate(self._uncounted), return_counts=True)
+        pairs = np.concatenate([self._pairs, fresh])
+        order = pairs.argsort(kind="stable")
+        pairs, counts = pairs[order], np.concatenate([self._pair_counts, counts])[order]
+        (lasts,) = np.append(pairs[1:] != pairs[:-1], True).nonzero()
+        self._pairs, self._pair_counts = pairs[lasts], np.diff(counts.cumsum()[lasts], prepend=0)
+        self._uncounted = []
+
     def _remix(self) -> None:
-        """Lay out the mixture of orders 0 and 1, row after row. No symbol gets an empty share."""
-        counts = self._pair_counts.reshape(self._rows, self._alphabet)
-        overall = 2 * counts.sum(axis=0, dtype=np.int64) + 1
-        order_0 = ((overall << _BASE_BITS) // overall.sum()).astype(np.int32)
-        (cells,) = (self._pair_counts > 0).nonzero()
-        rows = cells // self._alphabet
-        seen = counts.sum(axis=1, dtype=np.int64)
-        novel = 2 * np.bincount(rows, minlength=self._rows) + 1
-        spare = _BASE - self._alphabet
-
-        left_to_order_0 = (spare * novel // (seen + novel) >> 10).astype(np.int32)
-        widths = (left_to_order_0[:, None] * order_0 >> 10) + 1
-        widths.ravel()[cells] += self._pair_counts[cells] * np.int64(spare) // (seen + novel)[rows]
-        widths[:, 0] += _BASE - widths.sum(axis=1, dtype=np.int32)
-        self._bounds = np.zeros(widths.size + 1, np.int32)
-        np.cumsum(widths.ravel(), dtype=np.int32, out=self._bounds[1:])
-        self._guide = None
+        """Lay out order 0, and the units that each entry adds. No symbol gets an empty share."""
+        counts, spare = self._pair_counts, _BASE - self._alphabet
+        rows, symbols = self._pairs >> _BASE_BITS, self._pairs & (_BASE - 1)
+        totals = np.bincount(symbols, counts, self._alphabet).astype(np.int64)
+        # As in a row of order 1, what has yet to come weighs twice the number of symbols seen.
+        known = np.count_nonzero(totals)
+        reserve = 2 * known // max(1, self._alphabet - known)
+        overall = offsets_of(2 * np.where(totals > 0, totals, reserve) + 1)
+        shares = spare * _ORDER_0_SHARES >> 10
+        order_0 = shares[:, None] * overall // overall[-1] + np.arange(len(overall))
+        first_cells = np.arange(len(shares)) * len(overall)
+        self._order_0 = order_0.astype(np.int32).ravel()
+        self._order_0_starts = _in_row(first_cells[:, None], order_0).ravel()
+
+        (firsts,) = (symbols == 0).nonzero()
+        seen = np.add.reduceat(counts, firsts)
+        novel = 2 * (np.diff(firsts, append=len(counts)) - (counts[firsts] == 0)) + 1
+        level = _ORDER_0_SHARES.searchsorted((novel << 10) // (seen + novel))
+        self._first_cells = first_cells[level]
+
+        left_to_order_1 = spare - shares[level]
+        units = counts * ((left_to_order_1 << 32) // np.maximum(seen, 1)).take(rows) >> 32
+        units[firsts] += left_to_order_1 - np.add.reduceat(units, firsts)
+        units_so_far = units.cumsum() - offsets_of(left_to_order_1).take(rows)
+        self._entries = np.stack([symbols, units, units_so_far], axis=1, dtype=np.int32)
+        in_order_0 = self._order_0.take(self._first_cells.take(rows) + symbols)
+        self._starts = _in_row(rows, in_order_0 + units_so_far - units)
 
 
 def lane_count(symbols: int) -> int:
@@ -207,12 +230,25 @@ def _empty_grid(count: int) -> np.ndarray:
     return np.zeros((2 + -(-count // lanes), lanes), np.int32)
 
 
+def _in_row(row: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+    """Keys that sort by row, and then by a symbol or a unit of probability."""
+    return (row.astype(np.int64, copy=False) << _BASE_BITS) + value
+
+
+def _last_not_above(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of the last key up to each wanted one. Seeking them in order spares the cache."""
+    order = wanted.argsort()
+    places = np.empty_like(order)
+    places[order] = keys.searchsorted(wanted[order], "right") - 1
+    return places
+
+
 def _mixed(
     low: np.ndarray, high: np.ndarray, weight: np.ndarray, symbol: np.ndarray, guess: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Start and width of an interval of orders 0 and 1, once the guess has got its weight."""
     rest, guessed = _WHOLE_WEIGHT - weight, weight << _BASE_BITS
-    start = (low & (_BASE - 1)) * rest + guessed * (symbol > guess)
+    start = low * rest + guessed * (symbol > guess)
     return start, (high - low) * rest + guessed * (symbol == guess)
 
 

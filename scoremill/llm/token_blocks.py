@@ -2,7 +2,7 @@
 
 All numbers are little-endian. In order, a block has:
 
-- the header: ``SMT1``; the counts of documents, of distinct ids and of words; the ids' CRC-32
+- the header: ``SMT2``; the counts of documents, of distinct ids and of words; the ids' CRC-32
 - each document's id (8 bytes) and then each document's length (4 bytes)
 - the distinct ids by falling frequency (4 bytes); the coder sees an id's place in this list
 - each lane's count of words (2 bytes), and the range coder's words (4 bytes)
@@ -19,13 +19,13 @@ import numpy as np
 from scoremill.llm import range_coder
 from scoremill.llm.token_ids import ID_DTYPE
 
-_MAGIC = b"SMT1"
+_MAGIC = b"SMT2"
 _HEADER = struct.Struct("<4sIIII")
 _CHECKSUM = struct.Struct("<I")
 
 
 class CorruptBlockError(ValueError):
-    """A block does not match its checksums."""
+    """A block does not match its checksums, or has another format."""
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,11 @@ class TokenBlock:
     def from_bytes(cls, block: bytes) -> Self:
         """Decompress a block, checking its bytes before and its ids after."""
         body, checksum = block[: -_CHECKSUM.size], block[-_CHECKSUM.size :]
-        if not body.startswith(_MAGIC) or checksum != _CHECKSUM.pack(zlib.crc32(body)):
+        if len(body) < _HEADER.size or checksum != _CHECKSUM.pack(zlib.crc32(body)):
             raise CorruptBlockError("the bytes of a token block do not match its checksum")
-        _, documents, distinct, word_count, ids_checksum = _HEADER.unpack_from(body)
+        magic, documents, distinct, word_count, ids_checksum = _HEADER.unpack_from(body)
+        if magic != _MAGIC:
+            raise CorruptBlockError(f"a token block has the format {magic!r}, not {_MAGIC!r}")
         position = _HEADER.size
 
         def section(dtype: str, count: int) -> np.ndarray:

@@ -72,6 +72,18 @@ def test_order_1_learns_successors():
     assert bits_per_id(walk) < 2 + 0.4
 
 
+def test_order_1_goes_on_learning_late_in_a_lane():
+    moves = np.random.default_rng(1).integers(0, 4, (400, 1024))
+    walks = np.cumsum(moves, axis=1) % 256
+    walks[:, 256:] += 256
+    assert bits_per_id(walks.ravel()) < 5
+
+
+def test_order_1_learns_the_successors_of_every_id_in_a_large_alphabet():
+    moves = np.random.default_rng(2).integers(1, 9, 1_000_000)
+    assert bits_per_id(np.cumsum(moves) % 8000) < 3 + 3
+
+
 def test_order_2_learns_what_two_ids_determine():
     first, second = DRAW.integers(0, 16, (2, 100_000))
     triples = np.column_stack([first, 16 + second, 32 + (first + second) % 16])
