@@ -18,6 +18,8 @@ SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
 _AFTER_ALL_TURNS = 2**63 - 1
+# Appending to an array copies it, so loss spans are gathered for this many messages at a time.
+_RUN_MESSAGES = 512
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 512
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render ``conv_id, turn, role, text`` once for each participant. ``role`` names the speaker.
 
@@ -53,8 +55,9 @@ def rotate_perspectives(
     Each message has ``role, name, content, train``. ``loss_spans`` are the trained stretches of
     ``text``, in characters from 0 with the end excluded.
 
-    A conversation of more than ``turns_per_part`` turns is cut into consecutive parts of about that
-    many, so that none has to fit into one task. Each part rotates over those who speak in it.
+    A conversation is one dialogue, part 0, however long it is, so it has to fit into a row. Only if
+    ``turns_per_part`` is given is a longer one cut into consecutive parts of about that many turns.
+    Such a part rotates over those who speak in it, and repeats nothing of the parts before it.
 
     System turns stay system turns and are never trained, so a part with no others gives no row. A
     null role is the speaker ``unknown``, a null text is empty, a null turn comes last, and rows
@@ -81,8 +84,10 @@ def rotate_perspectives(
     return _rendered(views, template)
 
 
-def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _with_part(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
     """Add ``part``. Only the turn numbers of long conversations are ranked, never their texts."""
+    if turns_per_part is None:
+        return turns.withColumn("part", F.lit(0).cast("long"))
     sizes = turns.groupBy("conv_id").count()
     long_ones = broadcast_if_small(settle(sizes.where(F.col("count") > turns_per_part)))
     histogram = (
@@ -123,16 +128,25 @@ def _rendered(views: DataFrame, template: ChatTemplate) -> DataFrame:
             F.when(message["train"], with_span).otherwise(so_far["spans"]).alias("spans"),
         )
 
+    def advance_by_run(so_far: Column, first: Column) -> Column:
+        def joined(run: Column) -> Column:
+            spans = F.concat(so_far["spans"], run["spans"])
+            return F.struct(run["length"].alias("length"), spans.alias("spans"))
+
+        afresh = F.struct(so_far["length"].alias("length"), no_spans.alias("spans"))
+        return F.aggregate(F.slice("messages", first, _RUN_MESSAGES), afresh, advance, joined)
+
     def in_full(message: Column) -> Column:
         return F.concat(template.header(message), template.body(message), F.lit(template.separator))
 
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
     nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
+    runs = F.sequence(F.lit(1), F.size("messages"), F.lit(_RUN_MESSAGES))
     trained = F.aggregate("loss_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return views.withColumns(
         {
             "text": F.array_join(F.transform("messages", in_full), ""),
-            "loss_spans": F.aggregate("messages", nothing, advance)["spans"],
+            "loss_spans": F.aggregate(runs, nothing, advance_by_run)["spans"],
             "n_turns": F.size("messages"),
         }
     ).withColumn("n_trained_chars", trained)

@@ -63,6 +63,17 @@ def test_nulls_ties_repeats_forged_markers_and_clashing_columns(spark):
     assert rotate_perspectives(table.limit(0)).isEmpty()
 
 
+def test_a_long_conversation_is_one_dialogue_under_its_system_prompt(spark):
+    spoken = [(1, n, "ab"[n % 2], f"line {n}") for n in range(1, 1300)]
+    turns = [(1, 0, "system", "Be brief."), *spoken]
+    examples = rotate_perspectives(rows_of(spark, turns, TURNS), BRACKETS).collect()
+    assert sorted((row.part, row.perspective) for row in examples) == [(0, "a"), (0, "b")]
+    for example in examples:
+        assert [message.content for message in example.messages] == [text for *_, text in turns]
+        own = [f"{text}]]" for *_, speaker, text in spoken if speaker == example.perspective]
+        assert trained(example) == own
+
+
 def test_long_conversations_are_cut_into_parts_that_lose_no_turn(spark):
     spaced = [(None, 10**9 * (n - 50), "ab"[n % 2], f"{n:03d}") for n in range(100)]
     tied = [(2, 0, "a", f"{n:03d}") for n in range(300)]
