@@ -3,7 +3,8 @@
 Order 0 counts symbols, order 1 counts the symbols that follow each symbol, and order 2
 remembers what followed the last two. The weight of order 1 grows with its evidence (Witten and
 Bell, 1991), and that of order 2 is learned from how well its guesses have done. Encoder and decoder
-start from nothing and learn alike, in integers only, so no statistics are stored.
+start from nothing and learn alike, in whole numbers, so no statistics are stored. Floats serve only
+to divide faster, and give the exact whole quotient of numbers below 2**53.
 
 The symbols are cut into lanes of consecutive ones. Each lane has its own range coder, and all
 advance together and share one model, so that a step is a few array operations.
@@ -15,10 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 
+from scoremill.llm.ranked_keys import RankedKeys
 from scoremill.llm.tasks import offsets_of
 
 MAX_ALPHABET = 1 << 19
 
+# So many symbols at a time keep the arrays in the processor's cache.
+_SYMBOLS_A_PASS = 1 << 13
+# An entry of order 1 is one number: its symbol, and the end and start of its interval.
+_FIELD_BITS, _FIELD_MASK = 21, 2**21 - 1
+
 # The constants from here on are part of the format.
 _LANE_SYMBOLS = 1024
 _ROUND_STEPS = 16
@@ -49,54 +56,64 @@ class _Prediction(NamedTuple):
 class _MixingModel:
     """Every symbol has a row of order 1, with entries for symbol 0 and for all that followed it."""
 
-    def __init__(self, alphabet: int):
-        self._alphabet = alphabet
-        self._pairs = _in_row(np.arange(alphabet), 0)
+    def __init__(self, alphabet: int, *, decoding: bool = False):
+        self._alphabet, self._decoding = alphabet, decoding
+        self._pairs = np.arange(alphabet) * alphabet
+        self._pair_type = np.uint32 if alphabet <= 1 << 16 else np.int64
         self._pair_counts = np.zeros(alphabet, np.int64)
         self._uncounted: list[np.ndarray] = []
-        self._guesses = np.zeros(_ORDER_2_SLOTS, np.int32)
+        self._guesses = np.zeros(_ORDER_2_SLOTS, np.min_scalar_type(alphabet * _CONFIDENCES))
         self._weights = np.full(_CONFIDENCES, 8, np.int32)
         self._remix()
 
     def predict(self, before_last: np.ndarray, last: np.ndarray) -> _Prediction:
         slot = (before_last * 40503 + last) & (_ORDER_2_SLOTS - 1)
-        entry = self._guesses.take(slot)
+        entry = self._guesses.take(slot).astype(np.int32)
         return _Prediction(last, slot, entry >> 2, entry & 3)
 
     def interval(self, prediction: _Prediction, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start and width of each symbol in the mixed distribution."""
-        weight = self._weights.take(prediction.confidence)
-        return _mixed(*self._bounds(prediction.row, symbol), weight, symbol, prediction.guess)
+        start, width = np.empty((2, len(symbol)), np.int32)
+        for some in _passes(len(symbol), _SYMBOLS_A_PASS):
+            weight, guess = self._weights.take(prediction.confidence[some]), prediction.guess[some]
+            low, high = self._bounds(prediction.row[some], symbol[some])
+            start[some], width[some] = _mixed(low, high, weight, symbol[some], guess)
+        return start, width
 
     def find(self, prediction: _Prediction, point: np.ndarray) -> tuple[np.ndarray, ...]:
         """The symbol whose interval holds each point, and the start and width of that interval."""
-        row, weight = prediction.row, self._weights.take(prediction.confidence)
-        rest, first_cell = _WHOLE_WEIGHT - weight, self._first_cells.take(row)
+        row, weight = prediction.row.astype(np.int64), self._weights.take(prediction.confidence)
+        rest = _WHOLE_WEIGHT - weight
         guess_start = self._bounds(row, prediction.guess)[0] * rest
         unmixed = np.minimum(point, np.maximum(guess_start, point - (weight << _BASE_BITS)))
-        unit = unmixed // rest
+        unit = (unmixed / rest).astype(np.int32)
 
-        entry = self._entries.take(_last_not_above(self._starts, _in_row(row, unit)), axis=0)
-        symbol, in_order_0 = entry[:, 0].copy(), unit - entry[:, 2]
+        place = self._by_start.last_not_above(_in_row(row, unit, _BASE))
+        entry = self._entries.take(place)
+        symbol, (low, high) = (entry >> 2 * _FIELD_BITS).astype(np.int32), _entry_bounds(entry)
         # Between two entries lie the symbols that only order 0 expects.
-        (further,) = (self._order_0[1:].take(first_cell + symbol) <= in_order_0).nonzero()
-        first_cell = first_cell[further]
-        cell = _last_not_above(self._order_0_starts, _in_row(first_cell, in_order_0[further]))
-        symbol[further] = cell - first_cell
-        return symbol, *_mixed(*self._bounds(row, symbol, entry), weight, symbol, prediction.guess)
+        (further,) = (unit >= high).nonzero()
+        level, units_so_far = self._levels.take(row[further]), self._units_so_far[place[further]]
+        in_order_0 = self._first_units.take(level) + (unit[further] - units_so_far)
+        cell = self._by_order_0_start.last_not_above(in_order_0)
+        symbol[further] = cell - level * (self._alphabet + 1)
+        low[further], high[further] = self._cell_bounds(cell, units_so_far)
+        return symbol, *_mixed(low, high, weight, symbol, prediction.guess)
 
     def learn(self, prediction: _Prediction, symbol: np.ndarray, width: np.ndarray, step: int):
         """Take in a round of symbols, which ended at ``step``, and the widths that they got."""
-        self._uncounted.append(_in_row(prediction.row, symbol))
+        rows, symbols = prediction.row.astype(self._pair_type), symbol.astype(self._pair_type)
+        self._uncounted.append(rows * self._alphabet + symbols)
         if step in _REMIX_STEPS:
             self._count_pairs()
             self._remix()
 
         confidence = prediction.confidence
         (hits,) = (symbol == prediction.guess).nonzero()
+        hit_confidence = confidence[hits].astype(np.intp)
         # A weight moves to the mean share that order 2 had in the probability of what came.
-        credit = (self._weights.astype(np.int64)[confidence[hits]] << _TOTAL_BITS) // width[hits]
-        earned = np.bincount(confidence[hits], credit, _CONFIDENCES).astype(np.int64)
+        credit = np.floor((self._weights * 2.0**_TOTAL_BITS)[hit_confidence] / width[hits])
+        earned = np.bincount(hit_confidence, credit, _CONFIDENCES).astype(np.int64)
         trials = np.array([np.count_nonzero(confidence == level) for level in range(_CONFIDENCES)])
         mean = (earned + 16 * self._weights) // (trials + 16)
         self._weights = mean.clip(1, _WHOLE_WEIGHT - 1).astype(np.int32)
@@ -104,33 +121,39 @@ class _MixingModel:
         # A wrong guess loses confidence, and is replaced once it has none.
         fresh, weakened = symbol << 2, (prediction.guess << 2) + confidence - 1
         entry = fresh + (weakened - fresh) * (confidence > 0)
-        entry[hits] = fresh[hits] | np.minimum(confidence[hits] + 1, _CONFIDENCES - 1)
-        self._guesses.put(prediction.slot, entry)
-
-    def _bounds(
-        self, row: np.ndarray, symbol: np.ndarray, entry: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's interval of orders 0 and 1. ``entry`` is its row's last one up to it."""
-        if entry is None:
-            entry = self._entries.take(_last_not_above(self._pairs, _in_row(row, symbol)), axis=0)
-        entered, units, units_so_far = entry.T
-        cell = self._first_cells.take(row) + symbol
-        low = self._order_0.take(cell) + units_so_far - units * (entered == symbol)
-        return low, self._order_0[1:].take(cell) + units_so_far
+        entry[hits] = fresh[hits] | np.minimum(hit_confidence + 1, _CONFIDENCES - 1)
+        self._guesses[prediction.slot.astype(np.intp)] = entry.astype(self._guesses.dtype)
+
+    def _bounds(self, row: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's interval of orders 0 and 1."""
+        place, entered = self._by_pair.find(_in_row(row, symbol, self._alphabet))
+        low, high = _entry_bounds(self._entries.take(place))
+        (further,) = (~entered).nonzero()
+        cell = _in_row(self._levels.take(row[further]), symbol[further], self._alphabet + 1)
+        low[further], high[further] = self._cell_bounds(cell, self._units_so_far[place[further]])
+        return low, high
+
+    def _cell_bounds(self, cell: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The interval of a symbol without an entry, after so many units of order 1."""
+        return self._order_0.take(cell) + units, self._order_0[1:].take(cell) + units
 
     def _count_pairs(self) -> None:
         fresh, counts = np.unique(np.concatenate(self._uncounted), return_counts=True)
-        pairs = np.concatenate([self._pairs, fresh])
+        fresh = fresh.astype(np.int64)
+        place, entered = self._by_pair.find(fresh)
+        (known,), (new,) = entered.nonzero(), (~entered).nonzero()
+        self._pair_counts[place[known]] += counts[known]
+        pairs = np.concatenate([self._pairs, fresh[new]])
         order = pairs.argsort(kind="stable")
-        pairs, counts = pairs[order], np.concatenate([self._pair_counts, counts])[order]
-        (lasts,) = np.append(pairs[1:] != pairs[:-1], True).nonzero()
-        self._pairs, self._pair_counts = pairs[lasts], np.diff(counts.cumsum()[lasts], prepend=0)
+        self._pairs = pairs[order]
+        self._pair_counts = np.concatenate([self._pair_counts, counts[new]])[order]
         self._uncounted = []
 
     def _remix(self) -> None:
         """Lay out order 0, and the units that each entry adds. No symbol gets an empty share."""
         counts, spare = self._pair_counts, _BASE - self._alphabet
-        rows, symbols = self._pairs >> _BASE_BITS, self._pairs & (_BASE - 1)
+        rows = self._pairs // self._alphabet
+        symbols = self._pairs - rows * self._alphabet
         totals = np.bincount(symbols, counts, self._alphabet).astype(np.int64)
         # As in a row of order 1, what has yet to come weighs twice the number of symbols seen.
         known = np.count_nonzero(totals)
@@ -138,23 +161,29 @@ class _MixingModel:
         overall = offsets_of(2 * np.where(totals > 0, totals, reserve) + 1)
         shares = spare * _ORDER_0_SHARES >> 10
         order_0 = shares[:, None] * overall // overall[-1] + np.arange(len(overall))
-        first_cells = np.arange(len(shares)) * len(overall)
         self._order_0 = order_0.astype(np.int32).ravel()
-        self._order_0_starts = _in_row(first_cells[:, None], order_0).ravel()
 
         (firsts,) = (symbols == 0).nonzero()
         seen = np.add.reduceat(counts, firsts)
         novel = 2 * (np.diff(firsts, append=len(counts)) - (counts[firsts] == 0)) + 1
         level = _ORDER_0_SHARES.searchsorted((novel << 10) // (seen + novel))
-        self._first_cells = first_cells[level]
+        self._levels = level
 
         left_to_order_1 = spare - shares[level]
         units = counts * ((left_to_order_1 << 32) // np.maximum(seen, 1)).take(rows) >> 32
         units[firsts] += left_to_order_1 - np.add.reduceat(units, firsts)
         units_so_far = units.cumsum() - offsets_of(left_to_order_1).take(rows)
-        self._entries = np.stack([symbols, units, units_so_far], axis=1, dtype=np.int32)
-        in_order_0 = self._order_0.take(self._first_cells.take(rows) + symbols)
-        self._starts = _in_row(rows, in_order_0 + units_so_far - units)
+        cells = (level * len(overall)).take(rows) + symbols
+        low, high = self._cell_bounds(cells, units_so_far)
+        low -= units
+        self._entries = (symbols << _FIELD_BITS | high) << _FIELD_BITS | low
+        self._units_so_far = units_so_far.astype(np.int32)
+        self._by_pair = RankedKeys(self._pairs, self._alphabet**2)
+        if self._decoding:
+            self._by_start = RankedKeys(_in_row(rows, low, _BASE), self._alphabet * _BASE)
+            self._first_units = offsets_of(order_0[:, -1] + 1)
+            order_0_starts = (self._first_units[:-1, None] + order_0).ravel()
+            self._by_order_0_start = RankedKeys(order_0_starts, self._first_units[-1])
 
 
 def lane_count(symbols: int) -> int:
@@ -166,7 +195,9 @@ def encode(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit words of all lanes, one lane after the other, and how many each lane has."""
     grid = _empty_grid(len(symbols))
     steps, lanes = grid[2:].shape
-    grid[2:] = np.pad(symbols, (0, steps * lanes - len(symbols))).reshape(lanes, steps).T
+    by_lane = np.pad(symbols, (0, steps * lanes - len(symbols))).reshape(lanes, steps)
+    for some in _passes(lanes, 64):
+        grid[2:, some] = by_lane[some].T
     model = _MixingModel(alphabet)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     # What each lane added to its low end between two shifts. Carries are settled at the end.
@@ -181,8 +212,9 @@ def encode(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
             low += unit * start
             span = unit * width
             (narrow,) = (span < _LEAST_RANGE).nonzero()
-            additions.put(cursor[narrow], low[narrow])
-            cursor[narrow] += lanes
+            place = cursor[narrow]
+            additions.ravel()[place] = low[narrow]
+            cursor[narrow] = place + lanes
             low[narrow] = 0
             span[narrow] <<= _WORD_BITS
         model.learn(prediction, coded, widths, stop)
@@ -200,7 +232,7 @@ def decode(words: np.ndarray, lengths: np.ndarray, count: int, alphabet: int) ->
     """The ``count`` symbols that ``encode`` turned into these words."""
     grid = _empty_grid(count)
     steps, lanes = grid[2:].shape
-    model = _MixingModel(alphabet)
+    model = _MixingModel(alphabet, decoding=True)
     cursor = offsets_of(lengths)[:-1] + 1
     code = words[cursor - 1].astype(np.int64) << _WORD_BITS | words[cursor]
     span = np.full(lanes, _FULL_RANGE)
@@ -210,8 +242,7 @@ def decode(words: np.ndarray, lengths: np.ndarray, count: int, alphabet: int) ->
         for step in range(first, stop):
             prediction = model.predict(grid[step], grid[step + 1])
             unit = span >> _TOTAL_BITS
-            point = (code // unit).astype(np.int32)
-            grid[step + 2], start, width = model.find(prediction, point)
+            grid[step + 2], start, width = model.find(prediction, _point(code, unit))
             code -= unit * start
             span = unit * width
             (narrow,) = (span < _LEAST_RANGE).nonzero()
@@ -230,17 +261,26 @@ def _empty_grid(count: int) -> np.ndarray:
     return np.zeros((2 + -(-count // lanes), lanes), np.int32)
 
 
-def _in_row(row: np.ndarray, value: np.ndarray | int) -> np.ndarray:
+def _in_row(row: np.ndarray, value: np.ndarray, row_size: int) -> np.ndarray:
     """Keys that sort by row, and then by a symbol or a unit of probability."""
-    return (row.astype(np.int64, copy=False) << _BASE_BITS) + value
+    keys = value.astype(np.int64)
+    keys += row.astype(np.int64, copy=False) * row_size
+    return keys
+
+
+def _passes(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
+def _entry_bounds(entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    low, high = entry.astype(np.int32), (entry >> _FIELD_BITS).astype(np.int32)
+    return low & _FIELD_MASK, high & _FIELD_MASK
 
 
-def _last_not_above(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of the last key up to each wanted one. Seeking them in order spares the cache."""
-    order = wanted.argsort()
-    places = np.empty_like(order)
-    places[order] = keys.searchsorted(wanted[order], "right") - 1
-    return places
+def _point(code: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Exactly ``code // unit``. Floats divide faster, and rounding them gives one more at most."""
+    rounded = (code / unit + 0.5).astype(np.int64)
+    return (rounded + ((code - rounded * unit) >> 63)).astype(np.int32)
 
 
 def _mixed(

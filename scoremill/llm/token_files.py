@@ -36,6 +36,9 @@ def write_token_ids(rows: DataFrame, folder: str, block_tokens: int = BLOCK_TOKE
     empty document. Repeated rows are written again, and rows that share a ``doc_id`` are ordered by
     a hash of their content. Rows without a ``doc_id`` have no place and are left out. Other columns
     are ignored, and an empty table gives files that read as empty.
+
+    Less than half a block at the end of a shard joins the block before it, since it would learn a
+    whole model for few ids.
     """
     require_columns(rows, "doc_id", "token_ids")
     _write(rows, F.col("token_ids"), ids_from_arrow, folder, block_tokens)
@@ -129,16 +132,19 @@ def _write(
 def _gathered(
     batches: Iterator[pa.RecordBatch], to_ids: _ToIds, block_tokens: int
 ) -> Iterator[TokenBlock]:
+    full: list[TokenBlock] = []
     waiting: list[TokenBlock] = []
     for batch in batches:
         for part in slices(batch["content"], max_bytes=block_tokens):
             ids, offsets = to_ids(batch["content"][part])
             waiting.append(TokenBlock(batch["doc_id"][part].to_numpy(), np.diff(offsets), ids))
-            if sum(len(block.token_ids) for block in waiting) >= block_tokens:
-                full, waiting = TokenBlock.joined(waiting), []
-                yield full
-    if waiting:
-        yield TokenBlock.joined(waiting)
+            count = sum(len(block.token_ids) for block in waiting)
+            if full and 2 * count >= block_tokens:
+                yield full.pop()
+            if count >= block_tokens:
+                full, waiting = [TokenBlock.joined(waiting)], []
+    if full or waiting:
+        yield TokenBlock.joined(full + waiting)
 
 
 def _stored_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import json
 import re
 import string
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,11 @@ from tokenizers import Tokenizer
 
 from scoremill.llm.tasks import offsets_of, pack, unpack
 from scoremill.llm.token_ids import ID_DTYPE
+from scoremill.llm.word_cache import WordCache
 
-_CACHED_WORDS = 1_100_000
 _WORDS_A_CALL = 64
+# Latin, Greek and Cyrillic letters. No two of them compose into one character.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if category(letter) in ("Ll", "Lu")]
 
 
 class TextEncoder:
@@ -47,48 +51,50 @@ class WordwiseEncoder(TextEncoder):
     def __init__(self, tokenizer_path: str):
         super().__init__(tokenizer_path)
         added = json.loads(self._definition)["added_tokens"]
-        self._special_tokens = "|".join(re.escape(token["content"]) for token in added)
-        self._known: dict[bytes, bytes] = {}
+        self._added = [token["content"] for token in added]
+        self._special_tokens = "|".join(map(re.escape, self._added))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(self._respelled(texts))
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        ids, word_offsets = unpack(self._look_up(words.dictionary).take(words.indices), ID_DTYPE)
+        ids, word_offsets = unpack(self._cache.ids_of(split.flatten().cast(pa.binary())), ID_DTYPE)
         return ids, word_offsets[split.offsets.to_numpy()]
 
     def _respelled(self, texts: pa.Array) -> pa.Array:
         """The texts in fewer spellings, but for those with a special token, whose case matters."""
-        respelled = _with_fewer_spellings(texts)
+        respelled = _with_fewer_spellings(texts, self._is_letter, self._is_stop)
         if self._special_tokens:
             has_special = pc.match_substring_regex(respelled, self._special_tokens)
             if has_special.true_count:
                 return pc.if_else(has_special, texts, respelled)
         return respelled
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_new_words)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        spellings = words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, spellings)), pa.binary())
-        is_new, text = found.is_null(), words.view(pa.string())
+        text = words.view(pa.string())
         is_a_to_z = pc.and_(pc.ascii_is_alpha(text), pc.ascii_is_lower(text))
-        is_bare = pc.and_(is_a_to_z, self._keeps_a_to_z)
+        is_bare = is_letters = pc.and_(is_a_to_z, self._keeps_a_to_z)
+        if letters := "".join(map(chr, self._spellings)):
+            is_letters = pc.or_(is_bare, pc.match_substring_regex(text, f"^[{letters}]+$"))
+        found = pa.nulls(len(words), pa.binary())
         for wanted, encode in (
-            (pc.and_(is_new, is_bare), self._encode_bare_words),
-            (pc.and_not(is_new, is_bare), self._encode_words),
+            (is_bare, self._encode_bare_words),
+            (pc.and_not(is_letters, is_bare), self._encode_letter_words),
+            (pc.invert(is_letters), self._encode_words),
         ):
-            new_words = spellings[wanted.to_numpy(zero_copy_only=False)]
-            encoded = encode(new_words)
-            self._known.update(zip(new_words, encoded.to_numpy(zero_copy_only=False), strict=True))
-            found = pc.replace_with_mask(found, wanted, encoded)
+            new_words = text.filter(wanted).to_numpy(zero_copy_only=False)
+            found = pc.replace_with_mask(found, wanted, encode(new_words))
         return found
 
-    def _encode_bare_words(self, words: np.ndarray) -> pa.Array:
+    def _encode_bare_words(self, words: Iterable[str]) -> pa.Array:
         """Words that reach the tokenizer's model unchanged go straight to it."""
-        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
-        for word in words:
-            ids += [token.id for token in tokenize(word.decode())]
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, words):
+            for token in tokens:
+                ids.append(token.id)
             ends.append(len(ids))
         return pack(np.array(ids, ID_DTYPE), np.array(ends))
 
@@ -98,9 +104,52 @@ class WordwiseEncoder(TextEncoder):
         direct = self._tokenizer.model.tokenize(string.ascii_lowercase)
         return [token.id for token in direct] == self._ids(string.ascii_lowercase)
 
+    def _encode_letter_words(self, words: np.ndarray) -> pa.Array:
+        """Other words of letters alone are first spelled as the model would get them."""
+        spellings = self._spellings
+        return self._encode_bare_words(word.translate(spellings) for word in words)
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the steps before the model make of each letter that they keep inside a word."""
+        if any(map(str.isalpha, self._added)) or not self._keeps_a_to_z:
+            return {}
+        alone = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+        return {
+            ord(letter): spelling
+            for letter, spelling in alone.items()
+            if self._pieces("a".join(3 * [letter])) == ["a".join(3 * [spelling])]
+        }
+
+    @cached_property
+    def _is_letter(self) -> np.ndarray:
+        """For each character of one or two bytes, whether it is known to be a letter."""
+        return np.isin(np.arange(0x800), [*map(ord, string.ascii_lowercase), *self._spellings])
+
+    @cached_property
+    def _is_stop(self) -> np.ndarray:
+        """For each ASCII character, whether a space between a letter and it changes nothing."""
+        stops = [
+            sign
+            for sign in string.punctuation + string.digits
+            if not any(sign in token for token in self._added)
+            and all(
+                self._pieces(f"a{sign}{after}") == self._pieces(f"a {sign}{after}")
+                for after in ("", sign, "a", "s", "1")
+            )
+        ]
+        return np.isin(np.arange(128), [ord(sign) for sign in (".", ",", *stops)])
+
+    def _pieces(self, text: str) -> list[str]:
+        """The text as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
     def _encode_words(self, words: np.ndarray) -> pa.Array:
         """A call costs more than a word, so many words go into one, each followed by a mark."""
-        lines = (b"\n".join([*some, b""]).decode() for some in batched(words, _WORDS_A_CALL))
+        lines = ("\n".join([*some, ""]) for some in batched(words, _WORDS_A_CALL))
         mark = self._mark_id
         ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_DTYPE)
         ends = np.flatnonzero(ids == mark) - np.arange(len(words))
@@ -113,17 +162,19 @@ class WordwiseEncoder(TextEncoder):
         return self._tokenizer.token_to_id("\n")
 
 
-def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
-    """Lower A to Z, and put a space between them and a full stop or comma.
+def _with_fewer_spellings(texts: pa.Array, is_letter: np.ndarray, is_stop: np.ndarray) -> pa.Array:
+    """Lower A to Z, and put a space between a letter and a sign that ends its word.
 
     A capital before another script's character stays, since its case could change how they compose.
     """
     content, offsets = unpack(texts)
-    this, following = content[:-1], content[1:]
-    (stops,) = ((following == ord(".")) | (following == ord(","))).nonzero()
-    (capitals,) = (this - ord("A") < 26).nonzero()
+    (others,) = ((content - ord("!") < 94) & (content - ord("a") >= 26)).nonzero()
+    signs = content[others]
+    capitals, stops = others[signs - ord("A") < 26], others[is_stop[signs]]
     lowered = content.copy()
-    lowered[capitals[following[capitals] < 128]] += ord("a") - ord("A")
-    gaps = stops[lowered[stops] - ord("a") < 26] + 1
+    lowered[capitals[content.take(capitals + 1, mode="clip") < 128]] += ord("a") - ord("A")
+    lead, last = (lowered.take(stops - back, mode="clip").astype(np.intp) for back in (2, 1))
+    two_bytes = np.where(lead >> 5 == 0b110, (lead & 31) << 6 | last & 63, 0)
+    gaps = stops[is_letter[np.where(last < 128, last, two_bytes)]]
     spaced = pack(np.insert(lowered, gaps, ord(" ")), offsets + gaps.searchsorted(offsets))
     return spaced.view(pa.string())

@@ -1,3 +1,5 @@
+import hashlib
+import sys
 import zlib
 from itertools import accumulate
 
@@ -8,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from scoremill.llm import queries
+from scoremill.llm import queries, range_coder
 from scoremill.llm.range_coder import MAX_ALPHABET
 from scoremill.llm.token_blocks import CorruptBlockError, TokenBlock
 from scoremill.llm.token_files import read_token_files, tokenise_to_files, write_token_ids
@@ -90,6 +92,32 @@ def test_order_2_learns_what_two_ids_determine():
     assert bits_per_id(triples.ravel()) < 8 / 3 + 0.3
 
 
+def scattered(alphabet: int, count: int) -> np.ndarray:
+    """Skewed symbols with repeated stretches, which depend on no random generator."""
+    draws = np.frombuffer(hashlib.shake_128(b"symbols").digest(4 * count), "<u4")
+    return np.resize((draws % alphabet >> (draws >> 29))[: 2 * count // 3], count).astype(np.int32)
+
+
+@pytest.mark.parametrize(
+    ("alphabet", "checksum"), [(50, 0x9100DD0F), (3_000, 0x743D2963), (200_000, 0x05C2129C)]
+)
+def test_the_coded_words_are_those_of_stored_files(alphabet, checksum):
+    symbols = scattered(alphabet, 100_000)
+    words, lengths = range_coder.encode(symbols, alphabet)
+    assert zlib.crc32(words.astype("<u4")) == checksum
+    assert np.array_equal(range_coder.decode(words, lengths, len(symbols), alphabet), symbols)
+
+
+def test_the_coder_does_not_sort_or_search_at_every_step():
+    calls, earlier = [], sys.getprofile()
+    sys.setprofile(lambda _, event, called: event == "c_call" and calls.append(called.__name__))
+    try:
+        bits_per_id(scattered(3000, 10 * 1024))
+    finally:
+        sys.setprofile(earlier)
+    assert calls.count("argsort") + calls.count("searchsorted") < 64
+
+
 def test_damage_anywhere_in_a_block_is_noticed():
     block = compressed(DRAW.integers(0, 9, 100))
     # The blocks below are corrupted on purpose.
@@ -110,6 +138,36 @@ def test_encoding_word_by_word_changes_no_id(wordwise, ids_of, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def assert_same_ids(encoder, ids_of, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
+def test_letters_of_any_script_beside_any_sign_keep_their_ids(wordwise, ids_of):
+    characters, signs = list(map(chr, range(0x900))), list(map(chr, range(128)))
+    texts = [f"{c} a{c}{c}é É{c}'S {c}?! {c}. {c}7 {c}\u0301, ={c}" for c in characters]
+    texts += [f"{s}x{s}{s}É{s}ll »{s} €{s} Σ{s}\u0338 X" for s in signs]
+    assert_same_ids(wordwise, ids_of, texts)
+
+
+def test_accents_and_signs_do_not_send_words_through_the_whole_tokenizer(tokenizer_path, ids_of):
+    encoder, asked = WordwiseEncoder(tokenizer_path), []
+    encoder.encode(pa.array(["? ) ,"]))
+    whole_tokenizer = encoder._ids
+    encoder._ids = lambda text: asked.append(text) or whole_tokenizer(text)
+    assert_same_ids(encoder, ids_of, ["Été, größer) привет? why? why)"])
+    assert asked == []
+
+
+def test_a_sign_stays_with_its_word_if_the_tokenizer_keeps_it_there(tmp_path, tokenizer_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path), str(tmp_path / "tokenizer.json")
+    stops = [pre_tokenizers.Split(sign, "isolated") for sign in ".,"]
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), *stops])
+    tokenizer.save(path)
+    texts = ["Well-known, isn't it? Café2go."]
+    assert_same_ids(WordwiseEncoder(path), lambda text: tokenizer.encode(text).ids, texts)
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_odd_texts_are_stored_in_id_order(spark, tmp_path, tokenizer_path, ids_of, by_word):
     texts = [*ODD_TEXTS, prose(60_000, 0), *(prose(300, seed) for seed in range(30))]
@@ -135,6 +193,16 @@ def test_given_ids_with_nulls_and_repeats(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/empty").isEmpty()
 
 
+@pytest.mark.parametrize(("count", "sizes"), [(1, [3]), (7, [9, 12]), (8, [9, 9, 6])])
+def test_a_short_remainder_joins_the_block_before_it(spark, tmp_path, count, sizes):
+    rows = spark.range(count).selectExpr("id AS doc_id", "array(int(id), 1, 2) AS token_ids")
+    write_token_ids(rows.coalesce(1), str(tmp_path), block_tokens=9)
+    blocks = spark.read.parquet(f"{tmp_path}/blocks").orderBy("start").collect()
+    assert [block.n_tokens for block in blocks] == sizes
+    stored = by_id(read_token_files(spark, str(tmp_path)), "start", "token_ids")
+    assert stored == [(3 * place, [place, 1, 2]) for place in range(count)]
+
+
 def test_the_sample_in_several_shards(spark, sample_capture, ids_of):
     texts = by_id(queries.read_table(spark, sample_capture, "documents"), "text")
     ids = [np.array([*ids_of(text), 1], "<u4") for text in texts]
