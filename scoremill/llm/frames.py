repeat_removal: shuffle the segments of rare anchors once

Symptom: Removing repeated passages shuffled 7.90 times its input, 4,023 MB written and read for 0.51 GB of documents.
Evidence: About 2,500 MB of that was segments on their way through a merge, a count by anchor, the shards and a join back to their places. Only frequent anchors need that route, and they held 172,574 of 20,142,347 places.
Fix: Places whose anchor the existing count shows to be rare go straight to their suffix array shard, which merges equal segments and answers for each place, in a number of tasks that grows with the data. Frequent anchors are stored apart and keep the merge and the join that protect against skew.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1145 -> 860 s, shuffle 5.96 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 3.48 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 9394 -> 7975 s, shuffle 81.92 -> 55.67 GB, spill 5.31 -> 5.47 GB, read 83.43 -> 44.20 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 0.6 GB of input CPU 525 -> 494 s, shuffle 1.42 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.93 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoremill.session import session_settings
+from scoremill.storage.files import OwnFolder
 from scoremill.storage.scratch import materialize
 
 # At a few numbers a row, this many rows make a hash table of some tens of megabytes.
@@ -22,6 +23,9 @@ _INTERMEDIATE_TABLES = {
     "parquet.compression.codec.zstd.level": "1",
 }
 
+# A task may keep a file open for each of a few partitions, instead of sorting its rows by them.
+_FEW_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 # Parquet looks at a row group's size only every hundred rows, too late for rows of megabytes.
 LARGE_ROWS = {
     "parquet.block.size": str(16 << 20),
@@ -49,6 +53,15 @@ def settle(rows: DataFrame, within: str | None = None, *, large_rows: bool = Fal
         return materialize(rows, within)
 
 
+def settle_by(rows: DataFrame, column: str, within: str) -> DataFrame:
+    """Like ``settle``, with a folder for each of a column's few values, so filters skip files."""
+    spark = rows.sparkSession
+    path = OwnFolder(spark, within, "rows").path
+    with session_settings(spark, _INTERMEDIATE_TABLES | _FEW_PARTITIONS):
+        rows.write.mode("append").parquet(path, partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(settled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Narrow stored rows, marked for a broadcast if they are few; else a join shuffles them."""
     return F.broadcast(settled) if settled.count() <= max_rows else settled

@@ -2,10 +2,14 @@
 
 1. Texts are cut into short segments (see ``segments``). A segment whose anchor occurs only once in
    the corpus repeats nothing, so most of a corpus never enters a suffix array.
-2. Equal segments are merged, so a passage in a third of all documents costs one of them.
-3. The rest are dealt to shards by anchor. Each shard builds an enhanced suffix array and scans it
-   for maximal repeats with all their occurrences (see ``suffix_arrays``).
-4. What a shard found in a segment goes back to every place where that segment stands.
+2. The rest are dealt to shards by anchor, and equal segments are merged.
+3. Each shard builds an enhanced suffix array and scans it for maximal repeats with all their
+   occurrences (see ``suffix_arrays``).
+4. What a shard found in a segment goes to every place where that segment stands.
+
+The places of a rare anchor go to its shard themselves, so steps 2 to 4 take one shuffle. Those of a
+frequent anchor would overfill it. Their segments are merged beforehand and joined back afterwards,
+so a passage in a third of all documents costs its shard one of them.
 
 A shard sees a long repeat as a chain of overlapping pieces that cover all its bytes, and
 ``repeat_groups`` joins them again. Anchors only choose where to look: matches are made on bytes.
@@ -17,12 +21,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremill.llm.counting import StoredBatches, totals_of
-from scoremill.llm.frames import broadcast_if_small, settle, shard_count
+from scoremill.llm.frames import broadcast_if_small, settle, settle_by, shard_count
 from scoremill.llm.segments import MAX_WINDOWS, cut_segments
 from scoremill.llm.suffix_arrays import MAX_STRING_BYTES, Repeats, maximal_repeats, padded_rows
 from scoremill.llm.tasks import lists, offsets_of, pack, unpack
@@ -32,17 +36,25 @@ from scoremill.storage.scratch import temporary_folder
 
 # Two 64-bit hashes name a segment on the way back from the shards.
 _SEGMENT_KEY = ["anchor", "digest"]
-_PLACES = "batch long, row int, start int, doc_id long, anchor long, segment binary"
+_PLACE = "batch long, row int, start int, doc_id long"
+_PLACES = f"{_PLACE}, anchor long, segment binary, frequent int"
 _CUT_COLUMNS = "n_bytes long, removed_spans array<struct<start:long,end:long>>, kept binary"
 
+# A task sorts the places of all its shards, a few megabytes each, before it scans the first.
+_SHARDS_PER_TASK = 6
+
+# Makes rows of the repeats in a shard's segments. Each row has the ``number`` of its segment.
+_Report = Callable[[pa.Table, Repeats], pa.Table]
+
 
 @dataclass(frozen=True)
 class Sizing:
     """How much is handled at a time. These bound memory and disk, not what is removed.
 
-    An anchor with more than ``segments_per_anchor`` distinct segments would overfill its shard. Its
-    segments are cut into single windows, which are merged again and dealt by their own hash. The
-    anchors are worked off in ``passes``, each of which frees its files before the next begins.
+    An anchor with more than ``segments_per_anchor`` segments is frequent. If that many are left
+    once the equal ones are merged, it would still overfill its shard. Its segments are then cut
+    into single windows, which are merged again and dealt by their own hash. The anchors are worked
+    off in ``passes``, each of which frees its files before the next begins.
     """
 
     batch_bytes: int = 4 << 20
@@ -113,6 +125,29 @@ def _as_bytes(documents: DataFrame, min_length: int) -> DataFrame:
     return documents.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
 
 
+@dataclass(frozen=True)
+class _DirectPass:
+    """The places of the segments of some rare anchors, which fit into their shards unmerged."""
+
+    places: DataFrame
+    width: int
+    shards: int
+
+    def scan(self, report: _Report, columns: str) -> DataFrame:
+        """Each place with the ``columns`` that ``report`` makes of the repeats in its segment."""
+        width = self.width
+
+        def scan_shard(shard: pa.Table) -> pa.Table:
+            segments, numbers = _distinct_segments(shard)
+            places = shard.drop_columns(["segment", "shard"])
+            return _with_findings(places, numbers, segments, width, report)
+
+        places = self.places.select("*", _owner(self.shards)).drop("anchor")
+        tasks = shard_count(places.sparkSession, self.shards, _SHARDS_PER_TASK)
+        by_shard = places.repartition(tasks, "shard").groupBy("shard")
+        return by_shard.applyInArrow(scan_shard, f"{_PLACE}, {columns}")
+
+
 @dataclass(frozen=True)
 class _Pass:
     """The places of the segments of some anchors, and the distinct ones of those segments."""
@@ -123,17 +158,16 @@ class _Pass:
     shards: int
     folder: str
 
-    def scan(self, report: Callable[[pa.Table, Repeats], pa.Table], columns: str) -> DataFrame:
+    def scan(self, report: _Report, columns: str) -> DataFrame:
         """Each place with the ``columns`` that ``report`` makes of the repeats in its segment."""
         width = self.width
 
         def scan_shard(shard: pa.Table) -> pa.Table:
-            has_twin = shard["copies"].to_numpy() > 1
-            return report(shard, maximal_repeats(*unpack(shard["segment"]), has_twin, width))
+            keys = shard.select(_SEGMENT_KEY)
+            return _with_findings(keys, np.arange(len(shard)), shard, width, report)
 
         digest = F.xxhash64("segment").alias("digest")
-        owner = F.pmod(F.xxhash64("anchor"), F.lit(self.shards)).alias("shard")
-        by_shard = self.segments.select("*", digest, owner).groupBy("shard")
+        by_shard = self.segments.select("*", digest, _owner(self.shards)).groupBy("shard")
         found = by_shard.applyInArrow(scan_shard, f"anchor long, digest long, {columns}")
         places = self.places.select("*", digest).drop("segment")
         # Both sides come straight from a shuffle, so adaptive execution splits a frequent segment.
@@ -144,19 +178,23 @@ def _search(
     batches: StoredBatches,
     width: int,
     sizing: Sizing,
-    result_of: Callable[[_Pass], DataFrame],
+    result_of: Callable[[_Pass | _DirectPass], DataFrame],
     within: str | None = None,
 ) -> DataFrame:
     """The stored results of all passes over the segments that may hold a repeat."""
     spark, results = batches.table.sparkSession, []
     with temporary_folder(spark, "segments") as folder:
         answers = batches.count_keys(partial(_anchor_keys, width), 1 + width / 4, folder)
-        columns = StructType.fromDDL(_PLACES)
-        shared = settle(batches.meet(answers, partial(_shared_segments, width), columns), folder)
+        find_shared = partial(_shared_segments, width, sizing.segments_per_anchor)
+        shared = batches.meet(answers, find_shared, StructType.fromDDL(_PLACES))
+        rare, frequent, rare_suffixes = _stored_apart(shared, width, folder)
+        rare_shards = shard_count(spark, rare_suffixes // sizing.passes, sizing.suffixes_per_shard)
         for number in range(sizing.passes):
-            share = shared.where(F.pmod("anchor", F.lit(sizing.passes)) == number)
+            in_pass = F.pmod("anchor", F.lit(sizing.passes)) == number
+            direct = _DirectPass(rare.where(in_pass), width, rare_shards)
+            results.append(settle(result_of(direct), within))
             with temporary_folder(spark, "pass") as own_folder:
-                places, segments = _uncrowded(share, width, sizing, own_folder)
+                places, segments = _uncrowded(frequent.where(in_pass), width, sizing, own_folder)
                 (suffixes,) = segments.agg(F.sum("suffixes")).first()
                 shards = shard_count(spark, suffixes or 0, sizing.suffixes_per_shard)
                 search = _Pass(places, segments, width, shards, own_folder)
@@ -164,7 +202,20 @@ def _search(
     return reduce(DataFrame.union, results)
 
 
-def _occurrences(search: _Pass) -> DataFrame:
+def _stored_apart(places: DataFrame, width: int, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """The places of rare anchors, those of frequent ones, and the suffixes in the former."""
+    is_rare, sizes = F.col("frequent") == 0, Observation()
+    suffixes = F.sum(F.when(is_rare, _window_count(width))).alias("suffixes")
+    stored = settle_by(places.observe(sizes, suffixes), "frequent", folder)
+    rare, frequent = (stored.where(side).drop("frequent") for side in (is_rare, ~is_rare))
+    return rare, frequent, sizes.get.get("suffixes") or 0
+
+
+def _owner(shards: int) -> Column:
+    return F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
+
+
+def _occurrences(search: _Pass | _DirectPass) -> DataFrame:
     members = search.scan(_group_members, "passage binary, shift long")
     return members.select(
         F.md5("passage").alias("group_id"),
@@ -195,7 +246,7 @@ def _chained(pieces: DataFrame) -> DataFrame:
     return join_group_summary(pieces.drop("length"), chains, ["group_id"]).select(*pieces.columns)
 
 
-def _cuts(search: _Pass) -> DataFrame:
+def _cuts(search: _Pass | _DirectPass) -> DataFrame:
     """``batch, row, start, windows``: as bits, the windows to cut at each place of a segment."""
     report = partial(_earlier_windows, search.width)
     covers = search.scan(report, "first_id long, in_first int, in_later int")
@@ -251,12 +302,15 @@ def _anchor_keys(width: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndar
     return anchors, np.ones(len(anchors), bool)
 
 
-def _shared_segments(width: int, batch: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+def _shared_segments(
+    width: int, segments_per_anchor: int, batch: pa.RecordBatch, answers: pa.Table
+) -> pa.Table:
     """The batch's segments whose anchor occurs more than once in the corpus."""
     content, offsets = unpack(batch["text"])
     segments = cut_segments(content, offsets, width)
     has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-    shared = (np.take(*totals_of(segments.anchors, answers)) > 1) & has_id[segments.texts]
+    totals = np.take(*totals_of(segments.anchors, answers))
+    shared = (totals > 1) & has_id[segments.texts]
     rows, positions = segments.texts[shared], segments.positions[shared]
     return pa.table(
         {
@@ -266,6 +320,7 @@ def _shared_segments(width: int, batch: pa.RecordBatch, answers: pa.Table) -> pa
             "doc_id": batch["doc_id"].cast(pa.int64()).take(rows),
             "anchor": segments.anchors[shared].view(np.int64),
             "segment": _excerpts(content, positions, segments.lengths[shared]),
+            "frequent": (totals[shared] > segments_per_anchor).astype(np.int32),
         }
     )
 
@@ -276,12 +331,31 @@ def _excerpts(content: np.ndarray, positions: np.ndarray, lengths: np.ndarray) -
     return pack(padded_rows(content, positions, width)[wanted], offsets_of(lengths))
 
 
+def _distinct_segments(places: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """``segment, first_id, copies`` of a shard's places, and each place's number among them."""
+    encoded = places["segment"].combine_chunks().dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    first_ids = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, numbers, places["doc_id"].to_numpy())
+    columns = {"segment": encoded.dictionary, "first_id": first_ids, "copies": np.bincount(numbers)}
+    return pa.table(columns), numbers
+
+
+def _with_findings(
+    rows: pa.Table, numbers: np.ndarray, segments: pa.Table, width: int, report: _Report
+) -> pa.Table:
+    """Scan distinct segments, and join each row to what is reported of the one with its number."""
+    has_twin = segments["copies"].to_numpy() > 1
+    found = report(segments, maximal_repeats(*unpack(segments["segment"]), has_twin, width))
+    rows = rows.append_column("number", pa.array(numbers))
+    return rows.join(found, "number", join_type="inner", use_threads=False).drop_columns("number")
+
+
 def _group_members(shard: pa.Table, repeats: Repeats) -> pa.Table:
     content, offsets = unpack(shard["segment"])
     positions = offsets[repeats.strings] + repeats.starts
     passages = _excerpts(content, positions, repeats.per_occurrence(repeats.lengths))
-    members = shard.select(_SEGMENT_KEY).take(repeats.strings).append_column("passage", passages)
-    return members.append_column("shift", pa.array(repeats.starts))
+    return pa.table({"number": repeats.strings, "passage": passages, "shift": repeats.starts})
 
 
 def _earlier_windows(width: int, shard: pa.Table, repeats: Repeats) -> pa.Table:
@@ -297,7 +371,7 @@ def _earlier_windows(width: int, shard: pa.Table, repeats: Repeats) -> pa.Table:
     np.bitwise_or.at(in_first, repeats.strings[follows], windows[follows])
     np.bitwise_or.at(in_later, repeats.strings, windows)
     return (
-        shard.select([*_SEGMENT_KEY, "first_id"])
+        pa.table({"number": np.arange(len(shard)), "first_id": first_ids})
         .append_column("in_first", pa.array(in_first, pa.int32()))
         .append_column("in_later", pa.array(in_later, pa.int32()))
         .filter(in_later != 0)

@@ -1,7 +1,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from scoremill.llm.segments import cut_segments
 from scoremill.llm.suffix_arrays import maximal_repeats
 from scoremill.llm.tasks import unpack
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, edited, prose, rows_of
+from tests.metering import metered
 
 STRINGS = st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=25).map(bytes), max_size=6)
 
@@ -115,6 +116,26 @@ def test_dropping_leaves_whole_characters_and_other_columns(spark):
     assert drop_repeats(documents.limit(0)).isEmpty()
 
 
+def test_the_segments_of_rare_anchors_are_shuffled_once(spark):
+    texts = [prose(2000, n) for n in range(5)] * 2
+    places = len(cut_segments(*unpack(pa.array(texts)), 50).anchors)
+    with metered(spark) as records:
+        cuts = cut_repeats(documents_of(spark, texts))
+    assert places <= records["shuffled"] < 1.1 * places
+    assert by_id(cuts, "removed_spans", "kept") == plain_cuts(texts, 50)
+
+
+@pytest.mark.parametrize("segments_per_anchor", [3, 8192])
+def test_odd_rows_are_cut_alike_under_rare_and_frequent_anchors(spark, segments_per_anchor):
+    common, rare, own = prose(30, 1), prose(30, 2), prose(30, 3)
+    whole = [(-1, common), (-1, common), (None, rare), (2, rare), (3, own), (3, own), (4, "")]
+    copies = [(5, common), (5, common), (2**63 - 1, rare)]
+    documents = rows_of(spark, [*whole, *copies, (6, None)])
+    cuts = cut_repeats(documents, sizing=Sizing(segments_per_anchor=segments_per_anchor))
+    kept = cuts.select("doc_id", F.col("kept").cast("string")).collect()
+    assert Counter(kept) == Counter([*whole, *((doc_id, "") for doc_id, _ in copies), (6, "")])
+
+
 def test_the_digests_of_the_sample(spark, sample_capture):
     texts = by_id(queries.read_table(spark, sample_capture, "documents"), "text")
     result = queries.repeat_removal(spark, sample_capture)
