merge_new_events: write the inserted events once

Symptom: Every new event was written to a scratch folder, read back and written again into the event table.
Evidence: One stage did nothing but copy the 728,966 inserted rows; in all the job read 4,897,752 rows for 2,120,068 rows of input.
Fix: Table.insert appends rows and returns them. An unpartitioned folder table stages them beside itself, takes the files over by renaming and returns a reader of just those files, which holds until the table is replaced. Catalog and partitioned tables are written as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 478 -> 435 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 1809 -> 1726 s, shuffle 10.80 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 40.50 -> 28.13 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 431 -> 452 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -24,7 +24,7 @@ from scoremill.operators.totals import by_outcome, tally_lines, team_window_keys
 from scoremill.schemas import BIGINT, EVENTS, STRING, TEAM_SCORES, schema_of, where_known
 from scoremill.sources.logs import Paths, list_logs, read_listed_logs
 from scoremill.storage.running_totals import RunningTotals
-from scoremill.storage.scratch import cached, materialize
+from scoremill.storage.scratch import cached
 from scoremill.storage.snapshots import Commit, SnapshotTable
 from scoremill.storage.tables import Table
 
@@ -83,9 +83,7 @@ def insert_new_events(lines: DataFrame, table: Table, *, order: str = "line_no")
         set_aside_once(tally, table.dataset, table.name)
         stored_ids = where_known(table.read(), "event_id").select("event_id").distinct()
         missing = accepted(tally).join(stored_ids, "event_id", "left_anti")
-        inserted = materialize(table.conformed(missing.select("event_id", "first.*")))
-    table.write(inserted)
-    return inserted
+        return table.insert(missing.select("event_id", "first.*"))
 
 
 def _merge_new_files(

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from scoremill.schemas import SchemaError, conform
 from scoremill.session import session_settings
 from scoremill.storage import files
+from scoremill.storage.scratch import materialize
 
 SNAPSHOT_LOG = "_commits"
 _STREAM_LOG = "_spark_metadata"
@@ -101,6 +102,15 @@ class Table(ABC):
         writer = self._writer(rows).partitionBy(*self.partition_by).mode("append")
         self._fill(lambda table: table._save(writer), replace)
 
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Append rows, and return them as they were written, even if they depend on the table.
+
+        The result can be read until the table is replaced.
+        """
+        inserted = materialize(self.conformed(rows))
+        self.write(inserted)
+        return inserted
+
     @contextmanager
     def staging_folder(self) -> Iterator[str]:
         """A temporary folder on the table's file system, from which ``take_files`` can move."""
@@ -235,6 +245,17 @@ class FolderTable(Table):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
 
+    def insert(self, rows: DataFrame) -> DataFrame:
+        """Like the general method, but an unpartitioned table takes over the written files."""
+        if self.partition_by:
+            return super().insert(rows)
+        with self.staging_folder() as staged:
+            materialize(self.conformed(rows), staged)
+            (draft,) = (f"{staged}/{name}" for name in files.children(self.spark, staged))
+            paths = [f"{self.path}/{name}" for name in files.children(self.spark, draft)]
+            self.take_files(draft)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         writer = self._writer(rows).partitionBy(*self.partition_by)
         self._save(writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"))

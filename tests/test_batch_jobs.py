@@ -148,6 +148,36 @@ def test_no_event_id_is_inserted_twice(spark, tmp_path, dataset):
     assert table.read().count() == 2
 
 
+def test_new_events_are_written_once_and_not_read_back(spark, tmp_path, dataset):
+    log = write_log(tmp_path / "in" / "a.log", [f"a,t,1,0,x,e{n}" for n in range(1000)])
+    table = open_table(spark, dataset, "events", IDENTIFIED_EVENTS)
+    with metered(spark) as records:
+        inserted = merging.insert_new_events(read_placed_lines(spark, log), table, order="place")
+    assert records["written"] == 1000
+    assert records["read"] < 1100
+    assert inserted.count() == table.read().count() == 1000
+
+
+@pytest.mark.parametrize(
+    ("home", "partition_by"), [("dataset", ()), ("dataset", ("team",)), ("database", ())]
+)
+def test_inserting_leaves_odd_stored_events_as_they_are(
+    spark, tmp_path, request, home, partition_by
+):
+    dataset = request.getfixturevalue(home)
+    table = open_table(spark, dataset, "events", IDENTIFIED_EVENTS, partition_by)
+    stored = [(None,) * 6, ("a", "t", 1, 0, "x", ""), *[("a", "t", 2, 0, "x", "e1")] * 2]
+    table.write(frame(spark, stored, IDENTIFIED_EVENTS))
+    # The damaged lines are made up for the test.
+    texts = ["a,t,3,0,x,e1", ",t,4,0,x,e2", "a,t,5,0,x,e2", "a,t,6,0,x,", "", "a,t,?,0,x,e3"]
+    lines = read_placed_lines(spark, write_log(tmp_path / "in" / "a.log", texts))
+    first, second = (merging.insert_new_events(lines, table, order="place") for _ in range(2))
+    new = ("", "t", 4, 0, "x", "e2")
+    assert_rows(first, [new])
+    assert_rows(second, [])
+    assert_rows(table.read(), [*stored, new])
+
+
 def test_a_backfill_replaces_one_day_even_with_nothing(spark, dataset):
     table = team_window_totals(spark, dataset, "hours")
     stored = [("old", 1, at(0) * 1000), ("old", 2, at(DAY) * 1000), ("old", 3, None)]
