@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoremill.jobs.intake import Counters
-from scoremill.operators.encoding import check_encodable, to_lines, to_messages
+from scoremill.operators.encoding import (
+    check_encodable,
+    fits_attributes,
+    from_attributes,
+    to_lines,
+    to_messages,
+)
 from scoremill.operators.parsing import is_accepted, rejected
-from scoremill.sources.topics import Topic, open_topic
+from scoremill.sources.topics import FolderTopic, Topic, open_topic
 from scoremill.storage.tables import open_table
 
 
@@ -22,12 +28,33 @@ def export_lines(
 def publish_events(
     events: DataFrame, topic: str | Topic, dataset: str, unfit_table: str = "unfit_events"
 ) -> Counters:
-    """Publish the events as score messages, which the live jobs can read."""
+    """Publish the events as score messages, which the live jobs can read.
+
+    Events of text and integer columns are read once if the topic is a folder. Otherwise the unfit
+    ones are found in a pass of their own. Either way they are stored before anything is published.
+    """
+    topic = open_topic(topic)
+    if isinstance(topic, FolderTopic) and fits_attributes(events):
+        return _publish_in_one_pass(events, topic, dataset, unfit_table)
     counters = _set_aside_unfit(events, dataset, unfit_table)
-    open_topic(topic).publish(to_messages(events))
+    topic.publish(to_messages(events))
     return counters
 
 
+def _publish_in_one_pass(
+    events: DataFrame, topic: FolderTopic, dataset: str, unfit_table: str
+) -> Counters:
+    counters, sent = {}, Observation()
+
+    def set_aside(unsent: DataFrame) -> None:
+        unfit = from_attributes(unsent, events.schema)
+        counters.update(_set_aside_unfit(unfit, dataset, unfit_table))
+
+    messages = to_messages(events, keep_unfit=True)
+    topic.publish(messages.observe(sent, F.count("payload").alias("fit_events")), set_aside)
+    return counters | sent.get
+
+
 def _set_aside_unfit(events: DataFrame, dataset: str, table_name: str) -> Counters:
     """Append the events that no line can carry to a table, with the reason, and count them."""
     outcomes = Observation()

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoremill.functions.text import non_empty
 from scoremill.functions.time import in_calendar, readable_time
-from scoremill.operators.parsing import accepted
+from scoremill.operators.parsing import accepted, is_accepted
 from scoremill.schemas import ID_ATTRIBUTE, TIME_ATTRIBUTE, require_columns
 
 _SEPARATORS = "[,\r\n]"
@@ -28,15 +29,40 @@ def to_lines(events: DataFrame) -> DataFrame:
     return accepted(check_encodable(events)).select(_score_line().alias("value"))
 
 
-def to_messages(events: DataFrame) -> DataFrame:
-    """A ``payload`` with time and unique id ``attributes`` for each event that can be encoded."""
+def to_messages(events: DataFrame, *, keep_unfit: bool = False) -> DataFrame:
+    """A ``payload`` with time and unique id ``attributes`` for each event that can be encoded.
+
+    With ``keep_unfit``, each of the others gives a row without payload, whose attributes hold the
+    event's columns as text. See ``fits_attributes`` and ``from_attributes``.
+    """
     time_entry = [F.lit(TIME_ATTRIBUTE), F.col("timestamp").cast("string")]
     unique_id = F.concat(non_empty(F.col("event_id")), F.lit("_event"))
     attributes = F.when(unique_id.isNull(), F.create_map(*time_entry)).otherwise(
         F.create_map(*time_entry, F.lit(ID_ATTRIBUTE), unique_id)
     )
-    return accepted(check_encodable(events)).select(
-        _score_line().alias("payload"), attributes.alias("attributes")
+    checked = check_encodable(events)
+    if not keep_unfit:
+        return accepted(checked).select(
+            _score_line().alias("payload"), attributes.alias("attributes")
+        )
+    texts = F.array(*[F.col(name).cast("string") for name in events.columns])
+    whole_event = F.map_from_arrays(F.lit(events.columns), texts)
+    return checked.select(
+        F.when(is_accepted(), _score_line()).alias("payload"),
+        F.when(is_accepted(), attributes).otherwise(whole_event).alias("attributes"),
+    )
+
+
+def fits_attributes(events: DataFrame) -> bool:
+    """Whether every column can be turned into text and back without loss."""
+    return all(kind in ("string", "int", "bigint") for _, kind in events.dtypes)
+
+
+def from_attributes(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The unfit events that ``to_messages`` has kept, in their own schema again."""
+    texts = F.col("attributes")
+    return messages.select(
+        *[texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
     )
 
 

@@ -1,7 +1,7 @@
 """Message topics. Every kind yields ``message_id, publish_time, payload, attributes``."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoremill.schemas import BROKER_RECORDS, MESSAGES, conform
+from scoremill.session import session_settings
 from scoremill.storage import files
 
 # A Kafka message id is the partition number followed by this many bits of offset.
 _OFFSET_BITS = 47
 
+# A task that writes to two folders sorts its rows first, unless it may open more files than that.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
+SetAside = Callable[[DataFrame], None]
+
 
 class Topic(ABC):
     """Something that score or play messages are published to and read from."""
@@ -49,8 +55,11 @@ class FolderTopic(Topic):
         """The messages published so far, as a table."""
         return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Write the messages out of sight, then show them to subscribers all at once."""
+    def publish(self, messages: DataFrame, set_aside: SetAside | None = None) -> None:
+        """Write the messages out of sight, then show them to subscribers all at once.
+
+        Given ``set_aside``, the rows without payload go to it instead, before anything is shown.
+        """
         spark = messages.sparkSession
         first_id = self._next_message_id(spark)
         stamped = messages.withColumns(
@@ -60,8 +69,17 @@ class FolderTopic(Topic):
             }
         )
         hidden = files.OwnFolder(spark, self.path, "_publishing")
-        conform(stamped, MESSAGES).write.mode("append").parquet(hidden.path)
-        files.rename(spark, hidden.path, f"{self.path}/from-{first_id:019d}")
+        rows, publication = conform(stamped, MESSAGES), f"{self.path}/from-{first_id:019d}"
+        if set_aside is None:
+            rows.write.mode("append").parquet(hidden.path)
+            files.rename(spark, hidden.path, publication)
+            return
+        try:
+            with_payload, without_payload = _write_apart(rows, hidden.path)
+            set_aside(FolderTopic(without_payload).read(spark))
+            files.rename(spark, with_payload, publication)
+        finally:
+            hidden.remove()
 
     def _next_message_id(self, spark: SparkSession) -> int:
         """An id above all that are taken. Publications are named by their first id."""
@@ -157,6 +175,17 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("payload").cast("binary").alias("value"), headers.alias("headers"))
 
 
+def _write_apart(messages: DataFrame, folder: str) -> list[str]:
+    """Write in one pass a subfolder of the rows with a payload and one of those without."""
+    spark, marked = messages.sparkSession, messages.withColumn("sent", F.isnotnull("payload"))
+    with session_settings(spark, _WITHOUT_SORTING):
+        marked.write.mode("append").parquet(folder, partitionBy="sent")
+    subfolders = [f"{folder}/sent=true", f"{folder}/sent=false"]
+    for subfolder in subfolders:
+        files.make_folder(spark, subfolder)
+    return subfolders
+
+
 def _watch_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:

@@ -5,15 +5,27 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from scoremill.jobs import daily, maintenance, merging, publishing, scoring
+from scoremill.operators.encoding import to_messages
 from scoremill.schemas import IDENTIFIED_EVENTS, TEAM_SCORES, USER_SCORES
 from scoremill.sources.logs import read_placed_lines
 from scoremill.sources.replay import restored_logs
+from scoremill.sources.topics import FolderTopic
 from scoremill.storage import files
 from scoremill.storage.running_totals import team_window_totals
 from scoremill.storage.tables import FolderTable, TableInUseError, open_table
-from tests.builders import SAMPLE_LOG, assert_rows, at, events_frame, frame, lines_frame, write_log
+from tests.builders import (
+    SAMPLE_LOG,
+    assert_rows,
+    at,
+    events_frame,
+    frame,
+    in_order,
+    lines_frame,
+    write_log,
+)
 from tests.metering import metered
 
 DAY = 86_400
@@ -221,6 +233,59 @@ def test_exported_files_feed_the_file_jobs_and_unfit_events_are_kept(spark, tmp_
     )
 
 
+# These events, the damaged ones included, are made up for the tests.
+FIT_EVENTS = [("ann", "red", 5, at(0), None, "e1"), ("", " red ", 0, at(1), "x", None)]
+UNFIT_EVENTS = {
+    (None, None, None, None, None, None): "missing_value",
+    ("", "null", -(2**63), 2**63 - 1, " é\x00", ""): "time_out_of_range",
+    ("a,b", "red", 5, at(0), None, "e\n2"): "separator_in_text",
+}
+
+
+def test_publishing_reads_the_events_once(spark, tmp_path, dataset):
+    table = open_table(spark, dataset, "events", IDENTIFIED_EVENTS)
+    table.write(frame(spark, [*FIT_EVENTS * 500, *UNFIT_EVENTS], IDENTIFIED_EVENTS))
+    with metered(spark) as records:
+        publishing.publish_events(table.read(), str(tmp_path / "topic"), dataset)
+    assert 1000 <= records["read"] < 1100
+
+
+@pytest.mark.parametrize(("fit", "unfit"), [(2, 2), (1, 0), (0, 1), (0, 0)])
+def test_every_event_is_published_or_set_aside_unchanged(spark, tmp_path, dataset, fit, unfit):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    events = frame(spark, FIT_EVENTS * fit + [*UNFIT_EVENTS] * unfit, IDENTIFIED_EVENTS)
+    for _ in range(2):
+        counters = publishing.publish_events(events, topic, dataset)
+        assert counters == {"fit_events": 2 * fit, "unfit_events": 3 * unfit}
+    assert_rows(spark.read.parquet(f"{dataset}/unfit_events"), unfit_rows() * unfit * 2)
+    messages = topic.read(spark)
+    content = ["payload", F.to_json("attributes").alias("attributes")]
+    assert_rows(messages.select(content), in_order(to_messages(events).select(content)) * 2)
+    assert messages.select("message_id").distinct().count() == 4 * fit
+
+
+def test_unfit_events_keep_further_columns_of_any_type(spark, tmp_path, dataset):
+    events = frame(spark, [*UNFIT_EVENTS], IDENTIFIED_EVENTS).withColumn("tags", F.lit(["a, b"]))
+    publishing.publish_events(events, str(tmp_path / "topic"), dataset)
+    stored = spark.read.parquet(f"{dataset}/unfit_events")
+    assert_rows(stored.drop("tags"), unfit_rows())
+    assert in_order(stored.select("tags").distinct()) == [(["a, b"],)]
+
+
+def test_nothing_is_published_unless_the_unfit_events_are_stored(
+    spark, tmp_path, dataset, monkeypatch
+):
+    events = frame(spark, [*FIT_EVENTS, *UNFIT_EVENTS], IDENTIFIED_EVENTS)
+    monkeypatch.setattr(FolderTable, "write", crash)
+    with pytest.raises(Crash):
+        publishing.publish_events(events, str(tmp_path / "topic"), dataset)
+    assert not list(tmp_path.glob("topic/*"))
+
+
+def unfit_rows():
+    return [(*event, reason) for event, reason in UNFIT_EVENTS.items()]
+
+
 def merge_users(spark, logs, dataset):
     merging.merge_user_scores(logs, merging.merged_user_scores(spark, dataset, "merged"))
 
