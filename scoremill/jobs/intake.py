merge_new_events: count a first delivery while its faulty lines are written

Symptom: After writing the faulty lines, a merge went through its whole tally again only to count good and faulty lines.
Evidence: The cached tally was scanned three times, and two of the job's ten stages served only that count.
Fix: While there is no rejects table yet, the counts are observed during the write. Later deliveries keep the separate count, because adaptive execution can drop an observation under their join with the known logs. The other merges and the log folder watcher share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 478 -> 435 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.68 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 1809 -> 1726 s, shuffle 10.80 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 40.50 -> 28.13 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 431 -> 452 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -42,10 +42,11 @@ def set_aside(tally: DataFrame, dataset: str, table_name: str, replace: bool = F
 def set_aside_once(tally: DataFrame, dataset: str, table_name: str) -> Counters:
     """Like ``set_aside``, but a log whose faulty lines are in the table adds none again."""
     table = _rejects_table(tally, dataset, table_name)
-    new = _faulty_lines(tally)
-    if table.location() is not None:
-        new = new.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
-    table.write(new)
+    if table.location() is None:
+        return set_aside(tally, dataset, table_name)
+    known_logs = table.read().select("file_name").distinct()
+    table.write(_faulty_lines(tally).join(known_logs, "file_name", "left_anti"))
+    # Counts observed under this join would be lost when adaptive execution drops an empty side.
     return reported(tally.agg(*_line_counts()).first().asDict(), table_name)
 
 

@@ -8,9 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoremill.jobs import daily, maintenance, merging, publishing, scoring
+from scoremill.jobs.intake import set_aside_once
 from scoremill.operators.encoding import to_messages
+from scoremill.operators.parsing import parse_scores
+from scoremill.operators.totals import tally_lines
 from scoremill.schemas import IDENTIFIED_EVENTS, TEAM_SCORES, USER_SCORES
-from scoremill.sources.logs import read_placed_lines
+from scoremill.session import session_settings
+from scoremill.sources.logs import read_lines, read_placed_lines
 from scoremill.sources.replay import restored_logs
 from scoremill.sources.topics import FolderTopic
 from scoremill.storage import files
@@ -307,6 +311,18 @@ def test_the_text_is_read_once(spark, tmp_path, dataset, job):
     assert 16_000 <= records["read"] < 25_000
 
 
+@pytest.mark.parametrize(("good", "faulty"), [(3, 2), (3, 0), (0, 2), (0, 0)])
+def test_a_first_delivery_is_counted_while_it_is_set_aside(spark, tmp_path, dataset, good, faulty):
+    log = write_log(tmp_path / "a.log", ["a,t,1,0,x"] * good + [""] * faulty)
+    tally = tally_lines(parse_scores(read_lines(spark, log)), team=F.col("team"))
+    counters = {"parsed_records": good, "parse_errors": faulty}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with metered(spark) as records:
+            assert set_aside_once(tally, dataset, "merged") == counters
+        assert set_aside_once(tally, dataset, "merged") == counters
+    assert records["read"] == good + faulty
+
+
 def test_a_daily_run_needs_its_text_only_once(spark, logs, dataset, monkeypatch):
     def spoil_the_logs_and_go_on(parsed):
         for log in Path(logs).iterdir():
